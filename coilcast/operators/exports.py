@@ -1,0 +1,123 @@
+"""Parse CSV exports, given as a table of ``file_id``, ``line_no`` and ``line_text``.
+
+Every file has its own header, so columns are found by name per file. Headers are looked up by a
+join, which leaves the lines of even a huge file spread over the cluster.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from coilcast.functions.csv_fields import null_if_missing, parse_number, split_fields, unquote
+from coilcast.functions.text import listed, literal, quoted, string_array
+from coilcast.functions.times import parse_time
+from coilcast.furnace import EXPORT_SPELLINGS
+from coilcast.operators.grouping import aggregate
+from coilcast.operators.skew import KeyCensus
+from coilcast.settings import SeriesSpec
+from coilcast.sources.folders import materialize
+
+_IS_WELL_FORMED = "(fields IS NOT NULL AND size(fields) <= n_columns)"
+
+
+class Exports:
+    """CSV files, except those whose ``file_id`` is in ``leave_out``, read for ``spec``."""
+
+    def __init__(self, lines: DataFrame, spec: SeriesSpec, leave_out: DataFrame | None = None):
+        self.lines = lines
+        self.leave_out = leave_out
+        self.spec = spec
+        self.sensors = list(dict.fromkeys(spec.channels))
+        self.needed = [spec.time, *spec.keys, *self.sensors]
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Per file: its first non-empty line, and where that puts each needed column."""
+        firsts = aggregate(
+            self.lines,
+            ["file_id"],
+            "count(*) AS n",
+            "min(struct(line_no, line_text)) FILTER (WHERE line_text != '') AS header",
+        )
+        if self.leave_out is not None:
+            firsts = firsts.join(self.leave_out, "file_id", "left_anti")
+        names = f"transform({split_fields('header.line_text')}, field -> {unquote('field')})"
+        spellings = [EXPORT_SPELLINGS.get(column, column) for column in self.needed]
+        positions = (f"int(array_position(names, {literal(name)})) - 1" for name in spellings)
+        return materialize(
+            firsts.selectExpr("*", f"coalesce({names}, array()) AS names").selectExpr(
+                "file_id",
+                "n",
+                "header.line_no AS header_no",
+                "header.line_text AS header_text",
+                "size(names) AS n_columns",
+                f"array_except({string_array(spellings)}, names) AS missing_columns",
+                f"array({listed(positions)}) AS positions",
+            )
+        )
+
+    def incomplete_files(self) -> DataFrame:
+        """The files whose header lacks a needed column."""
+        lacking = self.headers.where("size(missing_columns) > 0")
+        return lacking.selectExpr("file_id", "missing_columns")
+
+    def parse(self) -> DataFrame:
+        """Every line below a header with its ``status``.
+
+        ``ok`` lines hold the typed columns. The others hold their ``line_text`` and the first fault
+        of ``missing_column``, ``malformed``, ``bad_number``, ``incomplete`` and ``bad_time``.
+        """
+        spec = self.spec
+        text = {column: f"text{index}" for index, column in enumerate(self.needed)}
+        typed = {key: text[key] for key in spec.keys}
+        typed[spec.time] = parse_time(text[spec.time])
+        typed.update({sensor: parse_number(text[sensor]) for sensor in self.sensors})
+        unreadable = (f"{text[s]} IS NOT NULL AND {quoted(s)} IS NULL" for s in self.sensors)
+        status = f"""CASE
+            WHEN size(missing_columns) > 0 THEN 'missing_column'
+            WHEN NOT {_IS_WELL_FORMED} THEN 'malformed'
+            WHEN {" OR ".join(unreadable)} THEN 'bad_number'
+            WHEN {" OR ".join(f"{field} IS NULL" for field in text.values())} THEN 'incomplete'
+            WHEN {quoted(spec.time)} IS NULL THEN 'bad_time'
+            ELSE 'ok' END"""
+        indexes = range(len(self.needed))
+        return (
+            self._body()
+            .selectExpr("*", *[f"get(fields, positions[{i}]) AS raw{i}" for i in indexes])
+            .selectExpr("*", *[f"{unquote(f'raw{i}')} AS bare{i}" for i in indexes])
+            .selectExpr("*", *[f"{null_if_missing(f'bare{i}')} AS text{i}" for i in indexes])
+            .selectExpr("*", *[f"{value} AS {quoted(name)}" for name, value in typed.items()])
+            .selectExpr("*", f"{status} AS status")
+            .selectExpr(
+                "file_id",
+                "line_no",
+                "status",
+                *[f"if(status = 'ok', {name}, NULL) AS {name}" for name in map(quoted, typed)],
+                "if(status = 'ok', NULL, line_text) AS line_text",
+            )
+        )
+
+    def audit(self) -> DataFrame:
+        """Per file: the header's shape, and counts of lines that do not fit it."""
+        counts = {
+            "n_lines": "true",
+            "n_malformed": f"NOT {_IS_WELL_FORMED}",
+            "n_short": f"{_IS_WELL_FORMED} AND size(fields) < n_columns",
+            "n_repeated_headers": "line_text = header_text",
+        }
+        measures = [f"count_if({test}) AS {name}" for name, test in counts.items()]
+        counted = aggregate(self._body(), ["file_id"], *measures)
+        return self.headers.join(counted, "file_id", "left").selectExpr(
+            "file_id",
+            "n_columns",
+            "missing_columns",
+            *[f"coalesce({name}, 0) AS {name}" for name in counts],
+        )
+
+    def _body(self) -> DataFrame:
+        census = KeyCensus.from_counts(self.headers, ["file_id"])
+        joined = census.join(self.lines.where("line_text != ''"), self.headers)
+        below = joined.where("line_no > header_no")
+        return below.selectExpr("*", f"{split_fields('line_text')} AS fields")

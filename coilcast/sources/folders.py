@@ -1,0 +1,85 @@
+"""Folders on any file system that Spark can reach, and the session's shared scratch space."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def unique_name() -> str:
+    return uuid.uuid4().hex[:16]
+
+
+class Folder:
+    """A path on a Hadoop file system. Spark's readers skip children named with an underscore."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def names(self) -> list[str]:
+        """The names of the children, sorted."""
+        if not self.exists():
+            return []
+        return sorted(child.getPath().getName() for child in self._files.listStatus(self._location))
+
+    def stage(self, write: Callable[[str], None]) -> Folder:
+        """Let ``write`` fill a new hidden child, which readers ignore until it is moved."""
+        staged = self / f"_staging/{unique_name()}"
+        write(staged.path)
+        return staged
+
+    def move_to(self, target: Folder) -> None:
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def temporary_child(self) -> Folder:
+        """Make a new child that is removed when the Spark application ends."""
+        child = self / f"coilcast-{unique_name()}"
+        self._files.mkdirs(child._location)
+        self._files.deleteOnExit(child._location)
+        return child
+
+
+_scratch_by_application: dict[str, str] = {}
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that all executors can reach and that lasts as long as the application."""
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_by_application:
+        shared = Folder(spark, _shared_root(spark))
+        _scratch_by_application[application] = shared.temporary_child().path
+    return f"{_scratch_by_application[application]}/{unique_name()}"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into shared storage, where it outlives any executor.
+
+    The result has no lineage, prunes columns, and gives the optimizer its true size.
+    """
+    spark, path = frame.sparkSession, scratch_path(frame.sparkSession)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

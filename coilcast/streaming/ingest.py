@@ -1,0 +1,121 @@
+"""Land live messages and arriving CSV exports, and keep the latest value of every reading."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from coilcast.functions.times import seconds_between, whole_second
+from coilcast.furnace import CHANNEL_SCHEMA, KEY_SCHEMA, KEYS, STANDARD
+from coilcast.operators.cleaning import named_channels, reading_status, select_channels
+from coilcast.operators.corrections import final_messages
+from coilcast.operators.exports import Exports
+from coilcast.operators.grouping import aggregate
+from coilcast.sources.plant import MAX_BATCH_BYTES, Plant
+from coilcast.sources.tables import KeyedTable, LandingTable, Table
+from coilcast.sources.text_files import number_lines, scan_text
+from coilcast.streaming.job import StreamJob, distinct_messages
+
+_READING_SCHEMA = f"{KEY_SCHEMA}, ts TIMESTAMP_NTZ"
+
+
+class FeedIngest(StreamJob):
+    """Lands each message once, in the clean table or in quarantine with its status."""
+
+    def open_table(self) -> LandingTable:
+        schema = f"message_id BIGINT, status STRING, {_READING_SCHEMA}, delay_seconds BIGINT"
+        return LandingTable(self.spark, f"{self.folder}/messages", f"{schema}, {CHANNEL_SCHEMA}")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return (
+            select_channels(stream, STANDARD, ["message_id", "sent_at"])
+            .dropDuplicates(["message_id"])
+            .selectExpr("*", f"{reading_status(STANDARD, finite=True)} AS status")
+            .selectExpr(
+                "message_id",
+                "status",
+                *KEYS,
+                "ts",
+                f"{seconds_between('ts', whole_second('sent_at'))} AS delay_seconds",
+                *named_channels(STANDARD.channels, "if(status = 'ok', v{}, NULL)"),
+            )
+        )
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("zone")
+
+
+class LatestReadings(StreamJob):
+    """Keeps one row per series and time, from the newest message about it."""
+
+    output_mode = "update"
+
+    def open_table(self) -> KeyedTable:
+        schema = f"{_READING_SCHEMA}, message_id BIGINT, n_messages BIGINT, {CHANNEL_SCHEMA}"
+        return KeyedTable(self.spark, f"{self.folder}/readings", [*KEYS, "ts"], schema)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        finals = final_messages(distinct_messages(stream), KEYS, "count(*) AS n_messages")
+        channels = named_channels(STANDARD.channels)
+        return finals.selectExpr(*KEYS, "ts", "message_id", "n_messages", *channels)
+
+
+class ExportWatcher(StreamJob):
+    """Loads each arriving CSV file once into ``lines``, and keeps an inventory of the series.
+
+    A file arrives whole in one micro-batch, so the inventory is the sum of each batch's own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        schema = f"""file_id STRING, line_no BIGINT, status STRING, {_READING_SCHEMA},
+            {CHANNEL_SCHEMA}, line_text STRING"""
+        self.lines = LandingTable(spark, f"{self.folder}/lines", schema)
+
+    def open_table(self) -> Table:
+        schema = f"""{KEY_SCHEMA}, n_rows BIGINT, n_files BIGINT,
+            first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ"""
+        return Table(self.spark, f"{self.folder}/inventory", schema)
+
+    def commit(self, batch: DataFrame, label: str) -> None:
+        landed = self.lines.append(Exports(number_lines(batch), STANDARD).parse(), label)
+        additions = aggregate(
+            landed.where("zone = 'clean'"),
+            KEYS,
+            "count(*) AS n_rows",
+            "count(DISTINCT file_id) AS n_files",
+            "min(ts) AS first_ts",
+            "max(ts) AS last_ts",
+        )
+        self.table.append(additions, label)
+
+    def result(self) -> DataFrame:
+        return aggregate(
+            self.table.read(),
+            KEYS,
+            "sum(n_rows) AS n_rows",
+            "sum(n_files) AS n_files",
+            "min(first_ts) AS first_ts",
+            "max(last_ts) AS last_ts",
+        )
+
+
+def watch_csv_folder(spark: SparkSession, inbox: str, output_dir: str | None = None) -> DataFrame:
+    """Load the CSV files that are new in ``inbox`` and return the inventory of all so far."""
+    # By default Spark ignores a file that was last modified a week before the newest it has seen.
+    options = {"maxBytesPerTrigger": str(MAX_BATCH_BYTES), "maxFileAge": "36500d"}
+    stream = scan_text(spark, inbox, streaming=True, **options)
+    return ExportWatcher(spark, output_dir).catch_up(stream)
+
+
+def stream_ingest_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Validate the live messages and return each once, with its status and delay."""
+    return FeedIngest(spark, output_dir).catch_up(Plant(spark, data_dir).feed_stream())
+
+
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bring the table of live readings up to date with messages and their corrections."""
+    return LatestReadings(spark, output_dir).catch_up(Plant(spark, data_dir).feed_stream())
