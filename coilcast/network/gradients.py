@@ -119,7 +119,7 @@ class _Tape:
         """Fill ``d_layer`` and return the loss gradient with respect to each step's input."""
         self._local_slopes()
         transposed, d_memory = np.ascontiguousarray(self.layer[:, :-2].T), self.d_memory
-        d_memory[:] = 0
+        d_memory[:] = self.d_stacked[-1] = 0
         for d_above, (incoming, outgoing) in zip(reversed(d_outputs), self.backward_steps):
             d_hidden, through_tanh, forget = incoming
             d_output_gate, d_memory_gates, d_gates, d_stacked = outgoing
