@@ -66,4 +66,5 @@ def advance(time: str, kind: str, units: str) -> str:
 
 def _add_weekdays(day: str, count: str) -> str:
     since_monday = f"(least(weekday({day}), 4) + {count})"
-    return f"({day} + int(floor({since_monday} / 5) * 7 + pmod({since_monday}, 5) - weekday({day})))"
+    calendar_days = f"floor({since_monday} / 5) * 7 + pmod({since_monday}, 5)"
+    return f"({day} + int({calendar_days} - weekday({day})))"

@@ -83,18 +83,18 @@ class _Tape:
         self.d_gates = zeros(steps, 4, size)
         self.d_stacked = zeros(steps + 1, width - 2)
         self.d_memory = zeros(size)
-        self.d_layers = np.zeros((steps, *layer.shape), layer.dtype)
+        self.d_step = np.zeros_like(layer)
 
         gates, terms, d_gates = self.gates[:-1], self.terms, self.d_gates
         flat_gates = self.gates.reshape(steps + 1, -1, batch)[:-1, : 4 * size]
-        self.flat_d_gates = d_gates.reshape(steps, -1, batch)
+        flat_d_gates = d_gates.reshape(steps, -1, batch)
         activations = zip(self.stacked, flat_gates, gates[:, 3])
         updates = zip(gates[:, 1:3], gates[:, 3:], terms, terms[:, 0], terms[:, 1])
         outputs = zip(self.gates[1:, 4], self.squashed, gates[:, 0], self.hidden)
         self.forward_steps = list(zip(activations, updates, outputs))
         incoming = zip(self.d_stacked[1:, self.n_inputs :], self.squashed, gates[:, 2])
-        outgoing = zip(d_gates[:, 0], d_gates[:, 1:], self.flat_d_gates, self.d_stacked)
-        self.backward_steps = list(zip(incoming, outgoing))[::-1]
+        outgoing = zip(d_gates[:, 0], d_gates[:, 1:], flat_d_gates, self.d_stacked)
+        self.backward_steps = list(zip(incoming, outgoing, self.stacked.swapaxes(1, 2)))[::-1]
         self.d_inputs = list(self.d_stacked[:-1, : self.n_inputs])
 
     def forward(self, sequence: np.ndarray) -> np.ndarray:
@@ -119,8 +119,8 @@ class _Tape:
         """Fill ``d_layer`` and return the loss gradient with respect to each step's input."""
         self._local_slopes()
         transposed, d_memory = np.ascontiguousarray(self.layer[:, :-2].T), self.d_memory
-        d_memory[:] = self.d_stacked[-1] = 0
-        for d_above, (incoming, outgoing) in zip(reversed(d_outputs), self.backward_steps):
+        d_layer[:] = d_memory[:] = self.d_stacked[-1] = 0
+        for d_above, (incoming, outgoing, inputs) in zip(reversed(d_outputs), self.backward_steps):
             d_hidden, through_tanh, forget = incoming
             d_output_gate, d_memory_gates, d_gates, d_stacked = outgoing
             if d_above is not None:
@@ -131,8 +131,7 @@ class _Tape:
             d_memory_gates *= d_memory
             d_memory *= forget
             transposed.dot(d_gates, d_stacked)
-        np.matmul(self.flat_d_gates, self.stacked[:-1].swapaxes(1, 2), self.d_layers)
-        self.d_layers.sum(axis=0, out=d_layer)
+            d_layer += d_gates.dot(inputs, self.d_step)
         return self.d_inputs
 
     def _local_slopes(self) -> None:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from coilcast.functions.text import listed
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel
-from coilcast.operators.skew import max_group_rows
+
+# So few packed blocks take one task so little time that spreading them is not worth a shuffle.
+_FEW_BLOCKS = 10
 
 
 class Stretch(NamedTuple):
@@ -49,10 +51,12 @@ def overlapping(
     )
 
 
-def looking_back(panel: Panel, rows: DataFrame, reach: int) -> tuple[DataFrame, str]:
+def looking_back(
+    panel: Panel, rows: DataFrame, reach: int, size: int | None = None
+) -> tuple[DataFrame, str]:
     """Blocks for SQL window functions that look back ``reach`` rows, and the window to use."""
-    window = f"PARTITION BY {listed(panel.keys)}, block ORDER BY pos"
-    return overlapping(rows, max_group_rows(panel.spark), reach), window
+    size = size or _FEW_BLOCKS * packed_block_rows(panel.spark)
+    return overlapping(rows, size, reach), f"PARTITION BY {listed(panel.keys)}, block ORDER BY pos"
 
 
 def packed_blocks(
@@ -63,30 +67,30 @@ def packed_blocks(
     A block has its ``times`` and channel-major ``values`` as arrays. They begin at position
     ``start``, up to a window before ``first_own``, the block's own first position.
 
-    The blocks of a series are dealt over lanes, and its ``per_series`` row (a model, say) is copied
-    once per lane rather than once per reading. One shuffle serves both the packing and the join.
+    If all series are short, the shuffle that ordered them also serves the packing and the join.
+    Otherwise their blocks are dealt over lanes by one more, and a ``per_series`` row (a model, say)
+    is copied once per lane. It is never copied per reading, and never broadcast.
     """
-    size = size or packed_block_rows(panel.spark)
-    tasks, lanes, lane_keys = panel.census.tasks, panel.census.lanes, [*panel.keys, "lane"]
-    dealt = (
-        overlapping(panel.rows, size, panel.config.window, stretch)
-        .selectExpr("*", f"block % {lanes} AS lane")
-        .repartition(tasks, *lane_keys)
-    )
+    size, census = size or packed_block_rows(panel.spark), panel.census
+    rows, on = overlapping(panel.rows, size, panel.config.window, stretch), panel.keys
+    if census.largest > _FEW_BLOCKS * size:
+        on = [*on, "lane"]
+        used_lanes = f"explode(sequence(0L, least((n - 1) DIV {size}, {census.lanes - 1}))) AS lane"
+        per_series = per_series.selectExpr("*", used_lanes).repartition(census.tasks, *on)
+        lane = f"block % {census.lanes} AS lane"
+        rows = rows.selectExpr("*", lane).repartition(census.tasks, *on)
     packed = aggregate(
-        dealt,
-        [*lane_keys, "block"],
+        rows,
+        [*on, "block"],
         "min(pos) AS start",
         "min(pos) FILTER (WHERE own) AS first_own",
         f"sort_array(collect_list(struct(pos, {listed(panel.order)}))) AS packed",
     ).selectExpr(
-        *lane_keys,
+        *on,
         "block",
         "start",
         "first_own",
         "packed.ts AS times",
         f"array({listed(f'packed.{value}' for value in panel.values)}) AS values",
     )
-    used_lanes = f"explode(sequence(0L, least((n - 1) DIV {size}, {lanes - 1}))) AS lane"
-    copies = per_series.selectExpr("*", used_lanes).repartition(tasks, *lane_keys)
-    return packed.join(copies.hint("merge"), lane_keys)
+    return packed.join(per_series.hint("merge"), on)

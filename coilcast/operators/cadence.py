@@ -25,7 +25,9 @@ _MONTHLY = f"min(_months) > 0 AND {_constant('_months')} AND {_constant('_clock'
 _SCHEDULE_TESTS = {
     "month_start": f"{_MONTHLY} AND every(_day = 1)",
     "month_end": f"{_MONTHLY} AND every(_days_left = 0)",
-    "business_month_start": f"{_MONTHLY} AND every(_weekday < 5 AND _day <= if(_weekday = 0, 3, 1))",
+    "business_month_start": (
+        f"{_MONTHLY} AND every(_weekday < 5 AND _day <= if(_weekday = 0, 3, 1))"
+    ),
     "business_month_end": (
         f"{_MONTHLY} AND every(_weekday < 5 AND _days_left <= if(_weekday = 4, 2, 0))"
     ),
@@ -67,11 +69,12 @@ def describe_tails(
         "day(last_day(ts)) - day(ts) AS _days_left",
     )
     tests = " ".join(f"WHEN {_SCHEDULE_TESTS[kind]} THEN '{kind}'" for kind in CADENCE_KINDS)
+    first_match = f"CASE WHEN count(*) < 3 THEN 'too_short' {tests} ELSE 'fallback_daily' END"
     judged = aggregate(
         calendar,
         keys,
         *measures,
-        f"CASE WHEN count(*) < 3 THEN 'too_short' {tests} ELSE 'fallback_daily' END AS cadence_kind",
+        f"{first_match} AS cadence_kind",
         "min(_gap) AS _gap",
         "min(_months) AS _months",
     )

@@ -31,29 +31,37 @@ def has_keys(keys: Sequence[str]) -> str:
 
 
 def select_channels(table: DataFrame, spec: SeriesSpec, carry: Sequence[str] = ()) -> DataFrame:
-    """Keep keys, time, channels and the expressions in ``carry``. An invalid time becomes null."""
+    """Keep the keys, the time as it was logged, the channels and the expressions in ``carry``."""
     spec.check(table.schema)
-    time = quoted(spec.time)
-    is_text = isinstance(table.schema[spec.time].dataType, StringType)
     return table.selectExpr(
         *spec.keys,
-        f"{parse_time(time) if is_text else f'CAST({time} AS TIMESTAMP_NTZ)'} AS ts",
+        f"{quoted(spec.time)} AS ts",
         *[f"double({quoted(name)}) AS v{index}" for index, name in enumerate(spec.channels)],
         *carry,
     )
 
 
+def parse_times(rows: DataFrame) -> DataFrame:
+    """Make ``ts`` a zone-less timestamp. Text that is not a valid time becomes null."""
+    if isinstance(rows.schema["ts"].dataType, StringType):
+        # A filter cannot be pushed below a generator, where it would parse the text a second time.
+        time = f"explode(array({parse_time('ts')})) AS ts"
+    else:
+        time = "CAST(ts AS TIMESTAMP_NTZ) AS ts"
+    return rows.selectExpr(*[time if column == "ts" else quoted(column) for column in rows.columns])
+
+
 def usable_readings(
     table: DataFrame, spec: SeriesSpec, finite: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Readings with keys, a valid time and all channels; ``finite`` also rejects infinities."""
-    complete = (all_finite if finite else all_present)(value_columns(spec.channels))
-    selected = select_channels(table, spec, carry)
-    return selected.where(f"{has_keys(spec.keys)} AND {complete} AND ts IS NOT NULL")
+    has_values = (all_finite if finite else all_present)(value_columns(spec.channels))
+    complete = select_channels(table, spec, carry).where(f"{has_keys(spec.keys)} AND {has_values}")
+    return parse_times(complete).where("ts IS NOT NULL")
 
 
 def reading_status(spec: SeriesSpec, finite: bool = False) -> str:
-    """Why ``usable_readings`` would drop a selected reading, or ``ok``."""
+    """Why ``usable_readings`` would drop a selected and parsed reading, or ``ok``."""
     values = value_columns(spec.channels)
     return f"""CASE
         WHEN NOT {has_keys(spec.keys)} THEN 'no_key'

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from coilcast.network.lstm import roll_forward
 from coilcast.operators.blocks import HOLDOUT, TRAINING, packed_block_rows, packed_blocks
 from coilcast.operators.grouping import aggregate
-from coilcast.operators.models import NETWORK_COLUMNS, model_status, network_of
+from coilcast.operators.models import NETWORK_COLUMNS, network_of, usable_models
 from coilcast.operators.panel import Panel, ready
 from coilcast.operators.scaling import training_statistics
 from coilcast.operators.scoring import BLOCK_COLUMNS, score, score_blocks, windowed_values
 from coilcast.operators.sketches import quantile_fields, quantile_sketches
 from coilcast.operators.skew import KeyCensus
 from coilcast.operators.tasks import Columns, Record, map_records
-from coilcast.sources.folders import materialize
 
 # With more saves of one series than this, scoring them is spread over tasks by save.
 _MANY_VERSIONS = 32
@@ -163,7 +162,7 @@ def rank_versions(panel: Panel, saves: DataFrame) -> DataFrame:
     keys, census = panel.keys, KeyCensus.take(saves, panel.keys)
     newest = "max_by(model_id, struct(model_version, model_id)) AS current_id"
     series = ready(panel.series).join(aggregate(saves, keys, newest), keys)
-    usable = saves.where(f"{model_status(panel.channels)} = 'ok'").drop("lo", "span")
+    usable = usable_models(saves, panel.channels).drop("lo", "span")
     blocks = packed_blocks(panel, census.join(usable, series), HOLDOUT)
     if census.largest > _MANY_VERSIONS:
         blocks = blocks.repartition(panel.census.tasks, "model_id", "block")
@@ -175,9 +174,7 @@ def rank_versions(panel: Panel, saves: DataFrame) -> DataFrame:
         identity,
         "double(sum(CAST(row_mse AS DECIMAL(28, 24)))) / count(*) AS mse",
     ).selectExpr("*", "~model_version AS version_age", "~model_id AS id_age")
-    ranked = census.number(
-        materialize(losses) if census.n_hot else losses, ["mse", "version_age", "id_age"]
-    )
+    ranked = census.number(census.settled(losses), ["mse", "version_age", "id_age"])
     return ranked.selectExpr(
         "model_id",
         *keys,

@@ -31,6 +31,7 @@ class Exports:
         self.spec = spec
         self.sensors = list(dict.fromkeys(spec.channels))
         self.needed = [spec.time, *spec.keys, *self.sensors]
+        self.columns = [*spec.keys, spec.time, *self.sensors]
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -63,40 +64,33 @@ class Exports:
         lacking = self.headers.where("size(missing_columns) > 0")
         return lacking.selectExpr("file_id", "missing_columns")
 
+    def scan(self) -> DataFrame:
+        """The well-formed lines as typed columns, null where a field is missing or unreadable."""
+        lines = self._typed(self._body().where(_IS_WELL_FORMED))
+        return lines.selectExpr("file_id", "line_no", *map(quoted, self.columns))
+
     def parse(self) -> DataFrame:
         """Every line below a header with its ``status``.
 
         ``ok`` lines hold the typed columns. The others hold their ``line_text`` and the first fault
         of ``missing_column``, ``malformed``, ``bad_number``, ``incomplete`` and ``bad_time``.
         """
-        spec = self.spec
-        text = {column: f"text{index}" for index, column in enumerate(self.needed)}
-        typed = {key: text[key] for key in spec.keys}
-        typed[spec.time] = parse_time(text[spec.time])
-        typed.update({sensor: parse_number(text[sensor]) for sensor in self.sensors})
+        text = self._text_columns()
         unreadable = (f"{text[s]} IS NOT NULL AND {quoted(s)} IS NULL" for s in self.sensors)
         status = f"""CASE
             WHEN size(missing_columns) > 0 THEN 'missing_column'
             WHEN NOT {_IS_WELL_FORMED} THEN 'malformed'
             WHEN {" OR ".join(unreadable)} THEN 'bad_number'
             WHEN {" OR ".join(f"{field} IS NULL" for field in text.values())} THEN 'incomplete'
-            WHEN {quoted(spec.time)} IS NULL THEN 'bad_time'
+            WHEN {quoted(self.spec.time)} IS NULL THEN 'bad_time'
             ELSE 'ok' END"""
-        indexes = range(len(self.needed))
-        return (
-            self._body()
-            .selectExpr("*", *[f"get(fields, positions[{i}]) AS raw{i}" for i in indexes])
-            .selectExpr("*", *[f"{unquote(f'raw{i}')} AS bare{i}" for i in indexes])
-            .selectExpr("*", *[f"{null_if_missing(f'bare{i}')} AS text{i}" for i in indexes])
-            .selectExpr("*", *[f"{value} AS {quoted(name)}" for name, value in typed.items()])
-            .selectExpr("*", f"{status} AS status")
-            .selectExpr(
-                "file_id",
-                "line_no",
-                "status",
-                *[f"if(status = 'ok', {name}, NULL) AS {name}" for name in map(quoted, typed)],
-                "if(status = 'ok', NULL, line_text) AS line_text",
-            )
+        judged = self._typed(self._body()).selectExpr("*", f"{status} AS status")
+        return judged.selectExpr(
+            "file_id",
+            "line_no",
+            "status",
+            *[f"if(status = 'ok', {name}, NULL) AS {name}" for name in map(quoted, self.columns)],
+            "if(status = 'ok', NULL, line_text) AS line_text",
         )
 
     def audit(self) -> DataFrame:
@@ -121,3 +115,19 @@ class Exports:
         joined = census.join(self.lines.where("line_text != ''"), self.headers)
         below = joined.where("line_no > header_no")
         return below.selectExpr("*", f"{split_fields('line_text')} AS fields")
+
+    def _text_columns(self) -> dict[str, str]:
+        return {column: f"_text{index}" for index, column in enumerate(self.needed)}
+
+    def _typed(self, body: DataFrame) -> DataFrame:
+        """Add each needed column, both as its field's text and as a typed value."""
+        text, indexes = self._text_columns(), range(len(self.needed))
+        typed = {key: text[key] for key in self.spec.keys}
+        typed[self.spec.time] = parse_time(text[self.spec.time])
+        typed.update({sensor: parse_number(text[sensor]) for sensor in self.sensors})
+        return (
+            body.selectExpr("*", *[f"get(fields, positions[{i}]) AS _raw{i}" for i in indexes])
+            .selectExpr("*", *[f"{unquote(f'_raw{i}')} AS _bare{i}" for i in indexes])
+            .selectExpr("*", *[f"{null_if_missing(f'_bare{i}')} AS _text{i}" for i in indexes])
+            .selectExpr("*", *[f"{value} AS {quoted(name)}" for name, value in typed.items()])
+        )

@@ -19,7 +19,7 @@ from coilcast.operators.tasks import Columns, Record, map_records
 from coilcast.sources.folders import materialize
 
 # Samples differentiated at once. This bounds memory and does not affect the result.
-_SAMPLES_AT_ONCE = 256
+_SAMPLES_AT_ONCE = 128
 
 _STATE = ("weights", "moments", "losses")
 _STATE_SCHEMA = "weights ARRAY<DOUBLE>, moments ARRAY<DOUBLE>, losses ARRAY<DOUBLE>"

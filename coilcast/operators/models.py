@@ -52,6 +52,12 @@ def model_status(channels: Sequence[str], needs_scaler: bool = False) -> str:
         ELSE 'ok' END"""
 
 
+def usable_models(
+    saves: DataFrame, channels: Sequence[str], needs_scaler: bool = False
+) -> DataFrame:
+    return saves.where(f"{model_status(channels, needs_scaler)} = 'ok'")
+
+
 def attach_models(
     series: DataFrame,
     models: DataFrame,

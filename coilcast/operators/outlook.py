@@ -9,7 +9,6 @@ from coilcast.operators.forecasting import forecast
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel
 from coilcast.operators.scoring import score
-from coilcast.sources.folders import materialize
 
 
 def overlay(panel: Panel, served: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def error_bands(panel: Panel, served: DataFrame, percent: int = 90) -> DataFrame
     The percentile is exact. It is picked by rank, so a series' errors are never held in one place.
     """
     errors = score(panel, served).selectExpr(*panel.keys, "abs(prediction - actual) AS miss")
-    ranked = panel.census.number(materialize(errors) if panel.census.n_hot else errors, ["miss"])
+    ranked = panel.census.number(panel.census.settled(errors), ["miss"])
     typical = ranked.where(f"pos = ({percent} * n - 1) DIV 100").selectExpr(*panel.keys, "miss")
     sized = served.join(typical.hint("merge"), panel.keys)
     return forecast(panel, sized, ["miss"], dated=False).selectExpr(
@@ -68,3 +67,16 @@ def realised_errors(panel: Panel, served: DataFrame, actuals: DataFrame) -> Data
         "avg(abs(prediction - actual)) AS mae",
         "max(abs(prediction - actual)) AS max_error",
     )
+
+
+def first_crossings(panel: Panel, served: DataFrame, limits: DataFrame) -> DataFrame:
+    """Add to each row of ``limits`` when its series' forecast first reaches its ``level``."""
+    facts = [column for column in limits.columns if column not in panel.keys]
+    steps = forecast(panel, served.join(limits.hint("merge"), panel.keys), facts)
+    return aggregate(
+        steps,
+        [*panel.keys, *facts],
+        "max(prediction) AS peak_prediction",
+        "min(step) FILTER (WHERE prediction >= level) AS due_step",
+        "min(ts) FILTER (WHERE prediction >= level) AS due_ts",
+    )

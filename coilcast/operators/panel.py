@@ -9,22 +9,29 @@ from pyspark.sql import DataFrame
 
 from coilcast.functions.numbers import divisor, is_finite_array, split_index
 from coilcast.functions.text import listed, literal
-from coilcast.operators.cleaning import usable_readings, value_columns
+from coilcast.operators.cleaning import has_keys, usable_readings, value_columns
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.skew import KeyCensus
 from coilcast.settings import ForecastConfig, SeriesSpec
-from coilcast.sources.folders import materialize
 
 
 class Panel:
-    """Readings as ``(keys, ts, v0, v1, ...)``. A series is ordered by time, then by its values."""
+    """Readings as ``(keys, ts, v0, v1, ...)``. A series is ordered by time, then by its values.
+
+    ``source`` is the table that the readings were filtered from, if that is cheaper to count.
+    """
 
     def __init__(
-        self, readings: DataFrame, spec: SeriesSpec, config: ForecastConfig = ForecastConfig()
+        self,
+        readings: DataFrame,
+        spec: SeriesSpec,
+        config: ForecastConfig = ForecastConfig(),
+        source: DataFrame | None = None,
     ):
         self.readings = readings
         self.spec = spec
         self.config = config
+        self.source = readings if source is None else source
         self.spark = readings.sparkSession
         self.keys = list(spec.keys)
         self.channels = spec.channels
@@ -41,14 +48,15 @@ class Panel:
         finite: bool = False,
     ) -> Panel:
         """Clean ``table``. An infinity disqualifies its series, or with ``finite`` only its row."""
-        return cls(usable_readings(table, spec, finite), spec, config)
+        return cls(usable_readings(table, spec, finite), spec, config, table)
 
     @property
     def key_schema(self) -> str:
         schema = self.readings.schema
         return listed(f"{key} {schema[key].dataType.simpleString()}" for key in self.keys)
 
-    def summary(self) -> DataFrame:
+    @cached_property
+    def series(self) -> DataFrame:
         """One row per series: size, split point, time range, min-max scaler and status.
 
         ``status`` is ``non_finite`` if a value is infinite, ``too_short`` if the training rows
@@ -66,14 +74,9 @@ class Panel:
         with_window = extremes.selectExpr("*", f"{self.config.window} AS in_window")
         return judge_series(with_window, self.config.holdout_ratio)
 
-    @cached_property
-    def series(self) -> DataFrame:
-        """``summary``, computed once for work that needs it repeatedly."""
-        return materialize(self.summary())
-
     @cached_property
     def census(self) -> KeyCensus:
-        return KeyCensus.from_counts(self.series, self.keys)
+        return KeyCensus.take(self.source.where(has_keys(self.keys)), self.keys)
 
     @cached_property
     def rows(self) -> DataFrame:

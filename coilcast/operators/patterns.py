@@ -10,6 +10,8 @@ from coilcast.operators.blocks import looking_back
 from coilcast.operators.cleaning import named_channels
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel, ready
+from coilcast.operators.skew import max_group_rows
+from coilcast.sources.folders import materialize
 
 # Hours of one series that a task puts in order when it looks for gaps to bridge.
 _HOURS_PER_PERIOD = 4_096
@@ -49,12 +51,12 @@ def hourly_grid(panel: Panel, longest_bridge: int = 3) -> DataFrame:
 def reset_cycles(panel: Panel, counter: str) -> DataFrame:
     """Cut each series wherever the channel ``counter`` falls, and summarise the cycles.
 
-    Cycles are first summarised within blocks. Only one total per block is then accumulated along
-    the series, which numbers the cycles and joins those that cross a block boundary.
+    Cycles are summarised within blocks, and only a hot series has more than one. Then one total
+    per block is accumulated along it, which numbers the cycles and joins those that cross blocks.
     """
     keys, target = panel.keys, panel.target
     count = panel.values[panel.channels.index(counter)]
-    blocks, in_order = looking_back(panel, panel.rows, 1)
+    blocks, in_order = looking_back(panel, panel.rows, 1, max_group_rows(panel.spark))
     begins = f"int(pos = 0 OR {count} < lag({count}) OVER ({in_order})) AS begins"
     marked = blocks.selectExpr("*", begins).where("own")
     pieces = aggregate(
@@ -68,8 +70,12 @@ def reset_cycles(panel: Panel, counter: str) -> DataFrame:
         f"max_by({target}, pos) AS last_target",
         f"max({target}) AS peak_target",
     )
+    if panel.census.hot is None:
+        return pieces.drop("block").withColumnRenamed("begun", "cycle_no")
+
+    pieces = materialize(pieces)
     earlier = f"sum(total) OVER (PARTITION BY {listed(keys)} ORDER BY block) - total AS earlier"
-    totals = aggregate(marked, [*keys, "block"], "sum(begins) AS total")
+    totals = aggregate(pieces, [*keys, "block"], "max(begun) AS total")
     return aggregate(
         pieces.join(totals.selectExpr(*keys, "block", earlier), [*keys, "block"]),
         [*keys, "earlier + begun AS cycle_no"],
@@ -86,8 +92,7 @@ def reset_cycles(panel: Panel, counter: str) -> DataFrame:
 def lag_correlations(panel: Panel) -> DataFrame:
     """Pearson correlation of the target with each feature at every lag within the window."""
     window, features = panel.config.window, panel.values[:-1]
-    rows = panel.census.join(panel.rows, ready(panel.series).selectExpr(*panel.keys), "left_semi")
-    blocks, in_order = looking_back(panel, rows, window)
+    blocks, in_order = looking_back(panel, panel.rows, window)
     before = f"{in_order} ROWS BETWEEN {window} PRECEDING AND 1 PRECEDING"
     pairs = (
         blocks.selectExpr("*", f"collect_list(struct({listed(features)})) OVER ({before}) AS past")
@@ -108,4 +113,5 @@ def lag_correlations(panel: Panel) -> DataFrame:
         name="feature",
         count=len(features),
     )
-    return by_lag.selectExpr(*panel.keys, per_feature)
+    kept = by_lag.join(ready(panel.series).hint("merge"), panel.keys, "left_semi")
+    return kept.selectExpr(*panel.keys, per_feature)

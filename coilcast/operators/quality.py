@@ -10,8 +10,10 @@ from coilcast.functions.numbers import is_finite
 from coilcast.functions.text import listed, literal, quoted
 from coilcast.functions.times import seconds_between
 from coilcast.operators.blocks import looking_back
-from coilcast.operators.grouping import aggregate
+from coilcast.operators.cleaning import has_keys
+from coilcast.operators.grouping import aggregate, keep_greatest
 from coilcast.operators.panel import Panel
+from coilcast.sources.folders import materialize
 
 
 def completeness(table: DataFrame, by: Sequence[str], sensors: Sequence[str]) -> DataFrame:
@@ -75,3 +77,39 @@ def broken_windows(panel: Panel) -> DataFrame:
         f"n - {window} AS n_samples",
         f"n - {window} - coalesce(usual.n_even, 0) AS n_broken",
     )
+
+
+def frozen_channels(panel: Panel) -> DataFrame:
+    """The channels of each series that stand still for at least a whole window and its label.
+
+    ``n_frozen`` counts such samples, and ``first_ts`` and ``last_ts`` are their labels' times.
+    """
+    window = panel.config.window
+    blocks, in_order = looking_back(panel, panel.rows, window)
+    sample = f"{in_order} ROWS {window} PRECEDING"
+    tests = (f"min({v}) OVER ({sample}) = max({v}) OVER ({sample})" for v in panel.values)
+    samples = (
+        blocks.selectExpr("*", f"array({listed(tests)}) AS frozen")
+        .where(f"own AND pos >= {window} AND array_contains(frozen, true)")
+        .selectExpr(*panel.keys, "n", "ts", panel.per_channel("frozen[{0}] AS is_frozen"))
+    )
+    return aggregate(
+        samples.where("is_frozen"),
+        [*panel.keys, "channel", f"n - {window} AS n_samples"],
+        "count(*) AS n_frozen",
+        "min(ts) AS first_ts",
+        "max(ts) AS last_ts",
+    )
+
+
+def likely_misspellings(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Series whose text keys differ only in case or outer spaces from those of a larger series.
+
+    Each is shown with the largest series of its spelling, as ``likely_<key>`` and ``likely_rows``.
+    """
+    spelling = f"struct({listed(f'lower(trim({key})) AS {key}' for key in keys)}) AS spelling"
+    sizes = aggregate(table.where(has_keys(keys)), keys, "count(*) AS n_rows")
+    series = materialize(sizes.selectExpr("*", spelling))
+    likely = [f"{key} AS likely_{key}" for key in keys] + ["n_rows AS likely_rows"]
+    largest = keep_greatest(series, ["spelling"], ["n_rows", *keys]).selectExpr("spelling", *likely)
+    return series.join(largest, "spelling").where("n_rows < likely_rows").drop("spelling")

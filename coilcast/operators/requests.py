@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from coilcast.functions.text import listed, literal, string_array, words
 from coilcast.operators.cadence import describe_tails
-from coilcast.operators.cleaning import has_keys, select_channels, value_columns
+from coilcast.operators.cleaning import has_keys, parse_times, select_channels, value_columns
 from coilcast.operators.forecasting import roll_out
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.models import IS_SOUND, NETWORK_COLUMNS
 from coilcast.operators.panel import judge_series, ready
 from coilcast.operators.skew import KeyCensus
 from coilcast.operators.windows import collect_window
+from coilcast.session import side_by_side
 from coilcast.settings import ForecastConfig, SeriesSpec
 from coilcast.sources.folders import materialize
 
@@ -66,8 +67,8 @@ def sensor_readings(table: DataFrame, catalogue: SeriesSpec) -> DataFrame:
     """Readings with keys and a valid time, with all their ``sensors`` in one array."""
     keys = catalogue.keys
     return (
-        select_channels(table, catalogue)
-        .where(f"{has_keys(keys)} AND ts IS NOT NULL")
+        parse_times(select_channels(table, catalogue).where(has_keys(keys)))
+        .where("ts IS NOT NULL")
         .selectExpr(*keys, "ts", f"array({listed(value_columns(catalogue.channels))}) AS sensors")
     )
 
@@ -108,18 +109,25 @@ def serve_requests(
     """
     keys, pending = list(catalogue.keys), ready(resolved)
     variant = [*keys, "in_window", "channels"]
-    wanted = aggregate(pending, variant, "max(future_steps) AS horizon", "count(*) AS n_requests")
-    vetted = materialize(_with_models(wanted, models, keys))
-    origins = materialize(_origins(ready(vetted), table, catalogue, config))
-
-    judged = vetted.join(origins.withColumnRenamed("status", "verdict"), variant, "left")
-    status = "if(status = 'ok', coalesce(verdict, 'no_readings'), status)"
-    variants = judged.withColumn("status", F.expr(status))
-    census = KeyCensus.from_counts(vetted.selectExpr(*variant, "n_requests AS n"), variant)
+    wanted = aggregate(pending, variant, "max(future_steps) AS horizon", "count(*) AS n")
+    vetted = materialize(_vet_models(wanted, models, keys))
+    origins, census = side_by_side(
+        table.sparkSession,
+        lambda: materialize(_origins(ready(vetted), table, catalogue, config)),
+        lambda: KeyCensus.from_counts(vetted, variant),
+    )
 
-    steps = roll_out(ready(variants), variant).selectExpr(*variant, "step", "ts", "prediction")
+    networks = models.selectExpr(*keys, *NETWORK_COLUMNS).hint("merge")
+    rolled = roll_out(ready(origins).join(networks, keys), variant)
+    steps = rolled.selectExpr(*variant, "step", "ts", "prediction")
     forecasts = census.join(pending, steps.hint("merge")).where("step <= future_steps")
-    failures = variants.where("status != 'ok'").selectExpr(*variant, "status")
+
+    status = "if(status = 'ok', coalesce(verdict, 'no_readings'), status) AS status"
+    failures = (
+        vetted.join(origins.selectExpr(*variant, "status AS verdict"), variant, "left")
+        .selectExpr(*variant, status)
+        .where("status != 'ok'")
+    )
     refused = resolved.where("status != 'ok'").unionByName(
         census.join(pending.drop("status"), failures)
     )
@@ -129,13 +137,10 @@ def serve_requests(
     )
 
 
-def _with_models(wanted: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
-    offered = models.selectExpr(
-        *keys, *NETWORK_COLUMNS, "channels AS model_channels", f"{IS_SOUND} AS is_sound"
-    )
+def _vet_models(wanted: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
+    offered = models.selectExpr(*keys, "channels AS model_channels", f"{IS_SOUND} AS is_sound")
     return wanted.join(offered.hint("merge"), keys, "left").selectExpr(
         *wanted.columns,
-        *NETWORK_COLUMNS,
         """CASE
             WHEN is_sound IS NULL THEN 'no_model'
             WHEN NOT is_sound THEN 'unsound'
@@ -152,7 +157,7 @@ def _origins(
     tail = f"{config.tail_windows}L * in_window"
     census = census_of_table(table, catalogue)
     choices = aggregate(variants, [*keys, "channels"], f"max({tail}) AS longest_tail")
-    vectors = chosen_vectors(table, choices, catalogue, census)
+    vectors = census.settled(chosen_vectors(table, choices, catalogue, census))
 
     extremes = aggregate(
         vectors,
@@ -162,13 +167,14 @@ def _origins(
         f"array({listed(f'max(sensors[{index}])' for index in sensors)}) AS most",
     ).selectExpr(*keys, "n", f"{_picked('least')} AS lo", f"{_picked('most')} AS hi")
 
+    options = ["in_window", "channels", "horizon"]
     tails = (
         census.number(vectors.drop("sensors", "picks"), ["ts", "channel_values"])
         .where("n - pos <= longest_tail")
         .selectExpr(*keys, "ts", "channel_values", "n - 1 - pos AS age")
-        .join(variants.selectExpr(*keys, "in_window", "channels"), keys)
+        .join(variants.selectExpr(*keys, *options), keys)
         .where(f"age < {tail}")
     )
     last_rows = f"{collect_window('channel_values', 'in_window')} AS last_rows"
-    described = describe_tails(tails, [*keys, "in_window", "channels"], last_rows)
+    described = describe_tails(tails, [*keys, *options], last_rows)
     return judge_series(described.join(extremes.hint("merge"), keys), config.holdout_ratio)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coilcast.functions.numbers import divisor, scaled, unscaled
+from coilcast.functions.numbers import all_finite, divisor, scaled, unscaled
 from coilcast.functions.text import listed
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel, ready
+from coilcast.sources.folders import materialize
 
 
 def scale_rows(panel: Panel, scalers: DataFrame, *carry: str) -> DataFrame:
@@ -70,11 +71,16 @@ def range_excursions(panel: Panel, scalers: DataFrame, *carry: str) -> DataFrame
     """How each series' readings lie against the unit range of its scaler in ``scalers``.
 
     ``n_outside`` counts readings with any channel out of range; ``n_below``, ``n_above``,
-    ``min_scaled`` and ``max_scaled`` are arrays with one entry per channel.
+    ``min_scaled`` and ``max_scaled`` are arrays with one entry per channel. ``is_finite`` tells
+    whether all the readings are.
     """
-    lookup = scalers.selectExpr(*panel.keys, "lo", "span", *carry)
+    # Apart from their weights the scalers may be small enough to spare the readings a shuffle.
+    lookup = materialize(scalers.selectExpr(*panel.keys, "lo", "span", *carry))
     rows = panel.census.join(panel.readings, lookup).selectExpr(
-        *panel.keys, *carry, *[f"{scaled(v, i)} AS {v}" for i, v in enumerate(panel.values)]
+        *panel.keys,
+        *carry,
+        f"{all_finite(panel.values)} AS is_finite",
+        *[f"{scaled(value, index)} AS {value}" for index, value in enumerate(panel.values)],
     )
     measures = {
         "n_below": "count_if({} < 0)",
@@ -88,5 +94,6 @@ def range_excursions(panel: Panel, scalers: DataFrame, *carry: str) -> DataFrame
         [*panel.keys, *carry],
         "count(*) AS n_rows",
         f"count_if({outside}) AS n_outside",
-        *[f"array({listed(map(m.format, panel.values))}) AS {name}" for name, m in measures.items()],
+        "every(is_finite) AS is_finite",
+        *[f"array({listed(map(m.format, panel.values))}) AS {n}" for n, m in measures.items()],
     )

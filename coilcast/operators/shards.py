@@ -30,6 +30,9 @@ TRAINING_LABELS = Stretch("in_window", "split")
 # A training stage has this many tasks per core, or more if each would get over so many samples.
 _TASKS_PER_CORE, _SAMPLES_PER_TASK, _MAX_TASKS = 6, 32_768, 200_000
 
+# Shards cost the same, so they need only one task per core until a task would get more than this.
+_SHARDS_PER_TASK = 16
+
 # Series that one task ranks by size when the work is divided.
 _SERIES_PER_RANKING = 100_000
 
@@ -109,7 +112,8 @@ class Workload:
         rankings = self.n_whole // _SERIES_PER_RANKING + 1
         slots = math.ceil(min(wanted, _MAX_TASKS) / rankings)
         largest_first = f"PARTITION BY _ranking ORDER BY _cost DESC, {listed(self.keys)}"
-        done = f"(sum(_cost) OVER ({largest_first}) - _cost) / sum(_cost) OVER (PARTITION BY _ranking)"
+        ahead = f"sum(_cost) OVER ({largest_first}) - _cost"
+        done = f"({ahead}) / sum(_cost) OVER (PARTITION BY _ranking)"
         turn = "dense_rank() OVER (PARTITION BY _ranking ORDER BY _slot) - 1"
         models = self.models.where("n_shards = 1")
         assigned = (
@@ -143,7 +147,7 @@ def sum_over_shards(
     A model is copied once per lane to meet its shards, which are then dealt evenly over the tasks.
     """
     cores = shards.sparkSession.sparkContext.defaultParallelism
-    tasks = min(n_shards, _TASKS_PER_CORE * cores)
+    tasks = min(n_shards, cores * math.ceil(n_shards / (cores * _SHARDS_PER_TASK)), _MAX_TASKS)
     lanes = min(tasks, MAX_LANES)
     copies = models.selectExpr("*", f"explode(sequence(0L, least(n_shards, {lanes}) - 1)) AS lane")
     in_turn = f"int((pmod(xxhash64({listed(keys)}), {tasks}) + shard) % {tasks})"

@@ -1,7 +1,7 @@
 """Joins and row numbering that stay parallel when one key holds a large share of the rows.
 
 Ordinary keys take the ordinary plan. Keys with more than ``spark.coilcast.maxGroupRows`` rows are
-*hot*: their joins are salted and their sorts are range-partitioned.
+*hot*: their joins are salted and their sorts are range-partitioned. The results are the same.
 """
 
 from __future__ import annotations
@@ -10,18 +10,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from coilcast.functions.text import listed
+from coilcast.functions.text import listed, quoted
 from coilcast.operators.grouping import aggregate
 from coilcast.sources.folders import materialize
 
-# The list of hot keys is broadcast only if it is at most this long; beyond it all keys are split.
-MAX_BROADCAST_KEYS = 200_000
+# Hot keys are listed and broadcast only up to this number; beyond it all keys are sorted by range.
+MAX_LISTED_KEYS = 50_000
 
-# The most pieces that one key is spread over, which is also the most copies of its lookup row.
-MAX_LANES = 8_192
+# A large key is spread over lanes, each with its own copy of the key's lookup row. Several lanes
+# per task let hashing fill the tasks evenly.
+_LANES_PER_TASK, MAX_LANES = 16, 8_192
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -29,80 +32,86 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.coilcast.maxGroupRows", "250000"))
 
 
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """Partitions for compute-heavy work: every core, and more as the rows outgrow them."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = math.ceil(n_rows / max_group_rows(spark))
-    return max(spark.sparkContext.defaultParallelism, min(wanted, most))
-
-
 @dataclass(frozen=True)
 class KeyCensus:
-    """How the rows of a table are spread over its keys."""
+    """How the rows of a table are spread over its keys. It also holds for any subset of them.
+
+    Attributes:
+        largest: The most rows that one key has.
+        tasks: Partitions for compute-heavy work: every core, and more as the rows outgrow them.
+        hot: Up to ``MAX_LISTED_KEYS`` hot keys, with lanes for their share of the rows, or None.
+        lists_all: Whether ``hot`` holds every hot key.
+    """
 
     keys: list[str]
-    hot: DataFrame
-    n_keys: int
-    n_rows: int
     largest: int
-    n_hot: int
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> KeyCensus:
-        """Take the census from a table with one row per key and its row count in ``n``."""
-        is_hot = f"n > {max_group_rows(counts.sparkSession)}"
-        totals = counts.selectExpr(
-            "count(*)", "coalesce(sum(n), 0)", "coalesce(max(n), 0)", f"count_if({is_hot})"
-        ).first()
-        hot = counts.where(is_hot).selectExpr(*keys)
-        return cls(list(keys), materialize(hot) if totals[-1] else hot, *totals)
+    tasks: int
+    hot: DataFrame | None
+    lists_all: bool
 
     @classmethod
     def take(cls, rows: DataFrame, keys: Sequence[str]) -> KeyCensus:
-        """Count ``rows`` by key; counts are combined before the shuffle, so this is not skewed."""
+        """Count ``rows`` by key. Only the keys are read, and counts are combined map-side."""
         return cls.from_counts(aggregate(rows, keys, "count(*) AS n"), keys)
 
-    @property
-    def tasks(self) -> int:
-        return tasks_for(self.hot.sparkSession, self.n_rows)
+    @classmethod
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> KeyCensus:
+        """Take the census from a table with one row per key and its row count in ``n``."""
+        spark = counts.sparkSession
+        limit = max_group_rows(spark)
+        # One row per hot key, largest first, and a last one for all other keys together.
+        hot_key = f"if(n > {limit}, struct({listed(keys)}), NULL) AS hot_key"
+        groups = aggregate(counts, [hot_key], "sum(n) AS total", "max(n) AS largest")
+        top = groups.orderBy(F.desc("largest")).limit(MAX_LISTED_KEYS).collect()
+
+        n_rows = sum(group.total for group in top)
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(spark.sparkContext.defaultParallelism, min(math.ceil(n_rows / limit), most))
+        hot, found = None, [group.asDict(recursive=True) for group in top if group.hot_key]
+        if found:
+            table = pa.Table.from_pylist(found, to_arrow_schema(groups.schema))
+            lanes = f"least(ceil(total / {n_rows} * {_LANES_PER_TASK * tasks}), {MAX_LANES})"
+            hot = spark.createDataFrame(table).selectExpr("hot_key.*", f"{lanes} AS _lanes")
+        largest = top[0].largest if top else 0
+        return cls(list(keys), largest, tasks, hot, len(found) < MAX_LISTED_KEYS)
 
     @property
     def lanes(self) -> int:
-        """Pieces per large key: several per task, so that hashing spreads them evenly."""
-        return min(8 * self.tasks, MAX_LANES)
+        """How many pieces would spread a key evenly even if it held all the rows."""
+        return min(_LANES_PER_TASK * self.tasks, MAX_LANES)
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Write out costly ``rows`` if ``number`` would otherwise compute them more than once."""
+        return rows if self.hot is None else materialize(rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` (the left side, with no null keys) to a table with few rows per key.
 
-        Rows of hot keys are dealt over lanes and their lookup rows are copied to every lane.
+        Rows of listed keys are dealt over lanes and their lookup rows are copied to every lane. A
+        key that is not listed has at most one part in ``MAX_LISTED_KEYS`` of the rows.
         """
-        if not self.n_hot:
+        if self.hot is None:
             return rows.join(lookup, self.keys, how)
-        # With so many hot keys that all keys are split, few lanes each fill the cluster.
-        lanes = self.lanes if self.n_hot <= MAX_BROADCAST_KEYS else min(self.lanes, 64)
         # The input partition spreads exact copies, which a hash of the row alone would not.
-        salt = f"if(_hot, pmod(xxhash64(spark_partition_id(), *), {lanes}), 0) AS _salt"
-        copies = f"explode(sequence(0L, if(_hot, {lanes - 1}L, 0L))) AS _salt"
-        left = self._flagged(rows).selectExpr("*", salt).drop("_hot")
-        right = self._flagged(lookup).selectExpr("*", copies).drop("_hot")
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+        salt = "pmod(xxhash64(spark_partition_id(), *), coalesce(_lanes, 1)) AS _salt"
+        copies = "explode(sequence(0L, coalesce(_lanes, 1) - 1)) AS _salt"
+        hot = F.broadcast(self.hot)
+        left = rows.join(hot, self.keys, "left").selectExpr("*", salt).drop("_lanes")
+        right = lookup.join(hot, self.keys, "left").selectExpr("*", copies).drop("_lanes")
+        # Written out, the copies have a true size by which Spark decides whether to broadcast.
+        return left.join(materialize(right), [*self.keys, "_salt"], how).drop("_salt")
 
     def number(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``pos``, a row's rank from 0 within its key, and ``n``, the key's number of rows."""
-        if not self.n_hot:
+        if self.hot is None:
             return self._number_by_window(rows, order)
-        if self.n_hot > MAX_BROADCAST_KEYS:
+        if not self.lists_all:
             return self._number_by_range(rows, order)
         hot = F.broadcast(self.hot)
         ordinary = self._number_by_window(rows.join(hot, self.keys, "left_anti"), order)
         large = self._number_by_range(rows.join(hot, self.keys, "left_semi"), order)
         return ordinary.unionByName(large)
 
-    def _flagged(self, frame: DataFrame) -> DataFrame:
-        if self.n_hot > MAX_BROADCAST_KEYS:
-            return frame.selectExpr("*", "true AS _hot")
-        return frame.join(F.broadcast(self.hot.selectExpr("*", "true AS _hot")), self.keys, "left")
-
     def _number_by_window(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         window = f"PARTITION BY {listed(self.keys)} ORDER BY {listed(order)}"
         everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -115,15 +124,14 @@ class KeyCensus:
     def _number_by_range(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Sort across many partitions, then add each slice's offset to the rank inside it.
 
-        A unique tag in the range key divides even a run of identical rows. Both steps are written
-        out: the first so that sampling and retries see the same tags, the second so that counting
-        and numbering see the same slices.
+        The input partition ends the range key, which divides even a run of identical rows. The
+        sorted rows are written out, so counting, numbering and retries all see the same slices.
         """
         keys, slice_keys = self.keys, [*self.keys, "_slice"]
-        tagged = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _tag"))
         ranged = materialize(
-            tagged.repartitionByRange(self.tasks, *keys, *order, "_tag")
-            .drop("_tag")
+            rows.selectExpr("*", "spark_partition_id() AS _source")
+            .repartitionByRange(self.tasks, *keys, *order, "_source")
+            .drop("_source")
             .sortWithinPartitions(*keys, *order)
             .selectExpr(
                 "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _rank"
@@ -136,8 +144,8 @@ class KeyCensus:
             f"sum(_size) OVER ({per_key} ORDER BY _slice) - 1 - _last_rank AS _offset",
             f"sum(_size) OVER ({per_key}) AS n",
         )
-        if self.n_hot <= MAX_BROADCAST_KEYS:
-            # At most one row per hot key plus one per partition.
+        if self.lists_all:
+            # At most one row per listed key plus one per partition.
             offsets = F.broadcast(offsets)
-        numbered = ranged.join(offsets, slice_keys).selectExpr("*", "_rank + _offset AS pos")
-        return numbered.drop("_slice", "_rank", "_offset")
+        numbered = ranged.join(offsets, slice_keys)
+        return numbered.selectExpr(*map(quoted, rows.columns), "_rank + _offset AS pos", "n")

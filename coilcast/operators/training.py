@@ -8,7 +8,6 @@ every sample once, and a series' seed depends only on its keys, so other series
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import partial
 

@@ -8,18 +8,18 @@ from coilcast.functions.text import listed
 from coilcast.operators.blocks import looking_back
 from coilcast.operators.cadence import describe_tails
 from coilcast.operators.grouping import aggregate
-from coilcast.operators.panel import Panel, ready
+from coilcast.operators.panel import Panel
 from coilcast.operators.scaling import scale_rows
 
 
-def sliding_samples(panel: Panel) -> DataFrame:
-    """One sample per row that has a window before it: ``x`` is the scaled window, ``y`` the row.
+def sliding_samples(panel: Panel, series: DataFrame) -> DataFrame:
+    """The samples of ``series``: ``y`` is a scaled row and ``x`` the window before it.
 
     Windows count rows, so they run across gaps in time, and the first holdout windows reach back
     into the training rows.
     """
     config = panel.config
-    rows = scale_rows(panel, ready(panel.series)).selectExpr(
+    rows = scale_rows(panel, series).selectExpr(
         *panel.keys, "pos", "n", "split", "ts", f"array({listed(panel.values)}) AS y"
     )
     blocks, in_order = looking_back(panel, rows, config.window)

@@ -15,35 +15,35 @@ from coilcast.sources.plant import Plant
 
 def predict_next(spark: SparkSession, data_dir: str) -> DataFrame:
     """All scaled channels of every row of the history, predicted from the window before it."""
-    panel, served = Plant(spark, data_dir).for_scoring()
+    panel, served = Plant(spark, data_dir).served_history()
     channels = named_channels(panel.channels, "predicted[{}]")
     return score(panel, served, WHOLE).selectExpr(*KEYS, "pos", "ts", *channels)
 
 
 def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout reading's target beside its one-step prediction, in original units."""
-    scores = score(*Plant(spark, data_dir).for_scoring())
+    scores = score(*Plant(spark, data_dir).served_history())
     return scores.selectExpr(*KEYS, "pos", "ts", "actual", "prediction", "row_mse")
 
 
 def batch_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error moves through each holdout, batch by batch."""
-    return batch_losses(*Plant(spark, data_dir).for_scoring())
+    return batch_losses(*Plant(spark, data_dir).served_history())
 
 
 def holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's holdout loss, as the mean of batch losses and pooled over rows."""
-    return holdout_losses(*Plant(spark, data_dir).for_scoring(), carry=["model_id"])
+    return holdout_losses(*Plant(spark, data_dir).served_history(), carry=["model_id"])
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error grows with the horizon, from forecasts replayed through every holdout."""
-    return evaluation.horizon_errors(*Plant(spark, data_dir).for_scoring())
+    return evaluation.horizon_errors(*Plant(spark, data_dir).served_history())
 
 
 def skill_vs_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each coil's network beats repeating the previous reading."""
-    return evaluation.skill_against_last_value(*Plant(spark, data_dir).for_scoring())
+    return evaluation.skill_against_last_value(*Plant(spark, data_dir).served_history())
 
 
 def model_version_contest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,23 +54,23 @@ def model_version_contest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy in original units for each coil, each pass and the whole fleet."""
-    return evaluation.error_rollup(*Plant(spark, data_dir).for_scoring())
+    return evaluation.error_rollup(*Plant(spark, data_dir).served_history())
 
 
 def residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout readings whose pressure drop is far from what the coil's network expected."""
-    return evaluation.anomalous_readings(*Plant(spark, data_dir).for_scoring())
+    return evaluation.anomalous_readings(*Plant(spark, data_dir).served_history())
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature contributes to predicting the target."""
-    return evaluation.ablation_errors(*Plant(spark, data_dir).for_scoring())
+    return evaluation.ablation_errors(*Plant(spark, data_dir).served_history())
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's typical and worst one-step errors for every channel."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return evaluation.error_quantiles(*Plant(spark, data_dir).for_scoring(), levels)
+    return evaluation.error_quantiles(*Plant(spark, data_dir).served_history(), levels)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,44 +8,63 @@ from coilcast.furnace import KEY_SCHEMA, KEYS, STANDARD, coil_spec
 from coilcast.operators import outlook
 from coilcast.operators.corrections import apply_corrections, final_messages, usable_messages
 from coilcast.operators.forecasting import forecast, target_forecast
+from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel, ready, skipped
+from coilcast.operators.patterns import reset_cycles
 from coilcast.session import side_by_side
 from coilcast.sources.folders import materialize, scratch_path
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import KeyedTable, Table
 
-_PUBLISHED_SCHEMA = f"{KEY_SCHEMA}, step INT, ts TIMESTAMP_NTZ, prediction DOUBLE, refreshed BOOLEAN"
+_PUBLISHED = f"{KEY_SCHEMA}, step INT, ts TIMESTAMP_NTZ, prediction DOUBLE, refreshed BOOLEAN"
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of every channel, not only the target, in scaled and original units."""
-    panel, served = Plant(spark, data_dir).for_forecasting()
+    panel, served = Plant(spark, data_dir).served_history()
     channels = panel.per_channel("predicted[{0}] AS scaled_value", "unscaled[{0}] AS prediction")
     return forecast(panel, served, dated=False).selectExpr(*KEYS, "step", channels)
 
 
 def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each coil's chart data: recent actuals, their one-step predictions and the forecast."""
-    return outlook.overlay(*Plant(spark, data_dir).for_scoring())
+    return outlook.overlay(*Plant(spark, data_dir).served_history())
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts with an error band that is sized by each coil's own holdout errors."""
-    return outlook.error_bands(*Plant(spark, data_dir).for_scoring())
+    return outlook.error_bands(*Plant(spark, data_dir).served_history())
 
 
 def pass_peak_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coil of each pass with the highest forecast, which decides when coke is burnt off."""
-    peaks = outlook.highest_peaks(*Plant(spark, data_dir).for_forecasting())
+    peaks = outlook.highest_peaks(*Plant(spark, data_dir).served_history())
     return peaks.withColumnRenamed("n_series", "n_coils")
 
 
+def decoke_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each coil is forecast to reach the pressure drop at which its coke is usually burnt off.
+
+    That ``level`` is the mean of the last targets of its completed cycles.
+    """
+    panel, served = Plant(spark, data_dir).served_history()
+    # The latest cycle is still running, so it is taken out of the sum again.
+    completed_total = "sum(last_target) - max_by(last_target, cycle_no)"
+    limits = aggregate(
+        reset_cycles(panel, "cracking_days"),
+        KEYS,
+        "count(*) - 1 AS n_burn_offs",
+        f"try_divide({completed_total}, count(*) - 1) AS level",
+    )
+    return outlook.first_crossings(panel, served, limits.where("n_burn_offs > 0"))
+
+
 def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts made from the history, checked against the readings that arrived afterwards."""
     plant = Plant(spark, data_dir)
     targets = usable_messages(plant.table("reading_feed"), coil_spec(features=()), finite=True)
     actuals = final_messages(targets, KEYS).selectExpr(*KEYS, "ts", "v0 AS actual")
-    return outlook.realised_errors(*plant.for_forecasting(), actuals)
+    return outlook.realised_errors(*plant.served_history(), actuals)
 
 
 def forecast_stored_scaler(
@@ -54,7 +73,7 @@ def forecast_stored_scaler(
     """Forecast with each model's own scaler, so that new extremes do not shift its inputs."""
     plant = Plant(spark, data_dir)
     panel = plant.history()
-    series = materialize(plant.with_models(panel.summary(), stored_scaler=True))
+    series = materialize(plant.with_models(panel.series, stored_scaler=True))
     Table(spark, f"{output_dir or scratch_path(spark)}/skipped").replace(skipped(series, KEYS))
     return target_forecast(panel, ready(series))
 
@@ -68,20 +87,20 @@ def refresh_forecasts(
     """
     plant = Plant(spark, data_dir)
     path = f"{output_dir or scratch_path(spark)}/published_forecasts"
-    published, history = KeyedTable(spark, path, KEYS, _PUBLISHED_SCHEMA), plant.history()
+    published, history = KeyedTable(spark, path, KEYS, _PUBLISHED), plant.history()
 
-    def forecasts(panel: Panel, series: DataFrame, refreshed: bool) -> DataFrame:
-        steps = target_forecast(panel, ready(plant.with_models(series)))
+    def forecasts(panel: Panel, refreshed: bool) -> DataFrame:
+        steps = target_forecast(panel, ready(plant.with_models(panel.series)))
         return steps.selectExpr("*", f"{refreshed} AS refreshed")
 
-    messages = usable_messages(plant.table("reading_feed"), STANDARD)
-    finals, _ = side_by_side(
-        spark,
-        lambda: materialize(final_messages(messages, KEYS)),
-        lambda: published.upsert(forecasts(history, history.series, False), "history"),
+    def corrected_series() -> Panel:
+        messages = usable_messages(plant.table("reading_feed"), STANDARD)
+        finals = materialize(final_messages(messages, KEYS))
+        earlier = history.census.join(history.readings, finals.selectExpr(*KEYS).distinct())
+        return Panel(materialize(apply_corrections(earlier, finals, KEYS)), STANDARD)
+
+    _, touched = side_by_side(
+        spark, lambda: published.upsert(forecasts(history, False), "history"), corrected_series
     )
-    touched = finals.selectExpr(*KEYS).distinct()
-    earlier = history.census.join(history.readings, touched, "left_semi")
-    updated = Panel(materialize(apply_corrections(earlier, finals, KEYS)), STANDARD)
-    published.upsert(forecasts(updated, updated.summary(), True), withdraw=touched)
+    published.upsert(forecasts(touched, True), withdraw=touched.series)
     return published.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coilcast.furnace import KEYS, STANDARD
-from coilcast.operators.cleaning import named_channels, reading_status, select_channels
+from coilcast.operators.cleaning import named_channels, parse_times, reading_status, select_channels
 from coilcast.operators.exports import Exports
 from coilcast.session import side_by_side
 from coilcast.settings import SeriesSpec
@@ -60,7 +60,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the usable history as a typed table, and quarantine the other rows with a reason."""
     table = Plant(spark, data_dir).table("coil_readings")
-    judged = select_channels(table, STANDARD, ["ts AS logged_ts"]).selectExpr(
+    judged = parse_times(select_channels(table, STANDARD, ["ts AS logged_ts"])).selectExpr(
         *KEYS,
         "ts",
         *named_channels(STANDARD.channels),

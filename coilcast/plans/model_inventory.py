@@ -40,7 +40,7 @@ def attach_model(spark: SparkSession, data_dir: str) -> DataFrame:
     models = plant.store.current().selectExpr(
         *KEYS, "model_id", "model_version", f"{model_status(STANDARD.channels)} AS verdict"
     )
-    sizes = plant.history().summary().selectExpr(*KEYS, "n")
+    sizes = plant.history().series.selectExpr(*KEYS, "n")
     return sizes.join(models, list(KEYS), "full").selectExpr(
         *KEYS,
         "coalesce(n, 0) AS n_rows",
@@ -61,8 +61,7 @@ def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each channel's readings have left the range that the coil's model was scaled for."""
     plant = Plant(spark, data_dir)
     panel = plant.history()
-    finite = panel.series.where("status != 'non_finite'")
-    scalers = plant.models_with_scalers().join(finite, panel.keys, "left_semi")
+    excursions = range_excursions(panel, plant.models_with_scalers(), "model_id")
     measures = ("n_below", "n_above", "min_scaled", "max_scaled")
     per_channel = panel.per_channel("model_id", "n_rows", *[f"{m}[{{0}}] AS {m}" for m in measures])
-    return range_excursions(panel, scalers, "model_id").selectExpr(*KEYS, per_channel)
+    return excursions.where("is_finite").selectExpr(*KEYS, per_channel)

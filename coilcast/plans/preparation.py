@@ -13,7 +13,7 @@ from coilcast.operators.scaling import scale_rows
 from coilcast.operators.windows import forecast_origins, sliding_samples
 from coilcast.session import side_by_side
 from coilcast.settings import ForecastConfig
-from coilcast.sources.folders import scratch_path
+from coilcast.sources.folders import materialize, scratch_path
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import Table
 
@@ -25,7 +25,7 @@ def series_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         "holdout_samples": "n - split",
         "test_rows": "n - split + in_window",
     }
-    series = Plant(spark, data_dir).history().summary()
+    series = Plant(spark, data_dir).history().series
     return series.selectExpr(
         *KEYS,
         "n AS n_rows",
@@ -54,7 +54,7 @@ def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minimum, maximum and divisor of every channel in every finite series."""
     panel = Plant(spark, data_dir).history()
     scaler = panel.per_channel("n AS n_rows", "lo[{0}] AS lo", "hi[{0}] AS hi", "span[{0}] AS span")
-    return panel.summary().where("status != 'non_finite'").selectExpr(*KEYS, scaler)
+    return panel.series.where("status != 'non_finite'").selectExpr(*KEYS, scaler)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +74,14 @@ def build_training_windows(
     panel = Plant(spark, data_dir).history(ForecastConfig(window=window))
     folder = output_dir or scratch_path(spark)
     part = "if(is_holdout, 'holdout', 'training') AS part"
-    samples = sliding_samples(panel).selectExpr("*", part)
-    scalers = ready(panel.series).selectExpr(*KEYS, "lo", "span")
+    series = materialize(panel.series)
+    scalers = ready(series).selectExpr(*KEYS, "lo", "span")
+    samples = sliding_samples(panel, scalers).selectExpr("*", part)
     written, _, _ = side_by_side(
         spark,
         lambda: Table(spark, f"{folder}/samples", partition_by=["part"]).replace(samples),
         lambda: Table(spark, f"{folder}/scalers").replace(scalers),
-        lambda: Table(spark, f"{folder}/skipped").replace(skipped(panel.series, KEYS)),
+        lambda: Table(spark, f"{folder}/skipped").replace(skipped(series, KEYS)),
     )
     return written.drop("part")
 
@@ -88,7 +89,7 @@ def build_training_windows(
 def last_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled window that each series' forecast starts from, with its scaler."""
     panel = Plant(spark, data_dir).history()
-    scalers = ready(panel.summary()).selectExpr(*KEYS, "lo", "span")
+    scalers = ready(panel.series).selectExpr(*KEYS, "lo", "span")
     window = f"transform(last_rows, row -> transform(row, (value, i) -> {scaled('value', 'i')}))"
     origins = forecast_origins(panel, dated=False).join(scalers.hint("merge"), panel.keys)
     return origins.selectExpr(*KEYS, "last_ts", f"{window} AS x", "lo", "span")
@@ -97,7 +98,7 @@ def last_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last ten windows of each series' target, with the time its forecast starts from."""
     panel = Plant(spark, data_dir).history()
-    tails = panel.tail(panel.config.tail_rows).join(panel.summary().hint("merge"), panel.keys)
+    tails = panel.tail(panel.config.tail_rows).join(panel.series.hint("merge"), panel.keys)
     return tails.selectExpr(
         *KEYS, "n - 1 - age AS pos", "ts", f"{panel.target} AS target_value", "last_ts AS origin_ts"
     )

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coilcast.furnace import SENSORS
+from coilcast.furnace import KEYS, SENSORS
 from coilcast.operators.patterns import hourly_grid, lag_correlations, reset_cycles
-from coilcast.operators.quality import broken_windows, completeness, repeated_times
+from coilcast.operators.quality import (
+    broken_windows,
+    completeness,
+    frozen_channels,
+    likely_misspellings,
+    repeated_times,
+)
 from coilcast.operators.scaling import holdout_leakage
 from coilcast.operators.sketches import active_series_by_day, channel_quantiles
 from coilcast.sources.plant import Plant
@@ -27,6 +33,16 @@ def window_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken_windows(Plant(spark, data_dir).history())
 
 
+def stuck_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channels that repeat one value for whole samples, which teaches a network nothing true."""
+    return frozen_channels(Plant(spark, data_dir).history())
+
+
+def mistyped_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series that are probably typing errors, whose readings the real coil's model is missing."""
+    return likely_misspellings(Plant(spark, data_dir).table("coil_readings"), KEYS)
+
+
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series on an hourly grid, with outages of up to three hours bridged."""
     return hourly_grid(Plant(spark, data_dir).history(finite=True))

@@ -26,7 +26,7 @@ def log_evaluation_runs(
     """
     log = RunLog(spark, f"{output_dir or scratch_path(spark)}/tracking", KEYS)
     log.start_from(*_tracked(spark, data_dir))
-    panel, served = Plant(spark, data_dir).for_scoring()
+    panel, served = Plant(spark, data_dir).served_history()
     results = holdout_losses(panel, served, ["in_window", "channels", "hidden_size", "n_layers"])
     runs = log.record(results, panel.config, label)
     return runs.selectExpr(*KEYS, "* EXCEPT (pass, coil, started_at, ended_at)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coilcast.furnace import KEY_SCHEMA, KEYS, SENSORS, STANDARD
-from coilcast.operators.models import attach_models, model_status
+from coilcast.operators.models import attach_models, usable_models
 from coilcast.operators.panel import Panel, ready
 from coilcast.settings import ForecastConfig
 from coilcast.sources.model_store import ModelStore
@@ -51,18 +51,13 @@ class Plant:
 
     def models_with_scalers(self) -> DataFrame:
         """The current models that fit the standard channels and carry their own scaler."""
-        return self.store.current().where(f"{model_status(STANDARD.channels, True)} = 'ok'")
+        return usable_models(self.store.current(), STANDARD.channels, needs_scaler=True)
 
-    def for_scoring(self) -> tuple[Panel, DataFrame]:
-        """The history and its servable series, for work that numbers all the readings."""
+    def served_history(self) -> tuple[Panel, DataFrame]:
+        """The history, and those of its series that have a usable current model."""
         panel = self.history()
         return panel, ready(self.with_models(panel.series))
 
-    def for_forecasting(self) -> tuple[Panel, DataFrame]:
-        """The same for work that reads only each series' tail, and so needs nothing up front."""
-        panel = self.history()
-        return panel, ready(self.with_models(panel.summary()))
-
     def feed_stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """The live messages as a file stream, in micro-batches of bounded size."""
         reader = self.spark.readStream.schema(FEED_SCHEMA)

@@ -9,6 +9,7 @@ from coilcast.furnace import CHANNEL_SCHEMA, KEY_SCHEMA, KEYS, STANDARD
 from coilcast.operators.cleaning import named_channels, usable_readings, value_columns
 from coilcast.operators.corrections import MESSAGE_ORDER, final_messages, usable_messages
 from coilcast.operators.grouping import keep_greatest
+from coilcast.sources.folders import materialize
 from coilcast.sources.tables import KeyedTable
 
 _SCHEMA = f"""{KEY_SCHEMA}, ts TIMESTAMP_NTZ, {CHANNEL_SCHEMA},
@@ -36,7 +37,7 @@ class ReadingsTable(KeyedTable):
 
     def merge(self, feed: DataFrame) -> None:
         """Write the messages that are newer than what the table holds, and nothing else."""
-        finals = final_messages(usable_messages(feed, STANDARD), KEYS)
+        finals = materialize(final_messages(usable_messages(feed, STANDARD), KEYS))
         version = f"struct({listed(MESSAGE_ORDER)})"
         # The semi-join lets a small feed filter the large table without shuffling it.
         held = (

@@ -29,7 +29,7 @@ class RunningScaler(StreamJob):
         scaler = panel.per_channel(
             "n AS n_messages", "lo[{0}] AS lo", "hi[{0}] AS hi", "span[{0}] AS span"
         )
-        return panel.summary().selectExpr(*KEYS, scaler)
+        return panel.series.selectExpr(*KEYS, scaler)
 
 
 class HourlyMeans(StreamJob):

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coilcast.functions.times import seconds_between, whole_second
 from coilcast.furnace import CHANNEL_SCHEMA, KEY_SCHEMA, KEYS, STANDARD
-from coilcast.operators.cleaning import named_channels, reading_status, select_channels
+from coilcast.operators.cleaning import named_channels, parse_times, reading_status, select_channels
 from coilcast.operators.corrections import final_messages
 from coilcast.operators.exports import Exports
 from coilcast.operators.grouping import aggregate
 from coilcast.sources.plant import MAX_BATCH_BYTES, Plant
 from coilcast.sources.tables import KeyedTable, LandingTable, Table
 from coilcast.sources.text_files import number_lines, scan_text
-from coilcast.streaming.job import StreamJob, distinct_messages
+from coilcast.streaming.job import StreamJob, distinct_messages, each_message_once
 
 _READING_SCHEMA = f"{KEY_SCHEMA}, ts TIMESTAMP_NTZ"
 
@@ -26,9 +26,9 @@ class FeedIngest(StreamJob):
         return LandingTable(self.spark, f"{self.folder}/messages", f"{schema}, {CHANNEL_SCHEMA}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        messages = each_message_once(select_channels(stream, STANDARD, ["message_id", "sent_at"]))
         return (
-            select_channels(stream, STANDARD, ["message_id", "sent_at"])
-            .dropDuplicates(["message_id"])
+            parse_times(messages)
             .selectExpr("*", f"{reading_status(STANDARD, finite=True)} AS status")
             .selectExpr(
                 "message_id",

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coilcast.furnace import STANDARD
@@ -26,9 +27,19 @@ _STATE_SETTINGS = {
 }
 
 
+def each_message_once(messages: DataFrame) -> DataFrame:
+    """Drop repeated deliveries, however far apart they come.
+
+    A stream does not combine duplicates before its shuffle, so a storm of redeliveries of one
+    message would all go to one task. They are thinned first, within each Arrow batch of ids.
+    """
+    is_first = F.pandas_udf(lambda ids: ~ids.duplicated(), "boolean").asNondeterministic()
+    return messages.where(is_first("message_id")).dropDuplicates(["message_id"])
+
+
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """The feed's messages with finite standard channels, each once however often it came."""
-    return usable_messages(feed, STANDARD, finite=True).dropDuplicates(["message_id"])
+    return each_message_once(usable_messages(feed, STANDARD, finite=True))
 
 
 class StreamJob(ABC):

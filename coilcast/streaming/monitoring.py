@@ -58,7 +58,7 @@ class RangeAlerts(_ModelStreamJob):
         channels = panel.per_channel(
             "v{0} AS reading_value", scaled("v{0}", "{0}") + " AS scaled_value"
         )
-        joined = KeyCensus.take(panel.readings, KEYS).join(panel.readings, self.models)
+        joined = panel.census.join(panel.readings, self.models.drop(*NETWORK_COLUMNS))
         values = joined.selectExpr("message_id", *KEYS, "ts", "model_id", channels)
         self.table.append(values.where("scaled_value < 0 OR scaled_value > 1"), label)
 
@@ -120,10 +120,11 @@ class LiveForecast(_ModelStreamJob):
         )
 
         panel = Panel(windows.append(changed, label), STANDARD, self.config)
-        full = panel.summary().where("n = in_window")
+        full = panel.series.where("n = in_window")
         served = self.models.join(full, panel.keys, "left_semi")
         steps = forecast(panel, served, ["last_ts"], dated=False)
-        self.table.append(steps.selectExpr(*KEYS, "step", "last_ts AS origin_ts", "prediction"), label)
+        published = steps.selectExpr(*KEYS, "step", "last_ts AS origin_ts", "prediction")
+        self.table.append(published, label)
 
 
 def _catch_up(

@@ -8,11 +8,13 @@ from collections import Counter
 
 import numpy as np
 
-from coilcast.furnace import FEATURES, SENSORS, TARGET
+from coilcast.furnace import CATALOGUE, FEATURES, SENSORS, TARGET
 from tests.support import schedules
 from tests.support.plain_plant import (
     CHANNELS,
+    NUMBER,
     export_names,
+    field_texts,
     final_messages,
     finite,
     grouped,
@@ -112,11 +114,12 @@ def minmax_scale(plant):
             yield *s.key, pos, s.times[pos], *s.z[pos]
 
 
-def build_training_windows(plant):
+def build_training_windows(plant, window=20):
     for s in plant.history:
-        for pos in range(20, s.n if s.fits(20) else 0):
+        for pos in range(window, s.n if s.fits(window) else 0):
             batch = (pos - s.split) // 128 if pos >= s.split else None
-            yield *s.key, pos, s.times[pos], pos >= s.split, batch, s.z[pos - 20 : pos], s.z[pos]
+            x, y = s.z[pos - window : pos], s.z[pos]
+            yield *s.key, pos, s.times[pos], pos >= s.split, batch, x, y
 
 
 def last_window(plant):
@@ -167,6 +170,21 @@ def window_gap_audit(plant):
             yield *s.key, usual, max(gaps), s.n - 10, broken
 
 
+def stuck_sensor_report(plant):
+    for s in plant.history:
+        for channel, values in zip(CHANNELS, s.values.T):
+            frozen = [s.times[p] for p in range(10, s.n) if len(set(values[p - 10 : p + 1])) == 1]
+            if frozen:
+                yield *s.key, channel, s.n - 10, len(frozen), frozen[0], frozen[-1]
+
+
+def mistyped_key_report(plant):
+    sizes = [(len(rows), key) for key, rows in plant.raw_series.items()]
+    for alike in grouped(sizes, lambda s: tuple(key.strip(" ").lower() for key in s[1])).values():
+        most, likely = max(alike)
+        yield from ((*key, size, *likely, most) for size, key in alike if size < most)
+
+
 def hourly_resample(plant):
     hours = _by_hour(usable(plant["coil_readings"], test=finite))
     for (*key, hour), (count, *means) in hours.items():
@@ -345,7 +363,8 @@ def csv_forecast_from_saved(plant):
 
 
 def forecast_stored_scaler(plant):
-    return _forecasts(s for s in plant.on_stored_scalers(usable(plant["coil_readings"])) if s.fits())
+    rescaled = plant.on_stored_scalers(usable(plant["coil_readings"]))
+    return _forecasts(series for series in rescaled if series.fits())
 
 
 def recursive_forecast(plant):
@@ -379,11 +398,20 @@ def pass_peak_forecast(plant):
         yield name, coil, len(group), -peak, last, -np.mean([entry[0] for entry in peaks])
 
 
+def decoke_outlook(plant):
+    for s in plant.served:
+        before_burn_offs, steps = s.target[:-1][np.diff(s.values[:, 2]) < 0], s.forecast()
+        if len(before_burn_offs):
+            level, peak = before_burn_offs.mean(), max(step[2] for step in steps)
+            due = next((step[:2] for step in steps if step[2] >= level), (None, None))
+            yield *s.key, len(before_burn_offs), level, peak, *due
+
+
 def forecast_vs_actuals(plant):
     actuals = final_messages(usable(plant["reading_feed"], [TARGET], finite))
     for s in plant.served:
         steps = [((*s.key, time), prediction) for _, time, prediction in s.forecast()]
-        errors = [abs(prediction - actuals[at][TARGET]) for at, prediction in steps if at in actuals]
+        errors = [abs(value - actuals[at][TARGET]) for at, value in steps if at in actuals]
         yield *s.key, len(errors), np.mean(errors) if errors else None, max(errors, default=None)
 
 
@@ -421,7 +449,8 @@ def forecast_on_request(plant):
         if request["train_flag"] == 0 and min(window, steps) >= 1:
             for s in plant.series_of(plant.requested_rows(request)):
                 if s.fits(window) and is_usable(s.save, request["channels"]):
-                    yield from ((request["request_id"], *step) for step in s.forecast(window, steps))
+                    for step in s.forecast(window, steps):
+                        yield request["request_id"], *step
 
 
 def _final_points(plant, name, by):
@@ -477,7 +506,8 @@ def stream_ingest_feed(plant):
         }
         status = next((name for name, passed in checks.items() if not passed), "ok")
         delay = time and int((m["sent_at"].replace(microsecond=0) - time).total_seconds())
-        yield message_id, status, *key_of(m), time, delay, *(values if status == "ok" else [None] * 5)
+        shown = values if status == "ok" else [None] * 5
+        yield message_id, status, *key_of(m), time, delay, *shown
 
 
 def stream_csv_folder(plant):
@@ -529,3 +559,90 @@ def stream_live_forecast(plant):
         if s.n >= 10:
             for step, prediction in enumerate(s.unscaled_target(s.path()), 1):
                 yield *s.key, step, s.times[-1], prediction
+
+
+def exported_readings(plant):
+    for file_id, (_, names, lines) in plant.files.items():
+        for line_no, line in lines:
+            if texts := field_texts(names, line, CATALOGUE.channels):
+                numbers = [float(t) if t and NUMBER.fullmatch(t) else None for t in texts[3:]]
+                yield file_id, line_no, *texts[1:3], parse_time(texts[0]), *numbers
+
+
+def selected_columns(plant):
+    return [(*key_of(row), row["ts"], *map(row.get, CHANNELS)) for row in plant["coil_readings"]]
+
+
+def parsed_times(plant):
+    return [(*key_of(row), row["ts"], parse_time(row["ts"])) for row in plant["coil_readings"]]
+
+
+def complete_readings(plant):
+    return clean_readings(plant)
+
+
+def series_keys(plant):
+    return [series.key for series in plant.history]
+
+
+def fleet_shape(plant):
+    good, n_rows = plant.trainable, sum(series.n for series in plant.history)
+    counts = sum(s.split - 10 for s in good), sum(s.n - s.split for s in good)
+    return [(len(plant.history), len(good), n_rows, 5, *counts)]
+
+
+def requested_series(plant):
+    wanted = set(map(key_of, plant.requests))
+    return [row for row in clean_readings(plant) if row[:2] in wanted]
+
+
+def channel_vectors(plant):
+    return [(*row[:3], row[3:]) for row in clean_readings(plant)]
+
+
+def ordered_readings(plant):
+    return [row[:4] + row[6:] for row in chrono_split(plant)]
+
+
+def restored_readings(plant):
+    keys = {series.key for series in plant.trainable}
+    return [row for row in ordered_readings(plant) if row[:2] in keys]
+
+
+def samples(plant):
+    return build_training_windows(plant, 10)
+
+
+def _save_row(save):
+    names = "model_id model_version saved_at channels hidden_size n_layers lo span weights"
+    return *key_of(save), *map(save.get, names.split())
+
+
+def copied_saves(plant):
+    return map(_save_row, plant["saved_models"])
+
+
+def current_saves(plant):
+    return map(_save_row, plant.current.values())
+
+
+def logged_settings(plant):
+    for s in plant.served:
+        size = s.save["hidden_size"], s.save["n_layers"]
+        yield "predict", *s.key, 10, 0.001, 200, 128, *size, "mse", "mse", "adam"
+
+
+def holdout_vectors(plant):
+    for s in plant.served:
+        for pos, row in enumerate(s.predicted(s.split, s.n) * s.span + s.lo, s.split):
+            yield *s.key, pos, s.times[pos], *row
+
+
+def holdout_pairs(plant):
+    values = {series.key: series.values for series in plant.served}
+    for row in holdout_vectors(plant):
+        yield from ((*row[:4], *pair) for pair in zip(CHANNELS, values[row[:2]][row[2]], row[4:]))
+
+
+def forecast_file(plant):
+    return [row[:2] + row[3:] for row in forecast_from_saved(plant)]

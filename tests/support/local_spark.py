@@ -6,6 +6,9 @@ from pyspark.sql import SparkSession
 
 from coilcast.session import build_session
 
+# Tests run many small plans once each, which the optimising compiler would not repay.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def local_session(shared_folder: str) -> SparkSession:
     session = build_session(
@@ -17,7 +20,7 @@ def local_session(shared_folder: str) -> SparkSession:
             # A zone with daylight saving shows up any arithmetic that depends on the session's.
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

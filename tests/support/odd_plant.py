@@ -19,7 +19,8 @@ NAN, INF = math.nan, math.inf
 CHANNELS = list(STANDARD.channels)
 HOT = ("P1", "pilot")
 
-_TEXT, _LONG, _INT, _REAL, _TIME = pa.string(), pa.int64(), pa.int32(), pa.float64(), pa.timestamp("us")
+_TEXT, _TIME = pa.string(), pa.timestamp("us")
+_INT, _LONG, _REAL = pa.int32(), pa.int64(), pa.float64()
 _KEYS = {"pass": _TEXT, "coil": _TEXT}
 _READING = {"ts": _TEXT, **_KEYS, **dict.fromkeys(SENSORS, _REAL), "operator_note": _TEXT}
 SCHEMAS = {
@@ -80,7 +81,7 @@ BAD_TIMES = [
     "2024-01-01 00:00:00\n",
     " 2024-01-01 00:00:00",
     "2024-001-01 00:00:00",
-    "2024-01-0١ 00:00:00",
+    "2024-01-0\u0661 00:00:00",
     "1677-12-31 23:59:59",
     "2262-01-01 00:00:00",
 ]
@@ -130,7 +131,8 @@ def _history():
         rows += series(("sizes", f"{count:02d}"), hours(count))
     for key in [("a_b", "c"), ("a", "b_c"), ("P2, north", 'C "spare"'), ("", ""), ("P1", " x ")]:
         rows += series(key, hours(34))
-    rows += series(("P1", "é"), hours(20)) + series(("P1", "é"), hours(21))
+    rows += series(("P1", "\u00e9"), hours(20)) + series(("P1", "e\u0301"), hours(21))
+    rows += series(("p1", "Pilot"), hours(1)) + series((" P1", "pilot "), hours(2))
     gaps = {3, 6, 7, 10, 11, 12, 20, 21, 22, 23}
     rows += series(("P3", "gaps"), [t for i, t in enumerate(hours(50)) if i not in gaps])
     rows += series(("P3", "fast"), [hours(1)[0] + i * timedelta(minutes=25) for i in range(33)])
@@ -231,7 +233,7 @@ def _export_files():
     pilot, quoted = series(HOT, hours(70)), series(("P2, north", 'C "spare"'), hours(36))
     start = "2024-1-1 0:0:0,P9,C9,1,2,3"
     faults = [f"{start},4,{text},6" for text in ("NA", '""', '"null"', "#N/A N/A", "-1.#IND", "")]
-    numbers = ("inf", "-inf", "+.5e-3", "5.", "1e999", "Inf", " 1", "1f", "0x1p3", ".", "1e", "high")
+    numbers = ("inf", "-inf", "+.5e-3", "5.", "1e999", "Inf", " 1", "1f", "0x1p3", ".", "1e", "low")
     faults += [f"{start},4,{text},6" for text in numbers]
     faults += [start, f"{start},4,5", f"{start},4,5,6,7", f"{start},x,,6", " ", ",,,,,,,,"]
     faults += [f"{start},4,5,{tail}" for tail in ('"open', 'a"b', '"a"b', '"' + '"",' * 9000 + '"')]
@@ -239,7 +241,7 @@ def _export_files():
     return [
         lines(header, pilot[:50] + quoted[:20]),
         ["", "", *lines(["", *header[::-1], "note"], pilot[45:] + quoted[20:], quote_all=True), ""],
-        [*lines(header, series(("P1", " x "), hours(33)) + series(("P1", "03"), hours(15))), *faults],
+        lines(header, series(("P1", " x "), hours(33)) + series(("P1", "03"), hours(15))) + faults,
         lines([name.lower() if name == "feed_C2H6" else name for name in header], pilot[:3]),
         [",".join([*header, TARGET]), f"{start},4,5,6,ignored"],
         ['Timestamp,"pass', start],
@@ -252,7 +254,7 @@ def _requests():
     standard = " ".join(FEATURES)
     asked = [(HOT, window, standard, None, 1 + i % 7, 0) for i, window in enumerate([5, 24] * 46)]
     asked += [
-        (HOT, None, " " + "\t ".join(FEATURES) + "\n", TARGET, None, 0),
+        (HOT, None, "\u2003" + "\t\u00a0".join(FEATURES) + "\n", TARGET, None, 0),
         (HOT, 120, standard, None, 3, 0),
         (HOT, 2**31 - 1, standard, None, 3, 0),
         (HOT, 0, "nonsense", None, -1, 0),
@@ -328,6 +330,12 @@ def _sales_and_events():
     return [*sales, {**sales[0], "l_shipdate": None}], [*events, {**events[0], "ts": None}]
 
 
+def build_empty(folder: Path) -> Path:
+    for name in SCHEMAS:
+        write_rows(folder / f"{name}.parquet", name, [])
+    return folder
+
+
 def build(folder: Path) -> Path:
     history, files = _history(), _export_files()
     tables = {

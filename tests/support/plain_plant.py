@@ -17,6 +17,7 @@ from tests.support.schedules import continuation
 from tests.support.textbook import TextbookLstm, count_weights
 
 CHANNELS = list(STANDARD.channels)
+NUMBER = re.compile(r"[+-]?(inf|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)", re.ASCII)
 
 
 def key_of(row):
@@ -91,19 +92,26 @@ def export_names(channels):
     return ["Timestamp", "pass", "coil", *(name.replace("c2h6", "C2H6") for name in channels)]
 
 
+def field_texts(header, text, channels):
+    """The time, key and channel fields of a line, None where missing; None if it is malformed."""
+    fields = split_csv(text)
+    if fields is None or len(fields) > len(header):
+        return None
+    named = dict(reversed(list(zip(header, fields))))
+    texts = [named.get(name, "") for name in export_names(channels)]
+    return [None if text in STR_NA_VALUES else text for text in texts]
+
+
 def judge_line(header, text, channels):
     """A line's status and, if that is ok, its reading."""
+    texts = field_texts(header, text, channels)
     if not set(export_names(channels)) <= set(header):
         return "missing_column", None
-    fields = split_csv(text)
-    if fields is None or len(fields) > len(header):
+    if texts is None:
         return "malformed", None
-    fields += [""] * len(header)
-    texts = [fields[header.index(name)] for name in export_names(channels)]
-    number = re.compile(r"[+-]?(inf|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)", re.ASCII)
-    if not all(text in STR_NA_VALUES or number.fullmatch(text) for text in texts[3:]):
+    if not all(text is None or NUMBER.fullmatch(text) for text in texts[3:]):
         return "bad_number", None
-    if any(text in STR_NA_VALUES for text in texts):
+    if None in texts:
         return "incomplete", None
     if not parse_time(texts[0]):
         return "bad_time", None
@@ -188,7 +196,7 @@ class PlainPlant:
         return {key_of(save): save for save in saves}
 
     def series_of(self, rows):
-        return [Series(group, self.current.get(key)) for key, group in grouped(rows, key_of).items()]
+        return [Series(own, self.current.get(key)) for key, own in grouped(rows, key_of).items()]
 
     @cached_property
     def history(self):
@@ -237,7 +245,8 @@ class PlainPlant:
         for request in self["forecast_requests"]:
             request = {**request, **{k: v for k, v in defaults.items() if request[k] is None}}
             channels = [*request["in_features"].split(), request["target_name"]]
-            resolved.append({**request, "channels": channels, "known": set(channels) <= set(SENSORS)})
+            known = set(channels) <= set(SENSORS)
+            resolved.append({**request, "channels": channels, "known": known})
         return resolved
 
     @cached_property

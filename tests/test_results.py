@@ -7,18 +7,6 @@ from __future__ import annotations
 
 import pytest
 
-from coilcast.plans import (
-    backtests,
-    forecast_job,
-    forecasts,
-    ingest,
-    model_inventory,
-    on_request,
-    preparation,
-    profiling,
-    retraining,
-    tracking,
-)
 from tests.support import brute_force
 from tests.support.compare import (
     TINY_LIMITS,
@@ -28,25 +16,9 @@ from tests.support.compare import (
     selected,
     settings,
 )
+from tests.support.jobs import BATCH_JOBS
 
-_MODULES = (
-    retraining,
-    forecast_job,
-    on_request,
-    forecasts,
-    backtests,
-    ingest,
-    model_inventory,
-    preparation,
-    profiling,
-    tracking,
-)
-JOBS = [
-    job
-    for module in _MODULES
-    for name, job in vars(module).items()
-    if getattr(job, "__module__", None) == module.__name__ and hasattr(brute_force, name)
-]
+JOBS = [job for name, job in BATCH_JOBS.items() if hasattr(brute_force, name)]
 
 
 @pytest.fixture(scope="module", params=[{}, TINY_LIMITS], ids=["ordinary", "hot"])

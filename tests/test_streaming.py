@@ -19,20 +19,10 @@ from tests.support.compare import (
     selected,
     settings,
 )
+from tests.support.jobs import STREAM_JOBS
 from tests.support.odd_plant import HOT, hours, series, write_rows
 from tests.support.plain_plant import grouped
 
-FEED_JOBS = [
-    monitoring.stream_one_step_scores,
-    monitoring.stream_live_forecast,
-    monitoring.stream_range_alerts,
-    ingest.stream_ingest_feed,
-    ingest.stream_latest_readings,
-    aggregates.stream_running_scaler,
-    aggregates.stream_hourly_means,
-    aggregates.stream_reporting_spells,
-]
-
 
 def _deliver(folder: Path, part: int, messages: list[dict]) -> None:
     write_rows(folder / "reading_feed.parquet" / f"{part}.parquet", "reading_feed", messages)
@@ -54,7 +44,7 @@ def piecemeal(request, spark, odd, tmp_path_factory):
         return run_together(run, selected(request, "job"))
 
 
-@pytest.mark.parametrize("job", FEED_JOBS)
+@pytest.mark.parametrize("job", list(STREAM_JOBS.values()))
 def test_final_result_equals_brute_force(piecemeal, odd, job):
     expected = list(getattr(brute_force, job.__name__)(odd))
     assert expected
@@ -74,6 +64,8 @@ def test_batch_that_was_written_but_not_checkpointed_counts_once(spark, odd, tmp
     _deliver(tmp_path, 1, odd["reading_feed"][1::2])
     result = aggregates.HourlyMeans(spark, out).catch_up(plant.feed_stream())
     assert_same_rows(result, brute_force.stream_hourly_means(odd))
+    assert "RocksDB" in Path(out, "checkpoint/offsets/1").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_stop_between_window_and_forecast_loses_nothing(spark, odd, tmp_path):
