@@ -25,6 +25,9 @@ def final_messages(messages: DataFrame, keys: Sequence[str], *measures: str) ->
 
 
 def apply_corrections(readings: DataFrame, finals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each of the ``final_messages`` replace all readings of its series and time."""
+    """Let each of the ``final_messages`` replace all readings of its series and time.
+
+    With ``finals`` written out, adaptive execution can split a time that is logged very often.
+    """
     untouched = readings.join(finals, [*keys, "ts"], "left_anti")
     return untouched.unionByName(finals.selectExpr(*readings.columns))

@@ -11,12 +11,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
+from coilcast.folders import materialize
 from coilcast.network.gradients import Objective, adam_update
 from coilcast.operators.models import NETWORK_COLUMNS, network_of
 from coilcast.operators.panel import Panel
 from coilcast.operators.shards import Workload, sum_over_shards
 from coilcast.operators.tasks import Columns, Record, map_records
-from coilcast.sources.folders import materialize
 
 # Samples differentiated at once. This bounds memory and does not affect the result.
 _SAMPLES_AT_ONCE = 128

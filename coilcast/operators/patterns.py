@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from coilcast.folders import materialize
 from coilcast.functions.text import listed
 from coilcast.functions.times import hour_start, seconds_between
 from coilcast.operators.blocks import looking_back
@@ -11,7 +12,6 @@ from coilcast.operators.cleaning import named_channels
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel, ready
 from coilcast.operators.skew import max_group_rows
-from coilcast.sources.folders import materialize
 
 # Hours of one series that a task puts in order when it looks for gaps to bridge.
 _HOURS_PER_PERIOD = 4_096

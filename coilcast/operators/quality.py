@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from coilcast.folders import materialize
 from coilcast.functions.numbers import is_finite
 from coilcast.functions.text import listed, literal, quoted
 from coilcast.functions.times import seconds_between
@@ -13,7 +14,6 @@ from coilcast.operators.blocks import looking_back
 from coilcast.operators.cleaning import has_keys
 from coilcast.operators.grouping import aggregate, keep_greatest
 from coilcast.operators.panel import Panel
-from coilcast.sources.folders import materialize
 
 
 def completeness(table: DataFrame, by: Sequence[str], sensors: Sequence[str]) -> DataFrame:

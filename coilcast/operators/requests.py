@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coilcast.folders import materialize
 from coilcast.functions.text import listed, literal, string_array, words
 from coilcast.operators.cadence import describe_tails
 from coilcast.operators.cleaning import has_keys, parse_times, select_channels, value_columns
@@ -22,7 +23,6 @@ from coilcast.operators.skew import KeyCensus
 from coilcast.operators.windows import collect_window
 from coilcast.session import side_by_side
 from coilcast.settings import ForecastConfig, SeriesSpec
-from coilcast.sources.folders import materialize
 
 
 class ServedRequests(NamedTuple):

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coilcast.folders import materialize
 from coilcast.functions.numbers import all_finite, divisor, scaled, unscaled
 from coilcast.functions.text import listed
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel, ready
-from coilcast.sources.folders import materialize
 
 
 def scale_rows(panel: Panel, scalers: DataFrame, *carry: str) -> DataFrame:

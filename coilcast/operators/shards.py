@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coilcast.folders import materialize
 from coilcast.functions.text import listed
 from coilcast.operators.blocks import Stretch, overlapping
 from coilcast.operators.grouping import aggregate, sum_vectors
@@ -23,7 +24,6 @@ from coilcast.operators.scaling import scale_rows
 from coilcast.operators.skew import MAX_LANES
 from coilcast.operators.tasks import Record, map_records
 from coilcast.settings import ForecastConfig
-from coilcast.sources.folders import materialize
 
 TRAINING_LABELS = Stretch("in_window", "split")
 

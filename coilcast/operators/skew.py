@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from coilcast.folders import materialize
 from coilcast.functions.text import listed, quoted
 from coilcast.operators.grouping import aggregate
-from coilcast.sources.folders import materialize
 
 # Hot keys are listed and broadcast only up to this number; beyond it all keys are sorted by range.
 MAX_LISTED_KEYS = 50_000

@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
+from coilcast.folders import materialize
 from coilcast.functions.text import listed, string_array
 from coilcast.network.trainer import Trainer
 from coilcast.operators.blocks import overlapping
@@ -29,7 +30,6 @@ from coilcast.operators.shards import (
 )
 from coilcast.operators.tasks import Columns, Record, map_records
 from coilcast.settings import ForecastConfig
-from coilcast.sources.folders import materialize
 
 _FITTED_SCHEMA = "weights ARRAY<FLOAT>, mean_loss ARRAY<DOUBLE>, last_batch_loss ARRAY<DOUBLE>"
 

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import materialize
 from coilcast.functions.numbers import all_finite
 from coilcast.functions.times import hour_start, midnight
 from coilcast.operators.forecasting import target_forecast
@@ -15,7 +16,6 @@ from coilcast.operators.panel import Panel, ready
 from coilcast.operators.training import fit_models
 from coilcast.plans.forecast_job import with_training_error
 from coilcast.settings import Cadence, ForecastConfig, SeriesSpec
-from coilcast.sources.folders import materialize
 
 
 def fit_and_forecast(table: DataFrame, spec: SeriesSpec, config: ForecastConfig) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import materialize, scratch_path
 from coilcast.furnace import KEY_SCHEMA, KEYS, STANDARD, coil_spec
 from coilcast.operators import outlook
 from coilcast.operators.corrections import apply_corrections, final_messages, usable_messages
@@ -12,7 +13,6 @@ from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel, ready, skipped
 from coilcast.operators.patterns import reset_cycles
 from coilcast.session import side_by_side
-from coilcast.sources.folders import materialize, scratch_path
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import KeyedTable, Table
 

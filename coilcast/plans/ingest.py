@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import scratch_path
 from coilcast.furnace import KEYS, STANDARD
 from coilcast.operators.cleaning import named_channels, parse_times, reading_status, select_channels
-from coilcast.operators.exports import Exports
 from coilcast.session import side_by_side
 from coilcast.settings import SeriesSpec
-from coilcast.sources.folders import scratch_path
+from coilcast.sources.exports import Exports
 from coilcast.sources.plant import Plant
 from coilcast.sources.readings_table import ReadingsTable
 from coilcast.sources.tables import LandingTable, Table

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import scratch_path
 from coilcast.furnace import KEY_SCHEMA, KEYS, STANDARD
 from coilcast.operators.models import IS_SOUND, layer_summary, model_status
 from coilcast.operators.scaling import range_excursions
-from coilcast.sources.folders import scratch_path
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import scratch_path
 from coilcast.furnace import CATALOGUE
 from coilcast.operators import requests
 from coilcast.operators.panel import ready
 from coilcast.session import side_by_side
-from coilcast.sources.folders import scratch_path
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import Table
 

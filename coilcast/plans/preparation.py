@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import materialize, scratch_path
 from coilcast.functions.numbers import scaled
 from coilcast.furnace import KEYS
 from coilcast.operators.cadence import describe_tails, future_times
@@ -13,7 +14,6 @@ from coilcast.operators.scaling import scale_rows
 from coilcast.operators.windows import forecast_origins, sliding_samples
 from coilcast.session import side_by_side
 from coilcast.settings import ForecastConfig
-from coilcast.sources.folders import materialize, scratch_path
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import Table
 

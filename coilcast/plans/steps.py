@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import scratch_path
 from coilcast.functions.numbers import unscaled
 from coilcast.functions.text import listed
 from coilcast.furnace import CATALOGUE, KEY_SCHEMA, KEYS, STANDARD
 from coilcast.operators import cleaning, windows
-from coilcast.operators.exports import Exports
 from coilcast.operators.forecasting import target_forecast
 from coilcast.operators.panel import ready
 from coilcast.operators.scaling import scale_rows, unscale_rows
@@ -16,7 +16,7 @@ from coilcast.operators.scoring import score
 from coilcast.plans.forecast_job import forecast_from_saved
 from coilcast.plans.retraining import training_curve
 from coilcast.settings import ForecastConfig
-from coilcast.sources.folders import scratch_path
+from coilcast.sources.exports import Exports
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
 from coilcast.sources.run_log import RunLog

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import scratch_path
 from coilcast.furnace import KEYS
 from coilcast.operators.experiments import best_and_latest_runs, compare_settings, summarise_curves
 from coilcast.operators.scoring import holdout_losses
-from coilcast.sources.folders import scratch_path
 from coilcast.sources.plant import Plant
 from coilcast.sources.run_log import RunLog
 

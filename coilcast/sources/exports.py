@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from coilcast.folders import materialize
 from coilcast.functions.csv_fields import null_if_missing, parse_number, split_fields, unquote
 from coilcast.functions.text import listed, literal, quoted, string_array
 from coilcast.functions.times import parse_time
@@ -17,7 +18,6 @@ from coilcast.furnace import EXPORT_SPELLINGS
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.skew import KeyCensus
 from coilcast.settings import SeriesSpec
-from coilcast.sources.folders import materialize
 
 _IS_WELL_FORMED = "(fields IS NOT NULL AND size(fields) <= n_columns)"
 

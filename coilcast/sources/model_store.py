@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coilcast.folders import Folder, unique_name
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.models import current_models
-from coilcast.sources.folders import Folder, unique_name
 from coilcast.sources.identifiers import with_new_ids
 from coilcast.sources.tables import empty_frame
 
@@ -46,7 +46,8 @@ class ModelStore:
 
     def load(self, saves: DataFrame) -> ModelStore:
         """Take over saves made elsewhere, all or nothing. Those already here are left out."""
-        new = saves.selectExpr(*self.schema.names).join(self.saves(), "model_id", "left_anti")
+        identity = [*self.keys, "model_id"]
+        new = saves.selectExpr(*self.schema.names).join(self.saves(), identity, "left_anti")
         staged = self.folder.stage(self._typed(new).write.parquet)
         staged.move_to(self.folder / f"load={unique_name()}")
         return self

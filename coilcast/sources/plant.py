@@ -16,8 +16,9 @@ FEED_SCHEMA = ", ".join(
     + [f"{sensor} DOUBLE" for sensor in SENSORS]
 )
 
-# A backlog of files is worked off in micro-batches of about this size.
-MAX_BATCH_BYTES = 8 * 1024**3
+# File streams work off a backlog in bounded micro-batches, and take files of any age; by default
+# Spark ignores one that was last modified a week before the newest it has seen.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(8 * 1024**3), "maxFileAge": "36500d"}
 
 
 class Plant:
@@ -58,9 +59,9 @@ class Plant:
         panel = self.history()
         return panel, ready(self.with_models(panel.series))
 
-    def feed_stream(self, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """The live messages as a file stream, in micro-batches of bounded size."""
-        reader = self.spark.readStream.schema(FEED_SCHEMA)
+    def feed_stream(self) -> DataFrame:
+        """The live messages as a file stream."""
+        reader = self.spark.readStream.schema(FEED_SCHEMA).options(**FILE_STREAM_OPTIONS)
         # A glob lets the source be either a folder or a single file.
         pattern = f"{self.data_dir}/{{reading_feed.parquet}}"
-        return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+        return reader.parquet(pattern)

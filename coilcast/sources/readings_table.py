@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import materialize
 from coilcast.functions.text import listed
 from coilcast.furnace import CHANNEL_SCHEMA, KEY_SCHEMA, KEYS, STANDARD
 from coilcast.operators.cleaning import named_channels, usable_readings, value_columns
 from coilcast.operators.corrections import MESSAGE_ORDER, final_messages, usable_messages
 from coilcast.operators.grouping import keep_greatest
-from coilcast.sources.folders import materialize
 from coilcast.sources.tables import KeyedTable
 
 _SCHEMA = f"""{KEY_SCHEMA}, ts TIMESTAMP_NTZ, {CHANNEL_SCHEMA},

@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coilcast.folders import Folder, unique_name
 from coilcast.functions.text import listed, quoted
-from coilcast.sources.folders import Folder, unique_name
 
 
 def as_schema(schema: StructType | str) -> StructType:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coilcast.folders import scratch_path
 from coilcast.furnace import STANDARD
 from coilcast.operators.corrections import usable_messages
-from coilcast.sources.folders import scratch_path
 from coilcast.sources.tables import Table
 
 _STATE_SETTINGS = {

@@ -8,9 +8,9 @@ from coilcast.functions.times import seconds_between, whole_second
 from coilcast.furnace import CHANNEL_SCHEMA, KEY_SCHEMA, KEYS, STANDARD
 from coilcast.operators.cleaning import named_channels, parse_times, reading_status, select_channels
 from coilcast.operators.corrections import final_messages
-from coilcast.operators.exports import Exports
 from coilcast.operators.grouping import aggregate
-from coilcast.sources.plant import MAX_BATCH_BYTES, Plant
+from coilcast.sources.exports import Exports
+from coilcast.sources.plant import FILE_STREAM_OPTIONS, Plant
 from coilcast.sources.tables import KeyedTable, LandingTable, Table
 from coilcast.sources.text_files import number_lines, scan_text
 from coilcast.streaming.job import StreamJob, distinct_messages, each_message_once
@@ -101,9 +101,7 @@ class ExportWatcher(StreamJob):
 
 def watch_csv_folder(spark: SparkSession, inbox: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV files that are new in ``inbox`` and return the inventory of all so far."""
-    # By default Spark ignores a file that was last modified a week before the newest it has seen.
-    options = {"maxBytesPerTrigger": str(MAX_BATCH_BYTES), "maxFileAge": "36500d"}
-    stream = scan_text(spark, inbox, streaming=True, **options)
+    stream = scan_text(spark, inbox, streaming=True, **FILE_STREAM_OPTIONS)
     return ExportWatcher(spark, output_dir).catch_up(stream)
 
 

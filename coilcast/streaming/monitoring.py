@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coilcast.folders import materialize
 from coilcast.functions.numbers import scaled
 from coilcast.functions.text import listed
 from coilcast.furnace import KEY_SCHEMA, KEYS, STANDARD
@@ -17,7 +18,6 @@ from coilcast.operators.panel import Panel, latest_rows
 from coilcast.operators.scoring import score
 from coilcast.operators.skew import KeyCensus
 from coilcast.settings import ForecastConfig
-from coilcast.sources.folders import materialize
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import KeyedTable, Table
 from coilcast.streaming.job import StreamJob, distinct_messages

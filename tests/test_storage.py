@@ -8,9 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from coilcast import folders
 from coilcast.furnace import KEY_SCHEMA, KEYS
 from coilcast.plans import forecasts, ingest, on_request, preparation, tracking
-from coilcast.sources import folders
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
 from coilcast.sources.readings_table import ReadingsTable

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from coilcast.sources.plant import Plant
-from coilcast.streaming import aggregates, ingest, monitoring
+from coilcast.streaming import aggregates, landing, monitoring
 from tests.support import brute_force
 from tests.support.compare import (
     TINY_LIMITS,
@@ -92,7 +92,7 @@ def test_forecast_is_not_rewritten_for_a_message_before_the_window(spark, odd, t
 
 
 def test_clean_and_quarantined_messages_are_read_separately(spark, odd, tmp_path):
-    job = ingest.FeedIngest(spark, str(tmp_path))
+    job = landing.FeedIngest(spark, str(tmp_path))
     job.catch_up(Plant(spark, odd.folder).feed_stream())
     expected = [row[:2] for row in brute_force.stream_ingest_feed(odd)]
     quarantined = job.table.quarantine().select("message_id", "status")
@@ -103,7 +103,7 @@ def test_clean_and_quarantined_messages_are_read_separately(spark, odd, tmp_path
 def test_watched_folder_loads_each_file_once(spark, odd, tmp_path):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
-    assert ingest.watch_csv_folder(spark, str(inbox), out).isEmpty()
+    assert landing.watch_csv_folder(spark, str(inbox), out).isEmpty()
 
     in_order = sorted(odd["export_lines"], key=lambda line: line["line_no"])
     files = sorted(grouped(in_order, lambda line: line["file_id"]).items())
@@ -112,6 +112,6 @@ def test_watched_folder_loads_each_file_once(spark, odd, tmp_path):
             ending = "\r\n" if file_id % 2 else "\n"
             text = "".join(line["line_text"] + ending for line in lines)
             (inbox / f"export {file_id}.csv").write_bytes(text.encode())
-        inventory = ingest.watch_csv_folder(spark, str(inbox), out)
+        inventory = landing.watch_csv_folder(spark, str(inbox), out)
     assert_same_rows(inventory, brute_force.stream_csv_folder(odd))
-    assert ingest.ExportWatcher(spark, out).lines.clean().count() == len(odd.exported())
+    assert landing.ExportWatcher(spark, out).lines.clean().count() == len(odd.exported())
