@@ -89,6 +89,18 @@ def reset_cycles(panel: Panel, counter: str) -> DataFrame:
     )
 
 
+def reset_levels(panel: Panel, counter: str) -> DataFrame:
+    """Per series: how often ``counter`` falls, and the mean target ``level`` just before."""
+    count = panel.values[panel.channels.index(counter)]
+    blocks, in_order = looking_back(panel, panel.rows, 1)
+    resets = blocks.selectExpr(
+        "*",
+        f"{count} < lag({count}) OVER ({in_order}) AS falls",
+        f"lag({panel.target}) OVER ({in_order}) AS level",
+    ).where("own AND falls")
+    return aggregate(resets, panel.keys, "count(*) AS n_resets", "avg(level) AS level")
+
+
 def lag_correlations(panel: Panel) -> DataFrame:
     """Pearson correlation of the target with each feature at every lag within the window."""
     window, features = panel.config.window, panel.values[:-1]

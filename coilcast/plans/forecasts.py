@@ -9,9 +9,8 @@ from coilcast.furnace import KEY_SCHEMA, KEYS, STANDARD, coil_spec
 from coilcast.operators import outlook
 from coilcast.operators.corrections import apply_corrections, final_messages, usable_messages
 from coilcast.operators.forecasting import forecast, target_forecast
-from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel, ready, skipped
-from coilcast.operators.patterns import reset_cycles
+from coilcast.operators.patterns import reset_levels
 from coilcast.session import side_by_side
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import KeyedTable, Table
@@ -48,15 +47,8 @@ def decoke_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     That ``level`` is the mean of the last targets of its completed cycles.
     """
     panel, served = Plant(spark, data_dir).served_history()
-    # The latest cycle is still running, so it is taken out of the sum again.
-    completed_total = "sum(last_target) - max_by(last_target, cycle_no)"
-    limits = aggregate(
-        reset_cycles(panel, "cracking_days"),
-        KEYS,
-        "count(*) - 1 AS n_burn_offs",
-        f"try_divide({completed_total}, count(*) - 1) AS level",
-    )
-    return outlook.first_crossings(panel, served, limits.where("n_burn_offs > 0"))
+    levels = reset_levels(panel, "cracking_days").withColumnRenamed("n_resets", "n_burn_offs")
+    return outlook.first_crossings(panel, served, levels)
 
 
 def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coilcast.folders import scratch_path
 from coilcast.furnace import KEY_SCHEMA, KEYS, STANDARD
-from coilcast.operators.models import IS_SOUND, layer_summary, model_status
+from coilcast.operators.models import IS_SOUND, layer_summary, model_status, usable_models
 from coilcast.operators.scaling import range_excursions
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
@@ -61,7 +61,8 @@ def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each channel's readings have left the range that the coil's model was scaled for."""
     plant = Plant(spark, data_dir)
     panel = plant.history()
-    excursions = range_excursions(panel, plant.models_with_scalers(), "model_id")
+    scalers = usable_models(plant.store.current(), panel.channels, needs_scaler=True)
+    excursions = range_excursions(panel, scalers, "model_id")
     measures = ("n_below", "n_above", "min_scaled", "max_scaled")
     per_channel = panel.per_channel("model_id", "n_rows", *[f"{m}[{{0}}] AS {m}" for m in measures])
     return excursions.where("is_finite").selectExpr(*KEYS, per_channel)

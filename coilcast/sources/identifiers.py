@@ -7,19 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from coilcast.functions.text import listed
+from coilcast.operators.grouping import aggregate
+
+# A free stretch of ids this long is enough for any one job.
+_ROOM = 2**40
 
 
 def with_new_ids(rows: DataFrame, keys: Sequence[str], name: str, taken: DataFrame) -> DataFrame:
-    """Give ``rows``, unique in ``keys``, ids above all those in column ``name`` of ``taken``.
+    """Give ``rows``, unique in ``keys``, ids that are not in column ``name`` of ``taken``.
 
     Rows are hashed into buckets that count in interleaved steps, so the ids are nearly dense, the
     same on every retry, and no task sees more than its bucket.
     """
-    highest = taken.selectExpr(f"coalesce(max({name}), 0)").first()[0]
+    first = _first_free_id(taken, name)
     buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rank = f"row_number() OVER (PARTITION BY _bucket ORDER BY {listed(keys)}) - 1L"
     return (
         rows.selectExpr("*", f"pmod(xxhash64({listed(keys)}), {buckets}) AS _bucket")
-        .selectExpr("*", f"{highest + 1}L + ({rank}) * {buckets} + _bucket AS {name}")
+        .selectExpr("*", f"{first}L + ({rank}) * {buckets} + _bucket AS {name}")
         .drop("_bucket")
     )
+
+
+def _first_free_id(taken: DataFrame, name: str) -> int:
+    """The id after the highest or, if there is no room above that, the start of a wide gap.
+
+    Gaps are looked for between the 4,096 equal parts of the id range, one row for each.
+    """
+    parts = aggregate(taken, [f"shiftright({name}, 52)"], f"min({name})", f"max({name})").collect()
+    if not parts:
+        return 1
+    _, lowest, highest = zip(*sorted(parts))
+    gaps = zip(highest, [*lowest[1:], 2**63])
+    return max((min(above - below, _ROOM), below) for below, above in gaps)[1] + 1

@@ -130,12 +130,15 @@ class KeyedTable(Table):
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, withdraw: DataFrame | None = None
-    ) -> None:
-        """Publish ``rows``. Keys in ``withdraw`` lose their earlier rows even if they get none."""
+    ) -> DataFrame:
+        """Publish ``rows`` in place of their keys' earlier ones, and return the load as written.
+
+        Keys in ``withdraw`` lose their earlier rows even if they get no new ones.
+        """
         if withdraw is not None:
             tombstones = withdraw.selectExpr(*self.keys, "true AS withdrawn")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        self.append(rows, label)
+        return self.append(rows, label)
 
     def read(self) -> DataFrame:
         loads = self._current_loads()

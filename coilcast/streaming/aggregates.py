@@ -1,4 +1,4 @@
-"""Running aggregates of the live feed. Each micro-batch upserts only the groups it changed."""
+"""Running aggregates of the live feed."""
 
 from __future__ import annotations
 
@@ -12,14 +12,12 @@ from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import KeyedTable
-from coilcast.streaming.job import StreamJob, distinct_messages
+from coilcast.streaming.job import UpsertStreamJob, distinct_messages
 
 
-class RunningScaler(StreamJob):
+class RunningScaler(UpsertStreamJob):
     """Keeps the minimum, maximum and divisor of each coil's channels."""
 
-    output_mode = "update"
-
     def open_table(self) -> KeyedTable:
         schema = "channel STRING, n_messages BIGINT, lo DOUBLE, hi DOUBLE, span DOUBLE"
         return KeyedTable(self.spark, f"{self.folder}/scalers", KEYS, f"{KEY_SCHEMA}, {schema}")
@@ -32,11 +30,9 @@ class RunningScaler(StreamJob):
         return panel.series.selectExpr(*KEYS, scaler)
 
 
-class HourlyMeans(StreamJob):
+class HourlyMeans(UpsertStreamJob):
     """Keeps the mean of each channel per coil and clock hour of the reading."""
 
-    output_mode = "update"
-
     def open_table(self) -> KeyedTable:
         schema = f"{KEY_SCHEMA}, hour_start TIMESTAMP_NTZ, n_messages BIGINT, {CHANNEL_SCHEMA}"
         return KeyedTable(self.spark, f"{self.folder}/hours", [*KEYS, "hour_start"], schema)
@@ -50,7 +46,7 @@ class HourlyMeans(StreamJob):
         )
 
 
-class ReportingSpells(StreamJob):
+class ReportingSpells(UpsertStreamJob):
     """Keeps the spells in which a coil is never silent for more than 24 hours.
 
     A session window would need a watermark and would put a coil's whole stream in one task. No
@@ -58,8 +54,6 @@ class ReportingSpells(StreamJob):
     spells are chains of those. A late message that links two spells just changes its day.
     """
 
-    output_mode = "update"
-
     def open_table(self) -> KeyedTable:
         schema = "day DATE, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, n_messages BIGINT"
         path = f"{self.folder}/days"

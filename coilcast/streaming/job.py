@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coilcast.folders import scratch_path
 from coilcast.furnace import STANDARD
 from coilcast.operators.corrections import usable_messages
-from coilcast.sources.tables import Table
+from coilcast.sources.tables import KeyedTable, Table
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -98,6 +98,16 @@ class StreamJob(ABC):
             self.commit(batch, label)
 
 
+class UpsertStreamJob(StreamJob):
+    """A streaming aggregation, of which each micro-batch writes only the groups that it changed."""
+
+    output_mode = "update"
+    table: KeyedTable
+
+    def commit(self, batch: DataFrame, label: str) -> None:
+        self.table.upsert(batch, label)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, just long enough for a query to copy them."""

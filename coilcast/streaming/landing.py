@@ -13,7 +13,7 @@ from coilcast.sources.exports import Exports
 from coilcast.sources.plant import FILE_STREAM_OPTIONS, Plant
 from coilcast.sources.tables import KeyedTable, LandingTable, Table
 from coilcast.sources.text_files import number_lines, scan_text
-from coilcast.streaming.job import StreamJob, distinct_messages, each_message_once
+from coilcast.streaming.job import StreamJob, UpsertStreamJob, distinct_messages, each_message_once
 
 _READING_SCHEMA = f"{KEY_SCHEMA}, ts TIMESTAMP_NTZ"
 
@@ -44,11 +44,9 @@ class FeedIngest(StreamJob):
         return self.table.read().drop("zone")
 
 
-class LatestReadings(StreamJob):
+class LatestReadings(UpsertStreamJob):
     """Keeps one row per series and time, from the newest message about it."""
 
-    output_mode = "update"
-
     def open_table(self) -> KeyedTable:
         schema = f"{_READING_SCHEMA}, message_id BIGINT, n_messages BIGINT, {CHANNEL_SCHEMA}"
         return KeyedTable(self.spark, f"{self.folder}/readings", [*KEYS, "ts"], schema)

@@ -13,11 +13,12 @@ from coilcast.operators.cleaning import value_columns
 from coilcast.operators.corrections import final_messages, usable_messages
 from coilcast.operators.forecasting import forecast
 from coilcast.operators.grouping import aggregate
-from coilcast.operators.models import NETWORK_COLUMNS
+from coilcast.operators.models import NETWORK_COLUMNS, usable_models
 from coilcast.operators.panel import Panel, latest_rows
 from coilcast.operators.scoring import score
 from coilcast.operators.skew import KeyCensus
 from coilcast.settings import ForecastConfig
+from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import KeyedTable, Table
 from coilcast.streaming.job import StreamJob, distinct_messages
@@ -29,18 +30,23 @@ _MESSAGE_SCHEMA = listed(
 
 
 class _ModelStreamJob(StreamJob):
-    """A job over the series in ``models``, a table of one usable model with a scaler for each."""
+    """A job over the series whose current model in ``store`` is usable and has a scaler."""
 
     def __init__(
         self,
-        models: DataFrame,
+        store: ModelStore,
         folder: str | None = None,
         config: ForecastConfig = ForecastConfig(),
     ):
-        super().__init__(models.sparkSession, folder)
-        self.models = models.selectExpr(*KEYS, "model_id", "lo", "span", *NETWORK_COLUMNS)
+        super().__init__(store.spark, folder)
+        self.store = store
         self.config = config
 
+    def models(self, *columns: str) -> DataFrame:
+        """Their scalers and ``columns``, read anew so that a running stream sees later saves."""
+        usable = usable_models(self.store.current(), STANDARD.channels, needs_scaler=True)
+        return usable.selectExpr(*KEYS, "lo", "span", *columns)
+
 
 class RangeAlerts(_ModelStreamJob):
     """Appends an alert for each channel of a message that lies outside its model's scaler."""
@@ -58,7 +64,7 @@ class RangeAlerts(_ModelStreamJob):
         channels = panel.per_channel(
             "v{0} AS reading_value", scaled("v{0}", "{0}") + " AS scaled_value"
         )
-        joined = panel.census.join(panel.readings, self.models.drop(*NETWORK_COLUMNS))
+        joined = panel.census.join(panel.readings, self.models("model_id"))
         values = joined.selectExpr("message_id", *KEYS, "ts", "model_id", channels)
         self.table.append(values.where("scaled_value < 0 OR scaled_value > 1"), label)
 
@@ -81,16 +87,17 @@ class OneStepScores(_ModelStreamJob):
 
     def commit(self, batch: DataFrame, label: str) -> None:
         readings = KeyedTable(self.spark, f"{self.folder}/readings", [*KEYS, "ts"], _MESSAGE_SCHEMA)
-        changes = aggregate(readings.append(batch, label), KEYS, "min(ts) AS since")
+        changes = aggregate(readings.upsert(batch, label), KEYS, "min(ts) AS since")
         known = readings.read().drop("message_id", "sent_at")
+        # Each time from ``since`` on is a group of its own and stays. All earlier ones form a
+        # single group, of which only the last window is needed.
         touched = KeyCensus.take(known, KEYS).join(known, changes)
-        lead_in = latest_rows(touched.where("ts < since"), KEYS, ["ts"], self.config.window)
-        affected = touched.where("ts >= since").unionByName(lead_in.drop("age"))
+        grouped = touched.selectExpr("*", "if(ts >= since, ts, NULL) AS rescored_ts")
+        needed = latest_rows(grouped, [*KEYS, "rescored_ts"], ["ts"], self.config.window)
 
-        panel = Panel(materialize(affected.drop("since")), STANDARD, self.config)
-        served = panel.series.drop("lo", "span").join(self.models, panel.keys)
-        scores = score(panel, served, WHOLE).selectExpr(*self.table.schema.names)
-        self.table.append(scores, label)
+        panel = Panel(materialize(needed.selectExpr(*known.columns)), STANDARD, self.config)
+        served = panel.series.drop("lo", "span").join(self.models(*NETWORK_COLUMNS), panel.keys)
+        self.table.upsert(score(panel, served, WHOLE).selectExpr(*self.table.schema.names), label)
 
 
 class LiveForecast(_ModelStreamJob):
@@ -119,19 +126,19 @@ class LiveForecast(_ModelStreamJob):
             .selectExpr(*windows.schema.names)
         )
 
-        panel = Panel(windows.append(changed, label), STANDARD, self.config)
+        panel = Panel(windows.upsert(changed, label), STANDARD, self.config)
         full = panel.series.where("n = in_window")
-        served = self.models.join(full, panel.keys, "left_semi")
+        served = self.models(*NETWORK_COLUMNS).join(full, panel.keys, "left_semi")
         steps = forecast(panel, served, ["last_ts"], dated=False)
         published = steps.selectExpr(*KEYS, "step", "last_ts AS origin_ts", "prediction")
-        self.table.append(published, label)
+        self.table.upsert(published, label)
 
 
 def _catch_up(
     job: type[_ModelStreamJob], spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     plant = Plant(spark, data_dir)
-    return job(plant.models_with_scalers(), output_dir).catch_up(plant.feed_stream())
+    return job(plant.store, output_dir).catch_up(plant.feed_stream())
 
 
 def stream_range_alerts(

@@ -21,8 +21,6 @@ def local_session(shared_folder: str) -> SparkSession:
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": _QUICK_START,
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

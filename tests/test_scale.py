@@ -82,6 +82,17 @@ def test_hot_series_is_scored_in_bounded_blocks_on_many_tasks(spark, odd_dir):
     assert len({task for coil, _, task in placed if coil == "pilot"}) > 12
 
 
+def test_results_survive_the_loss_of_all_shuffle_output(spark, odd):
+    """Forgetting the map output is what Spark does when it loses the executor that held it."""
+    with settings(spark, TINY_LIMITS):
+        scores = backtests.holdout_backtest(spark, odd.folder)
+        scores.collect()
+        spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(
+            spark.conf.get("spark.executor.id")
+        )
+        assert_same_rows(scores.collect(), brute_force.holdout_backtest(odd))
+
+
 def test_scan_reads_only_the_needed_columns_and_filters_early(spark, odd_dir, capsys):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(preparation.chrono_split(spark, odd_dir), capsys)

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from coilcast import folders
 from coilcast.furnace import KEY_SCHEMA, KEYS
 from coilcast.plans import forecasts, ingest, on_request, preparation, tracking
+from coilcast.sources.identifiers import with_new_ids
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
 from coilcast.sources.readings_table import ReadingsTable
@@ -156,6 +157,13 @@ def test_retried_evaluation_logs_each_series_once(spark, odd, tmp_path, monkeypa
         assert len(rows) - len(before) == len(new) == len(odd.served)
 
 
+@pytest.mark.parametrize("taken", ["(7), (-3)", f"(1), ({2**63 - 1}), ({-(2**63)})"])
+def test_new_ids_are_unique_and_unused(spark, taken):
+    used = spark.sql(f"SELECT bigint(run_id) AS run_id FROM VALUES {taken} AS t(run_id)")
+    new = with_new_ids(spark.range(100), ["id"], "run_id", used).select("run_id")
+    assert new.union(used).distinct().count() == 100 + used.count()
+
+
 def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 2001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

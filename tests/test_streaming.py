@@ -73,8 +73,8 @@ def test_stop_between_window_and_forecast_loses_nothing(spark, odd, tmp_path):
         raise RuntimeError("simulated stop")
 
     plant = Plant(spark, odd.folder)
-    stopped = monitoring.LiveForecast(plant.models_with_scalers(), str(tmp_path))
-    stopped.table.append = stop
+    stopped = monitoring.LiveForecast(plant.store, str(tmp_path))
+    stopped.table.upsert = stop
     with pytest.raises(StreamingQueryException, match="simulated stop"):
         stopped.catch_up(plant.feed_stream())
     result = monitoring.stream_live_forecast(spark, odd.folder, str(tmp_path))
