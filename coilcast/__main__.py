@@ -7,8 +7,10 @@ from collections.abc import Sequence
 
 from coilcast.furnace import TARGET
 from coilcast.plans.forecast_job import DEFAULT_OUTPUT, run_forecast
+from coilcast.plans.ingest import is_parquet
 from coilcast.session import build_session
 from coilcast.settings import SCALER_SOURCES, ForecastConfig
+from coilcast.sources.tables import LandingTable
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,10 +34,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     options = vars(parser.parse_args(arguments))
     config = ForecastConfig(epochs=options.pop("epochs"), scaler=options.pop("scaler"))
-    run = run_forecast(build_session(), config=config, **options)
+    spark = build_session()
+    run = run_forecast(spark, config=config, **options)
     print(f"Forecast {run.models.count()} series into {run.csv_path}")
     for reason, count in sorted(run.skipped.groupBy("reason").count().collect()):
         print(f"Skipped {count} series: {reason}")
+    if not is_parquet(options["input_path"]):
+        lines = LandingTable(spark, f"{options['output_path']}/input/lines").quarantine()
+        for status, count in sorted(lines.groupBy("status").count().collect()):
+            print(f"Set aside {count} lines: {status}")
 
 
 if __name__ == "__main__":

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,24 +47,50 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def temporary_child(self) -> Folder:
+    def child_until_exit(self) -> Folder:
         """Make a new child that is removed when the Spark application ends."""
         child = self / f"coilcast-{unique_name()}"
         self._files.mkdirs(child._location)
         self._files.deleteOnExit(child._location)
         return child
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[Folder]:
+        """Make a new child that is removed when the ``with`` block ends."""
+        child = self / unique_name()
+        self._files.mkdirs(child._location)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._location, True)
+
 
 _scratch_by_application: dict[str, str] = {}
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
+    """An unused path that all executors can reach. It lasts as long as the application."""
+    return f"{_short_lived.get() or _application_scratch(spark)}/{unique_name()}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths taken in the block last only as long as it, as endless jobs must."""
+    with Folder(spark, _application_scratch(spark)).temporary_child() as folder:
+        outer = _short_lived.set(folder.path)
+        try:
+            yield
+        finally:
+            _short_lived.reset(outer)
+
+
+def _application_scratch(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
         shared = Folder(spark, _shared_root(spark))
-        _scratch_by_application[application] = shared.temporary_child().path
-    return f"{_scratch_by_application[application]}/{unique_name()}"
+        _scratch_by_application[application] = shared.child_until_exit().path
+    return _scratch_by_application[application]
 
 
 def _shared_root(spark: SparkSession) -> str:

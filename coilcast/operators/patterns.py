@@ -111,12 +111,7 @@ def lag_correlations(panel: Panel) -> DataFrame:
         .where("own")
         .selectExpr(*panel.keys, f"{panel.target} AS y", "posexplode(reverse(past)) AS (back, x)")
     )
-    # Merged variances of a constant can be a rounding error above zero, so its range decides.
-    correlations = [
-        f"""if(min(x.{v}) < max(x.{v}) AND min(y) < max(y), greatest(-1D, least(1D,
-            try_divide(covar_pop(x.{v}, y), stddev_pop(x.{v}) * stddev_pop(y)))), NULL) AS r{i}"""
-        for i, v in enumerate(features)
-    ]
+    correlations = [f"{_correlation(f'x.{v}', 'y')} AS r{i}" for i, v in enumerate(features)]
     by_lag = aggregate(pairs, [*panel.keys, "back"], "count(*) AS n_pairs", *correlations)
     per_feature = panel.per_channel(
         "back + 1 AS lag_rows",
@@ -127,3 +122,13 @@ def lag_correlations(panel: Panel) -> DataFrame:
     )
     kept = by_lag.join(ready(panel.series).hint("merge"), panel.keys, "left_semi")
     return kept.selectExpr(*panel.keys, per_feature)
+
+
+def _correlation(x: str, y: str) -> str:
+    """An aggregate that, unlike ``corr``, is null for a constant side and never leaves [-1, 1].
+
+    Merged variances of a constant can be a rounding error above zero, so its range decides.
+    """
+    ratio = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    return f"if({varies}, sign({ratio}) * least(abs({ratio}), 1), NULL)"

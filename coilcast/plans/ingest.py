@@ -18,6 +18,10 @@ from coilcast.sources.text_files import read_lines
 _LINE_COLUMNS = {"file_id", "line_no", "line_text"}
 
 
+def is_parquet(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
+
+
 def read_readings(spark: SparkSession, path: str, spec: SeriesSpec, report_dir: str) -> DataFrame:
     """Open ``path`` as a table with the columns in ``spec``.
 
@@ -25,11 +29,11 @@ def read_readings(spark: SparkSession, path: str, spec: SeriesSpec, report_dir:
     a CSV file, folder or glob. CSV is parsed once, into ``report_dir``, where unreadable lines and
     files that lack a column are set aside.
     """
-    is_parquet = str(path).rstrip("/").endswith(".parquet")
-    table = spark.read.parquet(str(path)) if is_parquet else read_lines(spark, path)
+    table = spark.read.parquet(str(path)) if is_parquet(path) else read_lines(spark, path)
     if set(table.columns) != _LINE_COLUMNS:
         return table
     exports, landing = Exports(table, spec), LandingTable(spark, f"{report_dir}/lines")
+    exports.check_names()
     lines, lacking = exports.parse(), exports.incomplete_files()
     side_by_side(
         spark,

@@ -33,6 +33,12 @@ class ModelStore:
         self.keys = StructType.fromDDL(key_schema).names
         self.schema = StructType.fromDDL(f"{key_schema}, {_SAVE_SCHEMA}")
 
+    def existing(self) -> ModelStore:
+        """This store, for a job that would make no sense with one that was never written."""
+        if not self.folder.exists():
+            raise FileNotFoundError(f"no saved models at {self.folder.path}")
+        return self
+
     def saves(self) -> DataFrame:
         """Every save so far, including replaced ones."""
         if not self.folder.exists():

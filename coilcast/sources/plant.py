@@ -40,7 +40,7 @@ class Plant:
 
     @property
     def store(self) -> ModelStore:
-        return ModelStore(self.spark, self.path("saved_models"), KEY_SCHEMA)
+        return ModelStore(self.spark, self.path("saved_models"), KEY_SCHEMA).existing()
 
     def copy_of_store(self, path: str) -> ModelStore:
         """A writable store at ``path`` that holds the plant's saves and whatever it held before."""

@@ -114,8 +114,8 @@ class KeyedTable(Table):
     """A table in which a load replaces the earlier rows of the keys it holds.
 
     An upsert writes only what changed. Reading overlays the changes on the first load with an
-    anti-join, so a large first load is not shuffled while the changes are small. The rows of one
-    key must be few, such as one reading or the steps of one forecast.
+    anti-join, so a large first load is not shuffled while the changes are small. At ``max_loads``
+    loads the table is compacted. The rows of one key must be few, such as the steps of a forecast.
     """
 
     def __init__(
@@ -124,9 +124,11 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         schema: StructType | str,
+        max_loads: int = 256,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self.max_loads = max_loads
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, withdraw: DataFrame | None = None
@@ -135,6 +137,8 @@ class KeyedTable(Table):
 
         Keys in ``withdraw`` lose their earlier rows even if they get no new ones.
         """
+        if len(self._current_loads()) >= self.max_loads:
+            self.compact()
         if withdraw is not None:
             tombstones = withdraw.selectExpr(*self.keys, "true AS withdrawn")
             rows = rows.unionByName(tombstones, allowMissingColumns=True)

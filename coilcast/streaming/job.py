@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coilcast.folders import scratch_path
+from coilcast.folders import scratch_path, short_lived_scratch
 from coilcast.furnace import STANDARD
 from coilcast.operators.corrections import usable_messages
 from coilcast.sources.tables import KeyedTable, Table
@@ -95,7 +95,8 @@ class StreamJob(ABC):
             # The state of a replayed batch is saved only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.commit(batch, label)
+            with short_lived_scratch(self.spark):
+                self.commit(batch, label)
 
 
 class UpsertStreamJob(StreamJob):

@@ -136,7 +136,8 @@ def _history():
     gaps = {3, 6, 7, 10, 11, 12, 20, 21, 22, 23}
     rows += series(("P3", "gaps"), [t for i, t in enumerate(hours(50)) if i not in gaps])
     rows += series(("P3", "fast"), [hours(1)[0] + i * timedelta(minutes=25) for i in range(33)])
-    rows += series(("P3", "sparse"), hours(4400, datetime(2023, 11, 1))[::4][:90])
+    # One of these gaps spans 15 March 08:00, where a period of the hourly grid ends.
+    rows += series(("P3", "sparse"), hours(360)[2::4])
     rows += series(("P3", "flat"), hours(33), **{TARGET: 0.1, FEATURES[1]: 0.7})
     rows += series(("P3", "infinite"), hours(33))
     rows[-4][FEATURES[0]], rows[-9][TARGET] = INF, -INF

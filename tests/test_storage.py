@@ -38,7 +38,7 @@ def test_keyed_table_replaces_withdraws_and_compacts(spark, tmp_path):
     def rows(values):
         return spark.sql(f"SELECT * FROM VALUES {values} AS t(k, v)")
 
-    table = KeyedTable(spark, tmp_path, ["k"], "k STRING, v INT")
+    table = KeyedTable(spark, tmp_path, ["k"], "k STRING, v INT", max_loads=3)
     assert table.read().isEmpty()
     table.upsert(rows("('a', 1), ('a', 2), ('b', 3), ('c', 4), ('d', 0)"))
     table.upsert(rows("('a', 5), ('e', 6)"), withdraw=rows("('a', 0), ('b', 0), ('c', 0)"))
@@ -46,8 +46,8 @@ def test_keyed_table_replaces_withdraws_and_compacts(spark, tmp_path):
     expected = [("a", 5), ("c", 7), ("d", 0), ("e", 8), ("e", 9)]
     assert_same_rows(table.read(), expected)
     assert table.superseded() == []
-    table.compact()
-    assert_same_rows(table.read(), expected)
+    table.upsert(rows("('b', 1)"))
+    assert_same_rows(table.read(), [*expected, ("b", 1)])
     assert [Path(path).is_dir() for path in table.superseded()] == [True] * 3
 
 
@@ -176,6 +176,14 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
+    lasting = folders.materialize(spark.range(2))
+    with folders.short_lived_scratch(spark):
+        passing = folders.materialize(spark.range(1)).inputFiles()
+    assert passing and not any(folders.Folder(spark, file).exists() for file in passing)
+    assert lasting.count() == folders.materialize(lasting).count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="other", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
