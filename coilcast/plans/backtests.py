@@ -14,65 +14,102 @@ from coilcast.sources.plant import Plant
 
 
 def predict_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scaled channels of every row of the history, predicted from the window before it."""
+    """All scaled channels of every row of the history, predicted from the window before it.
+
+    Windows are always true readings; no prediction is fed back.
+    """
     panel, served = Plant(spark, data_dir).served_history()
     channels = named_channels(panel.channels, "predicted[{}]")
     return score(panel, served, WHOLE).selectExpr(*KEYS, "pos", "ts", *channels)
 
 
 def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each holdout reading's target beside its one-step prediction, in original units."""
+    """Each holdout reading's target beside its one-step prediction, in original units.
+
+    ``row_mse`` is the row's mean squared error over all channels, in scaled units.
+    """
     scores = score(*Plant(spark, data_dir).served_history())
     return scores.selectExpr(*KEYS, "pos", "ts", "actual", "prediction", "row_mse")
 
 
 def batch_mse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error moves through each holdout, batch by batch."""
+    """How the error moves through each holdout, batch by batch.
+
+    One row per coil and 128 consecutive holdout rows, with their time range and scaled ``mse``.
+    """
     return batch_losses(*Plant(spark, data_dir).served_history())
 
 
 def holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's holdout loss, as the mean of batch losses and pooled over rows."""
+    """Each model's holdout loss, as the mean of batch losses and pooled over rows.
+
+    ``eval_loss``, which runs log, gives a short last batch full weight; ``mse`` does not.
+    """
     return holdout_losses(*Plant(spark, data_dir).served_history(), carry=["model_id"])
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the error grows with the horizon, from forecasts replayed through every holdout."""
+    """How the error grows with the horizon, from forecasts replayed through every holdout.
+
+    One row per ``step``, pooled over all coils, in scaled units of the target.
+    """
     return evaluation.horizon_errors(*Plant(spark, data_dir).served_history())
 
 
 def skill_vs_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each coil's network beats repeating the previous reading."""
+    """Whether each coil's network beats repeating the previous reading.
+
+    ``error_ratio`` compares their mean absolute holdout errors; below 1 the network wins.
+    """
     return evaluation.skill_against_last_value(*Plant(spark, data_dir).served_history())
 
 
 def model_version_contest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All saved versions of each coil's model on one holdout: is the newest the best?"""
+    """All saved versions of each coil's model on one holdout: is the newest the best?
+
+    One row per usable save, with its ``mse``, its ``model_rank`` and whether it ``is_current``.
+    """
     plant = Plant(spark, data_dir)
     return evaluation.rank_versions(plant.history(), plant.store.saves())
 
 
 def fleet_error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy in original units for each coil, each pass and the whole fleet."""
+    """Holdout accuracy in original units for each coil, each pass and the whole fleet.
+
+    ``scope_level`` tells which of the three a row is. Every holdout row weighs the same.
+    """
     return evaluation.error_rollup(*Plant(spark, data_dir).served_history())
 
 
 def residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout readings whose pressure drop is far from what the coil's network expected."""
+    """Holdout readings whose pressure drop is far from what the coil's network expected.
+
+    Far is beyond ``error_limit``, three times its root mean squared error on the training rows.
+    """
     return evaluation.anomalous_readings(*Plant(spark, data_dir).served_history())
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each feature contributes to predicting the target."""
+    """How much each feature contributes to predicting the target.
+
+    ``ablated_mse`` is the holdout error with that feature held at its training mean; the further
+    above ``base_mse``, the more the network relies on it.
+    """
     return evaluation.ablation_errors(*Plant(spark, data_dir).served_history())
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet's typical and worst one-step errors for every channel."""
+    """The fleet's typical and worst one-step errors for every channel.
+
+    The 50th, 90th and 99th percentiles of the absolute scaled holdout errors, as estimates.
+    """
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return evaluation.error_quantiles(*Plant(spark, data_dir).served_history(), levels)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of a ridge regression per coil, the cheap baseline for its network."""
+    """The errors of a ridge regression per coil, the cheap baseline for its network.
+
+    It predicts the scaled target from all values in the window, on the same split.
+    """
     return ridge_errors(Plant(spark, data_dir).history())

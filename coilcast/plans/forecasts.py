@@ -19,19 +19,29 @@ _PUBLISHED = f"{KEY_SCHEMA}, step INT, ts TIMESTAMP_NTZ, prediction DOUBLE, refr
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast of every channel, not only the target, in scaled and original units."""
+    """The forecast of every channel, not only the target, in scaled and original units.
+
+    One row per coil, ``step`` and ``channel``. It shows what future the network assumes for the
+    features, since no true values of them enter.
+    """
     panel, served = Plant(spark, data_dir).served_history()
     channels = panel.per_channel("predicted[{0}] AS scaled_value", "unscaled[{0}] AS prediction")
     return forecast(panel, served, dated=False).selectExpr(*KEYS, "step", channels)
 
 
 def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coil's chart data: recent actuals, their one-step predictions and the forecast."""
+    """Each coil's chart data: recent actuals, their one-step predictions and the forecast.
+
+    ``kind`` names the curve: ``actual``, ``backtest`` or ``forecast``.
+    """
     return outlook.overlay(*Plant(spark, data_dir).served_history())
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts with an error band that is sized by each coil's own holdout errors."""
+    """Forecasts with an error band that is sized by each coil's own holdout errors.
+
+    The band is ``prediction`` plus or minus ``margin``. It is a guide and promises no coverage.
+    """
     return outlook.error_bands(*Plant(spark, data_dir).served_history())
 
 
@@ -41,7 +51,7 @@ def pass_peak_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.withColumnRenamed("n_series", "n_coils")
 
 
-def decoke_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def burn_off_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each coil is forecast to reach the pressure drop at which its coke is usually burnt off.
 
     That ``level`` is the mean of the last targets of its completed cycles.
@@ -52,7 +62,10 @@ def decoke_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts made from the history, checked against the readings that arrived afterwards."""
+    """Forecasts made from the history, checked against the readings that arrived afterwards.
+
+    One row per coil. Only steps with a message at exactly their time count, as ``n_matched``.
+    """
     plant = Plant(spark, data_dir)
     targets = usable_messages(plant.table("reading_feed"), coil_spec(features=()), finite=True)
     actuals = final_messages(targets, KEYS).selectExpr(*KEYS, "ts", "v0 AS actual")
@@ -62,7 +75,10 @@ def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_stored_scaler(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast with each model's own scaler, so that new extremes do not shift its inputs."""
+    """Forecast with each model's own scaler, so that new extremes do not shift its inputs.
+
+    Coils whose model has none are reported in ``skipped``, with all others that cannot be served.
+    """
     plant = Plant(spark, data_dir)
     panel = plant.history()
     series = materialize(plant.with_models(panel.series, stored_scaler=True))

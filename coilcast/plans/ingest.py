@@ -50,19 +50,29 @@ def load_exports(lines: DataFrame, archive: LandingTable, spec: SeriesSpec = STA
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the exports into a typed table and a quarantine; return every line with its status."""
+    """Load the exports into a typed table and a quarantine; return every line with its status.
+
+    Files that the table in ``output_dir`` already holds are not loaded again.
+    """
     archive = LandingTable(spark, f"{output_dir or scratch_path(spark)}/exports")
     load_exports(Plant(spark, data_dir).table("export_lines"), archive)
     return archive.read().drop("zone", "line_text")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each exported file's header and line shapes before a run depends on it."""
+    """Check each exported file's header and line shapes before a run depends on it.
+
+    One row per file: its columns, the needed ones it lacks, and how many of its lines are
+    malformed, short or a repeat of the header.
+    """
     return Exports(Plant(spark, data_dir).table("export_lines"), STANDARD).audit()
 
 
 def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the usable history as a typed table, and quarantine the other rows with a reason."""
+    """Write the usable history as a typed table, and quarantine the other rows with a reason.
+
+    Returns the clean rows. Repeats and infinities stay, and keys are not tidied.
+    """
     table = Plant(spark, data_dir).table("coil_readings")
     judged = parse_times(select_channels(table, STANDARD, ["ts AS logged_ts"])).selectExpr(
         *KEYS,
@@ -77,7 +87,11 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def readings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed's new, late and corrected readings into a table made from the history."""
+    """Merge the feed's new, late and corrected readings into a table made from the history.
+
+    One row per coil and time. The latest message holds, and ``outcome`` tells whether the reading
+    was ``kept``, ``updated`` or ``inserted``.
+    """
     plant = Plant(spark, data_dir)
     readings = ReadingsTable(spark, f"{output_dir or scratch_path(spark)}/merged_readings")
     readings.load_history(plant.table("coil_readings"))

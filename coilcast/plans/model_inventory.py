@@ -35,7 +35,10 @@ def model_store_upsert(
 
 
 def attach_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match series and current models, and show which coils cannot be served and why."""
+    """Match series and current models, and show which coils cannot be served and why.
+
+    ``status`` is ``no_readings``, ``no_model``, ``unsound``, ``channel_mismatch`` or ``ok``.
+    """
     plant = Plant(spark, data_dir)
     models = plant.store.current().selectExpr(
         *KEYS, "model_id", "model_version", f"{model_status(STANDARD.channels)} AS verdict"
@@ -58,7 +61,10 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaler_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each channel's readings have left the range that the coil's model was scaled for."""
+    """How far each channel's readings have left the range that the coil's model was scaled for.
+
+    Under the stored scaler such readings fall below 0 or above 1, where the network never trained.
+    """
     plant = Plant(spark, data_dir)
     panel = plant.history()
     scalers = usable_models(plant.store.current(), panel.channels, needs_scaler=True)

@@ -14,7 +14,10 @@ from coilcast.sources.tables import Table
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's options with the defaults filled in, and whether it can run."""
+    """Each request's options with the defaults filled in, and whether it can run.
+
+    ``status`` is ``bad_window``, ``bad_steps``, ``unknown_column``, ``no_series`` or ``ok``.
+    """
     plant = Plant(spark, data_dir)
     resolved = requests.resolve_options(plant.table("forecast_requests"), CATALOGUE)
     checked = requests.check_series(resolved, plant.table("coil_readings"), CATALOGUE)
@@ -22,7 +25,10 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_series_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested coil's readings as vectors of the chosen channels, target last."""
+    """Each requested coil's readings as vectors of the chosen channels, target last.
+
+    A reading needs only the chosen channels, so requests for one coil can get different rows.
+    """
     plant = Plant(spark, data_dir)
     # Window and horizon have no bearing on an extract, so faulty ones are not held against it.
     asked = plant.table("forecast_requests").selectExpr(

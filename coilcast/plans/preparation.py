@@ -19,7 +19,10 @@ from coilcast.sources.tables import Table
 
 
 def series_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series with its size, split point and sample counts, and whether it can be trained."""
+    """Every series with its size, split point and sample counts, and whether it can be trained.
+
+    ``status`` is ``ok``, ``too_short`` or ``non_finite``; only ``ok`` series have sample counts.
+    """
     counts = {
         "train_samples": "split - in_window",
         "holdout_samples": "n - split",
@@ -38,7 +41,10 @@ def series_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chrono_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each series in time and mark training and test rows; one window is in both."""
+    """Number each series in time and mark training and test rows; one window is in both.
+
+    The test rows begin a window early so that the first holdout row can be predicted.
+    """
     panel = Plant(spark, data_dir).history()
     return panel.rows.selectExpr(
         *KEYS,
@@ -51,7 +57,10 @@ def chrono_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minimum, maximum and divisor of every channel in every finite series."""
+    """The minimum, maximum and divisor of every channel in every finite series.
+
+    The divisor ``span`` is the range over all rows, holdout included, or 1 for a constant channel.
+    """
     panel = Plant(spark, data_dir).history()
     scaler = panel.per_channel("n AS n_rows", "lo[{0}] AS lo", "hi[{0}] AS hi", "span[{0}] AS span")
     return panel.series.where("status != 'non_finite'").selectExpr(*KEYS, scaler)
@@ -87,7 +96,10 @@ def build_training_windows(
 
 
 def last_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaled window that each series' forecast starts from, with its scaler."""
+    """The scaled window that each series' forecast starts from, with its scaler.
+
+    ``x`` holds the last rows, oldest first; ``x * span + lo`` gives the readings back.
+    """
     panel = Plant(spark, data_dir).history()
     scalers = ready(panel.series).selectExpr(*KEYS, "lo", "span")
     window = f"transform(last_rows, row -> transform(row, (value, i) -> {scaled('value', 'i')}))"
@@ -105,11 +117,17 @@ def recent_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schedule that each series' most recent times follow."""
+    """The schedule that each series' most recent times follow.
+
+    One missing or repeated time among them gives ``fallback_daily``; see ``describe_tails``.
+    """
     panel = Plant(spark, data_dir).history()
     return describe_tails(panel.tail(panel.config.tail_rows), KEYS)
 
 
 def future_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times of each series' next steps on its own schedule."""
+    """The times of each series' next steps on its own schedule.
+
+    Month ends stay month ends, business schedules skip weekends, and irregular series step by days.
+    """
     return future_times(infer_cadence(spark, data_dir), KEYS, ForecastConfig().horizon)

@@ -19,7 +19,10 @@ from coilcast.sources.plant import Plant
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each sensor is per pass; choosing a patchy feature costs whole rows."""
+    """How complete each sensor is per pass; choosing a patchy feature costs whole rows.
+
+    Every logged row counts, however dirty, and rows without a pass form a group of their own.
+    """
     return completeness(Plant(spark, data_dir).table("coil_readings"), ["pass"], SENSORS)
 
 
@@ -29,7 +32,11 @@ def repeated_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many samples of each series run across an outage or a repeated time."""
+    """How many samples of each series run across an outage or a repeated time.
+
+    Such a sample has a gap other than the series' most frequent one, yet a network takes its rows
+    as evenly spaced.
+    """
     return broken_windows(Plant(spark, data_dir).history())
 
 
@@ -44,32 +51,50 @@ def mistyped_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every series on an hourly grid, with outages of up to three hours bridged."""
+    """Every series on an hourly grid, with outages of up to three hours bridged.
+
+    Windows over the grid cover equal time. A bridged hour has ``n_readings`` 0.
+    """
     return hourly_grid(Plant(spark, data_dir).history(finite=True))
 
 
 def cracking_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coil's runs between coke burn-offs, and how far the pressure drop climbed in them."""
+    """Each coil's runs between coke burn-offs, and how far the pressure drop climbed in them.
+
+    A run begins wherever ``cracking_days`` falls. One row per coil and ``cycle_no``.
+    """
     cycles = reset_cycles(Plant(spark, data_dir).history(finite=True), "cracking_days")
     return cycles.withColumnRenamed("max_count", "max_days")
 
 
 def feature_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each feature, at each lag inside the window, correlates with the target."""
+    """How each feature, at each lag inside the window, correlates with the target.
+
+    It helps to choose features. Lags count rows, and a constant side gives no correlation.
+    """
     return lag_correlations(Plant(spark, data_dir).history())
 
 
 def scaler_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where holdout extremes leak into a scaler that is fitted on the whole series."""
+    """Where holdout extremes leak into a scaler that is fitted on the whole series.
+
+    Per series and channel, ``n_outside`` counts holdout rows beyond the training rows' range.
+    """
     return holdout_leakage(Plant(spark, data_dir).history())
 
 
 def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robust ranges per pass and fleet-wide, to see where spikes stretch a scaler."""
+    """Robust ranges per pass and fleet-wide, to see where spikes stretch a scaler.
+
+    The 1st, 50th and 99th percentiles are estimates. Fleet-wide rows have no pass.
+    """
     levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
     return channel_quantiles(Plant(spark, data_dir).history(finite=True), "pass", levels)
 
 
 def approx_daily_series_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many coils delivered usable readings on each day and in the week up to it."""
+    """How many coils delivered usable readings on each day and in the week up to it.
+
+    The counts of coils are estimates, good to about one percent; ``n_rows`` is exact.
+    """
     return active_series_by_day(Plant(spark, data_dir).history())

@@ -33,7 +33,10 @@ def log_evaluation_runs(
 
 
 def best_run_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each coil's best tracked run beside its latest one."""
+    """Each coil's best tracked run beside its latest one.
+
+    Only finished runs with a finite holdout loss count.
+    """
     return best_and_latest_runs(*_tracked(spark, data_dir), KEYS)
 
 

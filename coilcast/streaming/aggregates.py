@@ -88,14 +88,20 @@ class ReportingSpells(UpsertStreamJob):
 def stream_running_scaler(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring every coil's scaler up to date with the live readings."""
+    """Bring every coil's scaler up to date with the live readings.
+
+    One row per coil and channel. A correction counts as a further reading.
+    """
     return RunningScaler(spark, output_dir).catch_up(Plant(spark, data_dir).feed_stream())
 
 
 def stream_hourly_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the live feed into hourly series that the forecaster can use."""
+    """Turn the live feed into hourly series that the forecaster can use.
+
+    One row per coil and hour of the reading's own time, including hours that are still open.
+    """
     return HourlyMeans(spark, output_dir).catch_up(Plant(spark, data_dir).feed_stream())
 
 

@@ -144,19 +144,28 @@ def _catch_up(
 def stream_range_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Alerts for live readings that leave the range their coil's model was scaled for."""
+    """Alerts for live readings that leave the range their coil's model was scaled for.
+
+    One row per message and channel. A correction is judged on its own and withdraws no alert.
+    """
     return _catch_up(RangeAlerts, spark, data_dir, output_dir)
 
 
 def stream_one_step_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each live reading beside what its coil's network expected."""
+    """Each live reading beside what its coil's network expected.
+
+    Readings are scaled with the model's stored scaler, and need a whole window before them.
+    """
     return _catch_up(OneStepScores, spark, data_dir, output_dir)
 
 
 def stream_live_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each coil's forecast from its latest live readings."""
+    """Each coil's forecast from its latest live readings.
+
+    ``origin_ts`` is the latest of them. A coil needs a whole window and a stored scaler.
+    """
     return _catch_up(LiveForecast, spark, data_dir, output_dir)

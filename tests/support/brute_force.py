@@ -398,7 +398,7 @@ def pass_peak_forecast(plant):
         yield name, coil, len(group), -peak, last, -np.mean([entry[0] for entry in peaks])
 
 
-def decoke_outlook(plant):
+def burn_off_outlook(plant):
     for s in plant.served:
         before_burn_offs, steps = s.target[:-1][np.diff(s.values[:, 2]) < 0], s.forecast()
         if len(before_burn_offs):
