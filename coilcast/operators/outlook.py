@@ -31,6 +31,7 @@ def error_bands(panel: Panel, served: DataFrame, percent: int = 90) -> DataFrame
 
     The percentile is exact. It is picked by rank, so a series' errors are never held in one place.
     """
+    served = panel.census.settled(served)
     errors = score(panel, served).selectExpr(*panel.keys, "abs(prediction - actual) AS miss")
     ranked = panel.census.number(panel.census.settled(errors), ["miss"])
     typical = ranked.where(f"pos = ({percent} * n - 1) DIV 100").selectExpr(*panel.keys, "miss")

@@ -9,7 +9,7 @@ from coilcast.folders import materialize
 from coilcast.functions.numbers import all_finite, divisor, scaled, unscaled
 from coilcast.functions.text import listed
 from coilcast.operators.grouping import aggregate
-from coilcast.operators.panel import Panel, ready
+from coilcast.operators.panel import Panel, judge_series, ready
 
 
 def scale_rows(panel: Panel, scalers: DataFrame, *carry: str) -> DataFrame:
@@ -46,23 +46,25 @@ def with_training_scaler(panel: Panel, series: DataFrame) -> DataFrame:
 
 def holdout_leakage(panel: Panel) -> DataFrame:
     """Per series and channel: both scalers, and the holdout rows outside the training range."""
-    holdout = panel.rows.where("pos >= split")
-    counted = aggregate(
-        panel.census.join(holdout, training_statistics(panel)),
-        [*panel.keys, "train_lo", "train_hi"],
-        *[
-            f"count_if({value} NOT BETWEEN train_lo[{i}] AND train_hi[{i}]) AS outside{i}"
-            for i, value in enumerate(panel.values)
-        ],
-    )
-    return counted.join(ready(panel.series), panel.keys).selectExpr(
+
+    def per_value(template: str) -> str:
+        return f"array({listed(template.format(index) for index in range(len(panel.values)))})"
+
+    compared = aggregate(
+        panel.census.join(panel.rows.where("pos >= split"), training_statistics(panel)),
+        [*panel.keys, "n", "train_lo", "train_hi"],
+        per_value("least(min(v{0}), train_lo[{0}])") + " AS lo",
+        per_value("greatest(max(v{0}), train_hi[{0}])") + " AS hi",
+        per_value("count_if(v{0} NOT BETWEEN train_lo[{0}] AND train_hi[{0}])") + " AS n_outside",
+    ).selectExpr("*", f"{panel.config.window} AS in_window")
+    return ready(judge_series(compared, panel.config.holdout_ratio)).selectExpr(
         *panel.keys,
         panel.per_channel(
             "train_lo[{0}] AS train_lo",
             divisor("train_lo[{0}]", "train_hi[{0}]") + " AS train_span",
             "lo[{0}] AS lo",
             "span[{0}] AS span",
-            "outside{0} AS n_outside",
+            "n_outside[{0}] AS n_outside",
         ),
     )
 

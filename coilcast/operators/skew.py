@@ -81,7 +81,7 @@ class KeyCensus:
         return min(_LANES_PER_TASK * self.tasks, MAX_LANES)
 
     def settled(self, rows: DataFrame) -> DataFrame:
-        """Write out costly ``rows`` if ``number`` would otherwise compute them more than once."""
+        """Write out costly ``rows`` if there are hot keys, whose handling takes several jobs."""
         return rows if self.hot is None else materialize(rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

@@ -13,7 +13,7 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 def local_session(shared_folder: str) -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.checkpoint.dir": str(shared_folder),
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",

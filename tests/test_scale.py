@@ -118,9 +118,18 @@ def test_readings_of_short_series_are_shuffled_once(spark, odd_dir, capsys, job,
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
 
 
-def test_tails_are_cut_before_the_shuffle(spark, odd_dir, capsys):
-    plan = plan_of(preparation.infer_cadence(spark, odd_dir), capsys)
-    assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
+@pytest.mark.parametrize(
+    "job, tail",
+    [
+        (preparation.infer_cadence, 100),
+        (preparation.recent_tail, 100),
+        (preparation.last_window, 10),
+        (forecasts.recursive_forecast, 10),
+        (forecasts.forecast_vs_actuals, 100),
+    ],
+)
+def test_tails_are_cut_before_the_shuffle(spark, odd_dir, capsys, job, tail):
+    assert re.search(f"WindowGroupLimit .* {tail}, Partial", plan_of(job(spark, odd_dir), capsys))
 
 
 def test_tails_too_long_for_that_are_numbered_instead(spark, odd):

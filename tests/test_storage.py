@@ -112,6 +112,21 @@ def test_samples_scalers_and_skipped_series_are_written(spark, odd, tmp_path):
     assert Table(spark, f"{tmp_path}/skipped").read().count() == len(odd.history) - len(kept)
 
 
+def test_each_series_that_cannot_be_served_has_its_reason(spark, odd, tmp_path):
+    result = forecasts.forecast_stored_scaler(spark, odd.folder, str(tmp_path))
+    report = records_of(Table(spark, f"{tmp_path}/skipped").read())
+    reasons = {key_of(row): row["reason"] for row in report}
+    assert len(report) + result.count() // 50 == len(odd.history)
+    assert reasons.items() >= {
+        (("sizes", "13"), "too_short"),
+        (("P3", "infinite"), "non_finite"),
+        (("models", "absent"), "no_model"),
+        (("models", "hole"), "unsound"),
+        (("models", "swapped"), "channel_mismatch"),
+        (("scalers", "zero"), "no_scaler"),
+    }
+
+
 def test_repeated_refresh_gives_the_same_table(spark, odd, tmp_path):
     for _ in range(2):
         result = forecasts.refresh_forecasts(spark, odd.folder, str(tmp_path))
