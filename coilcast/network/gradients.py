@@ -60,9 +60,13 @@ class Objective:
 
 
 class _Tape:
-    """What one layer remembers of a batch of windows in order to differentiate it."""
+    """What one layer remembers of a batch of windows in order to differentiate it.
 
-    def __init__(self, layer: np.ndarray, steps: int, batch: int):
+    Every buffer has the time step as its first axis and the batch as its last. A name that begins
+    with ``d_`` is the loss gradient with respect to what follows.
+    """
+
+    def __init__(self, layer: np.ndarray, n_steps: int, batch: int):
         size, width = len(layer) // 4, layer.shape[1]
 
         def zeros(*dimensions: int) -> np.ndarray:
@@ -72,47 +76,36 @@ class _Tape:
         self.one = np.ones((), layer.dtype)
         self.exponents = gate_exponents(size, layer.dtype) * np.ones_like(layer)
         self.numerators = zeros(4 * size) - self.exponents[:, :1]
-        self.stacked = zeros(steps + 1, width)
+
+        # What the layer's matrix multiplies: the input, the last hidden state and two ones.
+        self.stacked = zeros(n_steps + 1, width)
         self.stacked[:, -2:] = 1
         self.hidden = self.stacked[1:, self.n_inputs : -2]
-        # Per step: output, input and forget gate, candidate, and the memory before the step.
-        self.gates = zeros(steps + 1, 5, size)
-        # Per step: the admitted candidate and the kept memory, which sum to the new memory.
-        self.terms = zeros(steps, 2, size)
-        self.squashed = zeros(steps, size)
-        self.d_gates = zeros(steps, 4, size)
-        self.d_stacked = zeros(steps + 1, width - 2)
+        # The output, input and forget gates, the candidate, and the memory before the step.
+        self.gates = zeros(n_steps + 1, 5, size)
+        # The admitted candidate and the kept memory, which sum to the new memory.
+        self.terms = zeros(n_steps, 2, size)
+        self.squashed = zeros(n_steps, size)
+
+        self.d_gates = zeros(n_steps, 4, size)
+        self.d_stacked = zeros(n_steps + 1, width - 2)
         self.d_memory = zeros(size)
-        self.d_step = np.zeros_like(layer)
-
-        gates, terms, d_gates = self.gates[:-1], self.terms, self.d_gates
-        flat_gates = self.gates.reshape(steps + 1, -1, batch)[:-1, : 4 * size]
-        flat_d_gates = d_gates.reshape(steps, -1, batch)
-        activations = zip(self.stacked, flat_gates, gates[:, 3])
-        updates = zip(gates[:, 1:3], gates[:, 3:], terms, terms[:, 0], terms[:, 1])
-        outputs = zip(self.gates[1:, 4], self.squashed, gates[:, 0], self.hidden)
-        self.forward_steps = list(zip(activations, updates, outputs))
-        incoming = zip(self.d_stacked[1:, self.n_inputs :], self.squashed, gates[:, 2])
-        outgoing = zip(d_gates[:, 0], d_gates[:, 1:], flat_d_gates, self.d_stacked)
-        self.backward_steps = list(zip(incoming, outgoing, self.stacked.swapaxes(1, 2)))[::-1]
-        self.d_inputs = list(self.d_stacked[:-1, : self.n_inputs])
+        self.d_layer_in_step = np.zeros_like(layer)
+        self.steps = [_Step(self, time) for time in range(n_steps)]
 
     def forward(self, sequence: np.ndarray) -> np.ndarray:
         """The layer's hidden states for inputs of shape ``(steps, inputs, batch)``."""
         self.stacked[:-1, : self.n_inputs] = sequence
-        matrix, one, numerators = self.layer * self.exponents, self.one, self.numerators
-        for (stacked, gates, candidate), update, result in self.forward_steps:
-            matrix.dot(stacked, gates)
-            np.exp(gates, gates)
-            gates += one
-            np.divide(numerators, gates, gates)
-            candidate -= one
-            valves, contents, terms, admitted, kept = update
-            memory, squashed, output, hidden = result
-            np.multiply(valves, contents, terms)
-            np.add(admitted, kept, memory)
-            np.tanh(memory, squashed)
-            np.multiply(output, squashed, hidden)
+        matrix = self.layer * self.exponents
+        for step in self.steps:
+            np.exp(matrix.dot(step.stacked, out=step.gates), out=step.gates)
+            step.gates += self.one
+            np.divide(self.numerators, step.gates, out=step.gates)
+            step.candidate -= self.one
+            np.multiply(step.input_and_forget, step.candidate_and_memory, out=step.terms)
+            np.add(step.admitted, step.kept, out=step.new_memory)
+            np.tanh(step.new_memory, out=step.squashed)
+            np.multiply(step.output, step.squashed, out=step.hidden)
         return self.hidden
 
     def backward(self, d_outputs: list[np.ndarray | None], d_layer: np.ndarray) -> list[np.ndarray]:
@@ -120,31 +113,53 @@ class _Tape:
         self._local_slopes()
         transposed, d_memory = np.ascontiguousarray(self.layer[:, :-2].T), self.d_memory
         d_layer[:] = d_memory[:] = self.d_stacked[-1] = 0
-        for d_above, (incoming, outgoing, inputs) in zip(reversed(d_outputs), self.backward_steps):
-            d_hidden, through_tanh, forget = incoming
-            d_output_gate, d_memory_gates, d_gates, d_stacked = outgoing
-            if d_above is not None:
-                d_hidden += d_above
-            through_tanh *= d_hidden
-            d_memory += through_tanh
-            d_output_gate *= d_hidden
-            d_memory_gates *= d_memory
-            d_memory *= forget
-            transposed.dot(d_gates, d_stacked)
-            d_layer += d_gates.dot(inputs, self.d_step)
-        return self.d_inputs
+        for step, d_output in zip(reversed(self.steps), reversed(d_outputs)):
+            if d_output is not None:
+                step.d_hidden += d_output
+            step.memory_slope *= step.d_hidden
+            d_memory += step.memory_slope
+            step.d_output_gate *= step.d_hidden
+            step.d_memory_gates *= d_memory
+            d_memory *= step.forget
+            transposed.dot(step.d_gates, out=step.d_stacked)
+            d_layer += step.d_gates.dot(step.stacked.T, out=self.d_layer_in_step)
+        return [step.d_input for step in self.steps]
 
     def _local_slopes(self) -> None:
         """Work out, for all steps at once, the factors that do not depend on later steps.
 
-        ``d_gates`` receives each gate's slope times the value it multiplies, and ``squashed`` the
-        slope of the hidden state with respect to the memory.
+        ``d_gates`` receives each gate's slope times the value it multiplies. ``squashed`` is
+        overwritten with the slope of the hidden state with respect to the memory.
         """
         gates, d_gates = self.gates[:-1], self.d_gates
-        np.subtract(self.one, gates[:, :3], d_gates[:, :3])
-        np.multiply(d_gates[:, 0], self.hidden, d_gates[:, 0])
-        np.multiply(d_gates[:, 1:3], self.terms, d_gates[:, 1:3])
-        np.multiply(self.terms[:, 0], gates[:, 3], d_gates[:, 3])
-        np.subtract(gates[:, 1], d_gates[:, 3], d_gates[:, 3])
+        output, admit, _, candidate, _ = gates.swapaxes(0, 1)
+        d_output, d_candidate = d_gates[:, 0], d_gates[:, 3]
+        np.subtract(self.one, gates[:, :3], out=d_gates[:, :3])
+        d_output *= self.hidden
+        np.multiply(d_gates[:, 1:3], self.terms, out=d_gates[:, 1:3])
+        np.multiply(self.terms[:, 0], candidate, out=d_candidate)
+        np.subtract(admit, d_candidate, out=d_candidate)
         self.squashed *= self.hidden
-        np.subtract(gates[:, 0], self.squashed, self.squashed)
+        np.subtract(output, self.squashed, out=self.squashed)
+
+
+class _Step:
+    """Named views of a tape's buffers at one time step."""
+
+    def __init__(self, tape: _Tape, time: int):
+        gates, d_gates = tape.gates[time], tape.d_gates[time]
+        batch = gates.shape[-1]
+        self.stacked, self.hidden = tape.stacked[time], tape.hidden[time]
+        self.gates = gates[:4].reshape(-1, batch)
+        self.output, _, self.forget, self.candidate, _ = gates
+        self.input_and_forget, self.candidate_and_memory = gates[1:3], gates[3:]
+        self.terms = tape.terms[time]
+        self.admitted, self.kept = self.terms
+        self.new_memory = tape.gates[time + 1, 4]
+        self.squashed = self.memory_slope = tape.squashed[time]
+
+        self.d_gates = d_gates.reshape(-1, batch)
+        self.d_output_gate, self.d_memory_gates = d_gates[0], d_gates[1:]
+        self.d_stacked = tape.d_stacked[time]
+        self.d_input = self.d_stacked[: tape.n_inputs]
+        self.d_hidden = tape.d_stacked[time + 1, tape.n_inputs :]
