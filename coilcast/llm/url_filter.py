@@ -86,11 +86,11 @@ class Lexicon:
 
 
 def fit_lexicon(
-    texts: DataFrame, extra_words: Collection[str] = (), max_words: int = 50_000
+    texts: DataFrame, extra_words: Collection[str] = (), max_words: int = 500_000
 ) -> Lexicon:
-    """Count the words of every ``text`` and keep the ``max_words`` most frequent.
+    """Count the words of every ``text`` and keep those that are one in ``max_words`` or more.
 
-    ``extra_words`` count as at least as frequent as the average of those.
+    There cannot be over ``max_words`` of them. ``extra_words`` count as at least their average.
     """
     found = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"\p{L}+"), 0)
     words = texts.select(F.explode(found).alias("word"))
@@ -103,9 +103,11 @@ def fit_lexicon(
     return Lexicon({word: rare_cost - math.log(n) for word, n in known.items()}, rare_cost)
 
 
-def _most_frequent(counted: DataFrame, size: int) -> list:
-    """The ``size`` rows with the highest ``count``. Only they leave the executors."""
-    return materialize(counted.orderBy(F.desc("count"), "word").limit(size)).collect()
+def _most_frequent(counted: DataFrame, most: int) -> list:
+    """The rows with at least one part in ``most`` of all ``count``, so ``most`` rows at most."""
+    counted = materialize(counted)
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    return counted.where(F.col("count") >= total / most).collect()
 
 
 @dataclass(frozen=True)
@@ -122,12 +124,12 @@ class UrlModel:
 
 
 def fit_url_model(
-    labelled: DataFrame, lexicon: Lexicon, max_examples: int = 200_000, max_words: int = 100_000
+    labelled: DataFrame, lexicon: Lexicon, max_examples: int = 200_000, max_words: int = 500_000
 ) -> UrlModel:
     """Learn from about ``max_examples`` distinct rows of ``url`` and ``blocked``, nulls aside.
 
-    The ``max_words`` most frequent words are the features. Each class is smoothed in proportion
-    to its size, so that a rare word does not speak for the smaller class by being rare.
+    The features are the words that are one in ``max_words`` or more. Each class is smoothed in
+    proportion to its size, so that a rare word does not speak for the smaller class by being rare.
     """
     sample = distinct_sample(labelled.select("url", "blocked").dropna(), max_examples)
     address = F.concat(*host_and_path(or_empty("url")))
