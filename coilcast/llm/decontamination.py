@@ -2,22 +2,25 @@
 
 An item that may have ``k`` errors is cut into ``k + 1`` pieces, of which one must then occur
 exactly. One automaton finds all pieces in a single pass over a text, and Myers' bit-parallel
-algorithm (1999) measures the edit distance around each hit. Documents are never shuffled.
+algorithm (1999) measures the edit distance around each hit. Searching shuffles no document.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import Any
 
 import ahocorasick
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilcast.folders import materialize
 from coilcast.llm.corpus import per_text, read_table, row_key
+from coilcast.sources.tables import empty_frame
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -25,6 +28,25 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 Item = tuple[Any, str]
 
 
+@dataclass(frozen=True)
+class Matching:
+    """What counts as a leak, and how much of the benchmark a task holds.
+
+    Attributes:
+        error_rate: The character edits that an item may have, as a share of its length.
+        min_item_chars: Shorter items would occur by chance, and match nothing.
+        block_chars: How many characters of items are sent to the tasks for one pass over the texts.
+    """
+
+    error_rate: float = 0.06
+    min_item_chars: int = 16
+    block_chars: int = 1_000_000
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.error_rate < 1 or self.min_item_chars < 1:
+            raise ValueError("error_rate must be from 0 to below 1, and min_item_chars positive")
+
+
 def normalize(text: str) -> str:
     """Fold case, and turn each run of white space and ASCII punctuation into one space."""
     return " ".join(text.casefold().encode().translate(_PUNCTUATION_TO_SPACE).decode().split())
@@ -112,14 +134,14 @@ class ItemMatcher:
         return distance
 
 
-def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[Item]]:
+def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[Item]]:
     """The normalized items, read one partition at a time, in blocks of bounded size."""
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         item = normalize(text or "")
-        if len(item) < max(min_chars, 1):
+        if len(item) < matching.min_item_chars:
             continue
-        if block and size + len(item) > block_chars:
+        if block and size + len(item) > matching.block_chars:
             yield block
             block, size = [], 0
         block.append((item_id, item))
@@ -128,56 +150,60 @@ def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[
         yield block
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = 0.06,
-    min_item_chars: int = 16,
-    block_chars: int = 1_000_000,
-) -> DataFrame:
-    """``row_key``, ``item_id`` and ``distance`` of each benchmark item found in each document.
-
-    Both sides are compared as ``normalize`` leaves them. An item is found if some part of the
-    document is within ``error_rate`` times the item's length in character edits. The benchmark is
-    broadcast ``block_chars`` characters at a time, and each block takes one pass over ``docs``.
-
-    Items under ``min_item_chars``, null and empty ones included, would occur by chance and match
-    nothing. Null and empty documents hold no item; long ones are searched whole. Repeated documents
-    and items repeat their rows, and null ids are passed on. If either table is empty, so is this.
-    """
-    if not 0 <= error_rate < 1:
-        raise ValueError("error_rate must be at least 0 and below 1")
+def _found_type(benchmark: DataFrame) -> str:
     id_type = benchmark.schema["item_id"].dataType.simpleString()
-    found_type = f"ARRAY<STRUCT<item_id: {id_type}, distance: INT>>"
-    key = row_key(docs).alias("row_key")
+    return f"ARRAY<STRUCT<item_id: {id_type}, distance: INT>>"
+
 
-    def search(block: list[Item]) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
+def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
+    """For each block of the benchmark, a column of those of its items that ``text`` holds."""
 
+    def search(block: list[Item]) -> Column:
         def start():
-            matcher = ItemMatcher(shared.value, error_rate)
+            matcher = ItemMatcher(block, matching.error_rate)
             return lambda text: matcher.find(normalize(text))
 
-        found = materialize(docs.select(key, F.inline(per_text(docs["text"], start, found_type))))
-        shared.destroy()
-        return found
+        return per_text(F.col("text"), start, _found_type(benchmark))
+
+    return map(search, _blocks(benchmark, matching))
 
-    nothing = docs.select(key, F.inline(F.lit(None).cast(found_type))).where(F.lit(False))
-    blocks = _blocks(benchmark, min_item_chars, block_chars)
-    return reduce(lambda leaks, block: leaks.union(search(block)), blocks, nothing)
 
+def _leaks(docs: DataFrame, benchmark: DataFrame, searches: Iterator[Column]) -> DataFrame:
+    """Run the searches one after another, so that a task never holds more than one block."""
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: Any) -> DataFrame:
-    """One row per input row, with what ``find_leaks`` finds in it under the given settings.
+    def rows(found: Column) -> DataFrame:
+        return docs.select(row_key(docs).alias("row_key"), F.inline(found))
+
+    nothing = empty_frame(docs.sparkSession, rows(F.lit(None).cast(_found_type(benchmark))).schema)
+    return reduce(lambda leaks, found: leaks.union(materialize(rows(found))), searches, nothing)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """``row_key``, ``item_id`` and ``distance`` of each benchmark item found in each document.
+
+    Both sides are compared as ``normalize`` leaves them. An item is found if some part of the
+    document is within its budget of edits, and ``distance`` is that of the nearest part.
+
+    Null and empty items match nothing, and null and empty documents hold no item. Long documents
+    are searched whole. Repeated documents and items repeat their rows, and null ids are passed on.
+    If either table is empty, so is the result.
+    """
+    return _leaks(docs, benchmark, _searches(benchmark, matching))
+
+
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """One row per input row, with what ``find_leaks`` finds in it.
 
     The columns are ``doc_id``, ``contaminated``, ``n_items``, and ``items``: the distinct ids and
     distances, in that order, or none for a clean document.
     """
     items = F.sort_array(F.collect_set(F.struct("item_id", "distance"))).alias("items")
-    found = find_leaks(docs, benchmark, **settings).groupBy("row_key").agg(items)
+    found = materialize(find_leaks(docs, benchmark, matching).groupBy("row_key").agg(items))
     keys = docs.select("doc_id", row_key(docs).alias("row_key"))
     listed = F.coalesce("items", F.array())
-    return keys.join(materialize(found), "row_key", "left").select(
+    return keys.join(found.hint("shuffle_hash"), "row_key", "left").select(
         "doc_id",
         (F.size(listed) > 0).alias("contaminated"),
         F.size(listed).cast("long").alias("n_items"),
@@ -185,10 +211,18 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: Any) ->
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: Any) -> DataFrame:
-    """``docs`` without the rows in which ``find_leaks`` finds an item under the given settings."""
-    leaks = find_leaks(docs, benchmark, **settings)
-    return docs.join(leaks, row_key(docs) == leaks["row_key"], "left_anti")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """``docs`` without the rows in which ``find_leaks`` finds an item.
+
+    The first block is a plain filter, so a benchmark that fits in one needs no join.
+    """
+    searches, clean = _searches(benchmark, matching), docs
+    for found in islice(searches, 1):
+        clean = docs.where(F.size(found) == 0)
+    others = _leaks(docs, benchmark, searches)
+    return clean.join(others, row_key(docs) == others["row_key"], "left_anti")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

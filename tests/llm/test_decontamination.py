@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from coilcast.llm import decontamination
 from coilcast.llm.corpus import read_table
-from coilcast.llm.decontamination import ItemMatcher, normalize
-from tests.llm.corpora import ITEMS, bag, numbered, read_rows
+from coilcast.llm.decontamination import ItemMatcher, Matching, normalize
+from tests.llm.corpora import ITEMS, bag, numbered, plan_of, read_rows
 
 
 def plain_distance(pattern: str, text: str) -> int:
@@ -59,10 +59,12 @@ def test_edits_count_up_to_the_budget_in_blocks_of_any_size(spark, odd_corpus):
 
     docs = numbered(spark, [spoilt(budget), spoilt(budget + 1), ITEMS[1].upper(), None, "ka ri"])
     benchmark = read_table(spark, odd_corpus, "benchmark")
-    leaks = decontamination.find_leaks(docs, benchmark, block_chars=300)
+    leaks = decontamination.find_leaks(docs, benchmark, Matching(block_chars=300))
     assert set(bag(leaks, "row_key.doc_id", "item_id", "distance")) == {(0, 0, budget), (2, 1, 0)}
-    clean = decontamination.drop_contaminated(docs, benchmark)
-    assert sorted(row.doc_id for row in clean.collect()) == [1, 3, 4]
+    for matching in (Matching(block_chars=300), Matching()):
+        clean = decontamination.drop_contaminated(docs, benchmark, matching)
+        assert sorted(row.doc_id for row in clean.collect()) == [1, 3, 4]
+    assert "Exchange" not in plan_of(clean)
 
 
 def test_an_empty_benchmark_drops_nothing(spark, empty_corpus):
