@@ -38,14 +38,14 @@ def elect(members: DataFrame, group: str, largest_id: bool) -> DataFrame:
 def keep_elected(docs: DataFrame, elected: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``elected``, with one row for each of them, marks as kept.
 
-    Only the keys of the other rows are joined, so the texts stay in place if Spark finds those few
-    enough to broadcast, and move once if not. Rows that agree in id and text are told apart by
-    their remaining columns: the first in the order of their JSON form stays.
+    The keys of the other rows grow with the corpus, so they are not broadcast: the texts move once
+    to meet them, unsorted. Rows that agree in id and text are told apart by their remaining
+    columns, of which the first in the order of their JSON form stays.
     """
     by_key = elected.groupBy("row_key").agg(
         F.bool_or("kept").alias("some_stay"), F.bool_and("kept").alias("all_stay")
     )
-    losing = materialize(by_key.where(~F.col("all_stay")).drop("all_stay"))
+    losing = materialize(by_key.where(~F.col("all_stay")).drop("all_stay")).hint("shuffle_hash")
     untouched = docs.join(losing, row_key(docs) == losing["row_key"], "left_anti")
     repeated = losing.where("some_stay")
     if repeated.isEmpty():
