@@ -1,6 +1,7 @@
 """Remove passages that the corpus has had before, found as repeated windows of consecutive lines.
 
-Only hashes of the windows are counted and joined. Texts move at most once, to meet their cuts.
+Only hashes of the windows are counted and joined. The cuts grow with the corpus, so they are never
+broadcast: the texts move once to meet them, unsorted.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     cuts = materialize(later.agg(F.sort_array(F.collect_set("start")).alias("starts")))
 
     starts = F.coalesce("starts", F.array())
-    cut = keyed.join(cuts, "row_key", "left").select(
+    cut = keyed.join(cuts.hint("shuffle_hash"), "row_key", "left").select(
         doc_id,
         F.array_size(lines).alias("n_lines"),
         F.when(
