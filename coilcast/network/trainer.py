@@ -1,18 +1,55 @@
-"""Mini-batch training of one network on one bounded shard of samples."""
+"""Mini-batch training of one network, and the order in which an epoch visits its samples."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 import numpy as np
 
 from coilcast.network.gradients import Objective, adam_update
 from coilcast.network.lstm import Network, Shape
 from coilcast.settings import ForecastConfig
 
+# The increment and the two multipliers of the SplitMix64 generator.
+_STRIDE, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_FEISTEL_STEPS = 6
+
+# Places in the shuffles that are worked out at once.
+_PLACES_AT_ONCE = 65_536
+
+
+def _mixed(bits: np.ndarray) -> np.ndarray:
+    bits = (bits ^ (bits >> 30)) * np.uint64(_FIRST_MIX)
+    bits = (bits ^ (bits >> 27)) * np.uint64(_SECOND_MIX)
+    return bits ^ (bits >> 31)
+
+
+def shuffled_places(samples: np.ndarray, n_samples: int, seed: int, epochs: range) -> np.ndarray:
+    """For each epoch, where its shuffle of ``n_samples`` puts each of the numbered ``samples``.
+
+    A place is worked out from the sample's number alone, so tasks that hold different parts of a
+    series agree on one shuffle. A Feistel network permutes the cells of a square, and a sample that
+    lands beyond the last one is moved again (Black and Rogaway, 2002).
+    """
+    side = np.uint64(math.isqrt(n_samples - 1) + 1)
+    by_epoch = _mixed(np.array(epochs, np.uint64) * np.uint64(_STRIDE) + np.uint64(seed % 2**64))
+    keys, places = by_epoch.repeat(len(samples)), np.tile(samples.astype(np.uint64), len(epochs))
+    moving = np.arange(len(places))
+    while len(moving):
+        key, (row, column) = keys[moving], np.divmod(places[moving], side)
+        for _ in range(_FEISTEL_STEPS):
+            key += np.uint64(_STRIDE)
+            row, column = column, (row + (_mixed(key + column) >> 1)) % side
+        places[moving] = row * side + column
+        moving = moving[places[moving] >= n_samples]
+    return places.astype(np.int64).reshape(len(epochs), len(samples))
+
 
 class Trainer:
     """A network in training, with its Adam moments and its losses per epoch.
 
-    All of that fits in one vector, ``state``, so that shards can be averaged by summing vectors.
+    All of that fits in one vector, ``state``, from which training goes on exactly.
     """
 
     def __init__(
@@ -37,14 +74,31 @@ class Trainer:
         self, values: np.ndarray, labels: np.ndarray, window: int, epochs: range, shard: int = 0
     ) -> None:
         """In each epoch, learn to predict every row in ``labels`` once, in shuffled batches."""
-        config, objective = self.config, Objective(self.network, values, window)
-        starts = range(0, len(labels), config.batch_size)
-        for epoch in epochs:
-            shuffled = np.random.default_rng([self.seed, shard, epoch + 1]).permutation(labels)
-            rate, losses = config.rate_in(epoch), []
-            for step, start in enumerate(starts, epoch * len(starts) + 1):
-                loss, gradient = objective(shuffled[start : start + config.batch_size])
-                adam_update(self.network.parameters, self.moments, gradient, step, rate)
-                losses.append(loss)
-            self.mean_loss[epoch] = sum(losses) / len(losses)
-            self.last_batch_loss[epoch] = losses[-1]
+        size, objective = self.config.batch_size, Objective(self.network, values, window)
+        samples, starts = np.arange(len(labels)), range(0, len(labels), size)
+        together, shuffled = max(_PLACES_AT_ONCE // len(labels), 1), np.empty_like(labels)
+        for some in (epochs[at : at + together] for at in range(0, len(epochs), together)):
+            shuffles = shuffled_places(samples, len(labels), self.seed + shard, some)
+            for epoch, places in zip(some, shuffles):
+                shuffled[places] = labels
+                for step, start in enumerate(starts, epoch * len(starts)):
+                    self._update(step, len(starts), *objective(shuffled[start : start + size]))
+
+    def follow(
+        self, batches: Iterable[tuple[int, np.ndarray]], window: int, n_batches: int
+    ) -> None:
+        """Make the updates of ``run`` from batches that were put together elsewhere.
+
+        A batch comes with its step, from 0, and holds each sample's window and label as rows.
+        """
+        objective = Objective(self.network, np.empty(0), window)
+        for step, rows in batches:
+            objective.values = np.ascontiguousarray(rows.T)
+            self._update(step, n_batches, *objective(np.arange(window, len(rows), window + 1)))
+
+    def _update(self, step: int, n_batches: int, loss: float, gradient: np.ndarray) -> None:
+        epoch = step // n_batches
+        rate = self.config.rate_in(epoch)
+        adam_update(self.network.parameters, self.moments, gradient, step + 1, rate)
+        self.mean_loss[epoch] += loss / n_batches
+        self.last_batch_loss[epoch] = loss

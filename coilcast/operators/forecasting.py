@@ -6,7 +6,8 @@ The network ends in a sigmoid, so a forecast never leaves the range of the scale
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,42 +16,42 @@ from coilcast.network.lstm import roll_forward
 from coilcast.operators.cadence import STEP_TIME
 from coilcast.operators.models import NETWORK_COLUMNS, network_of
 from coilcast.operators.panel import Panel
-from coilcast.operators.tasks import Columns, Record, map_record_batches
+from coilcast.operators.tasks import Answer, Record, map_record_stream
 from coilcast.operators.windows import forecast_origins
 
-# Series of one shape that are stepped together, sharing each NumPy call.
-_SERIES_AT_ONCE = 32
+# Of so many series, those of one shape are stepped together in groups that share each NumPy call.
+_SERIES_IN_VIEW, _SERIES_AT_ONCE = 512, 32
+
+# Steps after which the predictions are passed on, and only the last window is kept.
+_STEPS_AT_ONCE = 1_024
 
 _INPUTS = ("last_rows", "lo", "span", "horizon", *NETWORK_COLUMNS)
 _STEP_SCHEMA = "step INT, prediction DOUBLE, predicted ARRAY<DOUBLE>, unscaled ARRAY<DOUBLE>"
 
 
-def _roll_records(records: list[Record]) -> list[Columns]:
-    alike = defaultdict(list)
-    for record in records:
-        shape = (record.last_rows.shape, record.hidden_size, record.n_layers, record.horizon)
-        alike[shape].append(record)
-    for group in alike.values():
-        for start in range(0, len(group), _SERIES_AT_ONCE):
-            _roll_together(group[start : start + _SERIES_AT_ONCE])
-    return [_steps(record) for record in records]
+def roll_records(records: Iterator[Record]) -> Iterator[Answer]:
+    """Each record's forecast, in pieces of bounded size however long its horizon is."""
+    for in_view in batched(records, _SERIES_IN_VIEW):
+        alike = defaultdict(list)
+        for record in in_view:
+            shape = (record.last_rows.shape, record.hidden_size, record.n_layers, record.horizon)
+            alike[shape].append(record)
+        for same_shape in alike.values():
+            for group in batched(same_shape, _SERIES_AT_ONCE):
+                yield from _roll_together(group)
 
 
-def _roll_together(records: list[Record]) -> None:
-    networks = [network_of(record, len(record.lo)) for record in records]
+def _roll_together(records: Sequence[Record]) -> Iterator[Answer]:
+    networks, horizon = [network_of(r, len(r.lo)) for r in records], records[0].horizon
     windows = np.stack([((r.last_rows - r.lo) / r.span).T for r in records])
-    for record, path in zip(records, roll_forward(networks, windows, records[0].horizon)):
-        record.predicted = path.T
-
-
-def _steps(record: Record) -> Columns:
-    unscaled = record.predicted * record.span + record.lo
-    return {
-        "step": np.arange(1, record.horizon + 1),
-        "prediction": unscaled[:, -1],
-        "predicted": record.predicted,
-        "unscaled": unscaled,
-    }
+    for done in range(0, horizon, _STEPS_AT_ONCE):
+        steps = np.arange(done, min(done + _STEPS_AT_ONCE, horizon)) + 1
+        paths = roll_forward(networks, windows, len(steps))
+        windows = np.concatenate([windows, paths], axis=2)[:, :, len(steps) :]
+        for record, path in zip(records, paths):
+            unscaled = path.T * record.span + record.lo
+            channels = {"predicted": path.T, "unscaled": unscaled}
+            yield record, {"step": steps, "prediction": unscaled[:, -1], **channels}
 
 
 def roll_out(origins: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -60,9 +61,9 @@ def roll_out(origins: DataFrame, keep: Sequence[str]) -> DataFrame:
     the arrays ``predicted`` (scaled) and ``unscaled``, and ``ts`` if the rows hold a cadence.
     """
     if "cadence_kind" not in origins.columns:
-        return map_record_batches(origins, _roll_records, _INPUTS, keep, _STEP_SCHEMA)
+        return map_record_stream(origins, roll_records, _INPUTS, keep, _STEP_SCHEMA)
     keep = [*keep, "last_ts", "cadence_kind", "cadence_n"]
-    steps = map_record_batches(origins, _roll_records, _INPUTS, keep, _STEP_SCHEMA)
+    steps = map_record_stream(origins, roll_records, _INPUTS, keep, _STEP_SCHEMA)
     return steps.selectExpr("*", f"{STEP_TIME} AS ts")
 
 

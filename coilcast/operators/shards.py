@@ -28,7 +28,7 @@ from coilcast.settings import ForecastConfig
 TRAINING_LABELS = Stretch("in_window", "split")
 
 # A training stage has this many tasks per core, or more if each would get over so many samples.
-_TASKS_PER_CORE, _SAMPLES_PER_TASK, _MAX_TASKS = 6, 32_768, 200_000
+_TASKS_PER_CORE, _SAMPLES_PER_TASK, MAX_TASKS = 6, 32_768, 200_000
 
 # Shards cost the same, so they need only one task per core until a task would get more than this.
 _SHARDS_PER_TASK = 16
@@ -45,12 +45,13 @@ def shard_count(n_batches: str, config: ForecastConfig) -> str:
 
 
 def pack_shards(panel: Panel, runs: DataFrame, model_keys: Sequence[str], shard: str) -> DataFrame:
-    """One row per shard: its channel-major ``values``, and which of those rows are ``labelled``."""
+    """One row per shard: channel-major ``values``, their ``positions`` and ``labelled`` flags."""
     order = [*(key for key in panel.keys if key not in model_keys), "block", "pos"]
     packed = f"sort_array(collect_list(struct({listed([*order, 'own', *panel.values])}))) AS packed"
     return aggregate(runs, [*model_keys, f"{shard} AS shard"], packed).selectExpr(
         *model_keys,
         "shard",
+        "packed.pos AS positions",
         "packed.own AS labelled",
         f"array({listed(f'packed.{value}' for value in panel.values)}) AS values",
     )
@@ -71,7 +72,7 @@ class Workload:
         """``series`` holds one row per series and ``in_window``, with ``split`` and a scaler."""
         config, samples = panel.config, "(split - in_window)"
         batches = f"ceil({samples} / {config.batch_size})"
-        fits = f"{samples} <= {config.max_sequential_samples}"
+        fits = f"{samples} <= {config.max_resident_samples}"
         models = materialize(
             series.selectExpr(
                 "*",
@@ -96,9 +97,9 @@ class Workload:
     def divided_models(self) -> DataFrame:
         return self.models.where("n_shards > 1")
 
-    def divided_shards(self) -> DataFrame:
+    def divided_shards(self, *carry: str) -> DataFrame:
         """The shards of ``divided_models``, written out because every update reads them."""
-        return materialize(self._shards(self.divided_models, self.panel.config.batch_size))
+        return materialize(self._shards(self.divided_models, self.panel.config.batch_size, *carry))
 
     def whole_series(self) -> DataFrame:
         """The single-shard models, each joined to its samples, in partitions balanced by cost.
@@ -110,7 +111,7 @@ class Workload:
         cores = self.panel.spark.sparkContext.defaultParallelism
         wanted = max(_TASKS_PER_CORE * cores, self.whole_samples // _SAMPLES_PER_TASK)
         rankings = self.n_whole // _SERIES_PER_RANKING + 1
-        slots = math.ceil(min(wanted, _MAX_TASKS) / rankings)
+        slots = math.ceil(min(wanted, MAX_TASKS) / rankings)
         largest_first = f"PARTITION BY _ranking ORDER BY _cost DESC, {listed(self.keys)}"
         ahead = f"sum(_cost) OVER ({largest_first}) - _cost"
         done = f"({ahead}) / sum(_cost) OVER (PARTITION BY _ranking)"
@@ -128,10 +129,10 @@ class Workload:
         joined = self._shards(models, "n").join(assigned.hint("merge"), self.keys)
         return joined.repartitionById(min(slots * rankings, self.n_whole or 1), F.col("task"))
 
-    def _shards(self, models: DataFrame, run_length: int | str) -> DataFrame:
-        rows = scale_rows(self.panel, models, "in_window", "n_shards")
+    def _shards(self, models: DataFrame, run_length: int | str, *carry: str) -> DataFrame:
+        rows = scale_rows(self.panel, models, "in_window", "n_shards", *carry)
         runs = overlapping(rows, run_length, "in_window", TRAINING_LABELS)
-        return pack_shards(self.panel, runs, self.keys, "block % n_shards")
+        return pack_shards(self.panel, runs, [*self.keys, *carry], "block % n_shards")
 
 
 def sum_over_shards(
@@ -147,7 +148,7 @@ def sum_over_shards(
     A model is copied once per lane to meet its shards, which are then dealt evenly over the tasks.
     """
     cores = shards.sparkSession.sparkContext.defaultParallelism
-    tasks = min(n_shards, cores * math.ceil(n_shards / (cores * _SHARDS_PER_TASK)), _MAX_TASKS)
+    tasks = min(n_shards, cores * math.ceil(n_shards / (cores * _SHARDS_PER_TASK)), MAX_TASKS)
     lanes = min(tasks, MAX_LANES)
     copies = models.selectExpr("*", f"explode(sequence(0L, least(n_shards, {lanes}) - 1)) AS lane")
     in_turn = f"int((pmod(xxhash64({listed(keys)}), {tasks}) + shard) % {tasks})"

@@ -15,6 +15,10 @@ from pyspark.sql.types import StructType
 # An input row with its arrays as NumPy arrays, and the columns of the rows made from it.
 Record = SimpleNamespace
 Columns = dict[str, Any]
+Answer = tuple[Record, Columns]
+
+# Result rows that a task gathers before it hands them to Spark.
+_HELD_ROWS = 16_384
 
 
 def map_records(
@@ -29,32 +33,49 @@ def map_records(
     ``task`` sees the columns in ``inputs`` and returns equally long columns for the schema in
     ``adds``; a matrix fills an array column. The columns in ``keep`` are repeated beside them.
     """
-    return map_record_batches(frame, lambda records: map(task, records), inputs, keep, adds)
+    return map_record_stream(frame, lambda rows: ((r, task(r)) for r in rows), inputs, keep, adds)
 
 
-def map_record_batches(
+def map_record_stream(
     frame: DataFrame,
-    task: Callable[[list[Record]], Iterable[Columns]],
+    task: Callable[[Iterator[Record]], Iterable[Answer]],
     inputs: Sequence[str],
     keep: Sequence[str],
     adds: str,
 ) -> DataFrame:
-    """Like ``map_records``, for a task that gains from seeing many rows before it answers each."""
+    """Like ``map_records``, for a task that reads through a partition's rows by itself.
+
+    It may answer a row in many pieces or not at all. Pieces are passed on as they add up, so the
+    answer to one row need not fit in memory.
+    """
     selected = frame.selectExpr(*dict.fromkeys([*keep, *inputs]))
     added = StructType.fromDDL(adds)
     schema = StructType([selected.schema[name] for name in keep] + added.fields)
     added_fields, names = list(to_arrow_schema(added)), schema.names
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for batch in batches:
-            cells = zip(*(_cells(batch.column(name)) for name in inputs))
-            results = list(task([Record(**dict(zip(inputs, row))) for row in cells]))
-            if results:
-                counts = [len(result[added_fields[0].name]) for result in results]
-                origin = pa.array(np.repeat(np.arange(len(results)), counts))
-                kept = [batch.column(name).take(origin) for name in keep]
-                made = [_column([r[f.name] for r in results], f.type) for f in added_fields]
-                yield pa.RecordBatch.from_arrays(kept + made, names=names)
+            for index, row in enumerate(zip(*(_cells(batch.column(name)) for name in inputs))):
+                yield Record(**dict(zip(inputs, row)), source_batch=batch, source_row=index)
+
+    def assemble(answers: list[Answer]) -> pa.RecordBatch:
+        rows, results = zip(*answers)
+        counts = [len(result[added_fields[0].name]) for result in results]
+        origin = pa.array(np.repeat([row.source_row for row in rows], counts))
+        kept = [rows[0].source_batch.column(name).take(origin) for name in keep]
+        made = [_column([r[f.name] for r in results], f.type) for f in added_fields]
+        return pa.RecordBatch.from_arrays(kept + made, names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_rows = [], 0
+        for row, result in task(records(batches)):
+            if held and (n_rows >= _HELD_ROWS or row.source_batch is not held[0][0].source_batch):
+                yield assemble(held)
+                held, n_rows = [], 0
+            held.append((row, result))
+            n_rows += len(result[added_fields[0].name])
+        if held:
+            yield assemble(held)
 
     return selected.mapInArrow(run, schema)
 

@@ -1,38 +1,46 @@
 """Train one network per series, or one for the whole fleet.
 
-A series of up to ``max_sequential_samples`` samples is learnt in one task by plain mini-batch
-Adam. A longer one is learnt by all its shards at once, which average their networks every
-``sync_epochs`` epochs (local SGD: McMahan et al., 2017; Stich, 2019). Either way each epoch visits
-every sample once, and a series' seed depends only on its keys, so other series change nothing.
+Every series is learnt by sequential mini-batch Adam, in an order that depends only on its keys, the
+epoch and its number of samples. A series of up to ``max_resident_samples`` is held by its task. A
+longer one stays in shards, from which many tasks put its batches together for the one that makes
+the updates. The network is the same either way, and other series change nothing.
+
+Only the network for the whole fleet is learnt by shards that average their results (local SGD:
+McMahan et al., 2017; Stich, 2019).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from coilcast.folders import materialize
 from coilcast.functions.text import listed, string_array
-from coilcast.network.trainer import Trainer
+from coilcast.network.trainer import Trainer, shuffled_places
 from coilcast.operators.blocks import overlapping
 from coilcast.operators.models import NETWORK_COLUMNS
 from coilcast.operators.panel import Panel
 from coilcast.operators.scaling import scale_rows
 from coilcast.operators.shards import (
+    MAX_TASKS,
     TRAINING_LABELS,
     Workload,
     pack_shards,
     shard_count,
     sum_over_shards,
 )
-from coilcast.operators.tasks import Columns, Record, map_records
+from coilcast.operators.tasks import Answer, Columns, Record, map_record_stream, map_records
 from coilcast.settings import ForecastConfig
 
 _FITTED_SCHEMA = "weights ARRAY<FLOAT>, mean_loss ARRAY<DOUBLE>, last_batch_loss ARRAY<DOUBLE>"
 
+# Spare tasks make it unlikely that hashing lets one long series wait for another.
+_TASKS_PER_LONG_SERIES = 4
+
 
 def fit_models(panel: Panel, series: DataFrame) -> DataFrame:
     """Train a network for each row of ``series``, a selection of ``panel.series``.
@@ -49,9 +57,7 @@ def fit_models(panel: Panel, series: DataFrame) -> DataFrame:
         _FITTED_SCHEMA,
     )
     if work.n_shards:
-        shards, models = work.divided_shards(), work.divided_models
-        averaged = _fit_by_averaging(panel, shards, models, work.keys, work.n_shards)
-        fitted = averaged.unionByName(fitted)
+        fitted = _fit_streamed(work).unionByName(fitted)
     return _described(panel, fitted)
 
 
@@ -106,11 +112,78 @@ def _described(panel: Panel, fitted: DataFrame) -> DataFrame:
     )
 
 
+def _fit_streamed(work: Workload) -> DataFrame:
+    """Train the long series, in legs of ``checkpoint_updates`` after which their states are saved.
+
+    A task thus gets a bounded number of batches per series, and holds few of them at a time. A lost
+    executor costs one leg at most.
+    """
+    config, n_channels, keys = work.panel.config, len(work.panel.channels), work.keys
+    sizes, columns = ["seed", "n_samples", "n_batches"], work.models.columns
+    shards = work.divided_shards(*sizes)
+    models = work.divided_models.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS state")
+    n_series, most_batches = models.selectExpr("count(*)", "max(n_batches)").first()
+    tasks = min(_TASKS_PER_LONG_SERIES * n_series, MAX_TASKS)
+    for first in range(0, most_batches * config.epochs, config.checkpoint_updates):
+        samples = map_record_stream(
+            shards.where(f"n_batches * {config.epochs} > {first}"),
+            partial(_deal_samples, config, first),
+            ["positions", "labelled", "values", "in_window", *sizes],
+            keys,
+            "step BIGINT, pos BIGINT, x ARRAY<FLOAT>",
+        )
+        packed = "flatten(sort_array(collect_list(struct(pos, x))).x) AS values"
+        stream = models.selectExpr("*", "-1L AS step").unionByName(
+            aggregate(samples, [*keys, "step"], packed), allowMissingColumns=True
+        )
+        advanced = map_record_stream(
+            stream.repartition(tasks, *keys).sortWithinPartitions(*keys, "step"),
+            partial(_follow_batches, config, n_channels, first),
+            ["step", "values", "state", "in_window", *sizes],
+            columns,
+            "state ARRAY<DOUBLE>",
+        )
+        models = materialize(advanced)
+    return _from_states(work.panel, models, columns)
+
+
+def _leg(config: ForecastConfig, first: int, n_batches: int) -> range:
+    """The steps that a series takes in the leg that begins with step ``first``."""
+    return range(first, min(first + config.checkpoint_updates, n_batches * config.epochs))
+
+
+def _deal_samples(config: ForecastConfig, first: int, shards: Iterator[Record]) -> Iterator[Answer]:
+    """Each use of a sample in the leg: its ``step``, its place in the batch and its rows."""
+    for shard in shards:
+        leg, labels = _leg(config, first, shard.n_batches), np.flatnonzero(shard.labelled)
+        epochs = range(leg[0] // shard.n_batches, leg[-1] // shard.n_batches + 1)
+        numbers = shard.positions[labels] - shard.in_window
+        rows = shard.values.T.astype(np.float32)[labels[:, None] + np.arange(-shard.in_window, 1)]
+        rows = rows.reshape(len(labels), -1)
+        shuffles = shuffled_places(numbers, shard.n_samples, shard.seed, epochs)
+        for epoch, batch, place in zip(epochs, *np.divmod(shuffles, config.batch_size)):
+            step = epoch * shard.n_batches + batch
+            due = (leg.start <= step) & (step < leg.stop)
+            yield shard, {"step": step[due], "pos": place[due], "x": rows[due]}
+
+
+def _follow_batches(
+    config: ForecastConfig, n_channels: int, first: int, stream: Iterator[Record]
+) -> Iterator[Answer]:
+    """In the stream, each model is followed by its batches of the leg, in order."""
+    for model in stream:
+        trainer = Trainer(n_channels, config, model.seed, model.state)
+        own = islice(stream, len(_leg(config, first, model.n_batches)))
+        batches = ((batch.step, batch.values.reshape(-1, n_channels)) for batch in own)
+        trainer.follow(batches, model.in_window, model.n_batches)
+        yield model, {"state": [trainer.state]}
+
+
 def _fit_by_averaging(
     panel: Panel, shards: DataFrame, models: DataFrame, keys: Sequence[str], n_shards: int
 ) -> DataFrame:
     """Each average is written out, so a lost executor costs at most the epochs since the last."""
-    config, n_channels, columns = panel.config, len(panel.channels), models.columns
+    config, columns = panel.config, models.columns
     models = models.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS state")
     inputs = ["in_window", "seed", "state", "n_samples"]
     for first in range(0, config.epochs, config.sync_epochs):
@@ -118,11 +191,16 @@ def _fit_by_averaging(
         task = partial(_advance_shard, config, epochs)
         summed = sum_over_shards(shards, models, keys, n_shards, task, inputs)
         models = materialize(summed.selectExpr(*columns, "total AS state"))
+    return _from_states(panel, models, columns)
+
+
+def _from_states(panel: Panel, models: DataFrame, keep: Sequence[str]) -> DataFrame:
+    config, n_channels = panel.config, len(panel.channels)
     return map_records(
         models,
         lambda model: _fitted(Trainer(n_channels, config, model.seed, model.state)),
         ["seed", "state"],
-        columns,
+        keep,
         _FITTED_SCHEMA,
     )
 

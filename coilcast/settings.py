@@ -96,9 +96,11 @@ class ForecastConfig:
         cadence: The schedule that dates forecasts. If unset, it is inferred per series.
         tail_windows: How many windows of recent rows show a series' schedule.
         decay: Factor applied to the learning rate every ``decay_epochs`` epochs.
-        max_sequential_samples: The most training samples that one task learns from alone.
-        shard_samples: Samples per shard of a series with more than that.
-        sync_epochs: Epochs after which the shards of such a series average their networks.
+        max_resident_samples: The most training samples of a series that a task holds at once. A
+            longer series is stored in shards and streamed, which gives the same network.
+        shard_samples: Samples per shard.
+        checkpoint_updates: Updates after which the state of a streamed series is saved.
+        sync_epochs: Epochs after which the shards of a network for the whole fleet are averaged.
     """
 
     window: int = 10
@@ -115,8 +117,9 @@ class ForecastConfig:
     decay: float = 0.9
     decay_epochs: int = 20
     seed: int = 1230
-    max_sequential_samples: int = 16_384
+    max_resident_samples: int = 16_384
     shard_samples: int = 2_048
+    checkpoint_updates: int = 4_096
     sync_epochs: int = 20
 
     def __post_init__(self) -> None:
@@ -131,8 +134,9 @@ class ForecastConfig:
             "learning_rate",
             "decay",
             "decay_epochs",
-            "max_sequential_samples",
+            "max_resident_samples",
             "shard_samples",
+            "checkpoint_updates",
             "sync_epochs",
         ):
             if not getattr(self, name) > 0:

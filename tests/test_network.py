@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from coilcast import ForecastConfig
 from coilcast.network.gradients import Objective
 from coilcast.network.lstm import Network, Shape, roll_forward
-from coilcast.network.trainer import Trainer
+from coilcast.network.trainer import Trainer, shuffled_places
 from tests.support.textbook import TextbookLstm
 
 SIZES = st.tuples(st.integers(1, 4), st.integers(1, 5), st.integers(1, 3))
@@ -83,6 +83,22 @@ def test_gradient_does_not_depend_on_earlier_batches(sizes, window):
         np.testing.assert_allclose(in_stored_order, expected[1], atol=1e-12)
 
 
+@examples
+@given(st.integers(1, 3000), st.integers(-(2**63), 2**63 - 1))
+def test_each_epoch_is_a_shuffle_that_any_part_of_the_samples_agrees_on(count, seed):
+    samples = np.arange(count)
+    places = shuffled_places(samples, count, seed, range(4))
+    np.testing.assert_array_equal(np.sort(places), [samples] * 4)
+    part = shuffled_places(samples[::7], count, seed, range(2, 4))
+    np.testing.assert_array_equal(part, places[2:, ::7])
+
+
+def test_shuffles_put_a_sample_anywhere_and_part_its_neighbours():
+    places = shuffled_places(np.arange(2), 300, 1, range(9_000))
+    together = np.bincount(places[:, 0] // 100 * 3 + places[:, 1] // 100)
+    assert np.abs(together - 1_000).max() < 150
+
+
 def test_training_is_adam_with_a_stepped_learning_rate():
     config = ForecastConfig(hidden_size=4, n_layers=2, epochs=45)
     values, labels = np.random.default_rng(5).random((3, 40)), np.arange(10, 40)
