@@ -21,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         formatter_class=argparse.ArgumentDefaultsHelpFormatter,
     )
     option = parser.add_argument
-    option("input_path", help="CSV file or folder, or a table whose path ends in .parquet")
+    option("input_path", help="CSV file or folder, or a Parquet table")
     option("--features", default="", help="sensors read besides the target, separated by spaces")
     option("--target", default=TARGET, help="the sensor to forecast")
     option("--window", type=int, default=defaults.window, help="rows that predict the next")
@@ -39,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(f"Forecast {run.models.count()} series into {run.csv_path}")
     for reason, count in sorted(run.skipped.groupBy("reason").count().collect()):
         print(f"Skipped {count} series: {reason}")
-    if not is_parquet(options["input_path"]):
+    if not is_parquet(spark, options["input_path"]):
         lines = LandingTable(spark, f"{options['output_path']}/input/lines").quarantine()
         for status, count in sorted(lines.groupBy("status").count().collect()):
             print(f"Set aside {count} lines: {status}")

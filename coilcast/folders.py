@@ -36,6 +36,14 @@ class Folder:
             return []
         return sorted(child.getPath().getName() for child in self._files.listStatus(self._location))
 
+    def begins_with(self, signature: bytes) -> bool:
+        """Whether the file at this path starts with the given bytes."""
+        stream = self._files.open(self._location)
+        try:
+            return all(stream.read() == byte for byte in signature)
+        finally:
+            stream.close()
+
     def stage(self, write: Callable[[str], None]) -> Folder:
         """Let ``write`` fill a new hidden child, which readers ignore until it is moved."""
         staged = self / f"_staging/{unique_name()}"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coilcast.folders import scratch_path
+from coilcast.folders import Folder, scratch_path
 from coilcast.furnace import KEYS, STANDARD
 from coilcast.operators.cleaning import named_channels, parse_times, reading_status, select_channels
 from coilcast.session import side_by_side
@@ -13,27 +15,31 @@ from coilcast.sources.exports import Exports
 from coilcast.sources.plant import Plant
 from coilcast.sources.readings_table import ReadingsTable
 from coilcast.sources.tables import LandingTable, Table
-from coilcast.sources.text_files import read_lines
+from coilcast.sources.text_files import read_lines, scan_text
 
 _LINE_COLUMNS = {"file_id", "line_no", "line_text"}
 
 
-def is_parquet(path: str) -> bool:
-    return str(path).rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is named as Parquet or, whatever its name, its first file is."""
+    if str(path).rstrip("/").endswith(".parquet"):
+        return True
+    files = scan_text(spark, path).inputFiles()
+    return bool(files) and Folder(spark, unquote(min(files))).begins_with(b"PAR1")
 
 
 def read_readings(spark: SparkSession, path: str, spec: SeriesSpec, report_dir: str) -> DataFrame:
     """Open ``path`` as a table with the columns in ``spec``.
 
-    A path ending in ``.parquet`` is either such a table or a table of exported lines. Any other is
-    a CSV file, folder or glob. CSV is parsed once, into ``report_dir``, where unreadable lines and
-    files that lack a column are set aside.
+    Parquet is either such a table or a table of exported lines. Anything else is a CSV file, folder
+    or glob. CSV is parsed once, into ``report_dir``, where unreadable lines and files that lack a
+    column are set aside. If every file lacks one, ``ValueError`` is raised and nothing is written.
     """
-    table = spark.read.parquet(str(path)) if is_parquet(path) else read_lines(spark, path)
+    table = spark.read.parquet(str(path)) if is_parquet(spark, path) else read_lines(spark, path)
     if set(table.columns) != _LINE_COLUMNS:
         return table
     exports, landing = Exports(table, spec), LandingTable(spark, f"{report_dir}/lines")
-    exports.check_names()
+    exports.check_columns()
     lines, lacking = exports.parse(), exports.incomplete_files()
     side_by_side(
         spark,

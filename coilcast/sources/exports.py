@@ -14,7 +14,7 @@ from coilcast.folders import materialize
 from coilcast.functions.csv_fields import null_if_missing, parse_number, split_fields, unquote
 from coilcast.functions.text import listed, literal, quoted, string_array
 from coilcast.functions.times import parse_time
-from coilcast.furnace import EXPORT_SPELLINGS, SENSORS
+from coilcast.furnace import EXPORT_SPELLINGS
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.skew import KeyCensus
 from coilcast.settings import SeriesSpec
@@ -59,12 +59,11 @@ class Exports:
             )
         )
 
-    def check_names(self) -> None:
-        """Fail if a channel is neither a known sensor nor in any header: it is mistyped."""
-        for name in self.sensors:
-            has_it = f"NOT array_contains(missing_columns, {literal(name)})"
-            if name not in SENSORS and self.headers.where(has_it).isEmpty():
-                raise ValueError(f"no input file has a column named {name!r}")
+    def check_columns(self) -> None:
+        """Fail if there are files and none has all the needed columns."""
+        lacking = self.headers.selectExpr("min_by(missing_columns, size(missing_columns))")
+        if fewest := lacking.first()[0]:
+            raise ValueError(f"no input file has all the needed columns; the best lacks {fewest}")
 
     def incomplete_files(self) -> DataFrame:
         """The files whose header lacks a needed column."""
