@@ -78,6 +78,14 @@ def census_of_table(table: DataFrame, catalogue: SeriesSpec) -> KeyCensus:
     return KeyCensus.take(table.where(has_keys(catalogue.keys)), catalogue.keys)
 
 
+def census_of_pairs(table: DataFrame, choices: DataFrame, catalogue: SeriesSpec) -> KeyCensus:
+    """A census of the rows that pairing gives: each series' readings times its ``choices``."""
+    keys = list(catalogue.keys)
+    readings = aggregate(table, keys, "count(*) AS n_readings")
+    both = readings.join(aggregate(choices, keys, "count(*) AS n_choices"), keys)
+    return KeyCensus.from_counts(both.selectExpr(*keys, "n_readings * n_choices AS n"), keys)
+
+
 def chosen_vectors(
     table: DataFrame, choices: DataFrame, catalogue: SeriesSpec, census: KeyCensus
 ) -> DataFrame:

@@ -36,7 +36,7 @@ def request_series_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     choices = ready(requests.resolve_options(asked, CATALOGUE))
     table = plant.table("coil_readings")
-    census = requests.census_of_table(table, CATALOGUE)
+    census = requests.census_of_pairs(table, choices, CATALOGUE)
     vectors = requests.chosen_vectors(table, choices, CATALOGUE, census)
     return vectors.selectExpr("request_id", "ts", "channel_values")
 
