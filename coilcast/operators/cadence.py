@@ -11,8 +11,17 @@ from coilcast.functions.times import MICROSECOND, advance, time_of_day
 from coilcast.operators.grouping import aggregate
 from coilcast.settings import CADENCE_KINDS, Cadence
 
-# The time of ``step`` in a row that holds ``last_ts``, ``cadence_kind`` and ``cadence_n``.
-STEP_TIME = advance("last_ts", "cadence_kind", "cadence_n * step")
+# About how many days ahead ``step`` lies, erring on the high side.
+_DAYS_AHEAD = """double(cadence_n) * step * CASE
+    WHEN cadence_kind = 'fixed' THEN 1 / 86400e6
+    WHEN contains(cadence_kind, 'month') THEN 31
+    ELSE 1.4 END"""
+
+# The time of ``step`` in a row that holds ``last_ts``, ``cadence_kind`` and ``cadence_n``. Near the
+# end of what a timestamp can hold, some 290,000 years on, it is null instead of failing the job.
+STEP_TIME = (
+    f"if({_DAYS_AHEAD} < 1e8, {advance('last_ts', 'cadence_kind', 'cadence_n * step')}, NULL)"
+)
 
 
 def _constant(measure: str) -> str:

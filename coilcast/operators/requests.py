@@ -24,6 +24,8 @@ from coilcast.operators.windows import collect_window
 from coilcast.session import side_by_side
 from coilcast.settings import ForecastConfig, SeriesSpec
 
+_STEPS_PER_RUN = 65_536
+
 
 class ServedRequests(NamedTuple):
     forecasts: DataFrame
@@ -119,20 +121,20 @@ def serve_requests(
     variant = [*keys, "in_window", "channels"]
     wanted = aggregate(pending, variant, "max(future_steps) AS horizon", "count(*) AS n")
     vetted = materialize(_vet_models(wanted, models, keys))
-    origins, census = side_by_side(
+    (judged, origins), census = side_by_side(
         table.sparkSession,
-        lambda: materialize(_origins(ready(vetted), table, catalogue, config)),
+        lambda: _origins(ready(vetted), table, catalogue, config),
         lambda: KeyCensus.from_counts(vetted, variant),
     )
 
     networks = models.selectExpr(*keys, *NETWORK_COLUMNS).hint("merge")
-    rolled = roll_out(ready(origins).join(networks, keys), variant)
-    steps = rolled.selectExpr(*variant, "step", "ts", "prediction")
-    forecasts = census.join(pending, steps.hint("merge")).where("step <= future_steps")
+    rolled = roll_out(origins.join(networks, keys), variant)
+    steps = rolled.selectExpr(*variant, "step", "ts", "prediction").hint("merge")
+    forecasts = census.join(_each_step(pending, ready(judged), census), steps, also=["step"])
 
     status = "if(status = 'ok', coalesce(verdict, 'no_readings'), status) AS status"
     failures = (
-        vetted.join(origins.selectExpr(*variant, "status AS verdict"), variant, "left")
+        vetted.join(judged.selectExpr(*variant, "status AS verdict"), variant, "left")
         .selectExpr(*variant, status)
         .where("status != 'ok'")
     )
@@ -145,6 +147,16 @@ def serve_requests(
     )
 
 
+def _each_step(requests: DataFrame, servable: DataFrame, census: KeyCensus) -> DataFrame:
+    """One row per ``step`` of each request that can be served, counted off in bounded runs."""
+    last = f"least(first_step + {_STEPS_PER_RUN - 1}, future_steps)"
+    return (
+        census.join(requests, servable.selectExpr(*census.keys))
+        .selectExpr("*", f"explode(sequence(1L, future_steps, {_STEPS_PER_RUN})) AS first_step")
+        .selectExpr("*", f"explode(sequence(int(first_step), int({last}))) AS step")
+    )
+
+
 def _vet_models(wanted: DataFrame, models: DataFrame, keys: list[str]) -> DataFrame:
     offered = models.selectExpr(*keys, "channels AS model_channels", f"{IS_SOUND} AS is_sound")
     return wanted.join(offered.hint("merge"), keys, "left").selectExpr(
@@ -159,13 +171,16 @@ def _vet_models(wanted: DataFrame, models: DataFrame, keys: list[str]) -> DataFr
 
 def _origins(
     variants: DataFrame, table: DataFrame, catalogue: SeriesSpec, config: ForecastConfig
-) -> DataFrame:
-    """Per series and window: the scaler, the last rows, the cadence and the readings' status."""
+) -> tuple[DataFrame, DataFrame]:
+    """The variants with their readings' status, and the servable with all a forecast starts from.
+
+    The status follows from counts and extremes, so no rows are gathered for a refused variant.
+    """
     keys, sensors = list(catalogue.keys), range(len(catalogue.channels))
-    tail = f"{config.tail_windows}L * in_window"
+    variant, tail = [*keys, "in_window", "channels"], f"{config.tail_windows}L * in_window"
     census = census_of_table(table, catalogue)
-    choices = aggregate(variants, [*keys, "channels"], f"max({tail}) AS longest_tail")
-    vectors = census.settled(chosen_vectors(table, choices, catalogue, census))
+    choices = variants.selectExpr(*keys, "channels").distinct()
+    vectors = materialize(chosen_vectors(table, choices, catalogue, census))
 
     extremes = aggregate(
         vectors,
@@ -174,15 +189,18 @@ def _origins(
         f"array({listed(f'min(sensors[{index}])' for index in sensors)}) AS least",
         f"array({listed(f'max(sensors[{index}])' for index in sensors)}) AS most",
     ).selectExpr(*keys, "n", f"{_picked('least')} AS lo", f"{_picked('most')} AS hi")
+    sized = variants.selectExpr(*variant, "horizon").join(extremes.hint("merge"), keys)
+    judged = materialize(judge_series(sized, config.holdout_ratio))
 
-    options = ["in_window", "channels", "horizon"]
+    servable = ready(judged)
+    reach = aggregate(servable, keys, f"max({tail}) AS longest_tail")
+    needed = census.join(vectors.drop("sensors", "picks"), reach)
     tails = (
-        census.number(vectors.drop("sensors", "picks"), ["ts", "channel_values"])
+        census.number(needed, ["ts", "channel_values"])
         .where("n - pos <= longest_tail")
         .selectExpr(*keys, "ts", "channel_values", "n - 1 - pos AS age")
-        .join(variants.selectExpr(*keys, *options), keys)
+        .join(servable.selectExpr(*variant), keys)
         .where(f"age < {tail}")
     )
     last_rows = f"{collect_window('channel_values', 'in_window')} AS last_rows"
-    described = describe_tails(tails, [*keys, *options], last_rows)
-    return judge_series(described.join(extremes.hint("merge"), keys), config.holdout_ratio)
+    return judged, describe_tails(tails, variant, last_rows).join(servable.hint("merge"), variant)

@@ -84,14 +84,17 @@ class KeyCensus:
         """Write out costly ``rows`` if there are hot keys, whose handling takes several jobs."""
         return rows if self.hot is None else materialize(rows)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, how: str = "inner", also: Sequence[str] = ()
+    ) -> DataFrame:
         """Join ``rows`` (the left side, with no null keys) to a table with few rows per key.
 
         Rows of listed keys are dealt over lanes and their lookup rows are copied to every lane. A
-        key that is not listed has at most one part in ``MAX_LISTED_KEYS`` of the rows.
+        key that is not listed has at most one part in ``MAX_LISTED_KEYS`` of the rows. The columns
+        in ``also`` must match as well.
         """
         if self.hot is None:
-            return rows.join(lookup, self.keys, how)
+            return rows.join(lookup, [*self.keys, *also], how)
         # The input partition spreads exact copies, which a hash of the row alone would not.
         salt = "pmod(xxhash64(spark_partition_id(), *), coalesce(_lanes, 1)) AS _salt"
         copies = "explode(sequence(0L, coalesce(_lanes, 1) - 1)) AS _salt"
@@ -99,7 +102,7 @@ class KeyCensus:
         left = rows.join(hot, self.keys, "left").selectExpr("*", salt).drop("_lanes")
         right = lookup.join(hot, self.keys, "left").selectExpr("*", copies).drop("_lanes")
         # Written out, the copies have a true size by which Spark decides whether to broadcast.
-        return left.join(materialize(right), [*self.keys, "_salt"], how).drop("_salt")
+        return left.join(materialize(right), [*self.keys, *also, "_salt"], how).drop("_salt")
 
     def number(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``pos``, a row's rank from 0 within its key, and ``n``, the key's number of rows."""
