@@ -6,11 +6,14 @@ Any Parquet file or folder of saves can be opened as a store. One job should wri
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coilcast.folders import Folder, unique_name
+from coilcast.folders import Folder, materialize, unique_name
+from coilcast.functions.text import listed, literal
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.models import current_models
 from coilcast.sources.identifiers import with_new_ids
@@ -39,13 +42,31 @@ class ModelStore:
             raise FileNotFoundError(f"no saved models at {self.folder.path}")
         return self
 
-    def saves(self) -> DataFrame:
-        """Every save so far, including replaced ones."""
+    def saves(self, *extras: str) -> DataFrame:
+        """Every save so far, including replaced ones.
+
+        ``extras`` declare further columns that jobs saved with their models, null in other saves.
+        """
+        schema = StructType([*self.schema, *(StructType.fromDDL(listed(extras)) if extras else [])])
         if not self.folder.exists():
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(self.folder.path)
 
+    def derive(
+        self, parents: DataFrame, make: Callable[[DataFrame], DataFrame], purpose: str, *extras: str
+    ) -> DataFrame:
+        """One save for each ``model_id`` in ``parents``, made by ``make`` unless it exists.
+
+        A save remembers its parent and ``purpose``, so a job that is repeated, or started again
+        after a stop, finds what it saved and adds no second version.
+        """
+        lineage = [*self.keys, "parent_id", "purpose"]
+        declared = ["parent_id BIGINT", "purpose STRING", *extras]
+        wanted = parents.selectExpr("*", "model_id AS parent_id", f"{literal(purpose)} AS purpose")
+        self.save(make(self.reserve(wanted.join(self.saves(*declared), lineage, "left_anti"))))
+        return self.saves(*declared).join(wanted, lineage, "left_semi")
+
     def current(self) -> DataFrame:
         """One row per series: its newest save."""
         return current_models(self.saves(), self.keys)
