@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     option("input_path", help="CSV file or folder, or a Parquet table")
     option("--features", default="", help="sensors read besides the target, separated by spaces")
     option("--target", default=TARGET, help="the sensor to forecast")
-    option("--window", type=int, default=defaults.window, help="rows that predict the next")
+    option("--window", type=int, help=f"rows per window; a saved model's own or {defaults.window}")
     option("--steps", type=int, default=defaults.horizon, help="how far to forecast")
     option("--train", type=int, choices=(0, 1), default=1, help="0 uses the saved models")
     option("--epochs", type=int, default=defaults.epochs, help="passes over the training rows")

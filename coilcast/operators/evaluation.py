@@ -162,7 +162,7 @@ def rank_versions(panel: Panel, saves: DataFrame) -> DataFrame:
     keys, census = panel.keys, KeyCensus.take(saves, panel.keys)
     newest = "max_by(model_id, struct(model_version, model_id)) AS current_id"
     series = ready(panel.series).join(aggregate(saves, keys, newest), keys)
-    usable = usable_models(saves, panel.channels).drop("lo", "span")
+    usable = usable_models(saves, panel.channels).drop("lo", "span", "in_window")
     blocks = packed_blocks(panel, census.join(usable, series), HOLDOUT)
     if census.largest > _MANY_VERSIONS:
         blocks = blocks.repartition(panel.census.tasks, "model_id", "block")

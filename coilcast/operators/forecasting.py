@@ -68,10 +68,17 @@ def roll_out(origins: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def forecast(
-    panel: Panel, served: DataFrame, carry: Sequence[str] = (), dated: bool = True
+    panel: Panel,
+    served: DataFrame,
+    carry: Sequence[str] = (),
+    dated: bool = True,
+    mixed_windows: bool = False,
 ) -> DataFrame:
-    """Forecast the series in ``served`` from their latest windows; see ``roll_out``."""
-    origins = forecast_origins(panel, dated).selectExpr(
+    """Forecast the series in ``served`` from their latest windows; see ``roll_out``.
+
+    With ``mixed_windows``, a series' ``in_window`` may be shorter than the panel's.
+    """
+    origins = forecast_origins(panel, dated, served if mixed_windows else None).selectExpr(
         "*",
         f"{panel.config.horizon} AS horizon",
         "element_at(element_at(last_rows, -1), -1) AS last_actual",
@@ -80,6 +87,7 @@ def forecast(
     return roll_out(joined, [*panel.keys, *carry])
 
 
-def target_forecast(panel: Panel, served: DataFrame) -> DataFrame:
+def target_forecast(panel: Panel, served: DataFrame, mixed_windows: bool = False) -> DataFrame:
     """The forecast as it is published: keys, ``step``, ``ts`` and the target's ``prediction``."""
-    return forecast(panel, served).selectExpr(*panel.keys, "step", "ts", "prediction")
+    steps = forecast(panel, served, mixed_windows=mixed_windows)
+    return steps.selectExpr(*panel.keys, "step", "ts", "prediction")

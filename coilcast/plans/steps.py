@@ -102,7 +102,8 @@ def fitted_models(
     """The networks and scalers that training on the exports puts into an empty store."""
     folder = scratch_path(spark)
     training_curve(spark, data_dir, folder, config)
-    return ModelStore(spark, f"{folder}/models", KEY_SCHEMA).current().drop("model_id", "saved_at")
+    models = ModelStore(spark, f"{folder}/models", KEY_SCHEMA).current()
+    return models.drop("model_id", "saved_at", "in_window")
 
 
 def logged_metrics(
@@ -126,12 +127,12 @@ def logged_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every save as it reads back from the writable store that retraining starts from."""
-    return Plant(spark, data_dir).copy_of_store(scratch_path(spark)).saves()
+    return Plant(spark, data_dir).copy_of_store(scratch_path(spark)).saves().drop("in_window")
 
 
 def current_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The save that each series would be served with, including its weights."""
-    return Plant(spark, data_dir).store.current()
+    return Plant(spark, data_dir).store.current().drop("in_window")
 
 
 def holdout_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Saving only adds files, so a save replaces its series' earlier model without touching any other.
 Any Parquet file or folder of saves can be opened as a store. One job should write at a time.
+A save's ``in_window`` is the window that it was trained with, and null if that is not known.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from coilcast.sources.tables import empty_frame
 
 _SAVE_SCHEMA = """model_id BIGINT, model_version BIGINT, saved_at TIMESTAMP_NTZ,
     channels ARRAY<STRING>, hidden_size INT, n_layers INT,
-    lo ARRAY<DOUBLE>, span ARRAY<DOUBLE>, weights ARRAY<FLOAT>"""
+    lo ARRAY<DOUBLE>, span ARRAY<DOUBLE>, weights ARRAY<FLOAT>, in_window INT"""
 
 # With this Hadoop setting a task's file becomes visible when the task ends, not when the job does.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -74,6 +75,8 @@ class ModelStore:
     def load(self, saves: DataFrame) -> ModelStore:
         """Take over saves made elsewhere, all or nothing. Those already here are left out."""
         identity = [*self.keys, "model_id"]
+        if "in_window" not in saves.columns:
+            saves = saves.selectExpr("*", "NULL AS in_window")
         new = saves.selectExpr(*self.schema.names).join(self.saves(), identity, "left_anti")
         staged = self.folder.stage(self._typed(new).write.parquet)
         staged.move_to(self.folder / f"load={unique_name()}")
