@@ -7,7 +7,7 @@ adds nothing. Nothing is ever deleted. A table expects one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,11 +145,15 @@ class KeyedTable(Table):
         return self.append(rows, label)
 
     def read(self) -> DataFrame:
+        return self._overlaid(lambda rows: rows)
+
+    def _overlaid(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of the keys that ``narrow`` keeps, which it picks before any shuffle."""
         loads = self._current_loads()
-        stored = StructType(list(self.schema)).add("withdrawn", "boolean")
-        rows = self._scan(loads[:1], stored)
+        stored = StructType(list(self.schema)).add("withdrawn", "boolean").add("load", "string")
+        rows = narrow(self._scan(loads[:1], stored))
         if loads[1:]:
-            changes = self._scan(loads[1:], stored)
+            changes = narrow(self._scan(loads[1:], stored))
             is_newest = f"load = max(load) OVER (PARTITION BY {listed(self.keys)}) AS is_newest"
             newest = changes.selectExpr("*", is_newest).where("is_newest").drop("is_newest")
             rows = rows.join(changes, self.keys, "left_anti").unionByName(newest)

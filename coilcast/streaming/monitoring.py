@@ -1,7 +1,12 @@
-"""Hold live readings against the saved models: range alerts, one-step scores and forecasts."""
+"""Hold live readings against the saved models: range alerts, one-step scores and forecasts.
+
+A micro-batch reads and shuffles only the models, windows and readings of the series that it holds.
+"""
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coilcast.folders import materialize
@@ -20,6 +25,7 @@ from coilcast.operators.skew import KeyCensus
 from coilcast.settings import ForecastConfig
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
+from coilcast.sources.series_table import Selection, SeriesTable
 from coilcast.sources.tables import KeyedTable, Table
 from coilcast.streaming.job import StreamJob, distinct_messages
 
@@ -42,10 +48,22 @@ class _ModelStreamJob(StreamJob):
         self.store = store
         self.config = config
 
-    def models(self, *columns: str) -> DataFrame:
-        """Their scalers and ``columns``, read anew so that a running stream sees later saves."""
+    def models(self, selection: Selection, *columns: str) -> DataFrame:
+        """The scalers and ``columns`` of the selected series.
+
+        They come from a table of the vetted current models, which is made anew whenever the store's
+        files have changed. A running stream therefore sees later saves.
+        """
+        files = sorted(self.store.saves().inputFiles())
+        edition = sha256("\n".join(files).encode()).hexdigest()[:32]
         usable = usable_models(self.store.current(), STANDARD.channels, needs_scaler=True)
-        return usable.selectExpr(*KEYS, "lo", "span", *columns)
+        served = usable.selectExpr(*KEYS, "lo", "span", *columns)
+        table = SeriesTable(self.spark, f"{self.folder}/served", KEYS, served.schema.toDDL())
+        table.replace(served, edition)
+        return table.read_series(selection)
+
+    def messages(self, name: str, *within: str) -> SeriesTable:
+        return SeriesTable(self.spark, f"{self.folder}/{name}", KEYS, _MESSAGE_SCHEMA, within)
 
 
 class RangeAlerts(_ModelStreamJob):
@@ -64,7 +82,9 @@ class RangeAlerts(_ModelStreamJob):
         channels = panel.per_channel(
             "v{0} AS reading_value", scaled("v{0}", "{0}") + " AS scaled_value"
         )
-        joined = panel.census.join(panel.readings, self.models("model_id"))
+        touched = Selection.of(aggregate(panel.readings, KEYS, "count(*) AS n"), KEYS)
+        census = KeyCensus.from_counts(touched.rows, KEYS)
+        joined = census.join(panel.readings, self.models(touched, "model_id"))
         values = joined.selectExpr("message_id", *KEYS, "ts", "model_id", channels)
         self.table.append(values.where("scaled_value < 0 OR scaled_value > 1"), label)
 
@@ -73,7 +93,8 @@ class OneStepScores(_ModelStreamJob):
     """Keeps each live reading beside what the network predicted from the window before it.
 
     A late message or a correction shifts the windows after it, so each series in a micro-batch is
-    scored again from its earliest changed time on.
+    scored again from its earliest changed time on. Its last window is kept apart, so its earlier
+    readings are read only if a message is that late.
     """
 
     output_mode = "update"
@@ -86,17 +107,24 @@ class OneStepScores(_ModelStreamJob):
         return final_messages(usable_messages(stream, STANDARD, finite=True), KEYS)
 
     def commit(self, batch: DataFrame, label: str) -> None:
-        readings = KeyedTable(self.spark, f"{self.folder}/readings", [*KEYS, "ts"], _MESSAGE_SCHEMA)
-        changes = aggregate(readings.upsert(batch, label), KEYS, "min(ts) AS since")
-        known = readings.read().drop("message_id", "sent_at")
+        readings, windows = self.messages("readings", "ts"), self.messages("windows")
+        arrived = readings.upsert(batch, label)
+        touched = Selection.of(aggregate(arrived, KEYS, "min(ts) AS since"), KEYS)
+        held = windows.read_series(touched)
+        ends = aggregate(held, KEYS, "max(ts) AS last_ts")
+        late = Selection.of(touched.rows.join(ends, touched.keys).where("since <= last_ts"), KEYS)
+        in_order = held.unionByName(arrived).join(late.rows, late.keys, "left_anti")
+        known = materialize(in_order.unionByName(readings.read_series(late)))
         # Each time from ``since`` on is a group of its own and stays. All earlier ones form a
         # single group, of which only the last window is needed.
-        touched = KeyCensus.take(known, KEYS).join(known, changes)
-        grouped = touched.selectExpr("*", "if(ts >= since, ts, NULL) AS rescored_ts")
+        dated = KeyCensus.take(known, KEYS).join(known, touched.rows)
+        grouped = dated.selectExpr("*", "if(ts >= since, ts, NULL) AS rescored_ts")
         needed = latest_rows(grouped, [*KEYS, "rescored_ts"], ["ts"], self.config.window)
 
         panel = Panel(materialize(needed.selectExpr(*known.columns)), STANDARD, self.config)
-        served = panel.series.drop("lo", "span").join(self.models(*NETWORK_COLUMNS), panel.keys)
+        windows.upsert(panel.tail(self.config.window).drop("age"), label)
+        models = self.models(touched, *NETWORK_COLUMNS)
+        served = panel.series.drop("lo", "span").join(models, panel.keys)
         self.table.upsert(score(panel, served, WHOLE).selectExpr(*self.table.schema.names), label)
 
 
@@ -114,21 +142,22 @@ class LiveForecast(_ModelStreamJob):
         return usable_messages(stream, STANDARD, finite=True)
 
     def commit(self, batch: DataFrame, label: str) -> None:
-        windows = KeyedTable(self.spark, f"{self.folder}/windows", KEYS, _MESSAGE_SCHEMA)
-        held = windows.read().selectExpr("*", "message_id AS held_id")
-        candidates = held.unionByName(batch, allowMissingColumns=True)
+        windows, arrived = self.messages("windows"), materialize(batch)
+        touched = Selection.of(arrived.selectExpr(*KEYS).distinct(), KEYS)
+        held = windows.read_series(touched).selectExpr("*", "message_id AS held_id")
+        candidates = held.unionByName(arrived, allowMissingColumns=True)
         finals = final_messages(candidates, KEYS, "max(held_id) AS earlier_id")
         has_changed = f"any(NOT message_id <=> earlier_id) OVER (PARTITION BY {listed(KEYS)})"
         changed = (
             latest_rows(finals, KEYS, ["ts"], self.config.window)
             .selectExpr("*", f"{has_changed} AS has_changed")
             .where("has_changed")
-            .selectExpr(*windows.schema.names)
+            .selectExpr(*windows.columns)
         )
 
         panel = Panel(windows.upsert(changed, label), STANDARD, self.config)
         full = panel.series.where("n = in_window")
-        served = self.models(*NETWORK_COLUMNS).join(full, panel.keys, "left_semi")
+        served = self.models(touched, *NETWORK_COLUMNS).join(full, panel.keys, "left_semi")
         steps = forecast(panel, served, ["last_ts"], dated=False)
         published = steps.selectExpr(*KEYS, "step", "last_ts AS origin_ts", "prediction")
         self.table.upsert(published, label)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,7 @@ from tests.support.compare import (
 )
 from tests.support.jobs import STREAM_JOBS
 from tests.support.odd_plant import HOT, hours, series, write_rows
-from tests.support.plain_plant import grouped
+from tests.support.plain_plant import PlainPlant, grouped
 
 
 def _deliver(folder: Path, part: int, messages: list[dict]) -> None:
@@ -91,6 +92,49 @@ def test_forecast_is_not_rewritten_for_a_message_before_the_window(spark, odd, t
     assert spark.read.parquet(str(tmp_path / "out/forecasts")).count() == 50
 
 
+@pytest.mark.parametrize(
+    "job, when",
+    [
+        (monitoring.stream_one_step_scores, datetime(2030, 1, 1)),
+        (monitoring.stream_one_step_scores, datetime(2000, 1, 1)),
+        (monitoring.stream_live_forecast, datetime(2030, 1, 1)),
+        (monitoring.stream_range_alerts, datetime(2030, 1, 1)),
+    ],
+)
+def test_one_message_reads_only_the_folders_of_its_series(spark, odd, tmp_path, job, when):
+    """Every file that should not be opened is deliberately corrupted, so that reading it fails."""
+    store, out = Path(shutil.copy(f"{odd.folder}/saved_models.parquet", tmp_path)), tmp_path / "out"
+    _deliver(tmp_path, 0, odd["reading_feed"])
+    job(spark, str(tmp_path), str(out))
+    own = spark.read.parquet(f"{out}/served").where(f"coil = '{HOT[1]}'").first().bucket
+    unneeded = [
+        file
+        for file in out.glob("*/load=*/bucket=*/*.parquet")
+        if file.parent.name != f"bucket={own}" or ("readings" in file.parts and when.year == 2030)
+    ]
+    assert len(unneeded) > 5
+    for file in (store, *unneeded):
+        file.write_bytes(b"unreadable")
+
+    [reading] = series(HOT, [when], feed_c2h6=900.0)
+    message = {**reading, "message_id": 10**9, "sent_at": when}
+    _deliver(tmp_path, 1, [message])
+    _deliver(tmp_path / "whole", 0, [*odd["reading_feed"], message])
+    shutil.copy(f"{odd.folder}/saved_models.parquet", tmp_path / "whole")
+    expected = getattr(brute_force, job.__name__)(PlainPlant(str(tmp_path / "whole")))
+    assert_same_rows(job(spark, str(tmp_path), str(out)), expected)
+
+
+def test_a_stream_sees_models_that_are_saved_later(spark, odd, tmp_path):
+    write_rows(tmp_path / "saved_models.parquet/0.parquet", "saved_models", [])
+    _deliver(tmp_path, 0, [{**series(HOT, hours(1))[0], "message_id": 10**9}])
+    assert monitoring.stream_range_alerts(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
+    write_rows(tmp_path / "saved_models.parquet/1.parquet", "saved_models", odd["saved_models"])
+    _deliver(tmp_path, 1, odd["reading_feed"])
+    alerts = monitoring.stream_range_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(alerts, brute_force.stream_range_alerts(odd))
+
+
 def test_clean_and_quarantined_messages_are_read_separately(spark, odd, tmp_path):
     job = landing.FeedIngest(spark, str(tmp_path))
     job.catch_up(Plant(spark, odd.folder).feed_stream())
