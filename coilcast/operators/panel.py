@@ -62,10 +62,18 @@ class Panel:
         ``status`` is ``non_finite`` if a value is infinite, ``too_short`` if the training rows
         do not hold one window and its label, and otherwise ``ok``.
         """
+        return self._summarize(self.readings)
+
+    @cached_property
+    def series_of_rows(self) -> DataFrame:
+        """``series`` for a plan that also reads ``rows``: one scan and shuffle then serve both."""
+        return self._summarize(self.rows) if self.census.hot is None else self.series
+
+    def _summarize(self, readings: DataFrame) -> DataFrame:
         extremes = aggregate(
-            self.readings,
+            readings,
             self.keys,
-            "count(*) AS n",
+            "count(ts) AS n",
             "min(ts) AS first_ts",
             "max(ts) AS last_ts",
             f"array({listed(f'min({value})' for value in self.values)}) AS lo",

@@ -118,7 +118,8 @@ class KeyCensus:
     def _number_by_window(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         window = f"PARTITION BY {listed(self.keys)} ORDER BY {listed(order)}"
         everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        return rows.selectExpr(
+        # Stated outright, the shuffle can also serve aggregates that need no numbers.
+        return rows.repartition(*self.keys).selectExpr(
             "*",
             f"row_number() OVER ({window}) - 1L AS pos",
             f"count(*) OVER ({window} {everything}) AS n",

@@ -18,7 +18,7 @@ def predict_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Windows are always true readings; no prediction is fed back.
     """
-    panel, served = Plant(spark, data_dir).served_history()
+    panel, served = Plant(spark, data_dir).scored_history()
     channels = named_channels(panel.channels, "predicted[{}]")
     return score(panel, served, WHOLE).selectExpr(*KEYS, "pos", "ts", *channels)
 
@@ -28,7 +28,7 @@ def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``row_mse`` is the row's mean squared error over all channels, in scaled units.
     """
-    scores = score(*Plant(spark, data_dir).served_history())
+    scores = score(*Plant(spark, data_dir).scored_history())
     return scores.selectExpr(*KEYS, "pos", "ts", "actual", "prediction", "row_mse")
 
 
@@ -37,7 +37,7 @@ def batch_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per coil and 128 consecutive holdout rows, with their time range and scaled ``mse``.
     """
-    return batch_losses(*Plant(spark, data_dir).served_history())
+    return batch_losses(*Plant(spark, data_dir).scored_history())
 
 
 def holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def holdout_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``eval_loss``, which runs log, gives a short last batch full weight; ``mse`` does not.
     """
-    return holdout_losses(*Plant(spark, data_dir).served_history(), carry=["model_id"])
+    return holdout_losses(*Plant(spark, data_dir).scored_history(), carry=["model_id"])
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per ``step``, pooled over all coils, in scaled units of the target.
     """
-    return evaluation.horizon_errors(*Plant(spark, data_dir).served_history())
+    return evaluation.horizon_errors(*Plant(spark, data_dir).scored_history())
 
 
 def skill_vs_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def skill_vs_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``error_ratio`` compares their mean absolute holdout errors; below 1 the network wins.
     """
-    return evaluation.skill_against_last_value(*Plant(spark, data_dir).served_history())
+    return evaluation.skill_against_last_value(*Plant(spark, data_dir).scored_history())
 
 
 def model_version_contest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def fleet_error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``scope_level`` tells which of the three a row is. Every holdout row weighs the same.
     """
-    return evaluation.error_rollup(*Plant(spark, data_dir).served_history())
+    return evaluation.error_rollup(*Plant(spark, data_dir).scored_history())
 
 
 def residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def residual_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Far is beyond ``error_limit``, three times its root mean squared error on the training rows.
     """
-    return evaluation.anomalous_readings(*Plant(spark, data_dir).served_history())
+    return evaluation.anomalous_readings(*Plant(spark, data_dir).scored_history())
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``ablated_mse`` is the holdout error with that feature held at its training mean; the further
     above ``base_mse``, the more the network relies on it.
     """
-    return evaluation.ablation_errors(*Plant(spark, data_dir).served_history())
+    return evaluation.ablation_errors(*Plant(spark, data_dir).scored_history())
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     The 50th, 90th and 99th percentiles of the absolute scaled holdout errors, as estimates.
     """
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return evaluation.error_quantiles(*Plant(spark, data_dir).served_history(), levels)
+    return evaluation.error_quantiles(*Plant(spark, data_dir).scored_history(), levels)
 
 
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

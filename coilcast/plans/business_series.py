@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from coilcast.folders import materialize
 from coilcast.functions.numbers import all_finite
 from coilcast.functions.times import hour_start, midnight
+from coilcast.operators.blocks import TRAINING
 from coilcast.operators.forecasting import target_forecast
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel, ready
+from coilcast.operators.scoring import fit_quality
 from coilcast.operators.training import fit_models
-from coilcast.plans.forecast_job import with_training_error
 from coilcast.settings import Cadence, ForecastConfig, SeriesSpec
 
 
@@ -22,7 +23,8 @@ def fit_and_forecast(table: DataFrame, spec: SeriesSpec, config: ForecastConfig)
     """Forecast the series in ``table`` and keep nothing but the result, with ``train_mse``."""
     panel = Panel.from_table(materialize(table), spec, config)
     models = materialize(fit_models(panel, ready(panel.series)))
-    return with_training_error(panel, models, target_forecast(panel, models))
+    errors = fit_quality(panel, models, stretch=TRAINING).selectExpr(*panel.keys, "train_mse")
+    return target_forecast(panel, models).join(errors, panel.keys)
 
 
 def monthly_revenue_forecast(

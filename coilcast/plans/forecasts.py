@@ -34,7 +34,7 @@ def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``kind`` names the curve: ``actual``, ``backtest`` or ``forecast``.
     """
-    return outlook.overlay(*Plant(spark, data_dir).served_history())
+    return outlook.overlay(*Plant(spark, data_dir).scored_history())
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The band is ``prediction`` plus or minus ``margin``. It is a guide and promises no coverage.
     """
-    return outlook.error_bands(*Plant(spark, data_dir).served_history())
+    return outlook.error_bands(*Plant(spark, data_dir).scored_history())
 
 
 def pass_peak_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def minmax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading of the finite series, scaled to the unit interval by its series' range."""
     panel = Plant(spark, data_dir).history()
-    rows = scale_rows(panel, panel.series.where("status != 'non_finite'"))
+    rows = scale_rows(panel, panel.series_of_rows.where("status != 'non_finite'"))
     return rows.selectExpr(*KEYS, "pos", "ts", *named_channels(panel.channels))
 
 

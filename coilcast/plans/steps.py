@@ -86,14 +86,14 @@ def ordered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def restored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainable series scaled and unscaled again; a spike shows as lost precision."""
     panel = Plant(spark, data_dir).history()
-    restored = unscale_rows(panel, scale_rows(panel, ready(panel.series)))
+    restored = unscale_rows(panel, scale_rows(panel, ready(panel.series_of_rows)))
     return restored.selectExpr(*KEYS, "pos", "ts", *_CHANNELS)
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows and labels that the main job trains and is scored on."""
     panel = Plant(spark, data_dir).history()
-    return windows.sliding_samples(panel, ready(panel.series))
+    return windows.sliding_samples(panel, ready(panel.series_of_rows))
 
 
 def fitted_models(
@@ -137,14 +137,14 @@ def current_saves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-step prediction of all channels of each holdout row, in original units."""
-    panel, served = Plant(spark, data_dir).served_history()
+    panel, served = Plant(spark, data_dir).scored_history()
     channels = cleaning.named_channels(panel.channels, unscaled("predicted[{0}]", "{0}"))
     return score(panel, served, carry=["lo", "span"]).selectExpr(*KEYS, "pos", "ts", *channels)
 
 
 def holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel of each holdout row beside its one-step prediction, in original units."""
-    panel, served = Plant(spark, data_dir).served_history()
+    panel, served = Plant(spark, data_dir).scored_history()
     pairs = panel.per_channel(
         unscaled("(predicted[{0}] - error[{0}])", "{0}") + " AS actual",
         unscaled("predicted[{0}]", "{0}") + " AS prediction",

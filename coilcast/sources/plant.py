@@ -55,6 +55,11 @@ class Plant:
         panel = self.history()
         return panel, ready(self.with_models(panel.series))
 
+    def scored_history(self) -> tuple[Panel, DataFrame]:
+        """``served_history`` for a job that orders all the readings, not only the latest."""
+        panel = self.history()
+        return panel, ready(self.with_models(panel.series_of_rows))
+
     def feed_stream(self) -> DataFrame:
         """The live messages as a file stream."""
         reader = self.spark.readStream.schema(FEED_SCHEMA).options(**FILE_STREAM_OPTIONS)

@@ -118,6 +118,24 @@ def test_readings_of_short_series_are_shuffled_once(spark, odd_dir, capsys, job,
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    "job, scans",
+    [
+        (preparation.minmax_scale, 1),
+        (backtests.holdout_loss, 1),
+        (backtests.predict_next, 1),
+        (forecasts.forecast_overlay, 2),
+        (forecasts.forecast_intervals, 2),
+    ],
+)
+def test_scalers_come_from_the_scan_that_orders_the_readings(spark, odd_dir, capsys, job, scans):
+    """A forecast scans once more for the tails, which it cuts before their shuffle."""
+    result = job(spark, odd_dir)
+    result.collect()
+    as_run = plan_of(result, capsys).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[ts#", as_run)) == scans
+
+
 @pytest.mark.parametrize(
     "job, tail",
     [
