@@ -37,6 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     run = run_forecast(spark, config=config, **options)
     print(f"Forecast {run.models.count()} series into {run.csv_path}")
+    loss, worst = run.errors.selectExpr("avg(eval_loss)", "max(eval_loss)").first()
+    if loss is not None:
+        print(f"Holdout loss: {loss:.6f} on average, {worst:.6f} at worst")
     for reason, count in sorted(run.skipped.groupBy("reason").count().collect()):
         print(f"Skipped {count} series: {reason}")
     if not is_parquet(spark, options["input_path"]):
