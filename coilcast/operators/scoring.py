@@ -17,7 +17,7 @@ from coilcast.operators.tasks import Columns, Record, map_records
 BLOCK_COLUMNS = ("start", "first_own", "values", "lo", "span", "in_window")
 
 _SCORE_SCHEMA = """pos BIGINT, ts TIMESTAMP_NTZ, actual DOUBLE, previous DOUBLE, prediction DOUBLE,
-    predicted ARRAY<DOUBLE>, error ARRAY<DOUBLE>, row_mse DOUBLE"""
+    reading ARRAY<DOUBLE>, predicted ARRAY<DOUBLE>, error ARRAY<DOUBLE>, row_mse DOUBLE"""
 
 
 def windowed_values(block: Record) -> tuple[int, np.ndarray]:
@@ -38,6 +38,7 @@ def _score_block(block: Record) -> Columns:
         "actual": target[offset:],
         "previous": target[offset - 1 : -1],
         "prediction": predicted[-1] * block.span[-1] + block.lo[-1],
+        "reading": block.values[:, offset:].T,
         "predicted": predicted.T,
         "error": error.T,
         "row_mse": np.square(error).mean(axis=0),
@@ -58,7 +59,8 @@ def score(
     ``served`` holds the series to score, each with its scaler and network. A result row has the
     keys, ``split``, the ``carry`` columns of ``served``, ``pos`` and ``ts``, and
 
-    * in original units: the ``actual`` target, the ``previous`` row's, and the ``prediction``;
+    * in original units: the ``actual`` target, the ``previous`` row's, the ``prediction``, and all
+      channels of the ``reading``;
     * in scaled units: all channels ``predicted``, their ``error``, and its mean square ``row_mse``.
     """
     return score_blocks(packed_blocks(panel, served, stretch), [*panel.keys, "split", *carry])

@@ -146,8 +146,7 @@ def holdout_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel of each holdout row beside its one-step prediction, in original units."""
     panel, served = Plant(spark, data_dir).scored_history()
     pairs = panel.per_channel(
-        unscaled("(predicted[{0}] - error[{0}])", "{0}") + " AS actual",
-        unscaled("predicted[{0}]", "{0}") + " AS prediction",
+        "reading[{0}] AS actual", unscaled("predicted[{0}]", "{0}") + " AS prediction"
     )
     return score(panel, served, carry=["lo", "span"]).selectExpr(*KEYS, "pos", "ts", pairs)
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import pytest
 
+from coilcast.plans import steps
 from tests.support import brute_force
 from tests.support.compare import (
     TINY_LIMITS,
@@ -32,3 +33,8 @@ def test_job_equals_brute_force(results, odd, job):
     expected = list(getattr(brute_force, job.__name__)(odd))
     assert expected
     assert_same_rows(results[job].result(), expected)
+
+
+def test_actual_values_are_the_readings_to_the_last_bit(spark, odd):
+    actuals = steps.holdout_pairs(spark, odd.folder).drop("prediction")
+    assert_same_rows(actuals, [row[:-1] for row in brute_force.holdout_pairs(odd)], tolerance=0)
