@@ -17,7 +17,7 @@ from coilcast.sources.plant import Plant
 from coilcast.sources.readings_table import ReadingsTable
 from coilcast.sources.run_log import RunLog
 from coilcast.sources.tables import KeyedTable, LandingTable, Table
-from coilcast.sources.text_files import read_lines
+from coilcast.sources.text_files import read_forecast_csv, read_lines, write_forecast_csv
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records_of, rows_of, settings
 from tests.support.plain_plant import key_of
@@ -186,6 +186,26 @@ def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path):
         assert_same_rows(lines, [(number, str(number)) for number in range(1, 2001)])
 
 
+def test_last_complete_csv_is_read_after_a_stop_between_the_moves(spark, tmp_path, monkeypatch):
+    def publish(prediction):
+        row = ["1 AS k", "TIMESTAMP_NTZ '2024-01-01' AS ts", f"{prediction}D AS prediction"]
+        write_forecast_csv(spark.range(1).selectExpr(*row), ["k"], str(tmp_path))
+
+    def stop_at_current(folder, target, move=folders.Folder.move_to):
+        if target.path.endswith("/current"):
+            raise RuntimeError("simulated stop")
+        move(folder, target)
+
+    publish(1)
+    publish(2)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated stop"):
+        patch.setattr(folders.Folder, "move_to", stop_at_current)
+        publish(3)
+    assert read_forecast_csv(spark, str(tmp_path), "k INT").first().prediction == 2
+    publish(4)
+    assert read_forecast_csv(spark, str(tmp_path), "k INT").first().prediction == 4
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     files = folders.materialize(spark.range(1)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
