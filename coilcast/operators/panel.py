@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coilcast.functions.numbers import divisor, is_finite_array, split_index
 from coilcast.functions.text import listed, literal
 from coilcast.operators.cleaning import has_keys, usable_readings, value_columns
 from coilcast.operators.grouping import aggregate
-from coilcast.operators.skew import KeyCensus
+from coilcast.operators.skew import KeyCensus, max_group_rows
 from coilcast.settings import ForecastConfig, SeriesSpec
 
 
@@ -137,15 +139,24 @@ def latest_rows(
     """Each key's last ``count`` rows, with ``age`` counting back from 0 at the last one.
 
     Spark applies a small rank limit inside every map task, so the window sees at most ``count``
-    rows of a key from each. Limits too large for that go through full, skew-proof numbering.
+    rows of a key from each. In a job with so many tasks that even those are too many, a hot key's
+    are first cut down in lanes. Limits too large for Spark go through full, skew-proof numbering.
     """
-    threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if count > int(threshold):
+    spark, newest_first = rows.sparkSession, listed(f"{column} DESC" for column in order)
+
+    def last_of_each(frame: DataFrame, *group: str) -> DataFrame:
+        rank = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {newest_first})"
+        return frame.selectExpr("*", f"{rank} AS _rank").where(f"_rank <= {count}")
+
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         numbered = KeyCensus.take(rows, keys).number(rows, order)
-        ranked = numbered.selectExpr("*", "int(least(n - pos, 2147483647)) AS _rank")
+        kept = numbered.where(f"n - pos <= {count}").selectExpr("*", "int(n - pos) AS _rank")
     else:
-        newest_first = listed(f"{column} DESC" for column in order)
-        window = f"PARTITION BY {listed(keys)} ORDER BY {newest_first}"
-        ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS _rank")
-    kept = ranked.where(f"_rank <= {count}")
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = KeyCensus.take(rows, keys).hot if count * partitions > max_group_rows(spark) else None
+        if hot is not None:
+            lane = f"nvl2(_lanes, spark_partition_id() % {math.isqrt(partitions)}, 0) AS _lane"
+            laned = rows.join(F.broadcast(hot), list(keys), "left").selectExpr(*rows.columns, lane)
+            rows = last_of_each(laned, *keys, "_lane").drop("_lane", "_rank")
+        kept = last_of_each(rows, *keys)
     return kept.selectExpr("*", "_rank - 1 AS age").drop("_rank", "pos", "n")

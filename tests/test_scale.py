@@ -8,6 +8,7 @@ import pytest
 
 from coilcast.operators import skew
 from coilcast.operators.blocks import WHOLE, packed_blocks
+from coilcast.operators.panel import latest_rows
 from coilcast.operators.skew import KeyCensus
 from coilcast.plans import backtests, forecasts, preparation, profiling
 from coilcast.sources.plant import Plant
@@ -150,6 +151,13 @@ def test_tails_are_cut_before_the_shuffle(spark, odd_dir, capsys, job, tail):
     assert re.search(f"WindowGroupLimit .* {tail}, Partial", plan_of(job(spark, odd_dir), capsys))
 
 
+def test_tail_of_a_hot_key_is_cut_down_in_lanes_first(skewed, capsys):
+    tails = latest_rows(skewed, ["k"], ["v"], 20)
+    assert re.search(r"Exchange hashpartitioning\(k#\w+, _lane", plan_of(tails, capsys))
+    expected = [(k, v, n - 1 - pos) for k, v, pos, n in plain_numbering(skewed) if n - pos <= 20]
+    assert_same_rows(tails, expected)
+
+
 def test_tails_too_long_for_that_are_numbered_instead(spark, odd):
     with settings(spark, {**TINY_LIMITS, "spark.sql.optimizer.windowGroupLimitThreshold": "50"}):
         assert_same_rows(preparation.recent_tail(spark, odd.folder), brute_force.recent_tail(odd))
