@@ -27,4 +27,6 @@ def odd(odd_dir) -> PlainPlant:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
