@@ -55,9 +55,12 @@ def test_store_does_not_depend_on_how_loads_are_divided(spark, odd, tmp_path):
     saves = Plant(spark, odd.folder).store.saves()
     store = ModelStore(spark, tmp_path / "store", KEY_SCHEMA)
     for load in ("model_version > 1", "model_id < 400", "model_id > 300", "model_id < 400"):
-        store.load(saves.where(load))
-    assert_same_rows(store.saves(), brute_force.copied_saves(odd), tolerance=0)
-    assert_same_rows(store.current(), brute_force.current_saves(odd), tolerance=0)
+        store.load(saves.where(load).drop("in_window"))
+    for stored, plain in (
+        (store.saves(), brute_force.copied_saves(odd)),
+        (store.current(), brute_force.current_saves(odd)),
+    ):
+        assert_same_rows(stored, [(*save, None) for save in plain], tolerance=0)
 
 
 def test_models_finished_before_a_stop_are_kept(spark, odd, tmp_path):
