@@ -95,7 +95,7 @@ def chosen_vectors(
     position = f"int(array_position({string_array(catalogue.channels)}, name)) - 1"
     picks = choices.selectExpr("*", f"transform(channels, name -> {position}) AS picks")
     return (
-        census.join(sensor_readings(table, catalogue), picks.drop("channels"))
+        census.pair(sensor_readings(table, catalogue), picks.drop("channels"))
         .selectExpr("*", f"{_picked('sensors')} AS channel_values")
         .where("NOT array_contains(channel_values, double('nan'))")
     )

@@ -26,6 +26,9 @@ MAX_LISTED_KEYS = 50_000
 # per task let hashing fill the tasks evenly.
 _LANES_PER_TASK, MAX_LANES = 16, 8_192
 
+# Where both sides of a join have many rows of a large key, one is dealt into so many hands.
+_HANDS = 8
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to sort or join."""
@@ -104,6 +107,21 @@ class KeyCensus:
         # Written out, the copies have a true size by which Spark decides whether to broadcast.
         return left.join(materialize(right), [*self.keys, *also, "_salt"], how).drop("_salt")
 
+    def pair(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """An inner ``join`` to a table that may have many rows per key, too.
+
+        Each row of a listed key meets each hand of ``others`` in a lane of its own, which spreads
+        the pairs even if the rows are few or all alike.
+        """
+        if self.hot is None:
+            return self.join(rows, others)
+        hand = f"nvl2(_lanes, 1 + pmod(xxhash64(*), {_HANDS}), 0) AS _hand"
+        flagged = others.join(F.broadcast(self.hot), self.keys, "left")
+        dealt = flagged.selectExpr("*", hand).drop("_lanes")
+        hands = F.broadcast(dealt.where("_hand > 0").selectExpr(*self.keys, "_hand").distinct())
+        copies = rows.join(hands, self.keys, "left").fillna({"_hand": 0})
+        return self.join(copies, dealt, also=["_hand"]).drop("_hand")
+
     def number(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``pos``, a row's rank from 0 within its key, and ``n``, the key's number of rows."""
         if self.hot is None:
