@@ -17,6 +17,9 @@ from coilcast.sources.tables import KeyedTable
 
 _BUCKETS, _SLOTS_PER_BUCKET = 16, 2_048
 
+# More slots than this would leave few pages to skip, so they are not worth naming to the scan.
+_MAX_NAMED_SLOTS = 1_024
+
 
 def _slot(keys: Sequence[str]) -> str:
     return f"int(pmod(xxhash64({listed(keys)}), {_BUCKETS * _SLOTS_PER_BUCKET}))"
@@ -40,7 +43,9 @@ class Selection:
         if not self.slots:
             return stored.limit(0)
         buckets = listed(map(str, sorted({slot // _SLOTS_PER_BUCKET for slot in self.slots})))
-        near = stored.where(f"bucket IN ({buckets}) AND slot IN ({listed(map(str, self.slots))})")
+        near = stored.where(f"bucket IN ({buckets})")
+        if len(self.slots) <= _MAX_NAMED_SLOTS:
+            near = near.where(f"slot IN ({listed(map(str, self.slots))})")
         return near.join(self.rows, self.keys, "left_semi")
 
 

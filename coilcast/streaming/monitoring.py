@@ -51,8 +51,8 @@ class _ModelStreamJob(StreamJob):
     def models(self, selection: Selection, *columns: str) -> DataFrame:
         """The scalers and ``columns`` of the selected series.
 
-        They come from a table of the vetted current models, which is made anew whenever the store's
-        files have changed. A running stream therefore sees later saves.
+        They come from a table of the vetted current models, which is made anew whenever the store
+        has new files. A running stream therefore sees later saves.
         """
         files = sorted(self.store.saves().inputFiles())
         edition = sha256("\n".join(files).encode()).hexdigest()[:32]
