@@ -51,7 +51,8 @@ class Mix:
         docs: The documents.
         seed: What their draws depend on, besides id and text.
         sized: ``doc_id``, source ``key``, ``size`` in words and hash ``draw`` of each.
-        sources: ``n_docs``, ``source_size``, ``target``, whole ``epochs`` and ``threshold`` by key.
+        sources: ``n_docs``, ``source_size``, ``target``, whole ``epochs`` and ``threshold`` by key,
+            and ``n_tied``, how many of the repeated rows that drew just the threshold are taken.
     """
 
     docs: DataFrame
@@ -70,7 +71,7 @@ class Mix:
 
         Null is a source like any other, and one without a positive weight gives nothing. A null or
         empty text has size 0 and is never taken; a long one is counted and taken whole. Rows equal
-        in id and text draw alike, so they count as one larger document. No rows give an empty mix.
+        in id and text draw alike, and are parted if they lie at the threshold. No rows give no mix.
         """
         if share < 0 or max_epochs < 1:
             raise ValueError("share must not be negative, and max_epochs must be at least 1")
@@ -88,7 +89,7 @@ class Mix:
         targets = targets.withColumn("epochs", epochs)
         remainders = targets.selectExpr("key", "target - epochs * source_size AS wanted")
         sources = targets.join(_thresholds(sized, remainders.where("wanted > 0")), "key", "left")
-        return cls(docs, seed, sized, materialize(sources.fillna(0, ["threshold"])))
+        return cls(docs, seed, sized, materialize(sources.fillna(0, ["threshold", "n_tied"])))
 
     def decisions(self) -> DataFrame:
         """One row per document, with its ``copies`` and the words ``taken`` with them."""
@@ -108,8 +109,19 @@ class Mix:
 
     def _with_copies(self, rows: DataFrame, has_words: Column) -> DataFrame:
         joined = Lanes.plan(self.sources, "key", "n_docs").join(rows, self.sources, spread="draw")
-        copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long")
-        return joined.withColumn("copies", F.when(has_words, copies).otherwise(0))
+        tied = F.expr("draw = threshold AND n_tied > 0")
+        decided = joined.where(~tied).selectExpr("*", "draw < threshold AS once_more")
+        if not self.sources.where("n_tied > 0").isEmpty():
+            decided = decided.unionByName(_part_ties(joined.where(tied)))
+        copies = F.col("epochs") + F.col("once_more").cast("long")
+        return decided.withColumn("copies", F.when(has_words, copies).otherwise(0))
+
+
+def _part_ties(tied: DataFrame) -> DataFrame:
+    """Take ``n_tied`` of each source's rows ``once_more``. Being alike, they are counted off."""
+    rows = materialize(tied.withColumn("content", F.xxhash64(F.to_json(F.struct("*")))))
+    numbered = KeyCensus.take(rows, ["key"]).number(rows, ["content"])
+    return numbered.selectExpr(*tied.columns, "pos < n_tied AS once_more")
 
 
 def _capped_targets(sources: DataFrame, share: float, max_epochs: int) -> Column:
@@ -134,6 +146,7 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         rows = rows.select("key", "size", "draw", F.shiftright("draw", shift).alias("bucket"))
         histogram = rows.groupBy("key", "bucket").agg(
             F.sum("size").alias("size"),
+            F.count("*").alias("n"),
             F.min("draw").alias("draw"),
             (F.min("draw") == F.max("draw")).alias("indivisible"),
         )
@@ -143,8 +156,9 @@ def _thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
             .withColumn("wanted", F.col("wanted") - before)
             .where("0 <= wanted AND wanted < size")
         )
-        nearer = "draw + if(2 * wanted >= size, 1, 0) AS threshold"
-        found.append(boundaries.where("indivisible").selectExpr("key", nearer))
+        n_taken = "floor(n * wanted / size + 0.5)"
+        nearest = (f"draw + {n_taken} DIV n AS threshold", f"{n_taken} % n AS n_tied")
+        found.append(boundaries.where("indivisible").selectExpr("key", *nearest))
         budgets = boundaries.where("NOT indivisible")
         if budgets.isEmpty():
             break
