@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coilcast.folders import materialize
+from coilcast.folders import Folder, scratch_path, short_lived_scratch
 from coilcast.llm.corpus import read_table
 from coilcast.llm.decontamination import drop_contaminated
 from coilcast.llm.exact_dedup import drop_exact_copies
@@ -53,7 +53,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the standard mix takes it, with the copy's ``epoch``.
 
-    Null is a source of its own, texts without words are left out, and repeated rows fare alike.
+    Null is a source of its own, texts without words are left out, and repeated rows each count.
     """
     return standard_mix(docs).corpus()
 
@@ -67,9 +67,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to shared storage and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet and reading it back.
+
+    Results lie in ``output_dir`` under their stage's name, by default in scratch space that lasts
+    as long as the application. A stage whose result is there is not run again, so a pipeline that
+    stopped goes on where it was; new input needs a new folder.
+    """
+    folder = Folder(spark, output_dir or scratch_path(spark))
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = folder / name
+        if not result.exists():
+            with short_lived_scratch(spark):
+                folder.stage(stage(spark, docs, sf_dir).write.parquet).move_to(result)
+        docs = spark.read.parquet(result.path)
     return docs
