@@ -38,7 +38,7 @@ class Matching:
         block_chars: How many characters of items are sent to the tasks for one pass over the texts.
     """
 
-    error_rate: float = 0.06
+    error_rate: float = 0.08
     min_item_chars: int = 16
     block_chars: int = 1_000_000
 

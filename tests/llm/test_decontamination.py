@@ -51,11 +51,11 @@ def test_report_finds_every_verbatim_item(spark, corpus, documents):
 
 def test_edits_count_up_to_the_budget_in_blocks_of_any_size(spark, odd_corpus):
     item = normalize(ITEMS[0])
-    budget = int(0.06 * len(item))
+    budget = int(0.08 * len(item))
 
     # Copies of an item that are deliberately corrupted for the test.
     def spoilt(n_edits: int) -> str:
-        return "".join("q" if at in range(5, 12 * n_edits, 12) else c for at, c in enumerate(item))
+        return "".join("q" if at in range(5, 10 * n_edits, 10) else c for at, c in enumerate(item))
 
     docs = numbered(spark, [spoilt(budget), spoilt(budget + 1), ITEMS[1].upper(), None, "ka ri"])
     benchmark = read_table(spark, odd_corpus, "benchmark")
