@@ -109,13 +109,17 @@ class Network:
         return predicted
 
 
-def roll_forward(networks: Sequence[Network], windows: np.ndarray, horizon: int) -> np.ndarray:
+def roll_forward(
+    networks: Sequence[Network], windows: np.ndarray, horizon: int, held: np.ndarray | None = None
+) -> np.ndarray:
     """Forecast ``horizon`` rows after each window, feeding every prediction back as input.
 
     ``windows`` has shape ``(count, channels, window)``; ``networks`` holds one network per window,
     or a single one for all. Each step reads its whole shifted window from zero state. The windows
     that contain a row advance over it together, each in a slot of its own, which takes
     ``window + horizon - 1`` sequential steps instead of ``window * horizon``.
+
+    ``held`` has shape ``(count, channels)``. Where it is not NaN, it replaces the predicted value.
     """
     count, n_channels, window = windows.shape
     rows = np.concatenate([windows, np.empty((count, n_channels, horizon))], axis=2)
@@ -127,6 +131,8 @@ def roll_forward(networks: Sequence[Network], windows: np.ndarray, horizon: int)
         if position >= window - 1:
             finished = (position + 1) % window
             rows[:, :, position + 1, None] = cells.read_out(hidden[:, :, finished, None])
+            if held is not None:
+                np.copyto(rows[:, :, position + 1], held, where=~np.isnan(held))
     return rows[:, :, window:]
 
 

@@ -12,7 +12,7 @@ from itertools import batched
 import numpy as np
 from pyspark.sql import DataFrame
 
-from coilcast.network.lstm import roll_forward
+from coilcast.network.lstm import Network, roll_forward
 from coilcast.operators.cadence import STEP_TIME
 from coilcast.operators.models import NETWORK_COLUMNS, network_of
 from coilcast.operators.panel import Panel
@@ -25,7 +25,10 @@ _SERIES_IN_VIEW, _SERIES_AT_ONCE = 512, 32
 # Steps after which the predictions are passed on, and only the last window is kept.
 _STEPS_AT_ONCE = 1_024
 
-_INPUTS = ("last_rows", "lo", "span", "horizon", *NETWORK_COLUMNS)
+# The columns that a forecast is made from, and those that date it.
+ORIGIN_COLUMNS = ("last_rows", "lo", "span", "horizon", *NETWORK_COLUMNS)
+CADENCE_COLUMNS = ("last_ts", "cadence_kind", "cadence_n")
+
 _STEP_SCHEMA = "step INT, prediction DOUBLE, predicted ARRAY<DOUBLE>, unscaled ARRAY<DOUBLE>"
 
 
@@ -41,13 +44,26 @@ def roll_records(records: Iterator[Record]) -> Iterator[Answer]:
                 yield from _roll_together(group)
 
 
-def _roll_together(records: Sequence[Record]) -> Iterator[Answer]:
-    networks, horizon = [network_of(r, len(r.lo)) for r in records], records[0].horizon
-    windows = np.stack([((r.last_rows - r.lo) / r.span).T for r in records])
+def scaled_window(origin: Record) -> np.ndarray:
+    """The channel-major window that a forecast starts from."""
+    return ((origin.last_rows - origin.lo) / origin.span).T
+
+
+def roll_in_pieces(
+    networks: Sequence[Network], windows: np.ndarray, horizon: int, held: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``roll_forward`` in bounded memory: the steps of each piece, from 1, and their rows."""
     for done in range(0, horizon, _STEPS_AT_ONCE):
         steps = np.arange(done, min(done + _STEPS_AT_ONCE, horizon)) + 1
-        paths = roll_forward(networks, windows, len(steps))
+        paths = roll_forward(networks, windows, len(steps), held)
         windows = np.concatenate([windows, paths], axis=2)[:, :, len(steps) :]
+        yield steps, paths
+
+
+def _roll_together(records: Sequence[Record]) -> Iterator[Answer]:
+    networks = [network_of(record, len(record.lo)) for record in records]
+    windows = np.stack([scaled_window(record) for record in records])
+    for steps, paths in roll_in_pieces(networks, windows, records[0].horizon):
         for record, path in zip(records, paths):
             unscaled = path.T * record.span + record.lo
             channels = {"predicted": path.T, "unscaled": unscaled}
@@ -61,9 +77,9 @@ def roll_out(origins: DataFrame, keep: Sequence[str]) -> DataFrame:
     the arrays ``predicted`` (scaled) and ``unscaled``, and ``ts`` if the rows hold a cadence.
     """
     if "cadence_kind" not in origins.columns:
-        return map_record_stream(origins, roll_records, _INPUTS, keep, _STEP_SCHEMA)
-    keep = [*keep, "last_ts", "cadence_kind", "cadence_n"]
-    steps = map_record_stream(origins, roll_records, _INPUTS, keep, _STEP_SCHEMA)
+        return map_record_stream(origins, roll_records, ORIGIN_COLUMNS, keep, _STEP_SCHEMA)
+    keep = [*keep, *CADENCE_COLUMNS]
+    steps = map_record_stream(origins, roll_records, ORIGIN_COLUMNS, keep, _STEP_SCHEMA)
     return steps.selectExpr("*", f"{STEP_TIME} AS ts")
 
 
@@ -78,13 +94,19 @@ def forecast(
 
     With ``mixed_windows``, a series' ``in_window`` may be shorter than the panel's.
     """
+    return roll_out(served_origins(panel, served, dated, mixed_windows), [*panel.keys, *carry])
+
+
+def served_origins(
+    panel: Panel, served: DataFrame, dated: bool = True, mixed_windows: bool = False
+) -> DataFrame:
+    """The rows of ``served`` with all else that ``roll_out`` needs."""
     origins = forecast_origins(panel, dated, served if mixed_windows else None).selectExpr(
         "*",
         f"{panel.config.horizon} AS horizon",
         "element_at(element_at(last_rows, -1), -1) AS last_actual",
     )
-    joined = origins.join(served.drop("last_ts").hint("merge"), panel.keys)
-    return roll_out(joined, [*panel.keys, *carry])
+    return origins.join(served.drop("last_ts").hint("merge"), panel.keys)
 
 
 def target_forecast(panel: Panel, served: DataFrame, mixed_windows: bool = False) -> DataFrame:
