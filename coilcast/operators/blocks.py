@@ -6,6 +6,7 @@ carries copies of the rows just before it, so it can be processed alone and the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coilcast.functions.text import listed
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.panel import Panel
+from coilcast.operators.skew import KeyCensus
 
 # So few packed blocks take one task so little time that spreading them is not worth a shuffle.
 _FEW_BLOCKS = 10
@@ -35,6 +37,12 @@ def packed_block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.coilcast.blockRows", "2048"))
 
 
+def heavy_row_census(counts: DataFrame, keys: Sequence[str]) -> KeyCensus:
+    """A census from counts ``n`` of packed blocks or networks, each as heavy as a block's rows."""
+    weight = packed_block_rows(counts.sparkSession)
+    return KeyCensus.from_counts(counts.selectExpr(*keys, f"n * {weight} AS n"), keys)
+
+
 def overlapping(
     rows: DataFrame, size: int | str, reach: int | str, stretch: Stretch = WHOLE
 ) -> DataFrame:

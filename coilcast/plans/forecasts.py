@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from coilcast.folders import materialize, scratch_path
 from coilcast.furnace import KEY_SCHEMA, KEYS, STANDARD, coil_spec
 from coilcast.operators import outlook
+from coilcast.operators.borrowing import borrow_models
 from coilcast.operators.corrections import apply_corrections, final_messages, usable_messages
 from coilcast.operators.forecasting import forecast, target_forecast
+from coilcast.operators.models import usable_models
 from coilcast.operators.panel import Panel, ready, skipped
 from coilcast.operators.patterns import reset_levels
+from coilcast.operators.scenarios import held_feature_forecasts
 from coilcast.session import side_by_side
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import KeyedTable, Table
@@ -61,6 +64,33 @@ def burn_off_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.first_crossings(panel, served, levels)
 
 
+def feed_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each coil's pressure drop is expected to develop if the feed's ethane share is held.
+
+    One row per coil, ``scenario`` and ``step``. ``feed_value`` is the coil's ``lowest``, ``latest``
+    or ``highest`` share, and ``base_prediction`` the ordinary forecast. The difference shows what
+    the network has learnt to expect, which need not be cause and effect.
+    """
+    steps = held_feature_forecasts(*Plant(spark, data_dir).served_history(), "feed_c2h6")
+    return steps.withColumnRenamed("level", "feed_value")
+
+
+def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the coils without a usable network with the best one of the same pass.
+
+    All ``n_candidates`` are tried on the coil's holdout. Each forecast row names the winner's
+    ``model_id``, ``donor_coil`` and ``holdout_mse``. Coils in a pass without any get no rows.
+    """
+    plant = Plant(spark, data_dir)
+    history = plant.history()
+    models = materialize(usable_models(plant.store.current(), STANDARD.channels))
+    unserved = history.census.join(history.readings, models.selectExpr(*KEYS), "left_anti")
+    panel = Panel(materialize(unserved), STANDARD)
+    facts = ["n_candidates", "model_id", "donor_coil", "holdout_mse"]
+    steps = forecast(panel, borrow_models(panel, models, within=["pass"]), facts)
+    return steps.selectExpr(*KEYS, "step", "ts", "prediction", *facts)
+
+
 def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts made from the history, checked against the readings that arrived afterwards.
 
