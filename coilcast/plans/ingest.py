@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coilcast.folders import Folder, scratch_path
 from coilcast.furnace import KEYS, STANDARD
 from coilcast.operators.cleaning import named_channels, parse_times, reading_status, select_channels
+from coilcast.operators.repair import fill_absent_values
 from coilcast.session import side_by_side
 from coilcast.settings import SeriesSpec
 from coilcast.sources.exports import Exports
@@ -28,18 +29,36 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return bool(files) and Folder(spark, unquote(min(files))).begins_with(b"PAR1")
 
 
-def read_readings(spark: SparkSession, path: str, spec: SeriesSpec, report_dir: str) -> DataFrame:
-    """Open ``path`` as a table with the columns in ``spec``.
+def open_input(spark: SparkSession, path: str, spec: SeriesSpec) -> DataFrame | Exports:
+    """Open a Parquet table of readings, or CSV files of which at least one has all the columns.
 
-    Parquet is either such a table or a table of exported lines. Anything else is a CSV file, folder
-    or glob. CSV is parsed once, into ``report_dir``, where unreadable lines and files that lack a
-    column are set aside. If every file lacks one, ``ValueError`` is raised and nothing is written.
+    CSV is a file, folder or glob, or a Parquet table of exported lines.
     """
-    table = spark.read.parquet(str(path)) if is_parquet(spark, path) else read_lines(spark, path)
+    if is_parquet(spark, path):
+        table = spark.read.parquet(str(path))
+    elif (table := read_lines(spark, path)).isEmpty():
+        raise ValueError(f"no input file at {path} has a header")
     if set(table.columns) != _LINE_COLUMNS:
         return table
-    exports, landing = Exports(table, spec), LandingTable(spark, f"{report_dir}/lines")
+    exports = Exports(table, spec)
     exports.check_columns()
+    return exports
+
+
+def read_readings(spark: SparkSession, path: str, spec: SeriesSpec, report_dir: str) -> DataFrame:
+    """Open ``path`` as a table with the columns in ``spec``; see ``open_input``.
+
+    CSV is parsed once, into ``report_dir``, where unreadable lines and files that lack a column are
+    set aside. If every file lacks one, ``ValueError`` is raised and nothing is written.
+    """
+    source = open_input(spark, path, spec)
+    return land_exports(source, report_dir) if isinstance(source, Exports) else source
+
+
+def land_exports(exports: Exports, report_dir: str) -> DataFrame:
+    """Parse ``exports`` into ``report_dir``, with all their faults, and return the usable lines."""
+    spark = exports.lines.sparkSession
+    landing = LandingTable(spark, f"{report_dir}/lines")
     lines, lacking = exports.parse(), exports.incomplete_files()
     side_by_side(
         spark,
@@ -92,6 +111,17 @@ def clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return landing.clean().drop("invalid_ts")
 
 
+def repair_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the history with absent sensor values filled in by each coil's saved network.
+
+    One dead channel then no longer costs the whole reading. Each row's ``status`` tells whether it
+    was ``complete``, could be ``filled`` or stays ``unfilled``.
+    """
+    plant = Plant(spark, data_dir)
+    repaired = fill_absent_values(plant.table("coil_readings"), STANDARD, plant.store.current())
+    return Table(spark, f"{output_dir or scratch_path(spark)}/repaired_readings").replace(repaired)
+
+
 def readings_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's new, late and corrected readings into a table made from the history.
 
