@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from typing import Any
 
-from coilcast.furnace import TARGET
+from pyspark.sql import SparkSession
+
+from coilcast.furnace import TARGET, coil_spec
+from coilcast.plans.file_runs import run_each_file
 from coilcast.plans.forecast_job import DEFAULT_OUTPUT, run_forecast
 from coilcast.plans.ingest import is_parquet
 from coilcast.session import build_session
@@ -31,15 +35,44 @@ def main(arguments: Sequence[str] | None = None) -> None:
     option("--scaler", choices=SCALER_SOURCES, default=defaults.scaler, help="source of scalers")
     option("--output-path", default=DEFAULT_OUTPUT, help="folder for everything the job writes")
     option("--model-path", help="model store, if not the one in the output folder")
+    option("--each-file", action="store_true", help="with --train 0, one run per CSV file")
 
     options = vars(parser.parse_args(arguments))
     config = ForecastConfig(epochs=options.pop("epochs"), scaler=options.pop("scaler"))
-    spark = build_session()
+    if not options.pop("each_file"):
+        _run_together(build_session(), config, options)
+    elif options["train"] or config.scaler != defaults.scaler:
+        parser.error("--each-file needs --train 0 and the default scaler")
+    else:
+        _run_by_file(build_session(), options)
+
+
+def _run_by_file(spark: SparkSession, options: dict[str, Any]) -> None:
+    window = ForecastConfig.window if options["window"] is None else options["window"]
+    config, out = ForecastConfig(window, options["steps"]), options["output_path"]
+    spec = coil_spec(options["features"], options["target"])
+    runs = run_each_file(spark, options["input_path"], out, options["model_path"], spec, config)
+    published, refused, *losses = runs.selectExpr(
+        "count_if(status = 'published')",
+        "count_if(status = 'refused')",
+        "avg(mean_eval_loss)",
+        "max(mean_eval_loss)",
+    ).first()
+    print(f"Published {published} files into {out}/forecast_csv/current")
+    _show_losses(*losses)
+    if refused:
+        print(f"Refused {refused} files; {out}/input/incomplete_files lists what they lack")
+
+
+def _show_losses(mean: float | None, worst: float | None) -> None:
+    if mean is not None:
+        print(f"Holdout loss: {mean:.6f} on average, {worst:.6f} at worst")
+
+
+def _run_together(spark: SparkSession, config: ForecastConfig, options: dict[str, Any]) -> None:
     run = run_forecast(spark, config=config, **options)
     print(f"Forecast {run.models.count()} series into {run.csv_path}")
-    loss, worst = run.errors.selectExpr("avg(eval_loss)", "max(eval_loss)").first()
-    if loss is not None:
-        print(f"Holdout loss: {loss:.6f} on average, {worst:.6f} at worst")
+    _show_losses(*run.errors.selectExpr("avg(eval_loss)", "max(eval_loss)").first())
     for reason, count in sorted(run.skipped.groupBy("reason").count().collect()):
         print(f"Skipped {count} series: {reason}")
     if not is_parquet(spark, options["input_path"]):

@@ -11,6 +11,7 @@ from coilcast.functions.numbers import is_finite_array
 from coilcast.functions.text import string_array
 from coilcast.network.lstm import Network, Shape
 from coilcast.operators.grouping import keep_greatest
+from coilcast.operators.skew import KeyCensus
 from coilcast.operators.tasks import Record
 
 # The columns that ``network_of`` reads.
@@ -64,11 +65,13 @@ def attach_models(
     keys: Sequence[str],
     channels: Sequence[str],
     stored_scaler: bool = False,
+    census: KeyCensus | None = None,
 ) -> DataFrame:
     """Add each series' model to its row, and set its ``status`` if it has no usable one.
 
     With ``stored_scaler``, the model's own scaler takes the place of the one fitted to the series.
     Both sides grow with the fleet and come grouped by key, so they are merged, never broadcast.
+    If ``series`` may have many rows for one model, their ``census`` spreads them.
     """
     vetted = models.selectExpr(
         *keys,
@@ -81,7 +84,8 @@ def attach_models(
     )
     own = series.drop("lo", "hi", "span") if stored_scaler else series
     status = "if(status = 'ok', coalesce(model_status, 'no_model'), status)"
-    joined = own.join(vetted.hint("merge"), list(keys), "left")
+    merged = vetted.hint("merge")
+    joined = census.join(own, merged, "left") if census else own.join(merged, list(keys), "left")
     return joined.withColumn("status", F.expr(status)).drop("model_status")
 
 
