@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 import statistics
 from collections import Counter
@@ -362,6 +363,78 @@ def csv_forecast_from_saved(plant):
     return _forecasts([s for s in exported if s.fits(24) and is_usable(s.save)], 24)
 
 
+def guarded_export_runs(plant):
+    by_file = grouped(plant.exported(), lambda row: row["file_id"])
+    for file_id, (_, names, _) in plant.files.items():
+        if not set(export_names(CHANNELS)) <= set(names):
+            yield file_id, "refused", *[None] * 6
+            continue
+        every = plant.series_of(by_file[file_id])
+        served = [s for s in every if s.fits() and is_usable(s.save)]
+        predictions = [row[-1] for row in _forecasts(served)]
+        losses = [eval_loss(s.holdout_errors) for s in served]
+        counts = len(by_file[file_id]), len(served), len(every) - len(served), len(predictions)
+        means = (np.mean(predictions), np.mean(losses)) if served else (None, None)
+        yield file_id, "published", *counts, *means
+
+
+def walked(s, size=128):
+    """A series' network after one pass in time order, and each batch's size and two losses."""
+    bounds = [(start, min(start + size, s.n)) for start in range(10, s.n, size)]
+    network = TextbookLstm.of(s.save)
+    online = network.learn((s.windows(a, b), s.z[a:b], 0.001) for a, b in bounds)
+    return network, [(b - a, loss, mse(s.errors(a, b))) for (a, b), loss in zip(bounds, online)]
+
+
+def walk_forward_learning(plant, size=128):
+    for s in plant.served:
+        for number, batch in enumerate(walked(s, size)[1]):
+            yield *s.key, number, *batch
+
+
+def repair_readings(plant):
+    served = {s.key: s for s in plant.served}
+    for key, rows in grouped(usable(plant["coil_readings"], test=bool), key_of).items():
+        marked = [
+            (row["time"], [(False, v) if present([v]) else (True, 0) for v in row["values"]])
+            for row in rows
+        ]
+        s = served.get(key)
+        for pos, (time, cells) in enumerate(sorted(marked)):
+            n_absent, fills = sum(absent for absent, _ in cells), [None] * len(cells)
+            status = "unfilled" if n_absent else "complete"
+            if n_absent and s and (before := sum(other < time for other in s.times)) >= 10:
+                status, fills = "filled", s.predicted(before, before + 1)[0] * s.span + s.lo
+            values = [fill if absent else value for (absent, value), fill in zip(cells, fills)]
+            yield *key, pos, time, status, n_absent, *values
+
+
+def cold_start_forecast(plant):
+    donors = grouped(filter(is_usable, plant.current.values()), lambda save: save["pass"])
+    for s in plant.trainable:
+        if is_usable(s.save) or not donors[s.key[0]]:
+            continue
+        trials = [(mse(s.errors(s.split, s.n, save=save)), save) for save in donors[s.key[0]]]
+        error, best = min(trials, key=lambda trial: (trial[0], -trial[1]["model_id"]))
+        borrower = copy.copy(s)
+        borrower.save = best
+        for step in borrower.forecast():
+            yield *s.key, *step, len(trials), best["model_id"], best["coil"], error
+
+
+def feed_what_if(plant):
+    feed = CHANNELS.index("feed_c2h6")
+    for s in plant.served:
+        network, shares, base = TextbookLstm.of(s.save), s.values[:, feed], s.forecast()
+        levels = {"lowest": shares.min(), "latest": shares[-1], "highest": shares.max()}
+        for scenario, level in levels.items():
+            rows = list(s.z[-10:])
+            for step, time, free in base:
+                rows.append(network.predict([rows[-10:]])[0])
+                rows[-1][feed] = (level - s.lo[feed]) / s.span[feed]
+                yield *s.key, scenario, step, time, level, (rows[-1] * s.span + s.lo)[-1], free
+
+
 def forecast_stored_scaler(plant):
     rescaled = plant.on_stored_scalers(usable(plant["coil_readings"]))
     return _forecasts(series for series in rescaled if series.fits())

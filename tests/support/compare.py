@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 # Limits so small that the test series count as hot and are cut into many blocks.
 TINY_LIMITS = {"spark.coilcast.maxGroupRows": "40", "spark.coilcast.blockRows": "7"}
 
+# Sixteen fixed partitions and no broadcasts, as if every table were large.
+CLUSTER_LIKE = {
+    **TINY_LIMITS,
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "4m",
+}
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

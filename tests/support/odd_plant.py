@@ -191,6 +191,8 @@ def _saves(history):
         save(("scalers", "narrow"), 2, lo=[18.0] * 5, span=[3.0] * 5),
         save(("live", "only"), 0),
         save(("retired", "empty"), channels=[], weights=[]),
+        save(("models", "retired"), hidden=2, layers=1),
+        *[save(("models", coil), weights=weights) for coil in ("spare", "same spare")],
     ]
     ids = random.Random(1).sample(range(-50, 950), len(saves))
     return [{**row, "model_id": model_id} for row, model_id in zip(saves, ids)]

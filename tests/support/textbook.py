@@ -81,12 +81,17 @@ class TextbookLstm:
 
     def descend(self, windows, labels, rates):
         """Make one whole-batch Adam update per rate; return the loss before each and at the end."""
+        losses = self.learn((windows, labels, rate) for rate in rates)
+        return [*losses, np.mean((self.predict(windows) - labels) ** 2)]
+
+    def learn(self, updates):
+        """Make one Adam update per batch of windows, labels and rate; return the losses before."""
         first = second = 0
         losses = []
-        for step, rate in enumerate(rates, 1):
+        for step, (windows, labels, rate) in enumerate(updates, 1):
             loss, gradient = self.loss_and_gradient(windows, labels)
             first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
             root = np.sqrt(second / (1 - 0.999**step))
             self.weights -= rate * first / (1 - 0.9**step) / (root + 1e-8)
             losses.append(loss)
-        return [*losses, np.mean((self.predict(windows) - labels) ** 2)]
+        return losses

@@ -13,16 +13,7 @@ from coilcast.operators.skew import KeyCensus
 from coilcast.plans import backtests, forecasts, preparation, profiling
 from coilcast.sources.plant import Plant
 from tests.support import brute_force
-from tests.support.compare import TINY_LIMITS, assert_same_rows, rows_of, settings
-
-# Sixteen fixed partitions and no broadcasts, as if every table were large.
-CLUSTER_LIKE = {
-    **TINY_LIMITS,
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.files.maxPartitionBytes": "4m",
-}
+from tests.support.compare import CLUSTER_LIKE, TINY_LIMITS, assert_same_rows, rows_of, settings
 
 
 def plan_of(frame, capsys) -> str:
