@@ -84,7 +84,7 @@ def _in_turn(table: DataFrame, spec: SeriesSpec, census: KeyCensus) -> DataFrame
         .selectExpr("*", "n_absent = 0 AS is_complete")
     )
     placed = census.number(marked, ["ts", *values]).selectExpr(*marked.columns, "pos AS _place")
-    turned = census.number(placed, ["ts", "is_complete", "_place"])
+    turned = census.number(census.settled(placed), ["ts", "is_complete", "_place"])
     return turned.selectExpr(*placed.columns, "pos AS _turn")
 
 
