@@ -60,18 +60,19 @@ def tiled_trials(
     n_blocks = f"sum(ceil((n - split) / {packed_block_rows(panel.spark)})) AS n_blocks"
     grids = materialize(
         aggregate(series, within, n_blocks)
-        .join(aggregate(donors, within, "count(*) AS n_donors"), list(within))
+        .join(aggregate(donors, within, "count(*) AS n_donors"), list(within), "full")
         .selectExpr(
             *within,
-            "n_blocks * n_donors AS n",
+            "nvl(n_blocks, 1) * nvl(n_donors, 1) AS n",
             f"ceil(n_blocks / {_TILE_SIDE}) AS _rows",
             f"ceil(n_donors / {_TILE_SIDE}) AS _columns",
         )
     )
-    census = heavy_row_census(grids, within)
+    # A group that lacks one side has no tiles, but its other side may still be large.
+    census, tiled = heavy_row_census(grids, within), grids.dropna().drop("n")
 
     def along(frame: DataFrame, own: str, identity: Sequence[str], across: str) -> DataFrame:
-        placed = census.join(frame, grids.drop("n")).selectExpr(
+        placed = census.join(frame, tiled).selectExpr(
             *frame.columns,
             f"pmod(xxhash64({listed(identity)}), {own}s) AS {own}",
             f"explode(sequence(0L, {across}s - 1)) AS {across}",
