@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run_by_file(spark: SparkSession, options: dict[str, Any]) -> None:
     window = ForecastConfig.window if options["window"] is None else options["window"]
-    config, out = ForecastConfig(window, options["steps"]), options["output_path"]
+    config, out = ForecastConfig(window=window, horizon=options["steps"]), options["output_path"]
     spec = coil_spec(options["features"], options["target"])
     runs = run_each_file(spark, options["input_path"], out, options["model_path"], spec, config)
     published, refused, *losses = runs.selectExpr(
