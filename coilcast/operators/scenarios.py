@@ -30,7 +30,8 @@ def held_feature_forecasts(
     """Forecast the series in ``served`` once per scenario, with ``feature`` held at its level.
 
     ``levels`` gives each scenario's level as SQL over the series' ``lowest``, ``latest`` and
-    ``highest`` value of the feature, such as ``1.1 * latest``. Only future rows are changed.
+    ``highest`` value of the feature, such as ``1.1 * latest``. The extremes are those that the
+    scalers in ``served`` were fitted to, so stored scalers will not do. Only future rows change.
 
     One row per series, ``scenario`` and ``step``, with ``ts``, the ``level``, the target's
     ``prediction`` and ``base_prediction``, which is the forecast with nothing held.

@@ -25,9 +25,10 @@ SCALER_SOURCES = ("all", "train", "stored")
 
 # Columns that the operators put beside the keys, so a key cannot be called any of these.
 _WORKING_COLUMNS = frozenset(
-    "actual age block channel channels epoch error feature gap hi horizon kind lane layer level lo "
-    "load n own part period pos predicted prediction previous scope seed shard span split start "
-    "state status step task times total ts values weights x y".split()
+    "actual age block channel channels epoch error expected feature gap hi highest horizon kind "
+    "lane latest layer leg level levels lo load lowest moments n outcomes own part period pos "
+    "predicted prediction previous scenario scope seed shard span split start state status step "
+    "task times total ts values wanted weights x y".split()
 )
 
 
