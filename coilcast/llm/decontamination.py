@@ -11,7 +11,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import islice, pairwise
 from typing import Any
 
 import ahocorasick
@@ -88,50 +88,77 @@ class ItemMatcher:
         self._items = items
         self._cuts: list[list[int]] = []
         self._masks: dict[str, dict[str, int]] = {}
-        owners: dict[str, list[tuple[int, int]]] = {}
+        owners: dict[str, dict[int, list[int]]] = {}
         for number, (_, item) in enumerate(items):
             n_pieces = int(error_rate * len(item)) + 1
             cuts = [len(item) * piece // n_pieces for piece in range(n_pieces + 1)]
             self._cuts.append(cuts)
-            for piece in range(n_pieces):
-                owners.setdefault(item[cuts[piece] : cuts[piece + 1]], []).append((number, piece))
+            for piece, (start, end) in enumerate(pairwise(cuts)):
+                owners.setdefault(item[start:end], {}).setdefault(number, []).append(piece)
         self._pieces = ahocorasick.Automaton()
-        for piece_text, places in owners.items():
-            self._pieces.add_word(piece_text, places)
+        for piece_text, pieces_by_item in owners.items():
+            self._pieces.add_word(piece_text, list(pieces_by_item.items()))
         self._pieces.make_automaton()
 
     def find(self, text: str) -> list[tuple[Any, int]]:
-        """The id and smallest edit distance of each item that occurs within its error budget."""
+        """The id and smallest edit distance of each item that occurs within its error budget.
+
+        Once an item's hits have cost as much as reading the text, one pass over the whole text
+        verifies the rest of them, so repetitive texts and items cannot multiply the work.
+        """
         best: dict[int, int] = {}
-        for last, places in self._pieces.iter(text):
-            for number, piece in places:
-                if best.get(number) != 0:
-                    distance = self._verify(text, last + 1, number, piece)
-                    if distance is not None:
-                        best[number] = min(distance, best.get(number, distance))
+        effort: dict[int, int] = {}
+        settled: set[int] = set()
+        for hit_end, number, piece in self._hits(text, settled):
+            distance, chars_read = self._verify(text, hit_end, number, piece)
+            effort[number] = effort.get(number, 0) + chars_read
+            if distance == 0:
+                settled.add(number)
+            elif effort[number] > len(text):
+                budget = len(self._cuts[number]) - 2
+                distance = self._within(self._items[number][1], text, budget)
+                settled.add(number)
+            if distance is not None:
+                best[number] = min(distance, best.get(number, distance))
         return [(self._items[number][0], distance) for number, distance in best.items()]
 
-    def _verify(self, text: str, hit_end: int, number: int, piece: int) -> int | None:
-        """Widen a hit to 2, 4, 8, ... pieces, so that a chance hit fails after a few characters.
-
-        No match is lost: if ``n`` pieces occur with fewer than ``n`` errors, then the same is true
-        of one of their halves (Navarro and Baeza-Yates 1999).
+    def _hits(self, text: str, settled: set[int]) -> Iterator[tuple[int, int, int]]:
+        """The end, item and piece of each exact hit, except of items ``settled`` by then."""
+        for last, owners in self._pieces.iter(text):
+            for number, pieces in owners:
+                for piece in pieces:
+                    if number in settled:
+                        break
+                    yield last + 1, number, piece
+
+    def _verify(self, text: str, hit_end: int, number: int, piece: int) -> tuple[int | None, int]:
+        """The item's distance around a hit, or None if it is too far, and the characters read.
+
+        The hit is widened to 2, 4, 8, ... pieces, so that a chance hit fails early. No match is
+        lost: if ``n`` pieces occur with fewer than ``n`` errors, then the same is true of one of
+        their halves (Navarro and Baeza-Yates 1999).
         """
         item, cuts = self._items[number][1], self._cuts[number]
         n_pieces, origin = len(cuts) - 1, hit_end - cuts[piece + 1]
-        width, distance = 1, 0
-        while width < n_pieces:
+        width, distance, chars_read = 1, 0, 0
+        while width < n_pieces and distance is not None:
             width *= 2
             first = piece - piece % width
             end = min(first + width, n_pieces)
-            part, budget = item[cuts[first] : cuts[end]], end - first - 1
-            if part not in self._masks:
-                self._masks[part] = position_masks(part)
+            budget = end - first - 1
             near = text[max(0, origin + cuts[first] - budget) : origin + cuts[end] + budget]
-            distance = edit_distance_within(self._masks[part], len(part), near)
-            if distance > budget:
-                return None
-        return distance
+            distance = self._within(item[cuts[first] : cuts[end]], near, budget)
+            chars_read += len(near)
+        return distance, chars_read
+
+    def _within(self, part: str, text: str, budget: int) -> int | None:
+        """How far ``part`` is from the nearest stretch of ``text``, or None if over ``budget``."""
+        if len(text) < len(part) - budget:
+            return None
+        if part not in self._masks:
+            self._masks[part] = position_masks(part)
+        distance = edit_distance_within(self._masks[part], len(part), text)
+        return distance if distance <= budget else None
 
 
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[Item]]:

@@ -71,3 +71,17 @@ def test_an_empty_benchmark_drops_nothing(spark, empty_corpus):
     docs = numbered(spark, [ITEMS[0], None])
     benchmark = read_table(spark, empty_corpus, "benchmark")
     assert bag(decontamination.drop_contaminated(docs, benchmark)) == bag(docs)
+
+
+def test_repetitive_texts_take_linear_work(monkeypatch):
+    """Every piece of this item occurs all over the text, and the item itself nowhere."""
+    item, text = "ka ri " * 20 + "lu " + "ka ri " * 20, "ka ri " * 200
+    measure, lengths = decontamination.edit_distance_within, []
+
+    def counted(masks, length, near):
+        lengths.append(len(near))
+        return measure(masks, length, near)
+
+    monkeypatch.setattr(decontamination, "edit_distance_within", counted)
+    assert ItemMatcher([(0, item)], 0.08).find(text) == [(0, plain_distance(item, text))]
+    assert sum(lengths) <= 3 * (len(text) + len(item))
