@@ -94,11 +94,12 @@ def fit_profiles(
     labels raise a ``ValueError``, which bounds what is sent to every task.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    sizes = materialize(labelled.groupBy("lang").count())
+    n_texts = F.approx_count_distinct("text").alias("n_texts")
+    sizes = materialize(labelled.groupBy("lang").agg(n_texts))
     if sizes.count() > max_languages:
         raise ValueError(f"lang has more than max_languages={max_languages} values")
     sized = labelled.join(F.broadcast(sizes), "lang")
-    sample = sized.where(drawn(max_documents / F.col("count"), "text")).distinct()
+    sample = sized.where(drawn(max_documents / F.col("n_texts"), "text")).distinct()
     returns = "STRUCT<gram: ARRAY<BIGINT>, n: ARRAY<BIGINT>>"
     counted = per_text(F.col("text"), lambda: count_ngrams, returns)
     totals = (

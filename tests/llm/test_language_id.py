@@ -76,3 +76,11 @@ def test_filter_keeps_wanted_languages_without_a_shuffle(spark, odd_corpus):
     assert [row.doc_id for row in with_letters.collect()] == [0, 1, 2]
     with pytest.raises(ValueError, match="max_languages"):
         language_id.fit_profiles(labelled, max_languages=2)
+
+
+def test_a_language_of_nothing_but_copies_is_learned(spark):
+    rows = [(prose(n, 40), "north") for n in range(5)] + [(prose(0, 40, "east"), "east")] * 3_000
+    docs = spark.createDataFrame(rows, "text STRING, lang STRING")
+    profiles = language_id.fit_profiles(docs, max_documents=10)
+    assert profiles.languages == ["east", "north"]
+    assert language_id.keep_languages(docs, profiles).count() == len(rows)
