@@ -11,7 +11,7 @@ McMahan et al., 2017; Stich, 2019).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -35,6 +35,7 @@ from coilcast.operators.shards import (
     sum_over_shards,
 )
 from coilcast.operators.tasks import Answer, Columns, Record, map_record_stream, map_records
+from coilcast.session import side_by_side
 from coilcast.settings import ForecastConfig
 
 _FITTED_SCHEMA = "weights ARRAY<FLOAT>, mean_loss ARRAY<DOUBLE>, last_batch_loss ARRAY<DOUBLE>"
@@ -42,24 +43,33 @@ _FITTED_SCHEMA = "weights ARRAY<FLOAT>, mean_loss ARRAY<DOUBLE>, last_batch_loss
 # Spare tasks make it unlikely that hashing lets one long series wait for another.
 _TASKS_PER_LONG_SERIES = 4
 
+# Under fair scheduling, a pool of their own lets the legs of long series pass queued short ones.
+_LONG_SERIES_POOL = "coilcast-long-series"
 
-def fit_models(panel: Panel, series: DataFrame) -> DataFrame:
+
+def fit_models(
+    panel: Panel, series: DataFrame, write: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Train a network for each row of ``series``, a selection of ``panel.series``.
 
     The rows gain ``channels``, the network's columns and the per-epoch arrays ``mean_loss`` and
-    ``last_batch_loss``. Short series are trained when the result is computed, so write it once.
+    ``last_batch_loss``. ``write`` stores such rows and reads them back. Short and long series are
+    trained side by side and written apart, so the cluster does not wait for a long one's serial
+    updates. Without ``write``, short series are trained whenever the result is computed.
     """
     work = Workload.of(panel, series)
-    fitted = map_records(
-        work.whole_series(),
-        partial(_fit_whole, panel.config),
-        ["labelled", "values", "in_window", "seed"],
-        work.models.columns,
-        _FITTED_SCHEMA,
-    )
-    if work.n_shards:
-        fitted = _fit_streamed(work).unionByName(fitted)
-    return _described(panel, fitted)
+
+    def short_series() -> DataFrame:
+        return write(_described(panel, _fit_held(work)))
+
+    def long_series() -> DataFrame:
+        panel.spark.sparkContext.setLocalProperty("spark.scheduler.pool", _LONG_SERIES_POOL)
+        return write(_described(panel, _fit_streamed(work)))
+
+    if not work.n_shards:
+        return short_series()
+    long, short = side_by_side(panel.spark, long_series, short_series)
+    return long.unionByName(short)
 
 
 def fit_shared_model(panel: Panel, series: DataFrame) -> DataFrame:
@@ -113,6 +123,16 @@ def _described(panel: Panel, fitted: DataFrame) -> DataFrame:
     )
 
 
+def _fit_held(work: Workload) -> DataFrame:
+    return map_records(
+        work.whole_series(),
+        partial(_fit_whole, work.panel.config),
+        ["labelled", "values", "in_window", "seed"],
+        work.models.columns,
+        _FITTED_SCHEMA,
+    )
+
+
 def _fit_streamed(work: Workload) -> DataFrame:
     """Train the long series, in legs of ``checkpoint_updates`` after which their states are saved.
 

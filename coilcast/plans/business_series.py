@@ -22,7 +22,7 @@ from coilcast.settings import Cadence, ForecastConfig, SeriesSpec
 def fit_and_forecast(table: DataFrame, spec: SeriesSpec, config: ForecastConfig) -> DataFrame:
     """Forecast the series in ``table`` and keep nothing but the result, with ``train_mse``."""
     panel = Panel.from_table(materialize(table), spec, config)
-    models = materialize(fit_models(panel, ready(panel.series)))
+    models = fit_models(panel, ready(panel.series), materialize)
     errors = fit_quality(panel, models, stretch=TRAINING).selectExpr(*panel.keys, "train_mse")
     return target_forecast(panel, models).join(errors, panel.keys)
 

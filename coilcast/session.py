@@ -15,6 +15,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.app.name": "coilcast",
         "spark.ui.enabled": "false",
+        "spark.scheduler.mode": "FAIR",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Jobs run many small plans, so describing and compiling them is much of the cost.
