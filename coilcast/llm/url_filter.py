@@ -1,22 +1,26 @@
 """Allow or block web pages by their address: by rule where one fits, and else by its words.
 
 Names such as ``bestcasinobonus`` are split into words by Viterbi search under a unigram model, and
-multinomial naive Bayes scores the words of the host and the path. Judging needs no shuffle.
+multinomial naive Bayes scores the words of the host and the path. Frequent words are sent to every
+task and the others are joined to the names, so judging shuffles addresses only if there are others.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilcast.folders import materialize
 from coilcast.llm.corpus import distinct_sample, lower_ascii, or_empty, per_text, read_table
+from coilcast.llm.lanes import Lanes
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -53,12 +57,39 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return lower_ascii(host), path
 
 
+def _names(address: str) -> list[str]:
+    return re.findall(r"[^\W\d_]+", address.lower())
+
+
+def _substrings(name: str) -> list[str]:
+    """Every part of ``name`` that is short enough to be a word."""
+    lengths = range(1, _MAX_WORD_CHARS + 1)
+    return sorted({name[at : at + n] for n in lengths for at in range(len(name) - n + 1)})
+
+
+def _digest(text: Column) -> Column:
+    """A short key for the parts of a text to carry, since the text itself would square its size."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def _join_in_lanes(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    return Lanes.plan(rows.groupBy(key).count(), key, "count").join(rows, table, spread)
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """A unigram model: the negative log-probability of each known word, and of a word seen once."""
+    """A unigram model.
 
-    costs: dict[str, float]
+    Attributes:
+        costs: The negative log-probability of each word that is sent to every task.
+        rare_cost: That of a word seen once.
+        others: ``word`` and ``count`` of all other known words, if any. Only ``with_words`` reads
+            them; the methods that work on strings know ``costs`` alone.
+    """
+
+    costs: Mapping[str, float]
     rare_cost: float
+    others: DataFrame | None = None
 
     def segment(self, name: str) -> list[str]:
         """The most probable words that spell ``name``."""
@@ -80,7 +111,7 @@ class Lexicon:
         remembered = lru_cache(_CACHED_NAMES)(self.segment)
         return lambda address: [
             word
-            for name in re.findall(r"[^\W\d_]+", address.lower())
+            for name in _names(address)
             for word in (remembered if len(name) <= _MAX_LABEL_CHARS else self.segment)(name)
         ]
 
@@ -88,19 +119,59 @@ class Lexicon:
 def fit_lexicon(
     texts: DataFrame, extra_words: Collection[str] = (), max_words: int = 500_000
 ) -> Lexicon:
-    """Count the words of every ``text`` and keep those that are one in ``max_words`` or more.
+    """Count the words of every ``text``. ``extra_words`` count as at least the average word.
 
-    There cannot be over ``max_words`` of them. ``extra_words`` count as at least their average.
+    They and the words that are one in ``max_words`` or more, so ``max_words`` at most, are sent to
+    every task. The others stay in a table, so ``max_words`` bounds memory and changes no result.
     """
     found = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"\p{L}+"), 0)
     words = texts.select(F.explode(found).alias("word"))
-    counted = words.where(F.length("word") <= _MAX_WORD_CHARS).groupBy("word").count()
-    counts = _most_frequent(counted, max_words)
-    usual = max(1.0, sum(n for _, n in counts) / max(len(counts), 1))
-    known = dict(counts)
-    known |= {word: max(known.get(word, 0), usual) for word in extra_words}
-    rare_cost = math.log(sum(known.values()) + 2)
-    return Lexicon({word: rare_cost - math.log(n) for word, n in known.items()}, rare_cost)
+    counted = materialize(words.where(F.length("word") <= _MAX_WORD_CHARS).groupBy("word").count())
+    n_words, total = counted.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    sent = (F.col("count") >= total / max_words) | F.col("word").isin(list(extra_words))
+    counts = dict(counted.where(sent).collect())
+    usual = max(1.0, total / max(n_words, 1))
+    lifted = {word: max(counts.get(word, 0), usual) for word in extra_words}
+    rare_cost = math.log(total + sum(n - counts.get(word, 0) for word, n in lifted.items()) + 2)
+    costs = {word: rare_cost - math.log(n) for word, n in (counts | lifted).items()}
+    return Lexicon(costs, rare_cost, counted.where(~sent) if len(counts) < n_words else None)
+
+
+def with_words(rows: DataFrame, address: Column, lexicon: Lexicon, spread: str) -> DataFrame:
+    """``rows`` with the most probable ``words`` of their ``address``, among all known words.
+
+    Many rows with the same names are dealt over tasks by their column ``spread``.
+    """
+    if lexicon.others is None:
+        return rows.withColumn("words", per_text(address, lexicon.splitter, "ARRAY<STRING>"))
+    named = rows.withColumn("names", per_text(address, lambda: _names, "ARRAY<STRING>"))
+    keyed = materialize(named.withColumn("digest", _digest(F.array_join("names", " "))))
+    lists = keyed.select("digest", "names").distinct()
+    uses = materialize(lists.select("digest", F.posexplode_outer("names").alias("at", "name")))
+    uses = uses.fillna("", ["name"])
+    segmented = _segment_names(uses.select("name").distinct(), lexicon)
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("at", "words")))["words"])
+    by_list = _join_in_lanes(uses, segmented, "name", "digest").groupBy("digest")
+    words = materialize(by_list.agg(in_order.alias("words")))
+    return _join_in_lanes(keyed.drop("names"), words, "digest", spread).drop("digest")
+
+
+def _segment_names(names: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ``words`` of each ``name``, by ``costs`` and by the ``others`` that occur in it."""
+    costs, rare_cost = lexicon.costs, lexicon.rare_cost
+
+    def segment(record: str) -> list[str]:
+        name, *found = record.split(" ")
+        own = {word: rare_cost - math.log(int(n)) for word, n in batched(found, 2)}
+        return Lexicon(ChainMap(own, costs) if own else costs, rare_cost).segment(name)
+
+    listed = per_text(F.col("name"), lambda: _substrings, "ARRAY<STRING>")
+    keyed = names.withColumn("key", _digest(F.col("name")))
+    parts = materialize(keyed.select("key", F.explode(listed).alias("word")))
+    found = _join_in_lanes(parts, lexicon.others, "word", "key").groupBy("key")
+    counts = found.agg(F.collect_list(F.concat_ws(" ", "word", "count")).alias("found"))
+    words = per_text(F.concat_ws(" ", "name", "found"), lambda: segment, "ARRAY<STRING>")
+    return materialize(keyed.join(counts, "key", "left").select("name", words.alias("words")))
 
 
 def _most_frequent(counted: DataFrame, most: int) -> list:
@@ -133,8 +204,7 @@ def fit_url_model(
     """
     sample = distinct_sample(labelled.select("url", "blocked").dropna(), max_examples)
     address = F.concat(*host_and_path(or_empty("url")))
-    words = per_text(address, lexicon.splitter, "ARRAY<STRING>")
-    examples = materialize(sample.select("blocked", words.alias("words")))
+    examples = materialize(with_words(sample, address, lexicon, "url").select("blocked", "words"))
     by_class = (
         F.count_if("blocked").alias("bad"),
         F.count_if(~F.col("blocked")).alias("good"),
@@ -198,22 +268,23 @@ def judge_urls(
     Long urls are read whole. Repeated rows and null ids each get their row. No rows give no rows.
     """
     book = _RuleBook(rules)
+    # The words are found beforehand, so the tasks that score them need no lexicon.
+    scorer = replace(model, lexicon=Lexicon({}, 0.0))
 
-    def start():
-        split = model.lexicon.splitter()
-
-        def judge(address: str) -> tuple:
-            rule, words = book.longest(address), split(address)
-            probability = model.block_probability(words)
-            by_model = BLOCK if probability > max_probability else ALLOW
-            return rule, book.verdicts.get(rule, by_model), words, probability
-
-        return judge
+    def judge(record: str) -> tuple:
+        spaced, _, address = record.partition("\n")
+        rule, words = book.longest(address), spaced.split()
+        probability = scorer.block_probability(words)
+        by_model = BLOCK if probability > max_probability else ALLOW
+        return rule, book.verdicts.get(rule, by_model), words, probability
 
     host, path = host_and_path(or_empty("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     fields = "rule STRING, verdict STRING, words ARRAY<STRING>, block_probability DOUBLE"
-    return parsed.select("*", F.inline(F.array(per_text(F.concat("host", "path"), start, fields))))
+    address = F.concat("host", "path")
+    judged = per_text(F.concat_ws("\n", F.array_join("words", " "), address), lambda: judge, fields)
+    worded = with_words(parsed, address, model.lexicon, "page_id")
+    return worded.select(*parsed.columns, F.inline(F.array(judged)))
 
 
 def url_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from coilcast.llm import url_filter
-from tests.llm.corpora import lower_ascii, numbered, plan_of, read_rows
+from tests.llm.corpora import URLS, lower_ascii, numbered, plan_of, read_rows
 
 GOOD = ["library", "garden", "school", "news", "recipes", "essex", "museum"]
 BAD = ["casino", "pills", "bonus", "poker", "cheap", "sex"]
@@ -67,6 +67,25 @@ def test_model_judges_unseen_names_by_their_words(spark, lexicon):
     assert "Exchange" not in plan_of(judged)
 
 
+def test_verdicts_do_not_depend_on_how_many_words_are_sent_to_the_tasks(spark):
+    texts = numbered(spark, ["the news " * 50, "nomads nomads café ads"])
+    labels = [(f"http://ads.test/{n}", True) for n in range(5)]
+    labels += [(f"http://cafénews.test/{n}", False) for n in range(20)]
+    labelled = spark.createDataFrame(labels, "url STRING, blocked BOOLEAN")
+    urls = [*["http://nomads.test/"] * 300, "http://theads.test/", "x://CaféNomads/the/the", *URLS]
+    pages = numbered(spark, urls).toDF("page_id", "url")
+
+    def judged(max_words: int) -> list:
+        lexicon = url_filter.fit_lexicon(texts, ["ads"], max_words)
+        model = url_filter.fit_url_model(labelled, lexicon)
+        return sorted(url_filter.judge_urls(pages, {}, model).collect())
+
+    few = judged(10)
+    assert (few[0].words, few[0].verdict) == (["nomads", "test"], "allow")
+    assert few[300].verdict == "block" and few[301].words == ["café", "nomads", "the", "the"]
+    assert few == judged(1_000)
+
+
 def test_a_tie_between_rules_blocks(spark, lexicon):
     pages = numbered(spark, ["http://a.test/bc"]).toDF("page_id", "url")
     rules, model = {"a.test/": "allow", "test/bc": "block"}, url_filter.UrlModel(lexicon, 0.0, {})
