@@ -8,6 +8,7 @@ algorithm (1999) measures the edit distance around each hit. Searching shuffles
 from __future__ import annotations
 
 import string
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,6 +25,12 @@ from coilcast.sources.tables import empty_frame
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
+# How the Unicode names of characters begin in the scripts that put no spaces between words.
+_UNSPACED_SCRIPTS = (
+    *("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI "),
+    *("THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN", "TAI ", "NEW TAI", "JAVANESE", "BALINESE"),
+)
+
 # A benchmark item's id and its normalized text.
 Item = tuple[Any, str]
 
@@ -34,7 +41,8 @@ class Matching:
 
     Attributes:
         error_rate: The character edits that an item may have, as a share of its length.
-        min_item_chars: Shorter items would occur by chance, and match nothing.
+        min_item_chars: Shorter items easily occur by chance, so they match only without edits, and
+            only as whole words in scripts that set words apart.
         block_chars: How many characters of items are sent to the tasks for one pass over the texts.
     """
 
@@ -52,6 +60,16 @@ def normalize(text: str) -> str:
     return " ".join(text.casefold().encode().translate(_PUNCTUATION_TO_SPACE).decode().split())
 
 
+def _is_spaced_word_char(char: str) -> bool:
+    in_word = unicodedata.category(char)[0] in "LMN"
+    return in_word and not unicodedata.name(char, "").startswith(_UNSPACED_SCRIPTS)
+
+
+def _splits_a_word(text: str, at: int) -> bool:
+    """Whether ``at`` lies between two letters, marks or digits of scripts that set words apart."""
+    return 0 < at < len(text) and all(map(_is_spaced_word_char, text[at - 1 : at + 1]))
+
+
 def position_masks(pattern: str) -> dict[str, int]:
     """For each character, a number with one bit set for each place where the pattern has it."""
     masks: dict[str, int] = {}
@@ -84,13 +102,14 @@ def edit_distance_within(masks: dict[str, int], length: int, text: str) -> int:
 class ItemMatcher:
     """Finds the items of one block in normalized texts."""
 
-    def __init__(self, items: list[Item], error_rate: float):
+    def __init__(self, items: list[Item], error_rate: float, min_item_chars: int = 1):
         self._items = items
+        self._min_item_chars = min_item_chars
         self._cuts: list[list[int]] = []
         self._masks: dict[str, dict[str, int]] = {}
         owners: dict[str, dict[int, list[int]]] = {}
         for number, (_, item) in enumerate(items):
-            n_pieces = int(error_rate * len(item)) + 1
+            n_pieces = 1 if len(item) < min_item_chars else int(error_rate * len(item)) + 1
             cuts = [len(item) * piece // n_pieces for piece in range(n_pieces + 1)]
             self._cuts.append(cuts)
             for piece, (start, end) in enumerate(pairwise(cuts)):
@@ -140,6 +159,9 @@ class ItemMatcher:
         """
         item, cuts = self._items[number][1], self._cuts[number]
         n_pieces, origin = len(cuts) - 1, hit_end - cuts[piece + 1]
+        if len(item) < self._min_item_chars:
+            inside_word = _splits_a_word(text, origin) or _splits_a_word(text, hit_end)
+            return (None if inside_word else 0), 0
         width, distance, chars_read = 1, 0, 0
         while width < n_pieces and distance is not None:
             width *= 2
@@ -166,7 +188,7 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[Item]]:
     block, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
         item = normalize(text or "")
-        if len(item) < matching.min_item_chars:
+        if not item:
             continue
         if block and size + len(item) > matching.block_chars:
             yield block
@@ -187,7 +209,7 @@ def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
 
     def search(block: list[Item]) -> Column:
         def start():
-            matcher = ItemMatcher(block, matching.error_rate)
+            matcher = ItemMatcher(block, matching.error_rate, matching.min_item_chars)
             return lambda text: matcher.find(normalize(text))
 
         return per_text(F.col("text"), start, _found_type(benchmark))
@@ -209,7 +231,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """``row_key``, ``item_id`` and ``distance`` of each benchmark item found in each document.
 
     Both sides are compared as ``normalize`` leaves them. An item is found if some part of the
-    document is within its budget of edits, and ``distance`` is that of the nearest part.
+    document is within its budget of edits, and ``distance`` is that of the nearest part. Short
+    items must occur as ``Matching`` says, and one of nothing but ASCII punctuation is empty.
 
     Null and empty items match nothing, and null and empty documents hold no item. Long documents
     are searched whole. Repeated documents and items repeat their rows, and null ids are passed on.

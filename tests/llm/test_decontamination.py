@@ -20,6 +20,10 @@ def plain_distance(pattern: str, text: str) -> int:
     return min(row)
 
 
+def holds(text: str, item: str) -> bool:
+    return item in text if len(item) > 15 else bool(item) and f" {item} " in f" {text} "
+
+
 @given(st.text("abé", min_size=1, max_size=90), st.text("abé", max_size=90))
 def test_bit_parallel_distance_equals_the_table(pattern, text):
     masks = decontamination.position_masks(pattern)
@@ -45,7 +49,7 @@ def test_report_finds_every_verbatim_item(spark, corpus, documents):
     assert Counter(row.doc_id for row in report) == Counter(doc.doc_id for doc in documents)
     assert all(row.contaminated == (row.n_items > 0) == bool(row.items) for row in report)
     texts = [(doc.doc_id, normalize(doc.text or "")) for doc in documents]
-    expected = {(d, i) for d, text in texts for i, item in items if len(item) > 15 and item in text}
+    expected = {(d, i) for d, text in texts for i, item in items if holds(text, item)}
     assert {(r.doc_id, i) for r in report for i, distance in r.items if not distance} == expected
 
 
@@ -60,13 +64,28 @@ def test_edits_count_up_to_the_budget_in_blocks_of_any_size(spark, odd_corpus):
     docs = numbered(spark, [spoilt(budget), spoilt(budget + 1), ITEMS[1].upper(), None, "ka ri"])
     benchmark = read_table(spark, odd_corpus, "benchmark")
     leaks = decontamination.find_leaks(docs, benchmark, Matching(block_chars=300))
-    assert set(bag(leaks, "row_key.doc_id", "item_id", "distance")) == {(0, 0, budget), (2, 1, 0)}
+    expected = {(0, 0, budget), (2, 1, 0), (4, 9, 0)}
+    assert set(bag(leaks, "row_key.doc_id", "item_id", "distance")) == expected
     for matching in (Matching(block_chars=300), Matching()):
         clean = decontamination.drop_contaminated(docs, benchmark, matching)
-        assert sorted(row.doc_id for row in clean.collect()) == [1, 3, 4]
+        assert sorted(row.doc_id for row in clean.collect()) == [1, 3]
     assert "Exchange" not in plan_of(clean)
 
 
+def test_short_items_match_exactly_and_as_whole_words(spark):
+    # Questions made up for the test.
+    items = ["Who wrote Emma?", "中国的首都是哪里", "cat", "कम", "?!"]
+    benchmark = numbered(spark, items).toDF("item_id", "text")
+    leaking = ["Quiz: “WHO wrote  Emma”", "请问中国的首都是哪里呢", "scatter, cat.", "यह कम है"]
+    clean = ["who wrote emmanuel", "who wrote emna", "中国的首都在哪里", "bobcat cat5", "कमी", "?!"]
+    docs = numbered(spark, leaking + clean)
+    leaks = decontamination.find_leaks(docs, benchmark)
+    expected = Counter((n, n, 0) for n in range(len(leaking)))
+    assert bag(leaks, "row_key.doc_id", "item_id", "distance") == expected
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert [row.text for row in sorted(kept.collect())] == clean
+
+
 def test_an_empty_benchmark_drops_nothing(spark, empty_corpus):
     docs = numbered(spark, [ITEMS[0], None])
     benchmark = read_table(spark, empty_corpus, "benchmark")
