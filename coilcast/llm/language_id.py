@@ -21,6 +21,10 @@ UNDETERMINED = "und"
 # How many n-grams the profile of a text and of a language holds.
 TEXT_PROFILE, LANGUAGE_PROFILE = 300, 600
 
+# Random words and other languages in a learned alphabet score up to about a third, by its letters
+# alone. In a script of hundreds of signs, such as Chinese, even clean texts may score no more.
+_ALPHABET_SCORE, _LARGE_SCRIPT_SCORE, _MAX_ALPHABET = 0.38, 0.2, 100
+
 _CODE_BITS, _EDGE = 21, ord(" ")
 _CHARS_AT_ONCE = 1 << 18
 
@@ -129,22 +133,34 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return docs.select("doc_id", F.inline(F.array(profiles.predict(docs["text"]))))
 
 
+def _least_scores(profiles: LanguageProfiles) -> list[float]:
+    """For each language, the score from which a text counts as like it."""
+    letters = profiles.ranks[profiles.grams < 1 << _CODE_BITS]
+    n_letters = (letters < LANGUAGE_PROFILE).sum(axis=0)
+    return np.where(n_letters <= _MAX_ALPHABET, _ALPHABET_SCORE, _LARGE_SCRIPT_SCORE).tolist()
+
+
 def keep_languages(
     docs: DataFrame,
     profiles: LanguageProfiles,
     wanted: Collection[str] | None = None,
-    min_score: float = 0.2,
+    min_score: float | None = None,
 ) -> DataFrame:
     """The rows that ``identify_languages`` puts in a ``wanted`` language with ``min_score``.
 
     By default every learned language is wanted, so what goes is text without letters and text that
     is like none of them. If none was learned, nothing can be compared and only the former goes.
+
+    The default ``min_score`` is 0.38, or 0.2 for a language whose profile has over 100 letters. A
+    few random words can reach it by chance, and so can a close relative of a learned language.
     """
     if not profiles.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
     found = profiles.predict(docs["text"])
     languages = list(profiles.languages if wanted is None else wanted)
-    return docs.where(found["lang_pred"].isin(languages) & (found["score"] >= min_score))
+    defaults = F.map_from_arrays(F.lit(profiles.languages), F.lit(_least_scores(profiles)))
+    least = defaults[found["lang_pred"]] if min_score is None else min_score
+    return docs.where(found["lang_pred"].isin(languages) & (found["score"] >= least))
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+import string
 from collections import Counter
 from zlib import crc32
 
@@ -78,6 +80,31 @@ def test_filter_keeps_wanted_languages_without_a_shuffle(spark, odd_corpus):
         language_id.fit_profiles(labelled, max_languages=2)
 
 
+def test_filter_drops_noise_and_unlearned_languages_in_a_learned_alphabet(spark, sample_dir):
+    # Gibberish, a Finnish and an Indonesian sentence, all made up for the test.
+    rng = random.Random(0)
+    foreign = [
+        *("".join(rng.choices(string.ascii_lowercase + " " * 5, k=n)) for n in (80, 2_000, 20_000)),
+        "Maassa on tuhansia järviä ja laajoja metsiä, joissa ihmiset viettävät kesälomansa.",
+        "Pada pagi hari kami pergi ke pasar untuk membeli sayuran dan buah bersama keluarga.",
+    ]
+    docs = read_table(spark, sample_dir, "documents")
+    profiles = language_id.fit_profiles(docs.where("doc_id % 2 = 0"))
+    assert language_id.keep_languages(numbered(spark, foreign), profiles).count() == 0
+    held_out = docs.where("doc_id % 2 = 1")
+    short = held_out.selectExpr("substring_index(text, ' ', 8) AS text")
+    for clean in (held_out, short):
+        assert language_id.keep_languages(clean, profiles).count() == clean.count()
+
+
+def test_filter_keeps_a_learned_language_with_a_large_script(spark):
+    # Random Chinese signs, made up for the test.
+    rng, signs = random.Random(0), [chr(0x4E00 + n) for n in range(300)]
+    texts = ["".join(rng.choices(signs, [1 / n for n in range(1, 301)], k=80)) for _ in range(200)]
+    docs = numbered(spark, texts).selectExpr("text", "'zh' AS lang")
+    assert language_id.keep_languages(docs, language_id.fit_profiles(docs)).count() == len(texts)
+
+
 def test_a_language_of_nothing_but_copies_is_learned(spark):
     rows = [(prose(n, 40), "north") for n in range(5)] + [(prose(0, 40, "east"), "east")] * 3_000
     docs = spark.createDataFrame(rows, "text STRING, lang STRING")
