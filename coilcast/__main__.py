@@ -34,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     option("--epochs", type=int, default=defaults.epochs, help="passes over the training rows")
     option("--scaler", choices=SCALER_SOURCES, default=defaults.scaler, help="source of scalers")
     option("--output-path", default=DEFAULT_OUTPUT, help="folder for everything the job writes")
+    option("--output-file", help="also deliver the forecast as this one CSV file")
     option("--model-path", help="model store, if not the one in the output folder")
     option("--each-file", action="store_true", help="with --train 0, one run per CSV file")
 
@@ -41,8 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     config = ForecastConfig(epochs=options.pop("epochs"), scaler=options.pop("scaler"))
     if not options.pop("each_file"):
         _run_together(build_session(), config, options)
-    elif options["train"] or config.scaler != defaults.scaler:
-        parser.error("--each-file needs --train 0 and the default scaler")
+    elif options["train"] or options["output_file"] or config.scaler != defaults.scaler:
+        parser.error("--each-file needs --train 0, the default scaler and no --output-file")
     else:
         _run_by_file(build_session(), options)
 
@@ -71,7 +72,7 @@ def _show_losses(mean: float | None, worst: float | None) -> None:
 
 def _run_together(spark: SparkSession, config: ForecastConfig, options: dict[str, Any]) -> None:
     run = run_forecast(spark, config=config, **options)
-    print(f"Forecast {run.models.count()} series into {run.csv_path}")
+    print(f"Forecast {run.models.count()} series into {options['output_file'] or run.csv_path}")
     _show_losses(*run.errors.selectExpr("avg(eval_loss)", "max(eval_loss)").first())
     for reason, count in sorted(run.skipped.groupBy("reason").count().collect()):
         print(f"Skipped {count} series: {reason}")

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# With this Hadoop setting a task's files become visible when the task ends, not when the job does.
+COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+_COPY_BUFFER_BYTES = 2**20
+
 
 def unique_name() -> str:
     return uuid.uuid4().hex[:16]
@@ -27,9 +32,23 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._location.getName()
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_directory(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._location).isDirectory()
+
+    def make(self) -> None:
+        self._files.mkdirs(self._location)
+
     def names(self) -> list[str]:
         """The names of the children, sorted."""
         if not self.exists():
@@ -44,6 +63,31 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, content: bytes) -> Folder:
+        """Make this path a new, small file."""
+        with closing(self._files.create(self._location, False)) as target:
+            target.write(content)
+        return self
+
+    def join_files(self, parts: Sequence[Folder]) -> None:
+        """Make this path a new file of ``parts``, which lie beside it and may be used up.
+
+        A file system that can, such as HDFS, links their blocks without moving a byte. On others
+        the bytes are copied as one stream.
+        """
+        filled = [p._location for p in parts if self._files.getFileStatus(p._location).getLen()]
+        gateway = self.spark.sparkContext._gateway
+        hadoop = gateway.jvm.org.apache.hadoop
+        if filled and self._files.hasPathCapability(self._location, "fs.capability.paths.concat"):
+            sources = gateway.new_array(hadoop.fs.Path, len(filled))
+            sources[:] = filled
+            self._files.concat(self.write_bytes(b"")._location, sources)
+            return
+        with closing(self._files.create(self._location, False)) as target:
+            for part in filled:
+                with closing(self._files.open(part)) as source:
+                    hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
+
     def stage(self, write: Callable[[str], None]) -> Folder:
         """Let ``write`` fill a new hidden child, which readers ignore until it is moved."""
         staged = self / f"_staging/{unique_name()}"
@@ -63,9 +107,9 @@ class Folder:
         return child
 
     @contextmanager
-    def temporary_child(self) -> Iterator[Folder]:
+    def temporary_child(self, hidden: bool = False) -> Iterator[Folder]:
         """Make a new child that is removed when the ``with`` block ends."""
-        child = self / unique_name()
+        child = self / (f"_{unique_name()}" if hidden else unique_name())
         self._files.mkdirs(child._location)
         try:
             yield child
@@ -119,3 +163,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark, path = frame.sparkSession, scratch_path(frame.sparkSession)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def write_by_task(frame: DataFrame, path: str) -> DataFrame:
+    """Write rows that each stand alone, so that those of finished tasks outlive a stopped job.
+
+    On object stores that depends on the configured committer. Returns the rows as written.
+    """
+    frame.write.options(**COMMIT_PER_TASK).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -30,7 +30,7 @@ class Objective:
 
     def __init__(self, network: Network, values: np.ndarray, window: int):
         self.network = network
-        self.values = values.astype(network.parameters.dtype)
+        self.values = values.astype(network.parameters.dtype, copy=False)
         self.lags = np.arange(-window, 0)[:, None]
         self.gradient = Network(network.shape, np.empty_like(network.parameters))
         self.tapes: dict[int, list[_Tape]] = {}

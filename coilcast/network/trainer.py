@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -46,6 +47,27 @@ def shuffled_places(samples: np.ndarray, n_samples: int, seed: int, epochs: rang
     return places.astype(np.int64).reshape(len(epochs), len(samples))
 
 
+def _shuffles(labels: np.ndarray, seed: int, epochs: range) -> Iterator[np.ndarray]:
+    """``labels`` in the order of each epoch, worked out a bounded number of places at a time."""
+    count, together = len(labels), max(_PLACES_AT_ONCE // len(labels), 1)
+    for some in (epochs[at : at + together] for at in range(0, len(epochs), together)):
+        shuffled = np.empty((len(some), count), labels.dtype)
+        for first in range(0, count, _PLACES_AT_ONCE):
+            samples = np.arange(first, min(first + _PLACES_AT_ONCE, count))
+            places = shuffled_places(samples, count, seed, some)
+            np.put_along_axis(shuffled, places, labels[samples], axis=1)
+        yield from shuffled
+
+
+class Progress(NamedTuple):
+    """A trainer's state as it is saved: ``weights`` are in the order of a finished model's."""
+
+    weights: np.ndarray
+    moments: np.ndarray
+    mean_loss: np.ndarray
+    last_batch_loss: np.ndarray
+
+
 class Trainer:
     """A network in training, with its Adam moments and its losses per epoch.
 
@@ -70,18 +92,34 @@ class Trainer:
         parts = [self.network.parameters, self.moments, self.mean_loss, self.last_batch_loss]
         return np.concatenate(parts, axis=None)
 
+    @property
+    def progress(self) -> Progress:
+        losses = (self.mean_loss, self.last_batch_loss)
+        return Progress(self.network.weights(), self.moments.ravel(), *losses)
+
+    def restore(self, progress: Progress) -> None:
+        self.network.parameters[:] = self.network.shape.fuse(progress.weights)
+        self.moments.flat = progress.moments
+        self.mean_loss[:], self.last_batch_loss[:] = progress.mean_loss, progress.last_batch_loss
+
     def run(
-        self, values: np.ndarray, labels: np.ndarray, window: int, epochs: range, shard: int = 0
+        self,
+        values: np.ndarray,
+        labels: np.ndarray,
+        window: int,
+        epochs: range,
+        shard: int = 0,
+        first_step: int = 0,
     ) -> None:
-        """In each epoch, learn to predict every row in ``labels`` once, in shuffled batches."""
+        """In each epoch, learn to predict every row in ``labels`` once, in shuffled batches.
+
+        Updates before ``first_step`` count as made.
+        """
         size, objective = self.config.batch_size, Objective(self.network, values, window)
-        samples, starts = np.arange(len(labels)), range(0, len(labels), size)
-        together, shuffled = max(_PLACES_AT_ONCE // len(labels), 1), np.empty_like(labels)
-        for some in (epochs[at : at + together] for at in range(0, len(epochs), together)):
-            shuffles = shuffled_places(samples, len(labels), self.seed + shard, some)
-            for epoch, places in zip(some, shuffles):
-                shuffled[places] = labels
-                for step, start in enumerate(starts, epoch * len(starts)):
+        starts = range(0, len(labels), size)
+        for epoch, shuffled in zip(epochs, _shuffles(labels, self.seed + shard, epochs)):
+            for step, start in enumerate(starts, epoch * len(starts)):
+                if step >= first_step:
                     self._update(step, len(starts), *objective(shuffled[start : start + size]))
 
     def follow(

@@ -62,7 +62,8 @@ class Panel:
         """One row per series: size, split point, time range, min-max scaler and status.
 
         ``status`` is ``non_finite`` if a value is infinite, ``too_short`` if the training rows
-        do not hold one window and its label, and otherwise ``ok``.
+        do not hold one window and its label, and otherwise ``ok``. ``digest`` is a checksum of the
+        readings.
         """
         return self._summarize(self.readings)
 
@@ -78,6 +79,7 @@ class Panel:
             "count(ts) AS n",
             "min(ts) AS first_ts",
             "max(ts) AS last_ts",
+            f"sum(shiftright(xxhash64({listed(self.order)}), 32)) AS digest",
             f"array({listed(f'min({value})' for value in self.values)}) AS lo",
             f"array({listed(f'max({value})' for value in self.values)}) AS hi",
         )

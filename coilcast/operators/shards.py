@@ -36,8 +36,64 @@ _SHARDS_PER_TASK = 16
 # Series that one task ranks by size when the work is divided.
 _SERIES_PER_RANKING = 100_000
 
-# The fixed cost of a batch, expressed in samples.
-_BATCH_OVERHEAD = 12
+# The fixed cost of a batch and the cost of a series' epoch, expressed in samples.
+BATCH_OVERHEAD = 12
+EPOCH_COST = f"(n_samples + {BATCH_OVERHEAD} * n_batches)"
+
+
+def with_sample_counts(panel: Panel, series: DataFrame) -> DataFrame:
+    """Add each series' ``n_samples`` and ``n_batches`` per epoch, and its own ``seed``."""
+    return series.selectExpr(
+        "*",
+        "split - in_window AS n_samples",
+        f"ceil((split - in_window) / {panel.config.batch_size}) AS n_batches",
+        f"xxhash64({panel.config.seed}L, {listed(panel.keys)}) AS seed",
+    )
+
+
+def balanced_tasks(
+    series: DataFrame,
+    keys: Sequence[str],
+    cost: str,
+    n_series: int,
+    n_samples: int,
+    n_cohorts: int = 1,
+    in_all: str = "false",
+) -> DataFrame:
+    """Deal ``series`` into equally costly cohorts, and add their ``_cohort`` and their ``task``.
+
+    Training time follows the number of samples, which hashing would spread unevenly. Series are
+    instead ranked by ``cost`` and cut into tasks that shrink steadily, so the long ones start first
+    and short ones fill the end. Those that are ``in_all`` cohorts have cohort -1 and come first.
+    """
+    rankings, slots = _task_grid(series, n_series, n_samples)
+    largest_first = f"ORDER BY _in_all DESC, _cost DESC, {listed(keys)}"
+    ranking, cohort = "PARTITION BY _ranking", "PARTITION BY _ranking, _cohort"
+    ahead = f"sum(_cost) OVER ({cohort} {largest_first}) - _cost"
+    left = f"greatest(1 - ({ahead}) / sum(_cost) OVER ({cohort}), 0)"
+    turn = f"dense_rank() OVER ({cohort} ORDER BY _slot) - 1"
+    return (
+        series.selectExpr(
+            "*", f"pmod(seed, {rankings}) AS _ranking", f"{cost} AS _cost", f"{in_all} AS _in_all"
+        )
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({ranking} {largest_first}) - 1 AS _rank",
+            f"count_if(_in_all) OVER ({ranking}) AS _n_first",
+        )
+        .selectExpr("*", f"if(_in_all, -1, (_rank - _n_first) % {n_cohorts}) AS _cohort")
+        .selectExpr("*", f"floor({slots} * (1 - sqrt({left}))) AS _slot")
+        .selectExpr("*", f"{turn} + if(_in_all, 0, least(_n_first, {slots})) AS _turn")
+        .selectExpr(*series.columns, "_cohort", f"int(_turn * {rankings} + _ranking) AS task")
+    )
+
+
+def _task_grid(series: DataFrame, n_series: int, n_samples: int) -> tuple[int, int]:
+    """Into how many rankings the series are hashed, and into how many tasks each is cut."""
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    wanted = min(max(_TASKS_PER_CORE * cores, n_samples // _SAMPLES_PER_TASK), MAX_TASKS)
+    rankings = n_series // _SERIES_PER_RANKING + 1
+    return rankings, math.ceil(wanted / rankings)
 
 
 def shard_count(n_batches: str, config: ForecastConfig) -> str:
@@ -45,13 +101,12 @@ def shard_count(n_batches: str, config: ForecastConfig) -> str:
 
 
 def pack_shards(panel: Panel, runs: DataFrame, model_keys: Sequence[str], shard: str) -> DataFrame:
-    """One row per shard: channel-major ``values``, their ``positions`` and ``labelled`` flags."""
+    """One row per shard: channel-major ``values``, and which of them are ``labelled``."""
     order = [*(key for key in panel.keys if key not in model_keys), "block", "pos"]
     packed = f"sort_array(collect_list(struct({listed([*order, 'own', *panel.values])}))) AS packed"
     return aggregate(runs, [*model_keys, f"{shard} AS shard"], packed).selectExpr(
         *model_keys,
         "shard",
-        "packed.pos AS positions",
         "packed.own AS labelled",
         f"array({listed(f'packed.{value}' for value in panel.values)}) AS values",
     )
@@ -70,18 +125,10 @@ class Workload:
     @classmethod
     def of(cls, panel: Panel, series: DataFrame) -> Workload:
         """``series`` holds one row per series and ``in_window``, with ``split`` and a scaler."""
-        config, samples = panel.config, "(split - in_window)"
-        batches = f"ceil({samples} / {config.batch_size})"
-        fits = f"{samples} <= {config.max_resident_samples}"
-        models = materialize(
-            series.selectExpr(
-                "*",
-                f"{samples} AS n_samples",
-                f"{batches} AS n_batches",
-                f"if({fits}, 1, {shard_count(batches, config)}) AS n_shards",
-                f"xxhash64({config.seed}L, {listed(panel.keys)}) AS seed",
-            )
-        )
+        config = panel.config
+        shards = f"if(n_samples <= {config.unsharded_samples}, 1, {shard_count('n_batches', config)})"
+        sized = with_sample_counts(panel, series)
+        models = materialize(sized.selectExpr("*", f"{shards} AS n_shards"))
         totals = models.selectExpr(
             "count_if(n_shards = 1)",
             "coalesce(sum(n_samples) FILTER (WHERE n_shards = 1), 0)",
@@ -97,42 +144,22 @@ class Workload:
     def divided_models(self) -> DataFrame:
         return self.models.where("n_shards > 1")
 
-    def divided_shards(self, *carry: str) -> DataFrame:
+    def divided_shards(self) -> DataFrame:
         """The shards of ``divided_models``, written out because every update reads them."""
-        return materialize(self._shards(self.divided_models, self.panel.config.batch_size, *carry))
+        return materialize(self._shards(self.divided_models, self.panel.config.batch_size))
 
     def whole_series(self) -> DataFrame:
-        """The single-shard models, each joined to its samples, in partitions balanced by cost.
-
-        Training time follows the number of samples, which hashing would spread unevenly. Series
-        are instead ranked by cost and cut into tasks that shrink steadily, so the long ones start
-        first and short ones fill the end.
-        """
-        cores = self.panel.spark.sparkContext.defaultParallelism
-        wanted = max(_TASKS_PER_CORE * cores, self.whole_samples // _SAMPLES_PER_TASK)
-        rankings = self.n_whole // _SERIES_PER_RANKING + 1
-        slots = math.ceil(min(wanted, MAX_TASKS) / rankings)
-        largest_first = f"PARTITION BY _ranking ORDER BY _cost DESC, {listed(self.keys)}"
-        ahead = f"sum(_cost) OVER ({largest_first}) - _cost"
-        done = f"({ahead}) / sum(_cost) OVER (PARTITION BY _ranking)"
-        turn = "dense_rank() OVER (PARTITION BY _ranking ORDER BY _slot) - 1"
-        models = self.models.where("n_shards = 1")
-        assigned = (
-            models.selectExpr(
-                "*",
-                f"pmod(seed, {rankings}) AS _ranking",
-                f"n_samples + {_BATCH_OVERHEAD} * n_batches AS _cost",
-            )
-            .selectExpr("*", f"floor({slots} * (1 - sqrt(1 - {done}))) AS _slot")
-            .selectExpr(*models.columns, f"int(({turn}) * {rankings} + _ranking) AS task")
-        )
+        """The single-shard models, each joined to its samples, in partitions balanced by cost."""
+        models, size = self.models.where("n_shards = 1"), (self.n_whole, self.whole_samples)
+        assigned = balanced_tasks(models, self.keys, EPOCH_COST, *size).drop("_cohort")
         joined = self._shards(models, "n").join(assigned.hint("merge"), self.keys)
-        return joined.repartitionById(min(slots * rankings, self.n_whole or 1), F.col("task"))
+        n_tasks = min(math.prod(_task_grid(models, *size)), self.n_whole or 1)
+        return joined.repartitionById(n_tasks, F.col("task"))
 
-    def _shards(self, models: DataFrame, run_length: int | str, *carry: str) -> DataFrame:
-        rows = scale_rows(self.panel, models, "in_window", "n_shards", *carry)
+    def _shards(self, models: DataFrame, run_length: int | str) -> DataFrame:
+        rows = scale_rows(self.panel, models, "in_window", "n_shards")
         runs = overlapping(rows, run_length, "in_window", TRAINING_LABELS)
-        return pack_shards(self.panel, runs, [*self.keys, *carry], "block % n_shards")
+        return pack_shards(self.panel, runs, self.keys, "block % n_shards")
 
 
 def sum_over_shards(

@@ -17,8 +17,8 @@ Record = SimpleNamespace
 Columns = dict[str, Any]
 Answer = tuple[Record, Columns]
 
-# Result rows that a task gathers before it hands them to Spark.
-_HELD_ROWS = 16_384
+# Result rows, and bytes of them, that a task gathers before it hands them to Spark.
+_HELD_ROWS, _HELD_BYTES = 16_384, 16 * 2**20
 
 
 def map_records(
@@ -67,13 +67,15 @@ def map_record_stream(
         return pa.RecordBatch.from_arrays(kept + made, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_rows = [], 0
+        held, n_rows, n_bytes = [], 0, 0
         for row, result in task(records(batches)):
-            if held and (n_rows >= _HELD_ROWS or row.source_batch is not held[0][0].source_batch):
+            is_full = n_rows >= _HELD_ROWS or n_bytes >= _HELD_BYTES
+            if held and (is_full or row.source_batch is not held[0][0].source_batch):
                 yield assemble(held)
-                held, n_rows = [], 0
+                held, n_rows, n_bytes = [], 0, 0
             held.append((row, result))
             n_rows += len(result[added_fields[0].name])
+            n_bytes += sum(np.asarray(result[field.name]).nbytes for field in added_fields)
         if held:
             yield assemble(held)
 

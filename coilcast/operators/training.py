@@ -1,9 +1,8 @@
 """Train one network per series, or one for the whole fleet.
 
 Every series is learnt by sequential mini-batch Adam, in an order that depends only on its keys, the
-epoch and its number of samples. A series of up to ``max_resident_samples`` is held by its task. A
-longer one stays in shards, from which many tasks put its batches together for the one that makes
-the updates. The network is the same either way, and other series change nothing.
+epoch and its number of samples. The work goes in saved legs; see ``timetable`` and ``legs``. The
+network is the same however it is divided or interrupted, and other series change nothing.
 
 Only the network for the whole fleet is learnt by shards that average their results (local SGD:
 McMahan et al., 2017; Stich, 2019).
@@ -11,65 +10,102 @@ McMahan et al., 2017; Stich, 2019).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from functools import partial
-from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coilcast.folders import materialize
+from coilcast.folders import materialize, scratch_path
 from coilcast.functions.text import listed, string_array
-from coilcast.network.trainer import Trainer, shuffled_places
+from coilcast.network.trainer import Trainer
 from coilcast.operators.blocks import overlapping
-from coilcast.operators.grouping import aggregate
+from coilcast.operators.legs import advance, pieces_by_leg
 from coilcast.operators.models import NETWORK_COLUMNS
 from coilcast.operators.panel import Panel
 from coilcast.operators.scaling import scale_rows
 from coilcast.operators.shards import (
-    MAX_TASKS,
     TRAINING_LABELS,
-    Workload,
     pack_shards,
     shard_count,
     sum_over_shards,
+    with_sample_counts,
 )
-from coilcast.operators.tasks import Answer, Columns, Record, map_record_stream, map_records
+from coilcast.operators.tasks import Columns, Record, map_records
+from coilcast.operators.timetable import Timetable
 from coilcast.session import side_by_side
 from coilcast.settings import ForecastConfig
+from coilcast.sources.journal import Journal
 
 _FITTED_SCHEMA = "weights ARRAY<FLOAT>, mean_loss ARRAY<DOUBLE>, last_batch_loss ARRAY<DOUBLE>"
 
-# Spare tasks make it unlikely that hashing lets one long series wait for another.
-_TASKS_PER_LONG_SERIES = 4
-
-# Under fair scheduling, a pool of their own lets the legs of long series pass queued short ones.
-_LONG_SERIES_POOL = "coilcast-long-series"
+# Under fair scheduling, a pool of their own lets a leg's reports pass the tasks of the next.
+_REPORT_POOL = "coilcast-reports"
 
 
 def fit_models(
-    panel: Panel, series: DataFrame, write: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    panel: Panel,
+    series: DataFrame,
+    write: Callable[[DataFrame], object] | None = None,
+    journal: Journal | None = None,
+    watch: Callable[[DataFrame, bool], object] | None = None,
+    until_epoch: int | None = None,
 ) -> DataFrame:
     """Train a network for each row of ``series``, a selection of ``panel.series``.
 
-    The rows gain ``channels``, the network's columns and the per-epoch arrays ``mean_loss`` and
-    ``last_batch_loss``. ``write`` stores such rows and reads them back. Short and long series are
-    trained side by side and written apart, so the cluster does not wait for a long one's serial
-    updates. Without ``write``, short series are trained whenever the result is computed.
-    """
-    work = Workload.of(panel, series)
-
-    def short_series() -> DataFrame:
-        return write(_described(panel, _fit_held(work)))
+    Returns the finished ones. They gain ``channels``, the network's columns, ``n_updates`` and the
+    per-epoch arrays ``mean_loss`` and ``last_batch_loss``.
 
-    def long_series() -> DataFrame:
-        panel.spark.sparkContext.setLocalProperty("spark.scheduler.pool", _LONG_SERIES_POOL)
-        return write(_described(panel, _fit_streamed(work)))
-
-    if not work.n_shards:
-        return short_series()
-    long, short = side_by_side(panel.spark, long_series, short_series)
-    return long.unionByName(short)
+    Args:
+        write: Stores such rows. It gets each once, when the leg that finished it has ended.
+        journal: Where legs are saved, and from where earlier progress is taken up. By default it
+            lasts as long as the application.
+        watch: Gets the networks of each leg, with their ``updates_before`` it, and whether they
+            were taken up from an earlier sitting, in which case it may have seen them before.
+        until_epoch: The epoch after which this sitting leaves the networks in the journal.
+    """
+    spark, epochs = panel.spark, panel.config.epochs
+    journal = journal or Journal(spark, scratch_path(spark))
+    started = materialize(journal.recall(panel, with_sample_counts(panel, described(panel, series))))
+    timetable = Timetable.plan(panel, started, min(epochs, until_epoch or epochs))
+
+    def finished(networks: DataFrame) -> DataFrame:
+        done = networks.where(f"n_updates = {epochs} * n_batches")
+        return done.select(started.columns).drop("moments")
+
+    def reports(networks: DataFrame, some_end: bool, recalled: bool = False) -> list[Callable]:
+        due = [partial(watch, networks, recalled)] if watch else []
+        due += [partial(write, finished(networks))] if write and some_end else []
+        return [partial(_in_report_pool, panel, report) for report in due]
+
+    pending, going = [], None
+    if journal.has_earlier_legs:
+        pending = reports(started.selectExpr("*", "0L AS updates_before"), True, recalled=True)
+    with closing(pieces_by_leg(panel, timetable)) as all_pieces:
+        for leg, pieces in enumerate(all_pieces):
+            networks = _networks_in(timetable, leg, going)
+            save_leg = partial(journal.write, leg, advance(panel, timetable, leg, networks, pieces))
+            *_, going = side_by_side(spark, *pending, save_leg)
+            pending = reports(going, leg in timetable.last_legs)
+    side_by_side(spark, *pending)
+    models = finished(journal.this_sitting(going.schema.toDDL()))
+    return models.unionByName(finished(started)) if journal.has_earlier_legs else models
+
+
+def _networks_in(timetable: Timetable, leg: int, last_leg: DataFrame | None) -> DataFrame:
+    """Those that begin in ``leg``, and those that the last one left unfinished."""
+    entering = timetable.series.where(f"first_leg = {leg}")
+    if last_leg is None:
+        return entering
+    going_on = last_leg.where(f"last_leg >= {leg}").select(entering.columns)
+    return going_on.union(entering) if leg < timetable.n_cohorts else going_on
+
+
+def _in_report_pool(panel: Panel, report: Callable[[], object]) -> None:
+    panel.spark.sparkContext.setLocalProperty("spark.scheduler.pool", _REPORT_POOL)
+    report()
 
 
 def fit_shared_model(panel: Panel, series: DataFrame) -> DataFrame:
@@ -91,7 +127,7 @@ def fit_shared_model(panel: Panel, series: DataFrame) -> DataFrame:
     runs = overlapping(rows, config.batch_size, "in_window", TRAINING_LABELS)
     mixed = f"pmod(xxhash64({listed(panel.keys)}, block), {n_shards})"
     shards = materialize(pack_shards(panel, runs, ["scope"], mixed))
-    return _described(panel, _fit_by_averaging(panel, shards, model, ["scope"], n_shards))
+    return described(panel, _fit_by_averaging(panel, shards, model, ["scope"], n_shards))
 
 
 def with_shared_model(series: DataFrame, model: DataFrame) -> DataFrame:
@@ -114,92 +150,17 @@ def training_curves(models: DataFrame, config: ForecastConfig, *carry: str) -> D
     )
 
 
-def _described(panel: Panel, fitted: DataFrame) -> DataFrame:
-    return fitted.selectExpr(
-        "*",
-        f"{string_array(panel.channels)} AS channels",
-        f"{panel.config.hidden_size} AS hidden_size",
-        f"{panel.config.n_layers} AS n_layers",
-    )
-
-
-def _fit_held(work: Workload) -> DataFrame:
-    return map_records(
-        work.whole_series(),
-        partial(_fit_whole, work.panel.config),
-        ["labelled", "values", "in_window", "seed"],
-        work.models.columns,
-        _FITTED_SCHEMA,
+def described(panel: Panel, series: DataFrame) -> DataFrame:
+    """Add the ``channels`` and the size of the networks that the panel's settings call for."""
+    return series.withColumns(
+        {
+            "channels": F.expr(string_array(panel.channels)),
+            "hidden_size": F.lit(panel.config.hidden_size),
+            "n_layers": F.lit(panel.config.n_layers),
+        }
     )
 
 
-def _fit_streamed(work: Workload) -> DataFrame:
-    """Train the long series, in legs of ``checkpoint_updates`` after which their states are saved.
-
-    A task thus gets a bounded number of batches per series, and holds few of them at a time. A lost
-    executor costs one leg at most.
-    """
-    config, n_channels, keys = work.panel.config, len(work.panel.channels), work.keys
-    sizes, columns = ["seed", "n_samples", "n_batches"], work.models.columns
-    shards = work.divided_shards(*sizes)
-    models = work.divided_models.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS state")
-    n_series, most_batches = models.selectExpr("count(*)", "max(n_batches)").first()
-    tasks = min(_TASKS_PER_LONG_SERIES * n_series, MAX_TASKS)
-    for first in range(0, most_batches * config.epochs, config.checkpoint_updates):
-        samples = map_record_stream(
-            shards.where(f"n_batches * {config.epochs} > {first}"),
-            partial(_deal_samples, config, first),
-            ["positions", "labelled", "values", "in_window", *sizes],
-            keys,
-            "step BIGINT, pos BIGINT, x ARRAY<FLOAT>",
-        )
-        packed = "flatten(sort_array(collect_list(struct(pos, x))).x) AS values"
-        stream = models.selectExpr("*", "-1L AS step").unionByName(
-            aggregate(samples, [*keys, "step"], packed), allowMissingColumns=True
-        )
-        advanced = map_record_stream(
-            stream.repartition(tasks, *keys).sortWithinPartitions(*keys, "step"),
-            partial(_follow_batches, config, n_channels, first),
-            ["step", "values", "state", "in_window", *sizes],
-            columns,
-            "state ARRAY<DOUBLE>",
-        )
-        models = materialize(advanced)
-    return _from_states(work.panel, models, columns)
-
-
-def _leg(config: ForecastConfig, first: int, n_batches: int) -> range:
-    """The steps that a series takes in the leg that begins with step ``first``."""
-    return range(first, min(first + config.checkpoint_updates, n_batches * config.epochs))
-
-
-def _deal_samples(config: ForecastConfig, first: int, shards: Iterator[Record]) -> Iterator[Answer]:
-    """Each use of a sample in the leg: its ``step``, its place in the batch and its rows."""
-    for shard in shards:
-        leg, labels = _leg(config, first, shard.n_batches), np.flatnonzero(shard.labelled)
-        epochs = range(leg[0] // shard.n_batches, leg[-1] // shard.n_batches + 1)
-        numbers = shard.positions[labels] - shard.in_window
-        rows = shard.values.T.astype(np.float32)[labels[:, None] + np.arange(-shard.in_window, 1)]
-        rows = rows.reshape(len(labels), -1)
-        shuffles = shuffled_places(numbers, shard.n_samples, shard.seed, epochs)
-        for epoch, batch, place in zip(epochs, *np.divmod(shuffles, config.batch_size)):
-            step = epoch * shard.n_batches + batch
-            due = (leg.start <= step) & (step < leg.stop)
-            yield shard, {"step": step[due], "pos": place[due], "x": rows[due]}
-
-
-def _follow_batches(
-    config: ForecastConfig, n_channels: int, first: int, stream: Iterator[Record]
-) -> Iterator[Answer]:
-    """In the stream, each model is followed by its batches of the leg, in order."""
-    for model in stream:
-        trainer = Trainer(n_channels, config, model.seed, model.state)
-        own = islice(stream, len(_leg(config, first, model.n_batches)))
-        batches = ((batch.step, batch.values.reshape(-1, n_channels)) for batch in own)
-        trainer.follow(batches, model.in_window, model.n_batches)
-        yield model, {"state": [trainer.state]}
-
-
 def _fit_by_averaging(
     panel: Panel, shards: DataFrame, models: DataFrame, keys: Sequence[str], n_shards: int
 ) -> DataFrame:
@@ -226,13 +187,6 @@ def _from_states(panel: Panel, models: DataFrame, keep: Sequence[str]) -> DataFr
     )
 
 
-def _fit_whole(config: ForecastConfig, series: Record) -> Columns:
-    trainer = Trainer(len(series.values), config, series.seed)
-    labels = np.flatnonzero(series.labelled)
-    trainer.run(series.values, labels, series.in_window, range(config.epochs))
-    return _fitted(trainer)
-
-
 def _advance_shard(config: ForecastConfig, epochs: range, shard: Record) -> np.ndarray:
     """Train on from the last average and return the state, weighted by the shard's share."""
     trainer = Trainer(len(shard.values), config, shard.seed, shard.state)

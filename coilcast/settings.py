@@ -25,10 +25,11 @@ SCALER_SOURCES = ("all", "train", "stored")
 
 # Columns that the operators put beside the keys, so a key cannot be called any of these.
 _WORKING_COLUMNS = frozenset(
-    "actual age block channel channels epoch error expected feature gap hi highest horizon kind "
-    "lane latest layer leg level levels lo load lowest moments n outcomes own part period pos "
-    "predicted prediction previous scenario scope seed shard span split start state status step "
-    "task times total ts values wanted weights x y".split()
+    "actual age block channel channels course digest epoch error expected feature fingerprint gap "
+    "held hi highest horizon kind lane latest layer leg level levels lo load lowest moments n "
+    "outcome outcomes own part period piece pos predicted prediction previous scenario scope seed "
+    "shard slots span split start state status step task times total ts values wanted weights "
+    "x y".split()
 )
 
 
@@ -97,10 +98,12 @@ class ForecastConfig:
         cadence: The schedule that dates forecasts. If unset, it is inferred per series.
         tail_windows: How many windows of recent rows show a series' schedule.
         decay: Factor applied to the learning rate every ``decay_epochs`` epochs.
-        max_resident_samples: The most training samples of a series that a task holds at once. A
-            longer series is stored in shards and streamed, which gives the same network.
-        shard_samples: Samples per shard.
-        checkpoint_updates: Updates after which the state of a streamed series is saved.
+        max_resident_bytes: The most bytes of a series' training data that a task holds at once. A
+            larger series is streamed, which gives the same network.
+        checkpoint_updates: About how many updates a series makes before its state is saved. One
+            that is held finishes at least an epoch.
+        unsharded_samples: The most samples of a series that one task fine-tunes by itself.
+        shard_samples: Samples per shard, and rows per stored block of training data.
         sync_epochs: Epochs after which the shards of a network for the whole fleet are averaged.
     """
 
@@ -118,9 +121,10 @@ class ForecastConfig:
     decay: float = 0.9
     decay_epochs: int = 20
     seed: int = 1230
-    max_resident_samples: int = 16_384
-    shard_samples: int = 2_048
+    max_resident_bytes: int = 128 * 2**20
     checkpoint_updates: int = 4_096
+    unsharded_samples: int = 16_384
+    shard_samples: int = 2_048
     sync_epochs: int = 20
 
     def __post_init__(self) -> None:
@@ -135,9 +139,10 @@ class ForecastConfig:
             "learning_rate",
             "decay",
             "decay_epochs",
-            "max_resident_samples",
-            "shard_samples",
+            "max_resident_bytes",
             "checkpoint_updates",
+            "unsharded_samples",
+            "shard_samples",
             "sync_epochs",
         ):
             if not getattr(self, name) > 0:
@@ -151,6 +156,12 @@ class ForecastConfig:
     def tail_rows(self) -> int:
         return self.tail_windows * self.window
 
+    @property
+    def recipe(self) -> tuple:
+        """The settings that decide which network is learnt from given samples."""
+        rates = (self.learning_rate, self.decay, self.decay_epochs)
+        return (self.hidden_size, self.n_layers, self.epochs, self.batch_size, *rates, self.seed)
+
     def rate_in(self, epoch: int) -> float:
         """The learning rate of an epoch, counting from 0."""
         return self.learning_rate * self.decay ** (epoch // self.decay_epochs)

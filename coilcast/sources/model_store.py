@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coilcast.folders import Folder, unique_name
+from coilcast.folders import Folder, unique_name, write_by_task
 from coilcast.functions.text import listed, literal
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.models import current_models
@@ -24,9 +24,6 @@ _SAVE_SCHEMA = """model_id BIGINT, model_version BIGINT, saved_at TIMESTAMP_NTZ,
     channels ARRAY<STRING>, hidden_size INT, n_layers INT,
     lo ARRAY<DOUBLE>, span ARRAY<DOUBLE>, weights ARRAY<FLOAT>, in_window INT"""
 
-# With this Hadoop setting a task's file becomes visible when the task ends, not when the job does.
-_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 
 class ModelStore:
     """The saves of series whose key columns are declared in ``key_schema``."""
@@ -96,13 +93,10 @@ class ModelStore:
     def save(self, models: DataFrame) -> DataFrame:
         """Write reserved ``models`` and return them, with all their columns, as written.
 
-        Each save stands alone, so tasks commit one by one: if training stops, the models that were
-        finished are in the store. On object stores that depends on the configured committer.
+        Each save stands alone, so tasks commit one by one, and a stop loses none that was written.
         """
-        path = f"{self.folder.path}/load={unique_name()}"
         stamped = self._typed(models.withColumn("saved_at", F.expr("localtimestamp()")))
-        stamped.write.options(**_COMMIT_PER_TASK).parquet(path)
-        return self.spark.read.schema(stamped.schema).parquet(path)
+        return write_by_task(stamped, f"{self.folder.path}/load={unique_name()}")
 
     def _typed(self, saves: DataFrame) -> DataFrame:
         types = {field.name: field.dataType.simpleString() for field in self.schema}
