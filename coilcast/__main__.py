@@ -28,6 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     option("input_path", help="CSV file or folder, or a Parquet table")
     option("--features", default="", help="sensors read besides the target, separated by spaces")
     option("--target", default=TARGET, help="the sensor to forecast")
+    option("--tiebreak", help="column that orders equal times; line_no keeps a CSV file's order")
     option("--window", type=int, help=f"rows per window; a saved model's own or {defaults.window}")
     option("--steps", type=int, default=defaults.horizon, help="how far to forecast")
     option("--train", type=int, choices=(0, 1), default=1, help="0 uses the saved models")
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run_by_file(spark: SparkSession, options: dict[str, Any]) -> None:
     window = ForecastConfig.window if options["window"] is None else options["window"]
     config, out = ForecastConfig(window=window, horizon=options["steps"]), options["output_path"]
-    spec = coil_spec(options["features"], options["target"])
+    spec = coil_spec(options["features"], options["target"], options["tiebreak"])
     runs = run_each_file(spark, options["input_path"], out, options["model_path"], spec, config)
     published, refused, *losses = runs.selectExpr(
         "count_if(status = 'published')",
@@ -59,7 +60,7 @@ def _run_by_file(spark: SparkSession, options: dict[str, Any]) -> None:
         "avg(mean_eval_loss)",
         "max(mean_eval_loss)",
     ).first()
-    print(f"Published {published} files into {out}/forecast_csv/current")
+    print(f"Published {published} files; {out}/forecast_csv/manifest names their folders")
     _show_losses(*losses)
     if refused:
         print(f"Refused {refused} files; {out}/input/incomplete_files lists what they lack")

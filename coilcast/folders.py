@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,14 @@ def unique_name() -> str:
     return uuid.uuid4().hex[:16]
 
 
+class Extent(NamedTuple):
+    """What lies at and below a path."""
+
+    n_files: int
+    n_folders: int
+    n_bytes: int
+
+
 class Folder:
     """A path on a Hadoop file system. Spark's readers skip children named with an underscore."""
 
@@ -46,6 +55,11 @@ class Folder:
     def is_directory(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._location).isDirectory()
 
+    def extent(self) -> Extent:
+        """Totals that the file system adds up by itself."""
+        summary = self._files.getContentSummary(self._location)
+        return Extent(summary.getFileCount(), summary.getDirectoryCount(), summary.getLength())
+
     def make(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -155,12 +169,14 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into shared storage, where it outlives any executor.
 
-    The result has no lineage, prunes columns, and gives the optimizer its true size.
+    The result has no lineage, prunes columns, and gives the optimizer its true size. It belongs to
+    the session ``spark``, by default the frame's own.
     """
-    spark, path = frame.sparkSession, scratch_path(frame.sparkSession)
+    spark = spark or frame.sparkSession
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

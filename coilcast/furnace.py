@@ -29,11 +29,14 @@ SENSORS = (
 EXPORT_SPELLINGS = {"ts": "Timestamp", "feed_c2h6": "feed_C2H6"}
 
 
-def coil_spec(features: Sequence[str] | str = FEATURES, target: str = TARGET) -> SeriesSpec:
-    """Coil series with the given channels, named in either the table or the export spelling."""
+def coil_spec(
+    features: Sequence[str] | str = FEATURES, target: str = TARGET, tiebreak: str | None = None
+) -> SeriesSpec:
+    """Coil series with the given columns, named in either the table or the export spelling."""
     column = {spelling: name for name, spelling in EXPORT_SPELLINGS.items()}
-    names = features.split() if isinstance(features, str) else features
-    return SeriesSpec(KEYS, "ts", [column.get(n, n) for n in names], column.get(target, target))
+    given = [*(features.split() if isinstance(features, str) else features), target, tiebreak]
+    *features, target, tiebreak = (column.get(name, name) for name in given)
+    return SeriesSpec(KEYS, "ts", features, target, tiebreak)
 
 
 STANDARD = coil_spec()

@@ -68,19 +68,27 @@ def looking_back(
 
 
 def packed_blocks(
-    panel: Panel, per_series: DataFrame, stretch: Stretch, size: int | None = None
+    panel: Panel,
+    per_series: DataFrame,
+    stretch: Stretch,
+    size: int | None = None,
+    reach: int | None = None,
 ) -> DataFrame:
     """One row per block of ``stretch`` and matching row of ``per_series``, which must hold ``n``.
 
     A block has its ``times`` and channel-major ``values`` as arrays. They begin at position
-    ``start``, up to a window before ``first_own``, the block's own first position.
+    ``start``, up to ``reach`` rows before ``first_own``, the block's own first position. By default
+    that is the series' window.
 
     If all series are short, the shuffle that ordered them also serves the packing and the join.
     Otherwise their blocks are dealt over lanes by one more, and a ``per_series`` row (a model, say)
     is copied once per lane. It is never copied per reading, and never broadcast.
     """
     size, census = size or packed_block_rows(panel.spark), panel.census
-    rows, on = overlapping(panel.rows, size, panel.config.window, stretch), panel.keys
+    rows, overlap = panel.rows, reach or panel.config.window
+    if reach is None and panel.own_windows is not None:
+        rows, overlap = census.join(rows, panel.own_windows, "left"), f"nvl(in_window, {overlap})"
+    rows, on = overlapping(rows, size, overlap, stretch), panel.keys
     if census.largest > _FEW_BLOCKS * size:
         on = [*on, "lane"]
         used_lanes = f"explode(sequence(0L, least((n - 1) DIV {size}, {census.lanes - 1}))) AS lane"
@@ -92,7 +100,7 @@ def packed_blocks(
         [*on, "block"],
         "min(pos) AS start",
         "min(pos) FILTER (WHERE own) AS first_own",
-        f"sort_array(collect_list(struct(pos, {listed(panel.order)}))) AS packed",
+        f"sort_array(collect_list(struct(pos, ts, {listed(panel.values)}))) AS packed",
     ).selectExpr(
         *on,
         "block",

@@ -1,7 +1,8 @@
 """From a table of raw readings to the columns and rows that can be forecast.
 
 Inside the library a reading is its key columns, a zone-less time ``ts`` and its channels as the
-doubles ``v0``, ``v1``, ... Positions rather than names let a target also serve as a feature.
+doubles ``v0``, ``v1``, ... Positions rather than names let a target also serve as a feature. A
+column that breaks ties of time is called ``_tie``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ def value_columns(channels: Sequence[str]) -> list[str]:
     return [f"v{index}" for index in range(len(channels))]
 
 
+def time_columns(spec: SeriesSpec) -> list[str]:
+    """What orders a series before its values do."""
+    return ["ts", "_tie"] if spec.tiebreak else ["ts"]
+
+
 def named_channels(channels: Sequence[str], template: str = "v{}") -> list[str]:
     """Expressions that give channels their names back; ``template`` gets each one's position."""
     return [f"{template.format(index)} AS {quoted(name)}" for index, name in enumerate(channels)]
@@ -36,6 +42,7 @@ def select_channels(table: DataFrame, spec: SeriesSpec, carry: Sequence[str] = (
     return table.selectExpr(
         *spec.keys,
         f"{quoted(spec.time)} AS ts",
+        *([f"{quoted(spec.tiebreak)} AS _tie"] if spec.tiebreak else []),
         *[f"double({quoted(name)}) AS v{index}" for index, name in enumerate(spec.channels)],
         *carry,
     )

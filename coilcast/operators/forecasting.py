@@ -84,24 +84,15 @@ def roll_out(origins: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def forecast(
-    panel: Panel,
-    served: DataFrame,
-    carry: Sequence[str] = (),
-    dated: bool = True,
-    mixed_windows: bool = False,
+    panel: Panel, served: DataFrame, carry: Sequence[str] = (), dated: bool = True
 ) -> DataFrame:
-    """Forecast the series in ``served`` from their latest windows; see ``roll_out``.
-
-    With ``mixed_windows``, a series' ``in_window`` may be shorter than the panel's.
-    """
-    return roll_out(served_origins(panel, served, dated, mixed_windows), [*panel.keys, *carry])
+    """Forecast the series in ``served`` from their latest windows; see ``roll_out``."""
+    return roll_out(served_origins(panel, served, dated), [*panel.keys, *carry])
 
 
-def served_origins(
-    panel: Panel, served: DataFrame, dated: bool = True, mixed_windows: bool = False
-) -> DataFrame:
+def served_origins(panel: Panel, served: DataFrame, dated: bool = True) -> DataFrame:
     """The rows of ``served`` with all else that ``roll_out`` needs."""
-    origins = forecast_origins(panel, dated, served if mixed_windows else None).selectExpr(
+    origins = forecast_origins(panel, dated).selectExpr(
         "*",
         f"{panel.config.horizon} AS horizon",
         "element_at(element_at(last_rows, -1), -1) AS last_actual",
@@ -109,7 +100,6 @@ def served_origins(
     return origins.join(served.drop("last_ts").hint("merge"), panel.keys)
 
 
-def target_forecast(panel: Panel, served: DataFrame, mixed_windows: bool = False) -> DataFrame:
+def target_forecast(panel: Panel, served: DataFrame) -> DataFrame:
     """The forecast as it is published: keys, ``step``, ``ts`` and the target's ``prediction``."""
-    steps = forecast(panel, served, mixed_windows=mixed_windows)
-    return steps.selectExpr(*panel.keys, "step", "ts", "prediction")
+    return forecast(panel, served).selectExpr(*panel.keys, "step", "ts", "prediction")

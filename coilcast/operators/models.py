@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from coilcast.functions.numbers import is_finite_array
 from coilcast.functions.text import string_array
 from coilcast.network.lstm import Network, Shape
-from coilcast.operators.grouping import keep_greatest
 from coilcast.operators.skew import KeyCensus
 from coilcast.operators.tasks import Record
 
@@ -39,11 +38,6 @@ def network_of(record: Record, n_channels: int) -> Network:
     return Network.from_weights(shape, record.weights)
 
 
-def current_models(saves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each series' save with the highest version, then the highest id, sound or not."""
-    return keep_greatest(saves, keys, ["model_version", "model_id"])
-
-
 def model_status(channels: Sequence[str], needs_scaler: bool = False) -> str:
     """Why a save cannot serve a job with these channels, or ``ok``."""
     return f"""CASE
@@ -66,10 +60,12 @@ def attach_models(
     channels: Sequence[str],
     stored_scaler: bool = False,
     census: KeyCensus | None = None,
+    saved_windows: bool = False,
 ) -> DataFrame:
     """Add each series' model to its row, and set its ``status`` if it has no usable one.
 
     With ``stored_scaler``, the model's own scaler takes the place of the one fitted to the series.
+    With ``saved_windows`` so does its window, if it has one, and the series is judged by that.
     Both sides grow with the fleet and come grouped by key, so they are merged, never broadcast.
     If ``series`` may have many rows for one model, their ``census`` spreads them.
     """
@@ -80,13 +76,18 @@ def attach_models(
         "channels",
         *NETWORK_COLUMNS,
         *(["lo", "span"] if stored_scaler else []),
+        *(["in_window AS saved_window"] if saved_windows else []),
         f"{model_status(channels, stored_scaler)} AS model_status",
     )
     own = series.drop("lo", "hi", "span") if stored_scaler else series
     status = "if(status = 'ok', coalesce(model_status, 'no_model'), status)"
     merged = vetted.hint("merge")
     joined = census.join(own, merged, "left") if census else own.join(merged, list(keys), "left")
-    return joined.withColumn("status", F.expr(status)).drop("model_status")
+    if saved_windows:
+        window = "if(saved_window > 0, saved_window, in_window)"
+        judged = f"if(status = 'non_finite', status, if(split > {window}, 'ok', 'too_short'))"
+        joined = joined.withColumns({"in_window": F.expr(window), "status": F.expr(judged)})
+    return joined.withColumn("status", F.expr(status)).drop("model_status", "saved_window")
 
 
 def layer_summary(models: DataFrame, *carry: str) -> DataFrame:

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coilcast.folders import materialize
 from coilcast.functions.numbers import divisor, is_finite_array, split_index
 from coilcast.functions.text import listed, literal
-from coilcast.operators.cleaning import has_keys, usable_readings, value_columns
+from coilcast.operators.cleaning import has_keys, time_columns, usable_readings, value_columns
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.skew import KeyCensus, max_group_rows
 from coilcast.settings import ForecastConfig, SeriesSpec
 
 
 class Panel:
-    """Readings as ``(keys, ts, v0, v1, ...)``. A series is ordered by time, then by its values.
+    """Readings as ``(keys, ts, v0, v1, ...)``, in the order that ``SeriesSpec`` describes.
 
     ``source`` is the table that the readings were filtered from, if that is cheaper to count.
     """
@@ -39,7 +42,8 @@ class Panel:
         self.channels = spec.channels
         self.values = value_columns(spec.channels)
         self.target = self.values[-1]
-        self.order = ["ts", *self.values]
+        self.order = [*time_columns(spec), *self.values]
+        self.own_windows: DataFrame | None = None
 
     @classmethod
     def from_table(
@@ -99,6 +103,35 @@ class Panel:
     def tail(self, count: int) -> DataFrame:
         return latest_rows(self.readings, self.keys, self.order, count)
 
+    def with_windows(self, series: DataFrame) -> Panel:
+        """This panel for scoring and forecasting ``series`` each with its own ``in_window``.
+
+        The most common one becomes the panel's. The other series are listed in ``own_windows``, and
+        only their tails and overlaps differ in size.
+        """
+        counts = aggregate(series, ["in_window"], "count(*) AS n")
+        commonest = counts.orderBy(F.desc("n"), "in_window").take(2)
+        panel = copy.copy(self)
+        if commonest:
+            panel.config = replace(self.config, window=commonest[0].in_window)
+            for judged_by_window in ("series", "series_of_rows"):
+                vars(panel).pop(judged_by_window, None)
+        if commonest[1:]:
+            others = series.where(f"in_window != {panel.config.window}")
+            panel.own_windows = materialize(others.select(*self.keys, "in_window"))
+        return panel
+
+    def last_windows(self, count: int) -> DataFrame:
+        """Each series' latest ``count`` windows of rows, with their ``age`` and ``in_window``."""
+        window = self.config.window
+        usual = self.tail(count * window).selectExpr("*", f"{window} AS in_window")
+        if self.own_windows is None:
+            return usual
+        others = self.census.number(self.census.join(self.readings, self.own_windows), self.order)
+        recent = others.where(f"n - pos <= {count}L * in_window")
+        aged = recent.selectExpr("* EXCEPT (pos, n)", "int(n - pos - 1) AS age")
+        return usual.join(self.own_windows, self.keys, "left_anti").unionByName(aged)
+
     def per_channel(self, *fields: str, name: str = "channel", count: int | None = None) -> str:
         """A generator of one row for each of the first ``count`` channels, or for all.
 

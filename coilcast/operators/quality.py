@@ -35,7 +35,7 @@ def completeness(table: DataFrame, by: Sequence[str], sensors: Sequence[str]) ->
 
 def repeated_times(panel: Panel) -> DataFrame:
     """Times logged more than once for a series; ``n_variants`` is 1 if they are plain copies."""
-    variants = aggregate(panel.readings, [*panel.keys, *panel.order], "count(*) AS copies")
+    variants = aggregate(panel.readings, [*panel.keys, "ts", *panel.values], "count(*) AS copies")
     return aggregate(
         variants,
         [*panel.keys, "ts"],

@@ -17,6 +17,7 @@ from coilcast.operators.cleaning import (
     named_channels,
     parse_times,
     select_channels,
+    time_columns,
     value_columns,
 )
 from coilcast.operators.grouping import aggregate
@@ -55,7 +56,7 @@ def fill_absent_values(
     )
     outage = [*keys, "n_before"]
     outages = aggregate(gaps, outage, "count(*) AS n")
-    panel = Panel(complete.selectExpr(*keys, "ts", *values), spec, config)
+    panel = Panel(complete.selectExpr(*keys, *time_columns(spec), *values), spec, config)
     served = ready(attach_models(panel.series_of_rows, models, keys, spec.channels))
     expected = _expected_rows(panel, served, outages)
     matched = KeyCensus.from_counts(outages, outage).join(gaps, expected, "left")
@@ -74,16 +75,16 @@ def _in_turn(table: DataFrame, spec: SeriesSpec, census: KeyCensus) -> DataFrame
 
     ``_place`` is the usual one. In ``_turn``, a time's incomplete readings precede its others.
     """
-    values = value_columns(spec.channels)
+    times, values = time_columns(spec), value_columns(spec.channels)
     keyed = select_channels(table, spec).where(has_keys(spec.keys))
     marked = (
         parse_times(keyed)
         .where("ts IS NOT NULL")
-        .selectExpr(*spec.keys, "ts", *[f"coalesce({v}, double('nan')) AS {v}" for v in values])
+        .selectExpr(*spec.keys, *times, *[f"coalesce({v}, double('nan')) AS {v}" for v in values])
         .selectExpr("*", " + ".join(f"int(isnan({v}))" for v in values) + " AS n_absent")
         .selectExpr("*", "n_absent = 0 AS is_complete")
     )
-    placed = census.number(marked, ["ts", *values]).selectExpr(*marked.columns, "pos AS _place")
+    placed = census.number(marked, [*times, *values]).selectExpr(*marked.columns, "pos AS _place")
     turned = census.number(census.settled(placed), ["ts", "is_complete", "_place"])
     return turned.selectExpr(*placed.columns, "pos AS _turn")
 

@@ -45,20 +45,11 @@ def collect_window(vector: str, size: int | str) -> str:
     return f"sort_array({rows}, false).vector"
 
 
-def forecast_origins(
-    panel: Panel, dated: bool = True, own_windows: DataFrame | None = None
-) -> DataFrame:
-    """Each series' ``last_ts`` and unscaled ``last_rows``; if ``dated``, its cadence as well.
-
-    ``own_windows`` gives each series an ``in_window`` of at most the panel's, to use instead.
-    """
-    config, window = panel.config, panel.config.window
-    n_windows = config.tail_windows if dated and not config.cadence else 1
-    tails = panel.tail(n_windows * window)
-    if own_windows is not None:
-        sizes, window = own_windows.selectExpr(*panel.keys, "in_window"), "in_window"
-        tails = tails.join(sizes.hint("merge"), panel.keys).where(f"age < {n_windows} * in_window")
-    last_rows = collect_window(f"array({listed(panel.values)})", window) + " AS last_rows"
+def forecast_origins(panel: Panel, dated: bool = True) -> DataFrame:
+    """Each series' ``last_ts`` and unscaled ``last_rows``; if ``dated``, its cadence as well."""
+    config = panel.config
+    tails = panel.last_windows(config.tail_windows if dated and not config.cadence else 1)
+    last_rows = collect_window(f"array({listed(panel.values)})", "in_window") + " AS last_rows"
     if not dated:
         return aggregate(tails, panel.keys, "max(ts) AS last_ts", last_rows)
     return describe_tails(tails, panel.keys, last_rows, stated=config.cadence)

@@ -2,7 +2,7 @@
 
 Below its output folder the job keeps:
 
-* ``forecast_csv/current/file_id=<file>``: each file's latest forecast;
+* ``forecast_csv``: each file's forecasts, and a manifest of the latest; see ``RunForecasts``;
 * ``runs``: the last job's row for each file, as it is returned;
 * ``skipped``: the series that got no forecast, each with its file and reason;
 * ``input``: the parsed lines, the unreadable ones, and the refused files with what they lack.
@@ -26,10 +26,10 @@ from coilcast.plans.ingest import land_exports, open_input
 from coilcast.session import side_by_side
 from coilcast.settings import ForecastConfig, SeriesSpec
 from coilcast.sources.exports import Exports
+from coilcast.sources.forecast_files import RunForecasts
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
 from coilcast.sources.tables import Table
-from coilcast.sources.text_files import write_forecast_csvs
 
 # What is reported of a published run, and the value for one that had nothing to count or average.
 _MEASURES = {
@@ -65,7 +65,8 @@ def forecast_each_file(
 
     def publish() -> DataFrame:
         steps, runs = target_forecast(panel, ready(series)), files.where("accepted").select(by_file)
-        return write_forecast_csvs(steps, runs, spec.keys, f"{output_path}/forecast_csv")
+        schemas = (steps.select(*columns).schema.toDDL() for columns in (by_file, spec.keys))
+        return RunForecasts(spark, f"{output_path}/forecast_csv", *schemas).publish(steps, runs)
 
     output, losses, _ = side_by_side(
         spark,

@@ -12,11 +12,11 @@ from coilcast.operators.cleaning import named_channels, parse_times, reading_sta
 from coilcast.operators.repair import fill_absent_values
 from coilcast.session import side_by_side
 from coilcast.settings import SeriesSpec
-from coilcast.sources.exports import Exports
+from coilcast.sources.exports import ExportFiles, Exports
 from coilcast.sources.plant import Plant
 from coilcast.sources.readings_table import ReadingsTable
 from coilcast.sources.tables import LandingTable, Table
-from coilcast.sources.text_files import read_lines, scan_text
+from coilcast.sources.text_files import TextFiles, scan_text
 
 _LINE_COLUMNS = {"file_id", "line_no", "line_text"}
 
@@ -36,11 +36,13 @@ def open_input(spark: SparkSession, path: str, spec: SeriesSpec) -> DataFrame |
     """
     if is_parquet(spark, path):
         table = spark.read.parquet(str(path))
-    elif (table := read_lines(spark, path)).isEmpty():
+        if set(table.columns) != _LINE_COLUMNS:
+            return table
+        exports = Exports(table, spec)
+    elif (files := TextFiles.open(spark, path)).is_empty:
         raise ValueError(f"no input file at {path} has a header")
-    if set(table.columns) != _LINE_COLUMNS:
-        return table
-    exports = Exports(table, spec)
+    else:
+        exports = ExportFiles(files, spec)
     exports.check_columns()
     return exports
 

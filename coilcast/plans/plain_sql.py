@@ -59,6 +59,17 @@ FROM candidates
 QUALIFY row_number() OVER (PARTITION BY pass, coil, ts
     ORDER BY sent_at DESC NULLS LAST, message_id DESC, [{_CHANNELS}] DESC) = 1"""
 
+ORDERED_MESSAGES = f"""
+SELECT pass, coil,
+    row_number() OVER (PARTITION BY pass, coil ORDER BY ts, sent_at, {_CHANNELS}) - 1 AS pos,
+    ts, sent_at, {_CHANNELS}
+FROM ({_usable("reading_feed")})"""
+
+CURRENT_SAVES = f"""
+SELECT pass, coil, model_id, model_version, saved_at, channels, hidden_size, n_layers, lo, span,
+    weights
+FROM ({_CURRENT_MODELS})"""
+
 SERIES_SHAPE = f"""{_HISTORY}
 SELECT pass, coil, n AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts, split AS split_idx,
     CASE WHEN NOT all_finite THEN 'non_finite' WHEN split <= 10 THEN 'too_short' ELSE 'ok' END

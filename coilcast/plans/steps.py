@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from coilcast.folders import scratch_path
 from coilcast.functions.numbers import unscaled
 from coilcast.functions.text import listed
-from coilcast.furnace import CATALOGUE, KEY_SCHEMA, KEYS, STANDARD
+from coilcast.furnace import CATALOGUE, KEY_SCHEMA, KEYS, STANDARD, coil_spec
 from coilcast.operators import cleaning, windows
 from coilcast.operators.forecasting import target_forecast
-from coilcast.operators.panel import ready
+from coilcast.operators.panel import Panel, ready
 from coilcast.operators.scaling import scale_rows, unscale_rows
 from coilcast.operators.scoring import score
 from coilcast.plans.forecast_job import forecast_from_saved
 from coilcast.plans.retraining import training_curve
 from coilcast.settings import ForecastConfig
 from coilcast.sources.exports import Exports
+from coilcast.sources.forecast_files import read_forecast_csv, write_forecast_csv
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
 from coilcast.sources.run_log import RunLog
-from coilcast.sources.text_files import read_forecast_csv, write_forecast_csv
 
 _CHANNELS = cleaning.named_channels(STANDARD.channels)
 
@@ -83,6 +83,16 @@ def ordered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Plant(spark, data_dir).history().rows.selectExpr(*KEYS, "pos", "ts", *_CHANNELS)
 
 
+def ordered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable live message with its position in its series, equal times in order of sending.
+
+    A correction thus follows the reading that it corrects, whichever has the lower values.
+    """
+    feed = Plant(spark, data_dir).table("reading_feed")
+    rows = Panel.from_table(feed, coil_spec(tiebreak="sent_at")).rows
+    return rows.selectExpr(*KEYS, "pos", "ts", "_tie AS sent_at", *_CHANNELS)
+
+
 def restored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainable series scaled and unscaled again; a spike shows as lost precision."""
     panel = Plant(spark, data_dir).history()
@@ -132,7 +142,7 @@ def copied_saves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The save that each series would be served with, including its weights."""
-    return Plant(spark, data_dir).store.current().drop("in_window")
+    return Plant(spark, data_dir).store.current_in_place().drop("in_window")
 
 
 def holdout_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import AtomicType, NumericType, StructType
 
 # Schedules that a series can be read on, in order of precedence.
 CADENCE_KINDS = (
@@ -35,12 +35,17 @@ _WORKING_COLUMNS = frozenset(
 
 @dataclass(frozen=True)
 class SeriesSpec:
-    """The columns of a table that identify a series, order it and carry its values."""
+    """The columns of a table that identify a series, order it and carry its values.
+
+    A series is ordered by ``time``. Equal times follow the column ``tiebreak``, nulls first, if one
+    is named, and then the values of the channels.
+    """
 
     keys: tuple[str, ...]
     time: str
     features: tuple[str, ...]
     target: str
+    tiebreak: str | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "keys", tuple(self.keys))
@@ -59,7 +64,8 @@ class SeriesSpec:
 
     def check(self, schema: StructType) -> None:
         """Fail before any work starts if a column is absent or has an unusable type."""
-        absent = [c for c in (self.time, *self.keys, *self.channels) if c not in schema.names]
+        named = (self.time, *self.keys, *self.channels, self.tiebreak)
+        absent = [column for column in named if column not in (None, *schema.names)]
         if absent:
             raise ValueError(f"the input lacks the columns {absent}; it has {schema.names}")
         wrong = [c for c in self.channels if not isinstance(schema[c].dataType, NumericType)]
@@ -68,6 +74,8 @@ class SeriesSpec:
         time_type = schema[self.time].dataType.simpleString()
         if time_type not in ("string", "date", "timestamp", "timestamp_ntz"):
             raise TypeError(f"{self.time!r} must hold text, dates or timestamps, not {time_type}")
+        if self.tiebreak and not isinstance(schema[self.tiebreak].dataType, AtomicType):
+            raise TypeError(f"{self.tiebreak!r} must hold single values to order equal times by")
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Parse CSV exports, given as a table of ``file_id``, ``line_no`` and ``line_text``.
+"""Parse CSV exports, given as files or as a table of ``file_id``, ``line_no`` and ``line_text``.
 
 Every file has its own header, so columns are found by name per file. Headers are looked up by a
 join, which leaves the lines of even a huge file spread over the cluster.
@@ -18,6 +18,7 @@ from coilcast.furnace import EXPORT_SPELLINGS
 from coilcast.operators.grouping import aggregate
 from coilcast.operators.skew import KeyCensus
 from coilcast.settings import SeriesSpec
+from coilcast.sources.text_files import TextFiles
 
 _IS_WELL_FORMED = "(fields IS NOT NULL AND size(fields) <= n_columns)"
 
@@ -36,12 +37,7 @@ class Exports:
     @cached_property
     def headers(self) -> DataFrame:
         """Per file: its first non-empty line, and where that puts each needed column."""
-        firsts = aggregate(
-            self.lines,
-            ["file_id"],
-            "count(*) AS n",
-            "min(struct(line_no, line_text)) FILTER (WHERE line_text != '') AS header",
-        )
+        firsts = self._first_lines()
         if self.leave_out is not None:
             firsts = firsts.join(self.leave_out, "file_id", "left_anti")
         names = f"transform({split_fields('header.line_text')}, field -> {unquote('field')})"
@@ -61,6 +57,8 @@ class Exports:
 
     def check_columns(self) -> None:
         """Fail if there are files and none has all the needed columns."""
+        if self.spec.tiebreak not in (None, "file_id", "line_no", *self.columns):
+            raise ValueError("equal times in CSV can be ordered by file_id, line_no or a channel")
         lacking = self.headers.selectExpr("min_by(missing_columns, size(missing_columns))")
         if fewest := lacking.first()[0]:
             raise ValueError(f"no input file has all the needed columns; the best lacks {fewest}")
@@ -116,10 +114,16 @@ class Exports:
             *[f"coalesce({name}, 0) AS {name}" for name in counts],
         )
 
+    def _first_lines(self) -> DataFrame:
+        header = "min(struct(line_no, line_text)) FILTER (WHERE line_text != '') AS header"
+        return aggregate(self.lines, ["file_id"], "count(*) AS n", header)
+
+    def _beside_headers(self) -> DataFrame:
+        filled = self.lines.where("line_text != ''")
+        return KeyCensus.from_counts(self.headers, ["file_id"]).join(filled, self.headers)
+
     def _body(self) -> DataFrame:
-        census = KeyCensus.from_counts(self.headers, ["file_id"])
-        joined = census.join(self.lines.where("line_text != ''"), self.headers)
-        below = joined.where("line_no > header_no")
+        below = self._beside_headers().where("line_no > nvl(header_no, 0)")
         return below.selectExpr("*", f"{split_fields('line_text')} AS fields")
 
     def _text_columns(self) -> dict[str, str]:
@@ -137,3 +141,17 @@ class Exports:
             .selectExpr("*", *[f"{null_if_missing(f'_bare{i}')} AS _text{i}" for i in indexes])
             .selectExpr("*", *[f"{value} AS {quoted(name)}" for name, value in typed.items()])
         )
+
+
+class ExportFiles(Exports):
+    """Exports that lie in text files. They are parsed in one pass, straight from those."""
+
+    def __init__(self, files: TextFiles, spec: SeriesSpec):
+        super().__init__(files.lines(), spec)
+        self.files = files
+
+    def _first_lines(self) -> DataFrame:
+        return self.files.first_lines()
+
+    def _beside_headers(self) -> DataFrame:
+        return self.files.lines(self.headers).where("line_text != ''")

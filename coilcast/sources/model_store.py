@@ -15,15 +15,18 @@ from pyspark.sql.types import StructType
 
 from coilcast.folders import Folder, unique_name, write_by_task
 from coilcast.functions.text import listed, literal
-from coilcast.operators.grouping import aggregate
-from coilcast.operators.models import current_models
+from coilcast.operators.grouping import aggregate, keep_greatest
 from coilcast.sources.identifiers import with_new_ids
+from coilcast.sources.newest_rows import newest_rows
 from coilcast.sources.tables import empty_frame
 
 _SAVE_SCHEMA = """model_id BIGINT, model_version BIGINT, saved_at TIMESTAMP_NTZ,
     channels ARRAY<STRING>, hidden_size INT, n_layers INT,
     lo ARRAY<DOUBLE>, span ARRAY<DOUBLE>, weights ARRAY<FLOAT>, in_window INT"""
 
+# Of a series' saves, the last in this order is its current model, sound or not.
+VERSION_ORDER = ("model_version", "model_id")
+
 
 class ModelStore:
     """The saves of series whose key columns are declared in ``key_schema``."""
@@ -66,8 +69,25 @@ class ModelStore:
         return self.saves(*declared).join(wanted, lineage, "left_semi")
 
     def current(self) -> DataFrame:
-        """One row per series: its newest save."""
-        return current_models(self.saves(), self.keys)
+        """One row per series: its save with the highest version, then the highest id.
+
+        A store under ``spark.coilcast.smallStoreBytes`` is not worth a job of its own, and is
+        reduced within the plan that reads it. Any other goes through ``current_in_place``.
+        """
+        small = int(self.spark.conf.get("spark.coilcast.smallStoreBytes", str(16 * 2**20)))
+        if self.folder.exists() and self.folder.extent().n_bytes > small:
+            return self.current_in_place()
+        return keep_greatest(self.saves(), self.keys, VERSION_ORDER)
+
+    def current_in_place(self) -> DataFrame:
+        """``current``, chosen on the narrow columns. No weights are shuffled to find it."""
+        return newest_rows(self.existing().saves(), self.keys, VERSION_ORDER)
+
+    def edition(self) -> str:
+        """A label that changes whenever files are added to the store or expire from it."""
+        if not self.folder.is_directory():
+            return "file" if self.folder.exists() else "none"
+        return "-".join(map(str, self.folder.extent()))
 
     def load(self, saves: DataFrame) -> ModelStore:
         """Take over saves made elsewhere, all or nothing. Those already here are left out."""

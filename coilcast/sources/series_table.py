@@ -1,28 +1,35 @@
-"""Keyed tables from which a few series can be read without reading the others.
+"""Keyed tables from which some series can be read without reading the others.
 
-Each series hashes to one of 32,768 slots. A load has a folder for every bucket of slots, and files
-that are sorted by slot, so a reader skips other folders unopened and other pages by their range.
+Each series hashes to a slot. A load divides the slots into as many buckets, a power of two, as
+keeps a bucket under ``spark.coilcast.bucketBytes``, and has a folder for each. A reader works out
+the folders of its series and neither lists nor opens any other. What a batch reads of a load is
+thus bounded by its own number of series, however large the fleet grows.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from coilcast.folders import materialize
+from coilcast.folders import COMMIT_PER_TASK, Folder, materialize
 from coilcast.functions.text import listed
-from coilcast.sources.tables import KeyedTable
+from coilcast.sources.tables import KeyedTable, Load
 
-_BUCKETS, _SLOTS_PER_BUCKET = 16, 2_048
+_SLOT_BITS = 20
 
-# More slots than this would leave few pages to skip, so they are not worth naming to the scan.
-_MAX_NAMED_SLOTS = 1_024
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """The size above which the buckets of a load are halved."""
+    return int(spark.conf.get("spark.coilcast.bucketBytes", str(4 * 2**20)))
 
-def _slot(keys: Sequence[str]) -> str:
-    return f"int(pmod(xxhash64({listed(keys)}), {_BUCKETS * _SLOTS_PER_BUCKET}))"
+
+def _bucket(keys: Sequence[str], depth: int = _SLOT_BITS) -> str:
+    """Which of two to the power of ``depth`` buckets a series lies in."""
+    return f"int(shiftrightunsigned(xxhash64({listed(keys)}), {64 - depth}))"
 
 
 @dataclass(frozen=True)
@@ -36,17 +43,10 @@ class Selection:
     @classmethod
     def of(cls, series: DataFrame, keys: Sequence[str]) -> Selection:
         rows = materialize(series)
-        slots = rows.selectExpr(f"collect_set({_slot(keys)})").first()[0]
-        return cls(rows, list(keys), sorted(slots))
+        return cls(rows, list(keys), rows.selectExpr(f"collect_set({_bucket(keys)})").first()[0])
 
-    def pick(self, stored: DataFrame) -> DataFrame:
-        if not self.slots:
-            return stored.limit(0)
-        buckets = listed(map(str, sorted({slot // _SLOTS_PER_BUCKET for slot in self.slots})))
-        near = stored.where(f"bucket IN ({buckets})")
-        if len(self.slots) <= _MAX_NAMED_SLOTS:
-            near = near.where(f"slot IN ({listed(map(str, self.slots))})")
-        return near.join(self.rows, self.keys, "left_semi")
+    def buckets(self, depth: int) -> list[int]:
+        return sorted({slot >> (_SLOT_BITS - depth) for slot in self.slots})
 
 
 class SeriesTable(KeyedTable):
@@ -60,20 +60,43 @@ class SeriesTable(KeyedTable):
         schema: str,
         within: Sequence[str] = (),
     ):
-        super().__init__(spark, path, [*series_keys, *within], f"{schema}, slot INT, bucket INT")
+        super().__init__(spark, path, [*series_keys, *within], schema)
         self.series_keys = list(series_keys)
-        self.columns = self.schema.names[:-2]
-        self.partition_by = ["bucket"]
-
-    def read(self) -> DataFrame:
-        return super().read().selectExpr(*self.columns)
+        self.columns = self.schema.names
 
     def read_series(self, selection: Selection) -> DataFrame:
-        return self._overlaid(selection.pick).selectExpr(*self.columns)
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        slot = _slot(self.series_keys)
-        bucket = f"int({slot} DIV {_SLOTS_PER_BUCKET}) AS bucket"
-        placed = rows.selectExpr("*", f"{slot} AS slot", bucket).hint("rebalance", "bucket")
-        written = super()._commit(placed.sortWithinPartitions("bucket", "slot"), kind, label)
-        return written.selectExpr(*self.columns)
+        def selected(loads: list[Load], schema: StructType) -> DataFrame:
+            paths = [path for load in loads for path in self._folders(load, selection)]
+            return self._read_paths(paths, schema).join(selection.rows, selection.keys, "left_semi")
+
+        return self._overlaid(selected)
+
+    def _folders(self, load: Load, selection: Selection) -> list[str]:
+        folder = self.folder / load.name
+        [level] = (name for name in folder.names() if name.startswith("depth="))
+        buckets = selection.buckets(int(level.removeprefix("depth=")))
+        return [f"{folder.path}/{level}/bucket={bucket}" for bucket in buckets]
+
+    def _read_paths(self, paths: list[str], schema: StructType) -> DataFrame:
+        stored = super()._read_paths(paths, schema).drop("depth", "bucket")
+        return stored.where(f"{self.series_keys[0]} IS NOT NULL")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        """Write the rows as one bucket to learn their size, and divide them if they are too many.
+
+        A row without keys in every bucket makes sure that each folder a reader asks for exists.
+        """
+        with self.folder.temporary_child(hidden=True) as trial:
+            whole = trial / "rows"
+            rows.hint("rebalance").write.parquet(whole.path)
+            n_buckets = math.ceil(whole.extent().n_bytes / bucket_bytes(self.spark))
+            depth = min(max(n_buckets - 1, 0).bit_length(), _SLOT_BITS)
+            if not depth:
+                whole.move_to(Folder(self.spark, f"{path}/depth=0/bucket=0"))
+                return
+            written = self.spark.read.schema(rows.schema).parquet(whole.path)
+            placed = written.selectExpr("*", f"{_bucket(self.series_keys, depth)} AS bucket")
+            fillers = self.spark.range(2**depth).selectExpr("int(id) AS bucket")
+            divided = placed.unionByName(fillers, allowMissingColumns=True).hint("rebalance", "bucket")
+            writer = divided.write.partitionBy("bucket").options(**COMMIT_PER_TASK)
+            writer.parquet(f"{path}/depth={depth}")

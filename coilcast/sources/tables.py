@@ -8,6 +8,7 @@ adds nothing. Nothing is ever deleted. A table expects one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-class _Load(NamedTuple):
+class Load(NamedTuple):
     number: str
     kind: str
     label: str
@@ -78,11 +79,11 @@ class Table:
         unused = loads[: len(loads) - len(self._current_loads())]
         return [f"{self.folder.path}/{load.name}" for load in unused]
 
-    def _loads(self) -> list[_Load]:
+    def _loads(self) -> list[Load]:
         names = [name for name in self.folder.names() if name.startswith("load=")]
-        return [_Load(*name.removeprefix("load=").split("-", 2)) for name in names]
+        return [Load(*name.removeprefix("load=").split("-", 2)) for name in names]
 
-    def _current_loads(self) -> list[_Load]:
+    def _current_loads(self) -> list[Load]:
         loads = self._loads()
         return loads[max((i for i, load in enumerate(loads) if load.kind == "full"), default=0) :]
 
@@ -94,19 +95,23 @@ class Table:
         load = next((load for load in loads if load.label == label), None)
         if load is None:
             number = int(loads[-1].number) + 1 if loads else 1
-            load = _Load(f"{number:09d}", kind, label or unique_name())
-            writer = rows.write.partitionBy(*self.partition_by)
-            self.folder.stage(writer.parquet).move_to(self.folder / load.name)
+            load = Load(f"{number:09d}", kind, label or unique_name())
+            self.folder.stage(partial(self._write, rows)).move_to(self.folder / load.name)
         return self._scan([load]).drop("load")
 
-    def _scan(self, loads: list[_Load], schema: StructType | None = None) -> DataFrame:
-        schema = schema or self.schema
-        if not loads:
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(path)
+
+    def _scan(self, loads: list[Load], schema: StructType | None = None) -> DataFrame:
+        paths = [f"{self.folder.path}/{load.name}" for load in loads]
+        return self._read_paths(paths, schema or self.schema)
+
+    def _read_paths(self, paths: list[str], schema: StructType | None) -> DataFrame:
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(f"no table at {self.folder.path}")
             return empty_frame(self.spark, schema)
         reader = self.spark.read.option("basePath", self.folder.path)
-        paths = [f"{self.folder.path}/{load.name}" for load in loads]
         return (reader.schema(schema) if schema else reader).parquet(*paths)
 
 
@@ -145,15 +150,15 @@ class KeyedTable(Table):
         return self.append(rows, label)
 
     def read(self) -> DataFrame:
-        return self._overlaid(lambda rows: rows)
+        return self._overlaid(self._scan)
 
-    def _overlaid(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows of the keys that ``narrow`` keeps, which it picks before any shuffle."""
+    def _overlaid(self, scan: Callable[[list[Load], StructType], DataFrame]) -> DataFrame:
+        """The current rows of the keys that ``scan`` reads from the loads it is given."""
         loads = self._current_loads()
         stored = StructType(list(self.schema)).add("withdrawn", "boolean").add("load", "string")
-        rows = narrow(self._scan(loads[:1], stored))
+        rows = scan(loads[:1], stored)
         if loads[1:]:
-            changes = narrow(self._scan(loads[1:], stored))
+            changes = scan(loads[1:], stored)
             is_newest = f"load = max(load) OVER (PARTITION BY {listed(self.keys)}) AS is_newest"
             newest = changes.selectExpr("*", is_newest).where("is_newest").drop("is_newest")
             rows = rows.join(changes, self.keys, "left_anti").unionByName(newest)

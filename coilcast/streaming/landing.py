@@ -9,10 +9,10 @@ from coilcast.furnace import CHANNEL_SCHEMA, KEY_SCHEMA, KEYS, STANDARD
 from coilcast.operators.cleaning import named_channels, parse_times, reading_status, select_channels
 from coilcast.operators.corrections import final_messages
 from coilcast.operators.grouping import aggregate
-from coilcast.sources.exports import Exports
+from coilcast.sources.exports import ExportFiles
 from coilcast.sources.plant import FILE_STREAM_OPTIONS, Plant
 from coilcast.sources.tables import KeyedTable, LandingTable, Table
-from coilcast.sources.text_files import number_lines, scan_text
+from coilcast.sources.text_files import TextFiles, scan_text
 from coilcast.streaming.job import StreamJob, UpsertStreamJob, distinct_messages, each_message_once
 
 _READING_SCHEMA = f"{KEY_SCHEMA}, ts TIMESTAMP_NTZ"
@@ -75,7 +75,8 @@ class ExportWatcher(StreamJob):
         return Table(self.spark, f"{self.folder}/inventory", schema)
 
     def commit(self, batch: DataFrame, label: str) -> None:
-        landed = self.lines.append(Exports(number_lines(batch), STANDARD).parse(), label)
+        files = TextFiles.count(batch.sparkSession, batch)
+        landed = self.lines.append(ExportFiles(files, STANDARD).parse(), label)
         additions = aggregate(
             landed.where("zone = 'clean'"),
             KEYS,

@@ -5,9 +5,8 @@ A micro-batch reads and shuffles only the models, windows and readings of the se
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from coilcast.folders import materialize
 from coilcast.functions.numbers import scaled
@@ -54,12 +53,12 @@ class _ModelStreamJob(StreamJob):
         They come from a table of the vetted current models, which is made anew whenever the store
         has new files. A running stream therefore sees later saves.
         """
-        files = sorted(self.store.saves().inputFiles())
-        edition = sha256("\n".join(files).encode()).hexdigest()[:32]
-        usable = usable_models(self.store.current(), STANDARD.channels, needs_scaler=True)
-        served = usable.selectExpr(*KEYS, "lo", "span", *columns)
-        table = SeriesTable(self.spark, f"{self.folder}/served", KEYS, served.schema.toDDL())
-        table.replace(served, edition)
+        names, edition = [*KEYS, "lo", "span", *columns], self.store.edition()
+        schema = StructType([self.store.schema[name] for name in names]).toDDL()
+        table = SeriesTable(self.spark, f"{self.folder}/served", KEYS, schema)
+        if not table.has_load(edition):
+            usable = usable_models(self.store.current(), STANDARD.channels, needs_scaler=True)
+            table.replace(usable.select(names), edition)
         return table.read_series(selection)
 
     def messages(self, name: str, *within: str) -> SeriesTable:

@@ -10,8 +10,12 @@ from contextlib import contextmanager
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-# Limits so small that the test series count as hot and are cut into many blocks.
-TINY_LIMITS = {"spark.coilcast.maxGroupRows": "40", "spark.coilcast.blockRows": "7"}
+# Limits so small that the test series count as hot, are cut into many blocks and have a large store.
+TINY_LIMITS = {
+    "spark.coilcast.maxGroupRows": "40",
+    "spark.coilcast.blockRows": "7",
+    "spark.coilcast.smallStoreBytes": "0",
+}
 
 # Sixteen fixed partitions and no broadcasts, as if every table were large.
 CLUSTER_LIKE = {

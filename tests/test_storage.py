@@ -11,13 +11,14 @@ from pyspark.errors import PySparkException
 from coilcast import folders
 from coilcast.furnace import KEY_SCHEMA, KEYS
 from coilcast.plans import forecasts, ingest, on_request, preparation, tracking
+from coilcast.sources.forecast_files import read_forecast_csv, write_forecast_csv
 from coilcast.sources.identifiers import with_new_ids
 from coilcast.sources.model_store import ModelStore
 from coilcast.sources.plant import Plant
 from coilcast.sources.readings_table import ReadingsTable
 from coilcast.sources.run_log import RunLog
 from coilcast.sources.tables import KeyedTable, LandingTable, Table
-from coilcast.sources.text_files import read_forecast_csv, read_lines, write_forecast_csv
+from coilcast.sources.text_files import TextFiles
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records_of, rows_of, settings
 from tests.support.plain_plant import key_of
@@ -185,7 +186,7 @@ def test_new_ids_are_unique_and_unused(spark, taken):
 def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 2001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = read_lines(spark, tmp_path).select("line_no", "line_text")
+        lines = TextFiles.open(spark, tmp_path).lines().select("line_no", "line_text")
         assert_same_rows(lines, [(number, str(number)) for number in range(1, 2001)])
 
 

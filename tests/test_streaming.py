@@ -9,10 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coilcast.furnace import KEY_SCHEMA, KEYS
 from coilcast.sources.plant import Plant
+from coilcast.sources.series_table import Selection
 from coilcast.streaming import aggregates, landing, monitoring
 from tests.support import brute_force
-from tests.support.compare import (
+from tests.support.compare import (, settings
     TINY_LIMITS,
     assert_same_rows,
     rows_of,
@@ -105,12 +107,14 @@ def test_one_message_reads_only_the_folders_of_its_series(spark, odd, tmp_path,
     """Every file that should not be opened is deliberately corrupted, so that reading it fails."""
     store, out = Path(shutil.copy(f"{odd.folder}/saved_models.parquet", tmp_path)), tmp_path / "out"
     _deliver(tmp_path, 0, odd["reading_feed"])
-    job(spark, str(tmp_path), str(out))
-    own = spark.read.parquet(f"{out}/served").where(f"coil = '{HOT[1]}'").first().bucket
+    with settings(spark, {"spark.coilcast.bucketBytes": "800"}):
+        job(spark, str(tmp_path), str(out))
+    selection = Selection.of(spark.createDataFrame([HOT], KEY_SCHEMA), KEYS)
+    own = {(f"depth={depth}", f"bucket={selection.buckets(depth)[0]}") for depth in range(21)}
     unneeded = [
         file
-        for file in out.glob("*/load=*/bucket=*/*.parquet")
-        if file.parent.name != f"bucket={own}" or ("readings" in file.parts and when.year == 2030)
+        for file in out.glob("*/load=*/depth=*/bucket=*/*.parquet")
+        if file.parts[-3:-1] not in own or ("readings" in file.parts and when.year == 2030)
     ]
     assert len(unneeded) > 5
     for file in (store, *unneeded):
