@@ -13,6 +13,7 @@ from coilcast.operators.forecasting import forecast, target_forecast
 from coilcast.operators.models import usable_models
 from coilcast.operators.panel import Panel, ready, skipped
 from coilcast.operators.patterns import reset_levels
+from coilcast.operators.replay import replay_warnings
 from coilcast.operators.scenarios import held_feature_forecasts
 from coilcast.session import side_by_side
 from coilcast.sources.plant import Plant
@@ -64,6 +65,20 @@ def burn_off_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.first_crossings(panel, served, levels)
 
 
+def burn_off_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether burn-off warnings can be trusted: every past day replayed from what was known then.
+
+    One row per coil and day, with the outlook of that day's last reading and its ``outcome`` in the
+    light of the burn-offs that followed; see ``replay_warnings``. Only the network is today's.
+    """
+    plant = Plant(spark, data_dir)
+    panel = plant.history()
+    models = usable_models(plant.store.current(), STANDARD.channels)
+    networks = panel.series_of_rows.select(*KEYS, "n").join(models.hint("merge"), panel.keys)
+    replayed = replay_warnings(panel, networks, "cracking_days")
+    return replayed.withColumnRenamed("level", "burn_off_level")
+
+
 def feed_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each coil's pressure drop is expected to develop if the feed's ethane share is held.
 

@@ -14,6 +14,7 @@ from tests.support import schedules
 from tests.support.plain_plant import (
     CHANNELS,
     NUMBER,
+    Series,
     export_names,
     field_texts,
     final_messages,
@@ -480,6 +481,40 @@ def burn_off_outlook(plant):
             yield *s.key, len(before_burn_offs), level, peak, *due
 
 
+def _outlook_at_end(s):
+    """Level, status, due step and due time of a series that was cut off at an origin."""
+    before_burn_offs = s.target[:-1][s.values[1:, 2] < s.values[:-1, 2]]
+    if not len(before_burn_offs):
+        return None, "no_history", None, None
+    level = statistics.mean(before_burn_offs.tolist())
+    if s.target[-1] >= level:
+        return level, "reached", 0, s.times[-1]
+    due = [step[:2] for step in s.forecast() if step[2] >= level]
+    return (level, "expected", *due[0]) if due else (level, "not_expected", None, None)
+
+
+def burn_off_warning_backtest(plant):
+    for s in (series for series in plant.history if is_usable(series.save)):
+        keys = dict(zip(("pass", "coil"), s.key))
+        rows = [{**keys, "time": t, "values": v} for t, v in zip(s.times, s.values.tolist())]
+        for at in {time.date(): at for at, time in enumerate(s.times)}.values():
+            known = Series(rows[: at + 1], s.save)
+            if not known.fits():
+                continue
+            outlook = _outlook_at_end(known)
+            later = [p for p in range(at, s.n - 1) if s.values[p + 1, 2] < s.values[p, 2]]
+            actual = (later[0] - at, s.times[later[0]]) if later else (None, None)
+            warned, soon = outlook[1] in ("reached", "expected"), later and actual[0] <= 50
+            outcomes = {
+                "open": not later and s.n - 1 - at <= 50,
+                "hit": warned and soon,
+                "false_alarm": warned,
+                "miss": soon,
+                "quiet": True,
+            }
+            yield *s.key, s.times[at], *outlook, *actual, next(filter(outcomes.get, outcomes))
+
+
 def forecast_vs_actuals(plant):
     actuals = final_messages(usable(plant["reading_feed"], [TARGET], finite))
     for s in plant.served:
@@ -677,6 +712,12 @@ def ordered_readings(plant):
     return [row[:4] + row[6:] for row in chrono_split(plant)]
 
 
+def ordered_messages(plant):
+    for key, own in grouped(usable(plant["reading_feed"]), key_of).items():
+        in_order = sorted((m["time"], m["sent_at"], *m["values"]) for m in own)
+        yield from ((*key, pos, *message) for pos, message in enumerate(in_order))
+
+
 def restored_readings(plant):
     keys = {series.key for series in plant.trainable}
     return [row for row in ordered_readings(plant) if row[:2] in keys]
