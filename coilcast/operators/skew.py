@@ -127,10 +127,10 @@ class KeyCensus:
         if self.hot is None:
             return self._number_by_window(rows, order)
         if not self.lists_all:
-            return self._number_by_range(rows, order)
+            return number_by_range(rows, self.keys, order, self.tasks, few_keys=False)
         hot = F.broadcast(self.hot)
         ordinary = self._number_by_window(rows.join(hot, self.keys, "left_anti"), order)
-        large = self._number_by_range(rows.join(hot, self.keys, "left_semi"), order)
+        large = number_by_range(rows.join(hot, self.keys, "left_semi"), self.keys, order, self.tasks)
         return ordinary.unionByName(large)
 
     def _number_by_window(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -143,31 +143,33 @@ class KeyCensus:
             f"count(*) OVER ({window} {everything}) AS n",
         )
 
-    def _number_by_range(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Sort across many partitions, then add each slice's offset to the rank inside it.
 
-        The input partition ends the range key, which divides even a run of identical rows. The
-        sorted rows are written out, so counting, numbering and retries all see the same slices.
-        """
-        keys, slice_keys = self.keys, [*self.keys, "_slice"]
-        ranged = materialize(
-            rows.selectExpr("*", "spark_partition_id() AS _source")
-            .repartitionByRange(self.tasks, *keys, *order, "_source")
-            .drop("_source")
-            .sortWithinPartitions(*keys, *order)
-            .selectExpr(
-                "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _rank"
-            )
-        )
-        slices = aggregate(ranged, slice_keys, "count(*) AS _size", "max(_rank) AS _last_rank")
-        per_key = f"PARTITION BY {listed(keys)}"
-        offsets = slices.selectExpr(
-            *slice_keys,
-            f"sum(_size) OVER ({per_key} ORDER BY _slice) - 1 - _last_rank AS _offset",
-            f"sum(_size) OVER ({per_key}) AS n",
-        )
-        if self.lists_all:
-            # At most one row per listed key plus one per partition.
-            offsets = F.broadcast(offsets)
-        numbered = ranged.join(offsets, slice_keys)
-        return numbered.selectExpr(*map(quoted, rows.columns), "_rank + _offset AS pos", "n")
+def number_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int, few_keys: bool = True
+) -> DataFrame:
+    """``KeyCensus.number`` by a sort across ``tasks`` slices, each then offset by those before it.
+
+    The input partition ends the range key, which divides even a run of identical rows. The sorted
+    rows are written out, so counting, numbering and retries all see the same slices. ``few_keys``
+    promises at most ``MAX_LISTED_KEYS`` keys.
+    """
+    slice_keys = [*keys, "_slice"]
+    ranged = materialize(
+        rows.selectExpr("*", "spark_partition_id() AS _source")
+        .repartitionByRange(tasks, *keys, *order, "_source")
+        .drop("_source")
+        .sortWithinPartitions(*keys, *order)
+        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _rank")
+    )
+    slices = aggregate(ranged, slice_keys, "count(*) AS _size", "max(_rank) AS _last_rank")
+    per_key = f"PARTITION BY {listed(keys)}"
+    offsets = slices.selectExpr(
+        *slice_keys,
+        f"sum(_size) OVER ({per_key} ORDER BY _slice) - 1 - _last_rank AS _offset",
+        f"sum(_size) OVER ({per_key}) AS n",
+    )
+    if few_keys:
+        # At most one row per key plus one per partition.
+        offsets = F.broadcast(offsets)
+    numbered = ranged.join(offsets, slice_keys)
+    return numbered.selectExpr(*map(quoted, rows.columns), "_rank + _offset AS pos", "n")
