@@ -85,7 +85,7 @@ def replay_warnings(panel: Panel, networks: DataFrame, counter: str) -> DataFram
 
 
 def _around_blocks(panel: Panel, blocks: DataFrame, counter: int) -> DataFrame:
-    """Per block: the extremes and resets of all earlier blocks, and the first reset of the later."""
+    """Per block: the extremes and resets of all earlier blocks, and the next reset after it."""
     place, channels = [*panel.keys, "block"], range(len(panel.values))
     extremes = {f"{end}{c}": how for end, how in (("lo", "min"), ("hi", "max")) for c in channels}
     summaries = map_records(blocks, partial(_summarize, counter), _BLOCK, place, _SUMMARY_SCHEMA)
@@ -148,7 +148,9 @@ def _summarize(counter: int, block: Record) -> Columns:
     }
 
 
-def _replay_blocks(config: ForecastConfig, counter: int, blocks: Iterator[Record]) -> Iterator[Answer]:
+def _replay_blocks(
+    config: ForecastConfig, counter: int, blocks: Iterator[Record]
+) -> Iterator[Answer]:
     for block in blocks:
         lo = np.fmin(np.minimum.accumulate(block.values.T), block.lo)
         hi = np.fmax(np.maximum.accumulate(block.values.T), block.hi)
@@ -181,11 +183,12 @@ def _replay_blocks(config: ForecastConfig, counter: int, blocks: Iterator[Record
         }
         for chosen, n_times in ((steps > 0, config.tail_rows), (steps <= 0, 0)):
             recent = block.times[np.maximum(origins[chosen, None] + np.arange(1 - n_times, 1), 0)]
-            yield block, {**{name: column[chosen] for name, column in found.items()}, "times": recent}
+            yield block, {name: found[name][chosen] for name in found} | {"times": recent}
 
 
 def _origins(config: ForecastConfig, block: Record, lo: np.ndarray, hi: np.ndarray) -> np.ndarray:
-    days, counts = block.times.astype("datetime64[D]"), block.start + 1 + np.arange(len(block.times))
+    days = block.times.astype("datetime64[D]")
+    counts = block.start + 1 + np.arange(len(days))
     usable = np.append(days[1:] != days[:-1], counts[-1] == block.n)
     usable &= np.isfinite(lo).all(axis=1) & np.isfinite(hi).all(axis=1)
     usable &= np.floor(counts * (1 - config.holdout_ratio)) > config.window
@@ -205,7 +208,8 @@ def _first_steps_at(
     lo, span = lo[:, None], np.where(hi == lo, 1.0, hi - lo)[:, None]
     rows = block.values.T[origins[:, None] + np.arange(1 - config.window, 1)]
     network, first = network_of(block, len(block.values)), np.full(len(origins), _NOT_DUE)
-    for steps, paths in roll_in_pieces([network], ((rows - lo) / span).swapaxes(1, 2), config.horizon):
+    windows = ((rows - lo) / span).swapaxes(1, 2)
+    for steps, paths in roll_in_pieces([network], windows, config.horizon):
         reached = paths[:, -1] * span[:, :, -1] + lo[:, :, -1] >= levels[:, None]
         first = np.where((first == _NOT_DUE) & reached.any(1), steps[reached.argmax(1)], first)
     return first

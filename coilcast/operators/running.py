@@ -34,21 +34,24 @@ def either_side(
     the groups' totals in the same way one level up (Blelloch, 1990).
     """
     size, measures = max(max_group_rows(rows.sparkSession), 2), {**before, **after}
-    grouped = rows.selectExpr(*keys, f"{index} AS _index", f"{index} DIV {size} AS _group", *measures)
+    place = [f"{index} AS _index", f"{index} DIV {size} AS _group"]
+    grouped = rows.selectExpr(*keys, *place, *measures)
     group = [*keys, "_group"]
 
     def scanned(name: str) -> str:
         order = f"ORDER BY _index {'ASC' if name in before else 'DESC'}"
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{measures[name]}({name}) OVER (PARTITION BY {listed(group)} {order} {frame}) AS {name}"
+        window = f"PARTITION BY {listed(group)} {order} {frame}"
+        return f"{measures[name]}({name}) OVER ({window}) AS {name}"
 
     within = grouped.selectExpr(*group, "_index", *map(scanned, measures))
     if extent <= size:
         return within.selectExpr(*keys, f"_index AS {index}", *measures)
-    totals = aggregate(grouped, group, *(f"{how}({name}) AS {name}" for name, how in measures.items()))
+    totals = aggregate(grouped, group, *(f"{how}({n}) AS {n}" for n, how in measures.items()))
     beyond = either_side(totals, keys, "_group", math.ceil(extent / size), before, after)
     packed = beyond.selectExpr(*group, f"struct({listed(measures)}) AS _beyond")
     combined = (
-        f"{_COMBINED[how].format(f'_beyond.{name}', name)} AS {name}" for name, how in measures.items()
+        f"{_COMBINED[how].format(f'_beyond.{name}', name)} AS {name}"
+        for name, how in measures.items()
     )
     return within.join(packed, group).selectExpr(*keys, f"_index AS {index}", *combined)

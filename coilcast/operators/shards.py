@@ -126,7 +126,8 @@ class Workload:
     def of(cls, panel: Panel, series: DataFrame) -> Workload:
         """``series`` holds one row per series and ``in_window``, with ``split`` and a scaler."""
         config = panel.config
-        shards = f"if(n_samples <= {config.unsharded_samples}, 1, {shard_count('n_batches', config)})"
+        is_whole = f"n_samples <= {config.unsharded_samples}"
+        shards = f"if({is_whole}, 1, {shard_count('n_batches', config)})"
         sized = with_sample_counts(panel, series)
         models = materialize(sized.selectExpr("*", f"{shards} AS n_shards"))
         totals = models.selectExpr(

@@ -130,7 +130,8 @@ class KeyCensus:
             return number_by_range(rows, self.keys, order, self.tasks, few_keys=False)
         hot = F.broadcast(self.hot)
         ordinary = self._number_by_window(rows.join(hot, self.keys, "left_anti"), order)
-        large = number_by_range(rows.join(hot, self.keys, "left_semi"), self.keys, order, self.tasks)
+        hot_rows = rows.join(hot, self.keys, "left_semi")
+        large = number_by_range(hot_rows, self.keys, order, self.tasks)
         return ordinary.unionByName(large)
 
     def _number_by_window(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:

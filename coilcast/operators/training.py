@@ -68,7 +68,8 @@ def fit_models(
     """
     spark, epochs = panel.spark, panel.config.epochs
     journal = journal or Journal(spark, scratch_path(spark))
-    started = materialize(journal.recall(panel, with_sample_counts(panel, described(panel, series))))
+    sized = with_sample_counts(panel, described(panel, series))
+    started = materialize(journal.recall(panel, sized))
     timetable = Timetable.plan(panel, started, min(epochs, until_epoch or epochs))
 
     def finished(networks: DataFrame) -> DataFrame:

@@ -97,6 +97,7 @@ class SeriesTable(KeyedTable):
             written = self.spark.read.schema(rows.schema).parquet(whole.path)
             placed = written.selectExpr("*", f"{_bucket(self.series_keys, depth)} AS bucket")
             fillers = self.spark.range(2**depth).selectExpr("int(id) AS bucket")
-            divided = placed.unionByName(fillers, allowMissingColumns=True).hint("rebalance", "bucket")
+            filled = placed.unionByName(fillers, allowMissingColumns=True)
+            divided = filled.hint("rebalance", "bucket")
             writer = divided.write.partitionBy("bucket").options(**COMMIT_PER_TASK)
             writer.parquet(f"{path}/depth={depth}")

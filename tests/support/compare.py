@@ -10,7 +10,7 @@ from contextlib import contextmanager
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-# Limits so small that the test series count as hot, are cut into many blocks and have a large store.
+# Limits so small that the test series count as hot and have many blocks, and their store as large.
 TINY_LIMITS = {
     "spark.coilcast.maxGroupRows": "40",
     "spark.coilcast.blockRows": "7",
