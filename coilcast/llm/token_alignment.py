@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -38,9 +38,10 @@ _SPACE_MARK = "▁"
 # A pair of ids is one number, with B's id in so many low bits.
 _ID_BITS = 32
 
-# A tokenizer needs about a hundred bytes per character, so a long text is given to it in sections.
-_SECTION_CHARS = 2**18
-_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+# A lone space before a word, at which both tokenizers begin anew.
+_BETWEEN_WORDS = re.compile(r" (?<=[^ ] )(?=\S)")
+
+_WORDS_AT_ONCE = 256
 
 _ALIGNED_SCHEMA = """n_a BIGINT, n_b BIGINT, n_groups BIGINT, groups STRING,
     pairs ARRAY<BIGINT>, times ARRAY<INT>"""
@@ -79,11 +80,48 @@ class Aligner:
             for n, p in pieces
         ]
 
-    def align(self, text: bytes) -> tuple:
-        """The fields of ``_ALIGNED_SCHEMA``; the distinct ``pairs`` occur so many ``times``."""
-        ids, whole = self._encode(text.decode(errors="replace")), b" " + text
-        joined = {b"".join(tokens[n].tolist()) for tokens, n in zip(self._bytes, ids)}
-        if not text or joined != {whole}:
+    def align(self, texts: Sequence[bytes]) -> Iterator[tuple]:
+        """For each text, the fields of ``_ALIGNED_SCHEMA``: its ``pairs`` occur so many ``times``.
+
+        If no token can span two words, a word that the texts share is encoded only once.
+        """
+        decoded = (text.decode(errors="replace") for text in texts)
+        split = pa.array(map(self._words, decoded), pa.large_list(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        runs = batched(words.dictionary.to_pylist(), _WORDS_AT_ONCE)
+        encoded = [part for run in runs for part in self._encode(list(run))]
+        by_word = [pa.concat_arrays(side) for side in zip(*encoded)]
+        for text, (start, stop) in zip(texts, pairwise(split.offsets.to_pylist())):
+            own = words.indices[start:stop]
+            yield self._aligned(text, [side.take(own).flatten().to_numpy() for side in by_word])
+
+    def _words(self, text: str) -> list[str]:
+        return _BETWEEN_WORDS.split(text) if self._may_cut else [text]
+
+    def _encode(self, words: list[str]) -> Iterator[list[pa.LargeListArray]]:
+        """A's ids of a space and each word, and B's of the word, to which B adds that space.
+
+        The words are encoded as one text and parted by their lengths. Where an odd word would make
+        that differ from encoding each, they are halved until it stands alone.
+        """
+        joined = " ".join(words)
+        if len(words) == 1 or self._words(joined) == words:
+            [spaced] = self._a.encode_batch_fast([f" {joined}"], add_special_tokens=False)
+            ids = [np.array(side, np.int64) for side in (spaced.ids, self._b.encode(joined))]
+            if len(words) == 1 or self._add_up(ids, joined.encode()):
+                starts = np.cumsum([0, *(len(word.encode()) + 1 for word in words[:-1])])
+                ends = (sizes[n].cumsum() for sizes, n in zip(self._sizes, ids))
+                cuts = (np.append(side.searchsorted(starts, "right"), len(side)) for side in ends)
+                yield list(map(pa.LargeListArray.from_arrays, cuts, ids))
+                return
+        yield from self._encode(words[: len(words) // 2])
+        yield from self._encode(words[len(words) // 2 :])
+
+    def _add_up(self, ids: list[np.ndarray], text: bytes) -> bool:
+        return {b"".join(side[n].tolist()) for side, n in zip(self._bytes, ids)} == {b" " + text}
+
+    def _aligned(self, text: bytes, ids: list[np.ndarray]) -> tuple:
+        if not text or not self._add_up(ids, text):
             return _NO_TOKENS
         ends = [sizes[n].cumsum() for sizes, n in zip(self._sizes, ids)]
         is_shared = np.bincount(np.concatenate(ends)) == 2
@@ -92,18 +130,6 @@ class Aligner:
         counts = len(ids[0]), len(ids[1]), len(links)
         return *counts, self._spelt(ids, closing), *np.unique(links, return_counts=True)
 
-    def _encode(self, text: str) -> list[np.ndarray]:
-        """A's ids of a space and the text, and B's of the text, to which B adds that space."""
-        sections, start = [], 0
-        while self._may_cut and (gap := _BETWEEN_WORDS.search(text, start + _SECTION_CHARS)):
-            sections.append(text[start : gap.start()])
-            start = gap.end()
-        sections.append(text[start:])
-        encode_a = partial(self._a.encode_batch_fast, add_special_tokens=False)
-        a = (encode_a([f" {section}"])[0].ids for section in sections)
-        b = map(self._b.encode, sections)
-        return [np.concatenate([np.array(ids, np.int64) for ids in side]) for side in (a, b)]
-
     def _spelt(self, ids: list[np.ndarray], closing: list[np.ndarray]) -> str:
         """The groups as ``a1,a2|b1;a3|b2,b3``."""
         order = np.concatenate([last.cumsum() - last for last in closing]).argsort(kind="stable")
