@@ -3,6 +3,9 @@
 Names such as ``bestcasinobonus`` are split into words by Viterbi search under a unigram model, and
 multinomial naive Bayes scores the words of the host and the path. Frequent words are sent to every
 task and the others are joined to the names, so judging shuffles addresses only if there are others.
+
+The model learns from a table of labelled addresses. Where there is none, the rules and what the
+pages say give the labels, so it can learn words that no list has, and judge pages not yet fetched.
 """
 
 from __future__ import annotations
@@ -12,14 +15,14 @@ import re
 from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coilcast.folders import materialize
-from coilcast.llm.corpus import distinct_sample, lower_ascii, or_empty, per_text, read_table
+from coilcast.llm.corpus import distinct_sample, drawn, lower_ascii, or_empty, per_text, read_table
 from coilcast.llm.lanes import Lanes
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,7 +36,7 @@ STANDARD_RULES = {
     "net/fr/": BLOCK,
 }
 
-# Words that mark a host as adult, gambling, drug-selling, advertising or abusive.
+# Words that mark a page as adult, gambling, drug-selling, advertising or abusive.
 UNWANTED_WORDS = (
     *("adult", "escort", "porn", "sex", "xxx"),
     *("bet", "bets", "betting", "casino", "gambling", "jackpot", "poker", "slots"),
@@ -42,7 +45,10 @@ UNWANTED_WORDS = (
     *("malware", "phishing", "scam", "spam", "warez"),
 )
 
-_MAX_WORD_CHARS, _MAX_LABEL_CHARS, _CACHED_NAMES = 24, 63, 100_000
+# The most characters between two dots of a host name.
+MAX_LABEL_CHARS = 63
+
+_CACHED_NAMES = 100_000
 
 # An unknown word costs what a word seen once does, plus a random choice for each of its letters.
 _LETTER_COST = math.log(26)
@@ -61,12 +67,24 @@ def _names(address: str) -> list[str]:
     return re.findall(r"[^\W\d_]+", address.lower())
 
 
-def _substrings(name: str) -> list[str]:
-    """Every part of ``name`` that is short enough to be a word."""
-    lengths = range(1, _MAX_WORD_CHARS + 1)
+def _substrings(longest: int, name: str) -> list[str]:
+    """Every part of ``name`` that is short enough to be a known word."""
+    lengths = range(1, min(longest, len(name)) + 1)
     return sorted({name[at : at + n] for n in lengths for at in range(len(name) - n + 1)})
 
 
+def _words_in(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
+def _prose(html: Column) -> Column:
+    return F.regexp_replace(html, "<[^<>]*+>", " ")
+
+
+def _mentions(text: Column, words: Collection[str]) -> Column:
+    return F.exists(_words_in(text), lambda word: word.isin(list(words)))
+
+
 def _digest(text: Column) -> Column:
     """A short key for the parts of a text to carry, since the text itself would square its size."""
     return F.unhex(F.sha2(text, 256))
@@ -83,20 +101,29 @@ class Lexicon:
     Attributes:
         costs: The negative log-probability of each word that is sent to every task.
         rare_cost: That of a word seen once.
+        longest: The length of the longest known word.
         others: ``word`` and ``count`` of all other known words, if any. Only ``with_words`` reads
             them; the methods that work on strings know ``costs`` alone.
     """
 
     costs: Mapping[str, float]
     rare_cost: float
+    longest: int
     others: DataFrame | None = None
 
     def segment(self, name: str) -> list[str]:
-        """The most probable words that spell ``name``."""
-        best = [(0.0, 0)]
+        """The most probable words that spell ``name``.
+
+        An unknown word may be of any length. Each letter costs it the same, so of all the starts
+        that are too far back for a known word, only the best so far need be tried.
+        """
+        best, far = [(0.0, 0)], (math.inf, 0)
         for end in range(1, len(name) + 1):
-            starts = range(max(0, end - _MAX_WORD_CHARS), end)
-            best.append(min((best[at][0] + self.cost(name[at:end]), at) for at in starts))
+            if (at := end - self.longest - 1) >= 0:
+                far = min(far, (best[at][0] - _LETTER_COST * at, at))
+            starts = range(max(0, end - self.longest), end)
+            near = ((best[at][0] + self.cost(name[at:end]), at) for at in starts)
+            best.append(min([*near, (far[0] + self.rare_cost + _LETTER_COST * end, far[1])]))
         words, end = [], len(name)
         while end:
             words.append(name[best[end][1] : end])
@@ -112,29 +139,34 @@ class Lexicon:
         return lambda address: [
             word
             for name in _names(address)
-            for word in (remembered if len(name) <= _MAX_LABEL_CHARS else self.segment)(name)
+            for word in (remembered if len(name) <= MAX_LABEL_CHARS else self.segment)(name)
         ]
 
 
 def fit_lexicon(
-    texts: DataFrame, extra_words: Collection[str] = (), max_words: int = 500_000
+    texts: DataFrame,
+    extra_words: Collection[str] = (),
+    max_words: int = 500_000,
+    max_word_chars: int = MAX_LABEL_CHARS,
 ) -> Lexicon:
     """Count the words of every ``text``. ``extra_words`` count as at least the average word.
 
     They and the words that are one in ``max_words`` or more, so ``max_words`` at most, are sent to
-    every task. The others stay in a table, so ``max_words`` bounds memory and changes no result.
+    every task. The others stay in a table, so ``max_words`` bounds memory and changes no result. A
+    run of over ``max_word_chars`` letters, which by default no host can hold, is not a word.
     """
-    found = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"\p{L}+"), 0)
-    words = texts.select(F.explode(found).alias("word"))
-    counted = materialize(words.where(F.length("word") <= _MAX_WORD_CHARS).groupBy("word").count())
-    n_words, total = counted.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    words = texts.select(F.explode(_words_in(or_empty("text"))).alias("word"))
+    counted = materialize(words.where(F.length("word") <= max_word_chars).groupBy("word").count())
+    totals = counted.agg(F.count("*"), F.sum("count"), F.max(F.length("word")))
+    n_words, total, longest = (value or 0 for value in totals.first())
     sent = (F.col("count") >= total / max_words) | F.col("word").isin(list(extra_words))
     counts = dict(counted.where(sent).collect())
     usual = max(1.0, total / max(n_words, 1))
     lifted = {word: max(counts.get(word, 0), usual) for word in extra_words}
     rare_cost = math.log(total + sum(n - counts.get(word, 0) for word, n in lifted.items()) + 2)
     costs = {word: rare_cost - math.log(n) for word, n in (counts | lifted).items()}
-    return Lexicon(costs, rare_cost, counted.where(~sent) if len(counts) < n_words else None)
+    others = counted.where(~sent) if len(counts) < n_words else None
+    return Lexicon(costs, rare_cost, max([longest, *map(len, extra_words)]), others)
 
 
 def with_words(rows: DataFrame, address: Column, lexicon: Lexicon, spread: str) -> DataFrame:
@@ -158,14 +190,14 @@ def with_words(rows: DataFrame, address: Column, lexicon: Lexicon, spread: str)
 
 def _segment_names(names: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The ``words`` of each ``name``, by ``costs`` and by the ``others`` that occur in it."""
-    costs, rare_cost = lexicon.costs, lexicon.rare_cost
+    costs, rare_cost, longest = lexicon.costs, lexicon.rare_cost, lexicon.longest
 
     def segment(record: str) -> list[str]:
         name, *found = record.split(" ")
         own = {word: rare_cost - math.log(int(n)) for word, n in batched(found, 2)}
-        return Lexicon(ChainMap(own, costs) if own else costs, rare_cost).segment(name)
+        return Lexicon(ChainMap(own, costs) if own else costs, rare_cost, longest).segment(name)
 
-    listed = per_text(F.col("name"), lambda: _substrings, "ARRAY<STRING>")
+    listed = per_text(F.col("name"), lambda: partial(_substrings, longest), "ARRAY<STRING>")
     keyed = names.withColumn("key", _digest(F.col("name")))
     parts = materialize(keyed.select("key", F.explode(listed).alias("word")))
     found = _join_in_lanes(parts, lexicon.others, "word", "key").groupBy("key")
@@ -174,13 +206,6 @@ def _segment_names(names: DataFrame, lexicon: Lexicon) -> DataFrame:
     return materialize(keyed.join(counts, "key", "left").select("name", words.alias("words")))
 
 
-def _most_frequent(counted: DataFrame, most: int) -> list:
-    """The rows with at least one part in ``most`` of all ``count``, so ``most`` rows at most."""
-    counted = materialize(counted)
-    total = counted.agg(F.sum("count")).first()[0] or 0
-    return counted.where(F.col("count") >= total / most).collect()
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """Multinomial naive Bayes, as the log-odds for blocking: of any address, and of each word."""
@@ -194,25 +219,19 @@ class UrlModel:
         return (1 + math.tanh(log_odds / 2)) / 2
 
 
-def fit_url_model(
-    labelled: DataFrame, lexicon: Lexicon, max_examples: int = 200_000, max_words: int = 500_000
-) -> UrlModel:
+def fit_url_model(labelled: DataFrame, lexicon: Lexicon, max_examples: int = 200_000) -> UrlModel:
     """Learn from about ``max_examples`` distinct rows of ``url`` and ``blocked``, nulls aside.
 
-    The features are the words that are one in ``max_words`` or more. Each class is smoothed in
-    proportion to its size, so that a rare word does not speak for the smaller class by being rare.
+    Every word of those rows is a feature, however rare. Each class is smoothed in proportion to its
+    size, so that a rare word does not speak for the smaller class by being rare.
     """
     sample = distinct_sample(labelled.select("url", "blocked").dropna(), max_examples)
     address = F.concat(*host_and_path(or_empty("url")))
     examples = materialize(with_words(sample, address, lexicon, "url").select("blocked", "words"))
-    by_class = (
-        F.count_if("blocked").alias("bad"),
-        F.count_if(~F.col("blocked")).alias("good"),
-        F.count("*").alias("count"),
-    )
-    n_bad, n_good, _ = examples.agg(*by_class).first()
+    by_class = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
+    n_bad, n_good = examples.agg(*by_class).first()
     uses = examples.select("blocked", F.explode("words").alias("word"))
-    counts = _most_frequent(uses.groupBy("word").agg(*by_class), max_words)
+    counts = uses.groupBy("word").agg(*by_class).collect()
 
     bad_words, good_words = sum(r.bad for r in counts), sum(r.good for r in counts)
     unseen = 1 / max(bad_words + good_words, 1)
@@ -223,15 +242,18 @@ def fit_url_model(
     return UrlModel(lexicon, math.log((n_bad + 1) / (n_good + 1)), evidence)
 
 
-def label_by_words(pages: DataFrame, unwanted: Collection[str] = UNWANTED_WORDS) -> DataFrame:
-    """``url`` and ``blocked`` for pages that come without labels: whether the host has such a word.
+def label_pages(
+    pages: DataFrame, rules: Mapping[str, str], unwanted: Collection[str] = UNWANTED_WORDS
+) -> DataFrame:
+    """``url`` and ``blocked`` for pages that come without labels. No word of the url counts.
 
-    Only words that dots, dashes or digits set apart count here. From them the model learns the
-    words that go with them, and it finds both inside longer names.
+    A page that a rule fits has the rule's verdict. Any other is blocked if its ``html``, without
+    the tags, has an ``unwanted`` word, and has no label if that is null.
     """
-    host, _ = host_and_path(or_empty("url"))
-    listed = F.lit(list(unwanted)).cast("ARRAY<STRING>")
-    return pages.select("url", F.arrays_overlap(F.split(host, r"\P{L}+"), listed).alias("blocked"))
+    book, address = _RuleBook(rules), F.concat(*host_and_path(or_empty("url")))
+    by_rule = per_text(address, lambda: book.verdict, "STRING") == BLOCK
+    by_content = _mentions(_prose(F.col("html")), unwanted)
+    return pages.select("url", F.coalesce(by_rule, by_content).alias("blocked"))
 
 
 class _RuleBook:
@@ -254,6 +276,9 @@ class _RuleBook:
         fitting = [d + p for d in domains for p in self._paths.get(d, ()) if path.startswith(p)]
         return max(fitting, key=lambda r: (len(r), self.verdicts[r] == BLOCK), default=None)
 
+    def verdict(self, address: str) -> str | None:
+        return self.verdicts.get(self.longest(address))
+
 
 def judge_urls(
     pages: DataFrame, rules: Mapping[str, str], model: UrlModel, max_probability: float = 0.5
@@ -265,11 +290,12 @@ def judge_urls(
     blocked if the model's probability is above ``max_probability``.
 
     A null url, or one without ``://``, has an empty host and path and is judged by the prior alone.
-    Long urls are read whole. Repeated rows and null ids each get their row. No rows give no rows.
+    Long urls are read whole. Repeated rows and null ids each get their row. No other column is
+    read, so none can clash. No rows give no rows.
     """
     book = _RuleBook(rules)
     # The words are found beforehand, so the tasks that score them need no lexicon.
-    scorer = replace(model, lexicon=Lexicon({}, 0.0))
+    scorer = replace(model, lexicon=Lexicon({}, 0.0, 0))
 
     def judge(record: str) -> tuple:
         spaced, _, address = record.partition("\n")
@@ -287,9 +313,46 @@ def judge_urls(
     return worded.select(*parsed.columns, F.inline(F.array(judged)))
 
 
-def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every page, by the standard rules and a model learned from the pages."""
+def held_out_quality(
+    labelled: DataFrame,
+    lexicon: Lexicon,
+    unwanted: Collection[str] = UNWANTED_WORDS,
+    share: float = 0.25,
+) -> DataFrame:
+    """The ``precision`` and ``recall`` of blocking, on a ``share`` of the hosts that is not learnt.
+
+    One row per ``method``: the ``model``, and the ``word list`` that blocks a host in which dots,
+    dashes or digits set an ``unwanted`` word apart. A figure that no page bears on is null.
+    """
+    rows = labelled.select("url", "blocked").dropna()
+    rows = materialize(rows.withColumn("host", host_and_path(F.col("url"))[0]))
+    model = fit_url_model(rows.where(~drawn(share, "host")), lexicon)
+    asked = rows.where(drawn(share, "host")).selectExpr("struct(url, blocked) AS page_id", "url")
+    verdicts = judge_urls(asked, {}, model).select(
+        "page_id.blocked",
+        (F.col("verdict") == BLOCK).alias("model"),
+        _mentions(F.col("host"), unwanted).alias("word list"),
+    )
+    by_method = verdicts.unpivot("blocked", None, "method", "blocks").groupBy("method")
+    hits = F.count_if(F.col("blocks") & F.col("blocked"))
+    return by_method.agg(
+        F.count("*").alias("n_pages"),
+        F.try_divide(hits, F.count_if("blocks")).alias("precision"),
+        F.try_divide(hits, F.count_if("blocked")).alias("recall"),
+    )
+
+
+def page_lexicon(pages: DataFrame) -> Lexicon:
+    """The words of all pages' ``html``, without the tags."""
+    return fit_lexicon(pages.select(_prose(or_empty("html")).alias("text")), UNWANTED_WORDS)
+
+
+def url_report(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """A verdict on every page, by the standard rules and else by a model.
+
+    That learns from the ``url`` and ``blocked`` of ``labelled``, by default from ``label_pages``.
+    """
     pages = read_table(spark, data_dir, "pages")
-    prose = pages.select(F.regexp_replace(or_empty("html"), "<[^<>]*+>", " ").alias("text"))
-    model = fit_url_model(label_by_words(pages), fit_lexicon(prose, UNWANTED_WORDS))
-    return judge_urls(pages, STANDARD_RULES, model)
+    if labelled is None:
+        labelled = materialize(label_pages(pages, STANDARD_RULES))
+    return judge_urls(pages, STANDARD_RULES, fit_url_model(labelled, page_lexicon(pages)))

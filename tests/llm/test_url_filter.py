@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -46,13 +47,80 @@ def test_report_follows_the_longest_rule(spark, corpus):
 def test_segmentation_is_the_cheapest_of_all(lexicon):
     assert lexicon.segment("bestcasinobonus") == ["best", "casino", "bonus"]
     assert lexicon.segment("essexqzqznews") == ["essex", "qzqz", "news"]
-    for name in ("mysexes", "thenewsy", "q", "esessexbest"):
+    for name in ("mysexes", "thenewsy", "q", "esessexbest", "myqzqzqzqzqzes"):
         inner = range(1, len(name))
         ways = [(0, *cuts, len(name)) for n in range(len(name)) for cuts in combinations(inner, n)]
         cheapest = min(sum(lexicon.cost(name[a:b]) for a, b in pairwise(way)) for way in ways)
         assert sum(map(lexicon.cost, lexicon.segment(name))) == pytest.approx(cheapest)
 
 
+def test_long_words_stay_whole_known_or_not(spark):
+    known, unknown = "staatsexamensvorbereitungskurs", "qz" * 50
+    texts = numbered(spark, [f"{known} " * 50 + "staatsexamen vorbereitung kurs " * 60])
+    pages = numbered(spark, [f"{known}kurs", f"kurs{unknown}kurs"])
+    for max_words in (4, 1_000):
+        lexicon = url_filter.fit_lexicon(texts, max_words=max_words)
+        rows = url_filter.with_words(pages, pages["text"], lexicon, "doc_id").sort("doc_id")
+        assert [row.words for row in rows.collect()] == [[known, "kurs"], ["kurs", unknown, "kurs"]]
+
+
+def plain_block_probability(words: list[str], examples: Counter) -> float:
+    """Naive Bayes from how often each pair of words and label was seen, with one added use."""
+    uses = {True: Counter(), False: Counter()}
+    for (seen, blocked), times in examples.items():
+        uses[blocked].update({word: seen.count(word) * times for word in seen})
+    every, joint = uses[True] + uses[False], {}
+    for blocked, own in uses.items():
+        prior = 1 + sum(times for (_, label), times in examples.items() if label == blocked)
+        shares = (own[word] / own.total() + 1 / every.total() for word in words if word in every)
+        joint[blocked] = prior * math.prod(shares)
+    return joint[True] / sum(joint.values())
+
+
+def test_probabilities_equal_plain_naive_bayes_however_rare_a_word_is(spark, lexicon):
+    examples = Counter({(("my", "news", "the", "news"), False): 190_000, (("poker",), True): 2})
+    examples[("best", "casino", "news"), True] = 7_000
+    rows = [("".join(words), blocked, times) for (words, blocked), times in examples.items()]
+    labelled = spark.createDataFrame(rows, "name STRING, blocked BOOLEAN, times INT").selectExpr(
+        "explode(transform(sequence(1, times), n -> concat('http://', name, '/', n))) AS url",
+        "blocked",
+    )
+    urls = ["http://poker/", "http://news/", "http://mycasino/news", "http://garden/", None]
+    pages = numbered(spark, urls).toDF("page_id", "url")
+    judged = url_filter.judge_urls(pages, {}, url_filter.fit_url_model(labelled, lexicon)).collect()
+    expected = [plain_block_probability(row.words, examples) for row in judged]
+    assert [row.block_probability for row in judged] == pytest.approx(expected)
+    assert judged[0].verdict == "block"
+
+
+def test_labels_come_from_rules_and_content_and_not_from_the_host(spark):
+    cases = {
+        ("http://casino.test/", "<a href='casino'>garden news</a>"): False,
+        ("http://garden.test/", "<p>Play <b>Poker</b>"): True,
+        ("http://garden.test/en/", "<p>essex"): True,
+        ("http://good.test/", "<p>poker"): False,
+        ("http://casino.test/a", None): None,
+    }
+    pages = spark.createDataFrame(list(cases), "url STRING, html STRING")
+    labelled = url_filter.label_pages(pages, {"good.test/": "allow", "test/en/": "block"})
+    assert [row.blocked for row in labelled.collect()] == list(cases.values())
+
+
+def test_content_teaches_names_that_the_word_list_misses(spark):
+    rng, rows = random.Random(0), []
+    for n in range(600):
+        is_bad = rng.random() < 0.25
+        topic = ["casino", "poker", "bonus", "lucky", "spins", "vegas"] if is_bad else GOOD
+        words = [rng.choice(EITHER), *rng.sample(topic, 2)]
+        html = f"<h1>{' '.join(words)}</h1>{'win the jackpot' if is_bad else 'opening hours'}"
+        rows.append((f"http://{rng.choice(['', '-']).join(words)}.test/{n}", html))
+    pages = spark.createDataFrame(rows, "url STRING, html STRING")
+    labelled, lexicon = url_filter.label_pages(pages, {}), url_filter.page_lexicon(pages)
+    model, listed = sorted(url_filter.held_out_quality(labelled, lexicon).collect())
+    assert (model.method, listed.method) == ("model", "word list") and model.n_pages > 100
+    assert min(model.precision, model.recall, listed.precision) >= 0.95 and listed.recall < 0.5
+
+
 def test_model_judges_unseen_names_by_their_words(spark, lexicon):
     rng, blocked = random.Random(0), {}
     while len(blocked) < 220:
