@@ -199,7 +199,7 @@ def find_personal_data(
     recognizers are.
 
     Null and empty texts have no spans, and long texts are scanned whole. Repeated rows and null ids
-    each get their row. No rows give no rows.
+    each get their row. No other column is read, so none can clash. No rows give no rows.
     """
     by_kind = [_recognize(or_empty("text"), r, number) for number, r in enumerate(recognizers)]
     ordered = F.sort_array(F.concat(*by_kind))

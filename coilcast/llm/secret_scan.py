@@ -104,7 +104,7 @@ def fit_randomness_model(examples: DataFrame) -> RandomnessModel:
 
 def _identifier(words: list[str], rng: random.Random) -> str:
     """Words joined in one of the styles in which programs, paths and prose join them."""
-    vocabulary = rng.choice((words, _CODE_WORDS))
+    vocabulary = rng.choice((words or _CODE_WORDS, _CODE_WORDS))
     parts = [word.lower() for word in rng.choices(vocabulary, k=rng.randint(2, 5))]
     if rng.random() < 0.2:
         parts.append(str(rng.randrange(10 ** rng.randint(1, 8))))
@@ -116,7 +116,7 @@ def _identifier(words: list[str], rng: random.Random) -> str:
 def _examples(text: str) -> list[tuple[str, bool]]:
     rng, words = random.Random(text), re.findall(r"\b[A-Za-z][a-z]{1,19}\b", text, re.ASCII)
     examples = []
-    for _ in range(_EXAMPLES_PER_TEXT if words else 0):
+    for _ in range(_EXAMPLES_PER_TEXT):
         key = "".join(rng.choices(rng.choice(_KEY_ALPHABETS), k=rng.randint(16, 48)))
         examples += [(key, True), (_identifier(words, rng), False)]
     return examples
@@ -126,7 +126,8 @@ def labelled_strings(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
     """Training rows, ``value`` and ``is_random``, for a corpus that comes with none.
 
     Each of about ``max_documents`` sampled texts gives identifiers, made of common programming
-    words or of its own so that its language counts as ordinary, and as many randomly drawn keys.
+    words or of its own so that its language counts as ordinary, and as many randomly drawn keys. A
+    text without words in the Latin alphabet, even a null one, uses the programming words alone.
     """
     sample = distinct_sample(docs.select(or_empty("text").alias("text")), max_documents)
     returns = "ARRAY<STRUCT<value: STRING, is_random: BOOLEAN>>"
@@ -143,7 +144,7 @@ def find_secrets(
     is of the kind ``random``. Spans are ordered by start, and at one start as the rules are.
 
     Null and empty texts have no spans, and long texts are scanned whole. Repeated rows and null ids
-    each get their row. No rows give no rows.
+    each get their row. No other column is read, so none can clash. No rows give no rows.
     """
     long_tokens = re.compile(f"(?<!{_TOKEN_CHAR}){_TOKEN_CHAR}{{{min_chars},}}")
 

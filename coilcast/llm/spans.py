@@ -15,7 +15,8 @@ def summarize_spans(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Flatten each document's ordered ``spans`` for an audit table.
 
     Returns ``doc_id``; ``n_<kind>`` for each base kind; ``base_sha256``, a digest of the base spans
-    by which two scans can be compared; and ``spans``, all of them as ``kind:start:end,...``.
+    by which two scans can be compared; ``spans``, all of them as ``kind:start:end,...``; and their
+    ``scores`` in that order.
     """
 
     def of_kinds(*kinds: str) -> Column:
@@ -30,4 +31,5 @@ def summarize_spans(scanned: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(spelt(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         spelt(F.col("spans")).alias("spans"),
+        F.transform("spans", lambda span: span["score"]).alias("scores"),
     )

@@ -24,8 +24,11 @@ def assert_base_spans(report, documents, rules: dict) -> None:
         spans = plain_spans(doc.text, rules)
         counts = [sum(span.startswith(f"{kind}:") for span in spans) for kind in rules]
         expected[doc.doc_id, *counts, sha256(",".join(spans).encode()).hexdigest(), *spans] += 1
-    assert report.columns == ["doc_id", *(f"n_{kind}" for kind in rules), "base_sha256", "spans"]
+    counted = [f"n_{kind}" for kind in rules]
+    assert report.columns == ["doc_id", *counted, "base_sha256", "spans", "scores"]
+    rows = report.collect()
+    assert all(len(row.scores) == row.spans.count(":") // 2 for row in rows)
     assert expected == Counter(
-        (*row[:-1], *(span for span in row.spans.split(",") if span.split(":")[0] in rules))
-        for row in report.collect()
+        (*row[:-2], *(span for span in row.spans.split(",") if span.split(":")[0] in rules))
+        for row in rows
     )

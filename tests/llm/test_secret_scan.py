@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import base64
+import math
 import random
+import re
+import string
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from coilcast.llm import secret_scan
 from coilcast.llm.corpus import read_table
-from tests.llm.corpora import numbered, plan_of
+from tests.llm.corpora import numbered, plan_of, prose, write_corpus
 from tests.llm.plain_spans import assert_base_spans
 
 RULES = {
@@ -40,6 +45,41 @@ def test_model_tells_unseen_keys_from_real_identifiers(spark, model):
     assert len(names) > 25 and sum(model.score(name) >= 10 for name in names) <= 0.05 * len(names)
 
 
+def plain_log_likelihood(value: str, examples: list[str]) -> float:
+    classes = [string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-"]
+    class_of = {char: members for members in classes for char in members}
+
+    def steps(text: str) -> list[tuple[str, str]]:
+        return [pair for token in re.findall(r"[\w+/-]+", text, re.A) for pair in pairwise(token)]
+
+    seen, total = Counter(pair for example in examples for pair in steps(example)), 0.0
+    for a, b in steps(value):
+        from_class = sum(n for (x, _), n in seen.items() if x in class_of[a])
+        to_class = sum(n for (x, y), n in seen.items() if x in class_of[a] and y in class_of[b])
+        by_class = (to_class + len(class_of[b]) / 66) / (from_class + 1) / len(class_of[b])
+        by_char = (seen[a, b] + 66 * by_class) / (sum(seen[a, y] for y in class_of) + 66)
+        total += math.log(0.3 * by_class + 0.7 * by_char)
+    return total
+
+
+def test_score_is_the_ratio_of_two_plain_markov_chains(spark):
+    keys, names = ["q7ZxK2vB9mTf", "0f3a9c+/Q", "ZZ9-q7"], ["getUser", "user_name.id", "naïve-user"]
+    rows = [(value, value in keys) for value in keys + names]
+    examples = spark.createDataFrame(rows, "value STRING, is_random BOOLEAN")
+    model = secret_scan.fit_randomness_model(examples)
+    for value in ("q7Zx9", "username", "a", "get.é-User_9f"):
+        ratio = plain_log_likelihood(value, keys) - plain_log_likelihood(value, names)
+        assert model.score(value) == pytest.approx(ratio)
+
+
+def test_a_corpus_without_latin_words_still_teaches_the_model(spark, tmp_path):
+    texts = ["жи q7ZxK2vB9mTf4LpW8dRj3YhN", "ра get_default_user_config"]
+    texts += [prose(n, 20, "east") for n in range(40)]
+    folder = write_corpus(tmp_path, [(n, text, None, None) for n, text in enumerate(texts)])
+    [found] = secret_scan.secret_report(spark, folder).where("spans != ''").collect()
+    assert (found.doc_id, found.spans) == (0, "random:3:27") and found.scores[0] >= 10
+
+
 def test_model_adds_spans_only_beside_the_rules(spark, model):
     key = "q7ZxK2vB9mTf4LpW8dRj3YhN"
     text = f"é {key} password={key} getUserAccountBalance 1234-5678-9012-3456"
