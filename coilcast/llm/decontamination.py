@@ -236,7 +236,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Null and empty items match nothing, and null and empty documents hold no item. Long documents
     are searched whole. Repeated documents and items repeat their rows, and null ids are passed on.
-    If either table is empty, so is the result.
+    Items at equal distances are all found. No other column is read, so none can clash. If either
+    table is empty, so is the result.
     """
     return _leaks(docs, benchmark, _searches(benchmark, matching))
 

@@ -63,7 +63,8 @@ def find_exact_copies(
     affects only speed, since chunks that share a hash are told apart.
 
     Null and empty texts form one group, with an empty recipe. Long texts are compared whole. Of
-    repeated rows exactly one is kept, and a null id loses to any other. No rows give no rows.
+    repeated rows exactly one is kept, and a null id loses to any other. No other column is read, so
+    none can clash. No rows give no rows.
     """
     texts = docs.select(row_key(docs).alias("row_key"), normalize(or_empty("text")).alias("text"))
     chunks = content_chunks(F.col("text"))

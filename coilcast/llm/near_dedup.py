@@ -53,7 +53,8 @@ def find_near_copies(
 
     Null and empty texts have fingerprint 0, which links like any other. Long texts are hashed
     whole, and a tied vote gives a 0 bit. Exactly one row with the smallest id is kept, even among
-    repeated rows; a null id names a group only if that has no other. No rows give no rows.
+    repeated rows; a null id names a group only if that has no other. No other column is read, so
+    none can clash. No rows give no rows.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")

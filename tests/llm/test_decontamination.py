@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from coilcast.llm import decontamination
 from coilcast.llm.corpus import read_table
 from coilcast.llm.decontamination import ItemMatcher, Matching, normalize
-from tests.llm.corpora import ITEMS, bag, numbered, plan_of, read_rows
+from tests.llm.corpora import ITEMS, bag, numbered, plan_of, prose, read_rows, write_corpus
 
 
 def plain_distance(pattern: str, text: str) -> int:
@@ -53,6 +55,33 @@ def test_report_finds_every_verbatim_item(spark, corpus, documents):
     assert {(r.doc_id, i) for r in report for i, distance in r.items if not distance} == expected
 
 
+def test_report_equals_a_full_distance_table_on_edited_items(spark, tmp_path):
+    rng, items = random.Random(0), [prose(f"short {n}", 18) for n in range(3)]
+
+    # Copies of the items that are deliberately corrupted for the test.
+    def edited(item: str) -> str:
+        for _ in range(rng.randrange(14)):
+            at = rng.randrange(len(item))
+            item = item[:at] + rng.choice(["", "q", "Q, "]) + item[at + rng.randrange(2) :]
+        return item
+
+    def plain(text: str) -> str:
+        return " ".join(re.findall(r"\w+", text.lower()))
+
+    texts = [f"{prose(n, 5)} {edited(items[n % 3])} {prose(-n, 5)}" for n in range(36)]
+    rows = [(n, text, None, None) for n, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, rows, list(enumerate(items)))
+    expected = {
+        (n, item_id, distance)
+        for n, text in enumerate(map(plain, texts))
+        for item_id, item in enumerate(map(plain, items))
+        if (distance := plain_distance(item, text)) <= int(0.08 * len(item))
+    }
+    report = decontamination.contamination_report(spark, folder).collect()
+    assert {(row.doc_id, *found) for row in report for found in row.items} == expected
+    assert len(expected) < len(texts) and len({distance for *_, distance in expected}) > 4
+
+
 def test_edits_count_up_to_the_budget_in_blocks_of_any_size(spark, odd_corpus):
     item = normalize(ITEMS[0])
     budget = int(0.08 * len(item))
