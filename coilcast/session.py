@@ -28,11 +28,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A new session with the present settings of ``spark``, and then ``settings``."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for name, value in {**spark.conf.getAll, **(settings or {})}.items():
-        if inherited.get(name) != value:
-            sibling.conf.set(name, value)
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in (settings or {}).items():
+        sibling.conf.set(name, value)
     return sibling
 
 
