@@ -6,7 +6,7 @@ in whose profile its own n-grams are least out of place.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +21,11 @@ UNDETERMINED = "und"
 # How many n-grams the profile of a text and of a language holds.
 TEXT_PROFILE, LANGUAGE_PROFILE = 300, 600
 
-# Random words and other languages in a learned alphabet score up to about a third, by its letters
-# alone. In a script of hundreds of signs, such as Chinese, even clean texts may score no more.
-_ALPHABET_SCORE, _LARGE_SCRIPT_SCORE, _MAX_ALPHABET = 0.38, 0.2, 100
+# The profiles are sent to every task. Each of their entries is an n-gram, a language and a rank.
+MAX_PROFILE_BYTES, _ENTRY_BYTES = 64 * 2**20, 8 + 4 + 2
+
+# Short texts score lowest, so a held-back text is also scored in a few excerpts of this length.
+_EXCERPT_CHARS, _EXCERPTS = 48, 4
 
 _CODE_BITS, _EDGE = 21, ord(" ")
 _CHARS_AT_ONCE = 1 << 18
@@ -59,12 +61,14 @@ class LanguageProfiles:
 
     Attributes:
         languages: Their names, sorted.
-        grams: The n-grams of all profiles, sorted, after a 0 that stands for any other.
-        ranks: Each n-gram's rank in each language, and ``LANGUAGE_PROFILE`` where it has none.
+        grams: The n-grams of all profiles, sorted, each as often as profiles hold it.
+        owners: For each of those, the number of the language whose profile it is in.
+        ranks: Its rank there.
     """
 
     languages: list[str]
     grams: np.ndarray
+    owners: np.ndarray
     ranks: np.ndarray
 
     def nearest(self, text: str) -> tuple[str, float]:
@@ -77,33 +81,42 @@ class LanguageProfiles:
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
         top = np.argsort(-counts, kind="stable")[:TEXT_PROFILE]
-        own_ranks = np.searchsorted(-counts[top], -counts[top])
-        rows = self.grams.searchsorted(grams[top], "right") - 1
-        ranks = self.ranks[np.where(self.grams[rows] == grams[top], rows, 0)]
-        offsets = np.where(ranks < LANGUAGE_PROFILE, np.abs(ranks - own_ranks[:, None]), ranks)
-        distances = offsets.sum(axis=0)
-        best = distances.argmin()
-        return self.languages[best], float(1 - distances[best] / (len(top) * LANGUAGE_PROFILE))
+        grams, own_ranks = grams[top], np.searchsorted(-counts[top], -counts[top])
+        ends = self.grams.searchsorted(grams, "right")
+        n_owners = ends - self.grams.searchsorted(grams)
+        entries = (ends - n_owners.cumsum()).repeat(n_owners)
+        entries += np.arange(len(entries))
+        saved = LANGUAGE_PROFILE - np.abs(self.ranks[entries] - own_ranks.repeat(n_owners))
+        nearness = np.bincount(self.owners[entries], saved, minlength=1)
+        best = nearness.argmax()
+        return self.languages[best], float(nearness[best] / (len(top) * LANGUAGE_PROFILE))
 
     def predict(self, text: Column) -> Column:
         return per_text(text, lambda: self.nearest, "STRUCT<lang_pred: STRING, score: DOUBLE>")
 
 
 def fit_profiles(
-    docs: DataFrame, max_documents: int = 2_000, max_languages: int = 256
+    docs: DataFrame, max_documents: int = 2_000, max_bytes: int = MAX_PROFILE_BYTES
 ) -> LanguageProfiles:
     """Learn from ``text`` and ``lang`` of about ``max_documents`` distinct texts per language.
 
-    Rows with a null in either are ignored, and copies count once. More than ``max_languages``
-    labels raise a ``ValueError``, which bounds what is sent to every task.
+    Rows with a null in either are ignored, and copies count once. Labels whose profiles would
+    exceed ``max_bytes``, by default nearly 8,000 of them, raise a ``ValueError``.
     """
+    return _profiles_of(_labelled_sample(docs, max_documents, max_bytes))
+
+
+def _labelled_sample(docs: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     n_texts = F.approx_count_distinct("text").alias("n_texts")
     sizes = materialize(labelled.groupBy("lang").agg(n_texts))
-    if sizes.count() > max_languages:
-        raise ValueError(f"lang has more than max_languages={max_languages} values")
+    if (n_labels := sizes.count()) * LANGUAGE_PROFILE * _ENTRY_BYTES > max_bytes:
+        raise ValueError(f"the profiles of {n_labels} values of lang exceed max_bytes={max_bytes}")
     sized = labelled.join(F.broadcast(sizes), "lang")
-    sample = sized.where(drawn(max_documents / F.col("n_texts"), "text")).distinct()
+    return sized.where(drawn(max_documents / F.col("n_texts"), "text")).distinct()
+
+
+def _profiles_of(sample: DataFrame) -> LanguageProfiles:
     returns = "STRUCT<gram: ARRAY<BIGINT>, n: ARRAY<BIGINT>>"
     counted = per_text(F.col("text"), lambda: count_ngrams, returns)
     totals = (
@@ -113,14 +126,15 @@ def fit_profiles(
         .agg(F.sum("n").alias("n"))
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    top = totals.withColumn("place", place).where(F.col("place") <= LANGUAGE_PROFILE).collect()
+    top = totals.withColumn("place", place).where(F.col("place") <= LANGUAGE_PROFILE)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "gram")))["gram"]
+    profiles = top.groupBy("lang").agg(in_order.alias("grams")).toArrow().sort_by("lang")
 
-    languages = sorted({row.lang for row in top})
-    grams = np.unique(np.array([0, *(row.gram for row in top)], np.int64))
-    ranks = np.full((len(grams), len(languages)), LANGUAGE_PROFILE, np.int16)
-    for row in top:
-        ranks[grams.searchsorted(row.gram), languages.index(row.lang)] = row.place - 1
-    return LanguageProfiles(languages, grams, ranks)
+    listed = profiles["grams"].combine_chunks()
+    grams, owners = listed.flatten().to_numpy(), listed.value_parent_indices().to_numpy()
+    ranks, order = np.arange(len(owners)) - owners.searchsorted(owners), grams.argsort()
+    entries = grams[order], owners[order].astype(np.int32), ranks[order].astype(np.int16)
+    return LanguageProfiles(profiles["lang"].to_pylist(), *entries)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -128,44 +142,77 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language
     was learned. Long texts are counted whole. A tie goes to the language that sorts first. Repeated
-    rows and null ids each get their row. No rows give no rows.
+    rows and null ids each get their row. No other column is read, so none can clash. No rows give
+    no rows.
     """
     return docs.select("doc_id", F.inline(F.array(profiles.predict(docs["text"]))))
 
 
-def _least_scores(profiles: LanguageProfiles) -> list[float]:
-    """For each language, the score from which a text counts as like it."""
-    letters = profiles.ranks[profiles.grams < 1 << _CODE_BITS]
-    n_letters = (letters < LANGUAGE_PROFILE).sum(axis=0)
-    return np.where(n_letters <= _MAX_ALPHABET, _ALPHABET_SCORE, _LARGE_SCRIPT_SCORE).tolist()
-
-
-def keep_languages(
-    docs: DataFrame,
-    profiles: LanguageProfiles,
-    wanted: Collection[str] | None = None,
-    min_score: float | None = None,
-) -> DataFrame:
-    """The rows that ``identify_languages`` puts in a ``wanted`` language with ``min_score``.
+@dataclass(frozen=True)
+class LanguageFilter:
+    """Profiles, and for each language the score above which a text counts as like it."""
+
+    profiles: LanguageProfiles
+    least_scores: Mapping[str, float]
+
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        max_documents: int = 2_000,
+        max_bytes: int = MAX_PROFILE_BYTES,
+        outliers: float = 0.01,
+        slack: float = 1 / 3,
+    ) -> LanguageFilter:
+        """Learn as ``fit_profiles`` does, and measure how low each language's own texts score.
+
+        Every second text of a language's sample is held back from trial profiles and scored by
+        them, whole and in short excerpts. The lowest share of ``outliers`` is set aside, as labels
+        may be wrong, and the least score lies the share ``slack`` below all others. A language
+        with a single text has none to hold back, and its least score is 0.
+        """
+        turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
+        drawn_texts = _labelled_sample(docs, max_documents, max_bytes)
+        sample = materialize(drawn_texts.withColumn("held_back", turn % 2 == 0))
+        trial = _profiles_of(sample.where("NOT held_back"))
+
+        def scores(text: str) -> list[float]:
+            starts = np.linspace(0, max(len(text) - _EXCERPT_CHARS, 0), _EXCERPTS, dtype=int)
+            parts = {text, *(text[at : at + _EXCERPT_CHARS] for at in starts)}
+            return [score for _, score in map(trial.nearest, parts) if score]
+
+        each = F.explode(per_text(F.col("text"), lambda: scores, "ARRAY<DOUBLE>")).alias("score")
+        scored = sample.where("held_back").select("lang", each)
+        least = scored.groupBy("lang").agg((1 - slack) * F.percentile("score", outliers))
+        return cls(_profiles_of(sample), dict(least.collect()))
+
+    def keep(self, docs: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+        """The rows that score above the least of their nearest language, if that is ``wanted``.
+
+        By default every learned language is, so what goes is text that is null, has no letter or is
+        like none of them. If none was learned, only the first two go. A few random words can pass
+        by chance, and so can a close relative of a learned language.
+
+        A tie goes to the language that sorts first. Repeated rows share their fate, and every
+        column is passed on, whatever its name. No rows give no rows.
+        """
+        profiles, least_scores = self.profiles, self.least_scores
+        if not profiles.languages:
+            return docs.where(docs["text"].rlike(r"\p{L}"))
+        allowed = set(profiles.languages if wanted is None else wanted)
 
-    By default every learned language is wanted, so what goes is text without letters and text that
-    is like none of them. If none was learned, nothing can be compared and only the former goes.
+        def stays(text: str) -> bool:
+            language, score = profiles.nearest(text)
+            return language in allowed and score > least_scores.get(language, 0.0)
 
-    The default ``min_score`` is 0.38, or 0.2 for a language whose profile has over 100 letters. A
-    few random words can reach it by chance, and so can a close relative of a learned language.
-    """
-    if not profiles.languages:
-        return docs.where(docs["text"].rlike(r"\p{L}"))
-    found = profiles.predict(docs["text"])
-    languages = list(profiles.languages if wanted is None else wanted)
-    defaults = F.map_from_arrays(F.lit(profiles.languages), F.lit(_least_scores(profiles)))
-    least = defaults[found["lang_pred"]] if min_score is None else min_score
-    return docs.where(found["lang_pred"].isin(languages) & (found["score"] >= least))
+        return docs.where(per_text(docs["text"], lambda: stays, "BOOLEAN"))
 
 
-def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_report(
+    spark: SparkSession, data_dir: str, max_bytes: int = MAX_PROFILE_BYTES
+) -> DataFrame:
     """Every document's predicted language. A quarter, ``held_out`` by id, is not learned from."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    predicted = identify_languages(docs, fit_profiles(docs.where(~held_out)))
+    predicted = identify_languages(docs, fit_profiles(docs.where(~held_out), max_bytes=max_bytes))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -100,12 +100,17 @@ class Mix:
         )
 
     def corpus(self) -> DataFrame:
-        """The mix: a row per copy taken, numbered by ``epoch``, which replaces any such column."""
+        """The mix: a row per copy taken, with every column of the document and the copy's number.
+
+        That is called ``epoch``, with as many underscores after it as make it a new name.
+        """
+        name, in_use = "epoch", {column.lower() for column in self.docs.columns}
+        while name in in_use:
+            name += "_"
         packed = self.docs.select(_source_key(), _draw(self.seed), F.struct("*").alias("whole"))
         taken = self._with_copies(packed, F.col("whole.text").rlike(_WORD)).where("copies > 0")
-        epoch = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-        numbered = F.col("whole").withField("epoch", F.col("epoch")).alias("whole")
-        return taken.select("whole", epoch.alias("epoch")).select(numbered).select("whole.*")
+        numbers = F.sequence(F.lit(0), F.col("copies") - 1)
+        return taken.select("whole", F.explode(numbers).alias(name)).select("whole.*", name)
 
     def _with_copies(self, rows: DataFrame, has_words: Column) -> DataFrame:
         joined = Lanes.plan(self.sources, "key", "n_docs").join(rows, self.sources, spread="draw")

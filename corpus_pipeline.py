@@ -13,7 +13,7 @@ from coilcast.folders import Folder, scratch_path, short_lived_scratch
 from coilcast.llm.corpus import read_table
 from coilcast.llm.decontamination import drop_contaminated
 from coilcast.llm.exact_dedup import drop_exact_copies
-from coilcast.llm.language_id import fit_profiles, keep_languages
+from coilcast.llm.language_id import MAX_PROFILE_BYTES, LanguageFilter
 from coilcast.llm.mixing import standard_mix
 from coilcast.llm.near_dedup import drop_near_copies
 
@@ -21,9 +21,12 @@ from coilcast.llm.near_dedup import drop_near_copies
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are like no language that the labels teach.
 
-    A document's own ``lang``, null or not, plays no part in its fate.
+    A document's own ``lang``, null or not, plays no part in its fate. How much alike is enough is
+    measured for each language on held-back texts. A tie goes to the language that sorts first, and
+    repeated rows share their fate. ``spark.coilcast.maxProfileBytes`` bounds the learned profiles.
     """
-    return keep_languages(docs, fit_profiles(docs))
+    max_bytes = int(spark.conf.get("spark.coilcast.maxProfileBytes", str(MAX_PROFILE_BYTES)))
+    return LanguageFilter.fit(docs, max_bytes=max_bytes).keep(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +48,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row whose text holds an item of the ``benchmark`` table, whatever its id.
 
-    Null and empty texts hold none and stay.
+    Null and empty texts hold none and stay. One item is enough, however many are equally near, and
+    repeated rows share their fate.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -53,7 +57,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the standard mix takes it, with the copy's ``epoch``.
 
-    Null is a source of its own, texts without words are left out, and repeated rows each count.
+    Null is a source of its own, texts without words are left out, and repeated rows each count. If
+    the documents have an ``epoch`` of their own, it stays and the copy's is called ``epoch_``.
     """
     return standard_mix(docs).corpus()
 

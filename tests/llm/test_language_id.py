@@ -9,6 +9,7 @@ import pytest
 
 from coilcast.llm import language_id
 from coilcast.llm.corpus import read_table
+from coilcast.llm.language_id import LanguageFilter
 from tests.llm.corpora import SYLLABLES, bag, numbered, plan_of, prose, write_corpus
 
 
@@ -68,16 +69,15 @@ def test_held_out_labels_are_not_learned(spark, tmp_path):
 
 def test_filter_keeps_wanted_languages_without_a_shuffle(spark, odd_corpus):
     labelled = read_table(spark, odd_corpus, "documents")
-    profiles = language_id.fit_profiles(labelled, max_documents=500)
+    learned = LanguageFilter.fit(labelled, max_documents=500)
     docs = numbered(spark, [prose(0, 30), prose(1, 30, "south"), "这是中文句子", "123", None])
-    kept = language_id.keep_languages(docs, profiles)
+    kept = learned.keep(docs)
     assert [row.doc_id for row in kept.collect()] == [0, 1] and "Exchange" not in plan_of(kept)
-    assert language_id.keep_languages(docs, profiles, ["south"]).first().doc_id == 1
-    unlearned = language_id.fit_profiles(labelled.where("lang IS NULL"))
-    with_letters = language_id.keep_languages(docs, unlearned)
+    assert learned.keep(docs, ["south"]).first().doc_id == 1
+    with_letters = LanguageFilter.fit(labelled.where("lang IS NULL")).keep(docs)
     assert [row.doc_id for row in with_letters.collect()] == [0, 1, 2]
-    with pytest.raises(ValueError, match="max_languages"):
-        language_id.fit_profiles(labelled, max_languages=2)
+    with pytest.raises(ValueError, match="max_bytes"):
+        language_id.fit_profiles(labelled, max_bytes=20_000)
 
 
 def test_filter_drops_noise_and_unlearned_languages_in_a_learned_alphabet(spark, sample_dir):
@@ -89,12 +89,12 @@ def test_filter_drops_noise_and_unlearned_languages_in_a_learned_alphabet(spark,
         "Pada pagi hari kami pergi ke pasar untuk membeli sayuran dan buah bersama keluarga.",
     ]
     docs = read_table(spark, sample_dir, "documents")
-    profiles = language_id.fit_profiles(docs.where("doc_id % 2 = 0"))
-    assert language_id.keep_languages(numbered(spark, foreign), profiles).count() == 0
+    learned = LanguageFilter.fit(docs.where("doc_id % 2 = 0"))
+    assert learned.keep(numbered(spark, foreign)).count() == 0
     held_out = docs.where("doc_id % 2 = 1")
     short = held_out.selectExpr("substring_index(text, ' ', 8) AS text")
     for clean in (held_out, short):
-        assert language_id.keep_languages(clean, profiles).count() == clean.count()
+        assert learned.keep(clean).count() == clean.count()
 
 
 def test_filter_keeps_a_learned_language_with_a_large_script(spark):
@@ -102,12 +102,34 @@ def test_filter_keeps_a_learned_language_with_a_large_script(spark):
     rng, signs = random.Random(0), [chr(0x4E00 + n) for n in range(300)]
     texts = ["".join(rng.choices(signs, [1 / n for n in range(1, 301)], k=80)) for _ in range(200)]
     docs = numbered(spark, texts).selectExpr("text", "'zh' AS lang")
-    assert language_id.keep_languages(docs, language_id.fit_profiles(docs)).count() == len(texts)
+    assert LanguageFilter.fit(docs).keep(docs).count() == len(texts)
+
+
+def test_filter_keeps_unseen_texts_whatever_the_size_of_their_script(spark):
+    # Languages of evenly used Chinese signs, made up for the test.
+    rng, sizes, rows = random.Random(0), (30, 100, 101, 300), []
+    for number, size in enumerate(sizes):
+        signs = [chr(0x4E00 + 1_000 * number + n) for n in range(size)]
+        texts = ("".join(rng.choices(signs, k=rng.randint(20, 400))) for _ in range(400))
+        rows += [(text, str(size), n < 200) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "text STRING, lang STRING, seen BOOLEAN")
+    kept = bag(LanguageFilter.fit(docs.where("seen")).keep(docs.where("NOT seen")), "lang")
+    assert all(kept[str(size),] >= 0.99 * 200 for size in sizes)
+
+
+def test_hundreds_of_labels_are_told_apart_and_a_tie_goes_to_the_first(spark):
+    rows = [(n, f"{chr(0x4E00 + n)}ka", f"label {n}") for n in range(300)]
+    twins = [(300, "жира", "zeta"), (301, "жира", "alpha")]
+    docs = spark.createDataFrame(rows + twins, "doc_id BIGINT, text STRING, lang STRING")
+    learned = LanguageFilter.fit(docs)
+    found = language_id.identify_languages(docs, learned.profiles).select("doc_id", "lang_pred")
+    assert dict(found.collect()) == {n: lang for n, _, lang in rows} | {300: "alpha", 301: "alpha"}
+    assert learned.keep(docs).count() == 302
 
 
 def test_a_language_of_nothing_but_copies_is_learned(spark):
     rows = [(prose(n, 40), "north") for n in range(5)] + [(prose(0, 40, "east"), "east")] * 3_000
     docs = spark.createDataFrame(rows, "text STRING, lang STRING")
-    profiles = language_id.fit_profiles(docs, max_documents=10)
-    assert profiles.languages == ["east", "north"]
-    assert language_id.keep_languages(docs, profiles).count() == len(rows)
+    learned = LanguageFilter.fit(docs, max_documents=10)
+    assert learned.profiles.languages == ["east", "north"]
+    assert learned.keep(docs).count() == len(rows)
