@@ -4,14 +4,16 @@ Neighbours in Gray order share many bits. Each node of the index holds the bits
 fingerprints below it share, as a mask and a pattern, so two nodes that already differ in too many
 of them rule out every pair below (after Tang et al. 2015).
 
-Spark spreads the index as follows. Fingerprints within ``k`` bits agree on two of ``k + 2`` blocks,
-so each is filed in one *bucket* per choice of two blocks. One range sort puts every bucket in Gray
-order, and the result is cut into *pages* of bounded size, however large a bucket is. A task
-searches one page, or two pages of one bucket whose top nodes do not rule each other out.
+Spark spreads the index as follows. Fingerprints within ``k`` bits agree on ``m`` of ``k + m``
+blocks, so each is filed in one *bucket* per choice of ``m`` blocks. A larger corpus takes a larger
+``m``, whose longer keys keep the buckets small. One range sort puts every bucket in Gray order, and
+the result is cut into *pages* of bounded size, however large a bucket is. A task searches one page,
+or two pages of one bucket whose top nodes do not rule each other out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, pairwise
 
@@ -32,16 +34,31 @@ _PAGE = "blocks BIGINT, bits BIGINT, page BIGINT, mask BIGINT, members ARRAY<BIG
 # The most pairs of nodes that are compared at once, which bounds a search's memory.
 _FRONTIER = 1 << 16
 
+# In a bucket of about this size, searching for a fingerprint costs as much as filing it does.
+_EVEN_BUCKET = 128
+
 # The masks and patterns of one level's nodes.
 Level = tuple[np.ndarray, np.ndarray]
 
 
-def block_choices(max_distance: int) -> list[int]:
-    """Masks of two blocks each. Fingerprints within ``max_distance`` agree under one of them."""
-    n_blocks = max_distance + 2
+def agreeing_blocks(n_fingerprints: int, max_distance: int) -> int:
+    """How many blocks, from two, make a key: more give smaller buckets, but more of them."""
+
+    def work(n_agreeing: int) -> float:
+        n_blocks = max_distance + n_agreeing
+        bucket = n_fingerprints / 2 ** (64 * n_agreeing / n_blocks)
+        return math.comb(n_blocks, n_agreeing) * (_EVEN_BUCKET + bucket)
+
+    return min(range(2, 65 - max_distance), key=work)
+
+
+def block_choices(max_distance: int, n_agreeing: int = 2) -> list[int]:
+    """Masks of so many blocks each. Fingerprints within ``max_distance`` agree under some one."""
+    n_blocks = max_distance + n_agreeing
     cuts = [64 * block // n_blocks for block in range(n_blocks + 1)]
     blocks = [(1 << end) - (1 << start) for start, end in pairwise(cuts)]
-    return np.array([a | b for a, b in combinations(blocks, 2)], np.uint64).view(np.int64).tolist()
+    masks = list(map(sum, combinations(blocks, n_agreeing)))
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def build_levels(fingerprints: np.ndarray, height: int) -> list[Level]:
@@ -121,7 +138,8 @@ def _pages(fingerprints: DataFrame, max_distance: int, page_size: int) -> DataFr
     for shift in (1, 2, 4, 8, 16, 32):
         ranked = ranked.select(rank.bitwiseXOR(F.shiftrightunsigned(rank, shift)).alias("rank"))
     fingerprint = rank.bitwiseXOR(F.shiftrightunsigned(rank, 1))
-    choices = F.lit(block_choices(max_distance)).cast("ARRAY<BIGINT>")
+    n_agreeing = agreeing_blocks(fingerprints.count(), max_distance)
+    choices = F.lit(block_choices(max_distance, n_agreeing)).cast("ARRAY<BIGINT>")
     order = (fingerprint.bitwiseAND(F.col("blocks")), "blocks", "rank")
     filed = (
         ranked.withColumn("blocks", F.explode(choices))
