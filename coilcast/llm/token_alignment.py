@@ -12,17 +12,17 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -43,9 +43,10 @@ _BETWEEN_WORDS = re.compile(r" (?<=[^ ] )(?=\S)")
 
 _WORDS_AT_ONCE = 256
 
-_ALIGNED_SCHEMA = """n_a BIGINT, n_b BIGINT, n_groups BIGINT, groups STRING,
-    pairs ARRAY<BIGINT>, times ARRAY<INT>"""
-_NO_TOKENS = (0, 0, 0, "", [], [])
+_ALIGNED_TYPE = pa.struct(
+    dict.fromkeys(("n_a", "n_b", "n_groups"), pa.int64())
+    | {"groups": pa.string(), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int32())}
+)
 
 
 class Aligner:
@@ -63,7 +64,7 @@ class Aligner:
         self._bytes = [np.array(side, object) for side in (self._a_bytes(), self._b_bytes())]
         self._sizes = [np.array([len(token) for token in side]) for side in self._bytes]
         self._digits = np.array([b"%d" % n for n in range(max(map(len, self._bytes)))])
-        spans_words = any(re.search(rb"[^ ] ", piece) for piece in self._b_bytes())
+        spans_words = any(re.search(rb"[^ ] ", piece) for piece in self._bytes[1])
         self._may_cut = self._a.pre_tokenizer.use_regex and not spans_words
 
     def _a_bytes(self) -> list[bytes]:
@@ -80,20 +81,32 @@ class Aligner:
             for n, p in pieces
         ]
 
-    def align(self, texts: Sequence[bytes]) -> Iterator[tuple]:
-        """For each text, the fields of ``_ALIGNED_SCHEMA``: its ``pairs`` occur so many ``times``.
+    def align(self, texts: Sequence[bytes]) -> pa.StructArray:
+        """For each text, the fields of ``_ALIGNED_TYPE``: its ``pairs`` occur so many ``times``.
 
-        If no token can span two words, a word that the texts share is encoded only once.
+        If no token can span two words, no group does. A word that the texts share is then encoded
+        and aligned only once, and each text is put together from its words.
         """
-        decoded = (text.decode(errors="replace") for text in texts)
-        split = pa.array(map(self._words, decoded), pa.large_list(pa.large_string()))
-        words = split.flatten().dictionary_encode()
+        split = pa.array(list(map(self._words_of, texts)), pa.large_list(pa.large_string()))
+        words, n_words = split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+        if not len(words):
+            return pa.array([(0, 0, 0, "", [], [])] * len(texts), _ALIGNED_TYPE)
         runs = batched(words.dictionary.to_pylist(), _WORDS_AT_ONCE)
         encoded = [part for run in runs for part in self._encode(list(run))]
-        by_word = [pa.concat_arrays(side) for side in zip(*encoded)]
-        for text, (start, stop) in zip(texts, pairwise(split.offsets.to_pylist())):
-            own = words.indices[start:stop]
-            yield self._aligned(text, [side.take(own).flatten().to_numpy() for side in by_word])
+        counts, groups, links = self._align_words([pa.concat_arrays(x) for x in zip(*encoded)])
+
+        uses = words.indices.to_numpy()
+        has_tokens = segment_sums(counts[0][uses] == 0, n_words) == 0
+        uses, n_words = uses[has_tokens.repeat(n_words)], n_words * has_tokens
+        totals = [segment_sums(count[uses], n_words) for count in counts]
+        joined = pc.binary_join(_lists(groups.take(uses), n_words), pa.scalar("", groups.type))
+        tallies = _tally(links.take(uses).flatten(), totals[-1])
+        fields = [*totals, pc.ascii_rtrim(joined, ";"), *tallies]
+        return pa.StructArray.from_arrays(fields, _ALIGNED_TYPE.names).cast(_ALIGNED_TYPE)
+
+    def _words_of(self, text: bytes) -> list[str]:
+        decoded = text.decode(errors="replace")
+        return self._words(decoded) if text and decoded.encode() == text else []
 
     def _words(self, text: str) -> list[str]:
         return _BETWEEN_WORDS.split(text) if self._may_cut else [text]
@@ -102,41 +115,65 @@ class Aligner:
         """A's ids of a space and each word, and B's of the word, to which B adds that space.
 
         The words are encoded as one text and parted by their lengths. Where an odd word would make
-        that differ from encoding each, they are halved until it stands alone.
+        that differ from encoding each, they are halved until it stands alone. A word that the
+        tokens of either side do not add up to has none.
         """
         joined = " ".join(words)
         if len(words) == 1 or self._words(joined) == words:
             [spaced] = self._a.encode_batch_fast([f" {joined}"], add_special_tokens=False)
             ids = [np.array(side, np.int64) for side in (spaced.ids, self._b.encode(joined))]
-            if len(words) == 1 or self._add_up(ids, joined.encode()):
-                starts = np.cumsum([0, *(len(word.encode()) + 1 for word in words[:-1])])
+            if self._add_up(ids, joined.encode()):
+                bounds = np.cumsum([0, *(len(word.encode()) + 1 for word in words)])
                 ends = (sizes[n].cumsum() for sizes, n in zip(self._sizes, ids))
-                cuts = (np.append(side.searchsorted(starts, "right"), len(side)) for side in ends)
+                cuts = (side.searchsorted(bounds, "right") for side in ends)
                 yield list(map(pa.LargeListArray.from_arrays, cuts, ids))
                 return
-        yield from self._encode(words[: len(words) // 2])
-        yield from self._encode(words[len(words) // 2 :])
+        if len(words) == 1:
+            yield [pa.array([[]], pa.large_list(pa.int64()))] * 2
+        else:
+            yield from self._encode(words[: len(words) // 2])
+            yield from self._encode(words[len(words) // 2 :])
 
     def _add_up(self, ids: list[np.ndarray], text: bytes) -> bool:
         return {b"".join(side[n].tolist()) for side, n in zip(self._bytes, ids)} == {b" " + text}
 
-    def _aligned(self, text: bytes, ids: list[np.ndarray]) -> tuple:
-        if not text or not self._add_up(ids, text):
-            return _NO_TOKENS
+    def _align_words(
+        self, tokens: list[pa.LargeListArray]
+    ) -> tuple[list[np.ndarray], pa.LargeStringArray, pa.LargeListArray]:
+        """For each word: how many tokens of A, of B and groups it has; its groups; its links."""
+        ids = [side.flatten().to_numpy() for side in tokens]
+        n_tokens = [side.value_lengths().to_numpy() for side in tokens]
         ends = [sizes[n].cumsum() for sizes, n in zip(self._sizes, ids)]
         is_shared = np.bincount(np.concatenate(ends)) == 2
         closing = [is_shared[side] for side in ends]
-        links = ids[0][closing[0]] << _ID_BITS | ids[1][closing[1]]
-        counts = len(ids[0]), len(ids[1]), len(links)
-        return *counts, self._spelt(ids, closing), *np.unique(links, return_counts=True)
+        n_groups = segment_sums(closing[0], n_tokens[0])
+        links = _lists(ids[0][closing[0]] << _ID_BITS | ids[1][closing[1]], n_groups)
 
-    def _spelt(self, ids: list[np.ndarray], closing: list[np.ndarray]) -> str:
-        """The groups as ``a1,a2|b1;a3|b2,b3``."""
+        widths = np.strings.str_len(self._digits) + 1
+        n_chars = sum(segment_sums(widths[side], n) for side, n in zip(ids, n_tokens))
+        buffers = map(pa.py_buffer, (np.append(0, n_chars.cumsum()), self._spelt(ids, closing)))
+        return [*n_tokens, n_groups], pa.LargeStringArray.from_buffers(len(links), *buffers), links
+
+    def _spelt(self, ids: list[np.ndarray], closing: list[np.ndarray]) -> bytes:
+        """The groups as ``a1,a2|b1;a3|b2,b3;``."""
         order = np.concatenate([last.cumsum() - last for last in closing]).argsort(kind="stable")
         marks = np.concatenate([np.where(last, end, ord(",")) for last, end in zip(closing, b"|;")])
-        digits = self._digits[np.concatenate(ids)[order]].view(np.uint8).reshape(len(order), -1)
+        digits = self._digits[np.concatenate(ids)[order], None].view(np.uint8)
         padded = np.column_stack([digits, marks[order].astype(np.uint8)])
-        return padded.tobytes().translate(None, b"\0")[:-1].decode()
+        return padded.tobytes().translate(None, b"\0")
+
+
+def _lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(np.append(0, sizes.cumsum()), values)
+
+
+def _tally(values: pa.Array, sizes: np.ndarray) -> list[pa.LargeListArray]:
+    """For each run of ``values``, its distinct ones and how often it has each."""
+    coded, runs = values.dictionary_encode(), np.arange(len(sizes)).repeat(sizes)
+    found, times = np.unique(runs << _ID_BITS | coded.indices.to_numpy(), return_counts=True)
+    owners, codes = np.divmod(found, 2**_ID_BITS)
+    n_distinct = np.bincount(owners, minlength=len(sizes))
+    return [_lists(coded.dictionary.take(codes), n_distinct), _lists(times, n_distinct)]
 
 
 @dataclass(frozen=True)
@@ -211,7 +248,6 @@ def align_tokenizers(
     """
     files = Path(a_path).read_text(encoding="utf-8"), Path(b_path).read_bytes()
     shared = docs.sparkSession.sparkContext.broadcast({"files": files})
-    aligned_type = to_arrow_type(StructType.fromDDL(_ALIGNED_SCHEMA))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker loads a broadcast value once, so what is kept in it serves its later tasks too.
@@ -221,14 +257,14 @@ def align_tokenizers(
         for batch in batches:
             rest = batch.drop_columns("text")
             for texts in bounded_slices(batch.column("text")):
-                found = map(shared.value["aligner"].align, texts.to_pylist())
-                yield rest[: len(texts)].append_column("found", pa.array(found, aligned_type))
+                found = shared.value["aligner"].align(texts.to_pylist())
+                yield rest[: len(texts)].append_column("found", found)
                 rest = rest[len(texts) :]
 
     rows = docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     distinct = rows.groupBy("text").agg(F.count("*").alias("copies"))
-    schema = f"digest BINARY, copies BIGINT, found STRUCT<{_ALIGNED_SCHEMA}>"
+    schema = f"digest BINARY, copies BIGINT, found {from_arrow_type(_ALIGNED_TYPE).simpleString()}"
     found = distinct.select(digest, "copies", "text").mapInArrow(align, schema)
     flat = found.select("digest", "copies", "found.*")
     texts = materialize(flat.withColumn("groups", keep_groups(F.col("groups"))))
