@@ -166,14 +166,13 @@ class LanguageFilter:
     ) -> LanguageFilter:
         """Learn as ``fit_profiles`` does, and measure how low each language's own texts score.
 
-        Every second text of a language's sample is held back from trial profiles and scored by
+        Half of the sampled texts, drawn by hash, are held back from trial profiles and scored by
         them, whole and in short excerpts. The lowest share of ``outliers`` is set aside, as labels
-        may be wrong, and the least score lies the share ``slack`` below all others. A language
-        with a single text has none to hold back, and its least score is 0.
+        may be wrong, and the least score lies the share ``slack`` below all others. For a language
+        with so few texts that none is held back, it is 0.
         """
-        turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
         drawn_texts = _labelled_sample(docs, max_documents, max_bytes)
-        sample = materialize(drawn_texts.withColumn("held_back", turn % 2 == 0))
+        sample = materialize(drawn_texts.withColumn("held_back", F.xxhash64("text") % 2 == 0))
         trial = _profiles_of(sample.where("NOT held_back"))
 
         def scores(text: str) -> list[float]:
