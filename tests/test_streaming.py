@@ -14,7 +14,7 @@ from coilcast.sources.plant import Plant
 from coilcast.sources.series_table import Selection
 from coilcast.streaming import aggregates, landing, monitoring
 from tests.support import brute_force
-from tests.support.compare import (, settings
+from tests.support.compare import (
     TINY_LIMITS,
     assert_same_rows,
     rows_of,
@@ -107,7 +107,7 @@ def test_one_message_reads_only_the_folders_of_its_series(spark, odd, tmp_path,
     """Every file that should not be opened is deliberately corrupted, so that reading it fails."""
     store, out = Path(shutil.copy(f"{odd.folder}/saved_models.parquet", tmp_path)), tmp_path / "out"
     _deliver(tmp_path, 0, odd["reading_feed"])
-    with settings(spark, {"spark.coilcast.bucketBytes": "800"}):
+    with settings(spark, {"spark.coilcast.bucketBytes": "400"}):
         job(spark, str(tmp_path), str(out))
     selection = Selection.of(spark.createDataFrame([HOT], KEY_SCHEMA), KEYS)
     own = {(f"depth={depth}", f"bucket={selection.buckets(depth)[0]}") for depth in range(21)}
