@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coilcast.folders import materialize
 from coilcast.llm.corpus import row_key
 from coilcast.llm.lanes import Lanes
+from coilcast.llm.sieve import sift
 
 
 def elect(members: DataFrame, group: str, largest_id: bool) -> DataFrame:
@@ -38,19 +39,20 @@ def elect(members: DataFrame, group: str, largest_id: bool) -> DataFrame:
 def keep_elected(docs: DataFrame, elected: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``elected``, with one row for each of them, marks as kept.
 
-    The keys of the other rows grow with the corpus, so they are not broadcast: the texts move once
-    to meet them, unsorted. Rows that agree in id and text are told apart by their remaining
-    columns, of which the first in the order of their JSON form stays.
+    Rows that surely stay do not move; see ``sift``. Only the others are shuffled to meet the keys
+    of those that go. Rows that agree in id and text are told apart by their remaining columns, of
+    which the first in the order of their JSON form stays.
     """
     by_key = elected.groupBy("row_key").agg(
         F.bool_or("kept").alias("some_stay"), F.bool_and("kept").alias("all_stay")
     )
-    losing = materialize(by_key.where(~F.col("all_stay")).drop("all_stay")).hint("shuffle_hash")
-    untouched = docs.join(losing, row_key(docs) == losing["row_key"], "left_anti")
-    repeated = losing.where("some_stay")
+    losing = materialize(by_key.where(~F.col("all_stay")).drop("all_stay"))
+    doubtful, sure = sift(docs, row_key(docs), losing.select("row_key"))
+    cleared = doubtful.join(losing.hint("merge"), row_key(doubtful) == losing["row_key"], "anti")
+    untouched, repeated = sure.union(cleared), losing.where("some_stay")
     if repeated.isEmpty():
         return untouched
-    packed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("whole"))
-    repeats = packed.join(repeated, "row_key", "left_semi").groupBy("row_key")
+    packed = doubtful.select(row_key(doubtful).alias("row_key"), F.struct("*").alias("whole"))
+    repeats = packed.join(repeated.hint("merge"), "row_key", "left_semi").groupBy("row_key")
     first = repeats.agg(F.min_by("whole", F.to_json("whole")).alias("whole"))
     return untouched.union(first.select("whole.*"))
