@@ -1,7 +1,7 @@
 """Remove passages that the corpus has had before, found as repeated windows of consecutive lines.
 
 Only hashes of the windows are counted and joined. The cuts grow with the corpus, so they are never
-broadcast: the texts move once to meet them, unsorted.
+broadcast: the texts that may have one move to meet them, and the others stay where they are.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from coilcast.folders import materialize
 from coilcast.llm.corpus import let, read_table, row_key
 from coilcast.llm.lanes import Lanes
+from coilcast.llm.sieve import sift
 
 
 def _positions(start: Column, end: Column) -> Column:
@@ -56,7 +57,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     A null text stays null, with 0 lines. A text shorter than a window, such as an empty one, stays
     as it is; a long one is searched whole. Null ids come last, and different texts with one id are
-    ordered by their hash. Repeated rows are one document and get equal rows. No rows give no rows.
+    ordered by their hash. Repeated rows are one document and get equal rows. No other column is
+    read, so none can clash. No rows give no rows.
     """
     if window_lines < 1:
         raise ValueError("window_lines must be at least 1")
@@ -72,8 +74,10 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     later = matched.where(place > F.col("first")).groupBy("row_key")
     cuts = materialize(later.agg(F.sort_array(F.collect_set("start")).alias("starts")))
 
+    doubtful, whole = sift(keyed, keyed["row_key"], cuts.select("row_key"))
+    with_cuts = doubtful.join(cuts.hint("merge"), "row_key", "left")
     starts = F.coalesce("starts", F.array())
-    cut = keyed.join(cuts.hint("shuffle_hash"), "row_key", "left").select(
+    cut = with_cuts.unionByName(whole, allowMissingColumns=True).select(
         doc_id,
         F.array_size(lines).alias("n_lines"),
         F.when(
