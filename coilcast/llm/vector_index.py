@@ -5,6 +5,10 @@ within one task, and each page gets a robust-pruned graph. A vector's edges are
 from all its pages. Searching stays inside the tasks: a page is given the united edges among its own
 vectors, and meets itself and every other page of its shard. Links leave a task only as a count per
 vector and a spanning forest.
+
+A tight group of more vectors than a page holds gets pages of its own, after the shard's ``n_loose``
+ordinary ones. These meet only the ordinary pages, so the work grows in proportion to the group; see
+``vector_crowds``.
 """
 
 from __future__ import annotations
@@ -23,11 +27,12 @@ from coilcast.folders import materialize
 from coilcast.llm.components import unite
 from coilcast.llm.corpus import drawn
 from coilcast.llm.lanes import Lanes
+from coilcast.llm.vector_crowds import LOOSE, Crowds, links_within
 from coilcast.llm.vector_graph import Graph, build_graph, unit_rows
 from coilcast.llm.vector_shards import Shards, level_count
 from coilcast.operators.tasks import Columns, Record, map_records
 
-_PAGE = ("shard", "page", "n_pages")
+_PAGE = ("shard", "page", "n_pages", "n_loose", "crowded")
 _CONTENT = ("nodes", "copies", "homes", "vectors", "edges", "lent")
 _ROWS_AT_ONCE = 256
 
@@ -66,25 +71,31 @@ def find_links(nodes: DataFrame, cosine: float, settings: IndexSettings) -> Data
     neighbours, and their ``root`` are nodes that together connect it as its links do.
     """
     members, sizes = _place(nodes, cosine, settings)
-    pages = _with_lent_edges(_build_pages(members, settings), sizes)
+    built = _build_pages(members, settings)
+    pages = _with_lent_edges(built, sizes)
     search = partial(_search_tile, cosine, settings.beam)
     found = "node LONG, n_links LONG, root LONG"
-    links = map_records(pages, search, ["shard", *_CONTENT], [], found)
-    if not sizes.where("n_pages > 1").isEmpty():
+    links = map_records(pages.where("NOT crowded"), search, ["shard", *_CONTENT], [], found)
+    any_split, any_crowd = sizes.selectExpr("any(n_pages > 1)", "any(n_pages > n_loose)").first()
+    if any_split:
         tiles = _tiles(materialize(pages.where("n_pages > 1")))
         links = links.union(map_records(tiles, search, tiles.columns, [], found))
+    if any_crowd:
+        listed = built.where("crowded").select(F.inline(F.arrays_zip("nodes", "copies", "crowds")))
+        links = links.union(links_within(listed.toDF("node", "copies", "crowd").distinct()))
     return materialize(links)
 
 
 def _page_of(node: str) -> Column:
-    return F.pmod(F.xxhash64(node), "n_pages")
+    among = F.expr("if(crowded, n_pages - n_loose, n_loose)")
+    return F.expr("if(crowded, n_loose, 0)") + F.pmod(F.xxhash64(node), among)
 
 
 def _place(nodes: DataFrame, cosine: float, settings: IndexSettings) -> tuple[DataFrame, DataFrame]:
     """Each node once per ``shard``, with its ``page`` there; and the shards with their sizes.
 
     Vectors of different lengths never share a shard. Those of an unusual length are cut or padded
-    to the usual one, only to choose their shards.
+    to the usual one, only to choose their shards, and are in no crowd.
     """
     length = F.size("vector")
     count, width = nodes.agg(F.count("*"), F.coalesce(F.mode(length, True), F.lit(1))).first()
@@ -98,27 +109,33 @@ def _place(nodes: DataFrame, cosine: float, settings: IndexSettings) -> tuple[Da
     table = sampled.select(usual.alias("vector"), "node").toArrow().sort_by("node")
     sample = as_matrix(table["vector"].combine_chunks(), width).astype(np.float32)
     shards = Shards.fit(sample, n_shards, cosine)
+    crowds = Crowds.fit(sample, cosine, min_share=settings.page_rows / max(count, 1))
 
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def homes_of(vectors: pa.Array) -> pa.Array:
-        homes = shards.nearest(as_matrix(vectors, width).astype(np.float32), overlap)
-        return pa.ListArray.from_arrays(np.arange(len(homes) + 1) * homes.shape[1], homes.ravel())
+    @F.arrow_udf("STRUCT<homes: ARRAY<BIGINT>, crowd: BIGINT>")
+    def locate(vectors: pa.Array) -> pa.Array:
+        exact = as_matrix(vectors, width)
+        homes = shards.nearest(exact.astype(np.float32), overlap)
+        lists = pa.ListArray.from_arrays(np.arange(len(homes) + 1) * homes.shape[1], homes.ravel())
+        return pa.StructArray.from_arrays([lists, crowds.of(exact)], ["homes", "crowd"])
 
-    homed = nodes.select("node", "copies", "vector", homes_of(usual).alias("homes"))
+    homed = nodes.select("node", "copies", "vector", F.inline(F.array(locate(usual))))
+    homed = homed.withColumn("crowded", (length == width) & (F.col("crowd") != LOOSE))
     members = homed.withColumn("home", F.explode_outer("homes"))
     members = members.withColumn("shard", F.struct(length.alias("length"), "home"))
-    n_pages = F.ceil(F.col("count") / settings.page_rows)
-    sizes = materialize(members.groupBy("shard").count().withColumn("n_pages", n_pages))
+    kinds = (~F.col("crowded"), F.col("crowded"))
+    n_loose, n_crowded = (F.ceil(F.count_if(kind) / settings.page_rows) for kind in kinds)
+    pages = n_loose.alias("n_loose"), (n_loose + n_crowded).alias("n_pages")
+    sizes = materialize(members.groupBy("shard").agg(F.count("*").alias("count"), *pages))
     sized = Lanes.plan(sizes, "shard", "count").join(members, sizes, spread="node")
     return sized.withColumn("page", _page_of("node")), sizes
 
 
 def _build_pages(members: DataFrame, settings: IndexSettings) -> DataFrame:
     """One row per page: its members by node, its ``edges``, and those it has ``for_others``."""
-    ordered = F.sort_array(F.collect_list(F.struct("node", "copies", "homes", "vector")))
-    packed = members.groupBy(*_PAGE).agg(ordered.alias("all")).selectExpr(
-        *_PAGE, "all.node AS nodes", "all.copies", "all.homes", "all.vector AS vectors"
-    )
+    ordered = F.sort_array(F.collect_list(F.struct("node", "copies", "crowd", "homes", "vector")))
+    plurals = [f"all.{name} AS {name}s" for name in ("node", "crowd", "vector")]
+    gathered = members.groupBy(*_PAGE).agg(ordered.alias("all"))
+    packed = gathered.selectExpr(*_PAGE, "all.copies", "all.homes", *plurals)
 
     def build(page: Record) -> Columns:
         vectors = unit_rows(page.vectors).astype(np.float32)
@@ -143,7 +160,7 @@ def _build_pages(members: DataFrame, settings: IndexSettings) -> DataFrame:
 
 def _with_lent_edges(pages: DataFrame, sizes: DataFrame) -> DataFrame:
     """Give each page, as ``lent``, the ends of the edges that others made between its nodes."""
-    offered = pages.select("shard.length", F.inline("for_others"))
+    offered = pages.select("shard.length", "crowded", F.inline("for_others"))
     addressed = offered.withColumn("shard", F.struct("length", "home"))
     sized = Lanes.plan(sizes, "shard", "count").join(addressed, sizes, spread="source")
     inside = sized.withColumn("page", _page_of("source")).where(F.col("page") == _page_of("target"))
@@ -154,13 +171,13 @@ def _with_lent_edges(pages: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _tiles(pages: DataFrame) -> DataFrame:
-    """Every two pages of a shard in one row, the later one's columns beginning with ``other_``."""
+    """Each loose page beside each later one of its shard, whose columns begin with ``other_``."""
     later = F.explode(F.sequence(F.col("page") + 1, F.col("n_pages") - 1)).alias("second")
-    earlier = F.explode(F.sequence(F.lit(0), F.col("page") - 1)).alias("first")
+    earlier = F.explode(F.sequence(F.lit(0), F.least("page", "n_loose") - 1)).alias("first")
     renamed = [F.col(name).alias(f"other_{name}") for name in _CONTENT]
-    before_last = pages.where("page < n_pages - 1")
+    before_last = pages.where("page < n_pages - 1 AND NOT crowded")
     left = before_last.select("shard", F.col("page").alias("first"), later, *_CONTENT)
-    after_first = pages.where("page > 0")
+    after_first = pages.where("page > 0 AND n_loose > 0")
     right = after_first.select("shard", earlier, F.col("page").alias("second"), *renamed)
     return left.join(right.hint("merge"), ["shard", "first", "second"])
 

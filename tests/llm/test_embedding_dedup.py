@@ -9,6 +9,7 @@ import pytest
 
 from coilcast.llm import embedding_dedup, vector_graph, vector_index
 from coilcast.llm.embedding_dedup import find_near_vectors
+from coilcast.llm.vector_crowds import LOOSE, Crowds
 from coilcast.llm.vector_graph import Graph, build_graph, unit_rows
 from coilcast.llm.vector_index import IndexSettings
 from coilcast.llm.vector_shards import Shards
@@ -87,6 +88,49 @@ def test_the_audit_widens_an_index_that_misses_links(spark, monkeypatch):
         find_near_vectors(table_of(spark, vectors), settings=poor)
 
 
+def test_a_crowd_links_in_itself_and_with_the_vectors_around_it(spark):
+    base = directions(300)
+    tight, rim = turned(base[[0] * 500], 0.995, 1), turned(base[[0] * 40], 0.957, 2)
+    other, pairs = turned(base[[1] * 200], 0.999, 3), turned(base[2:50], 0.97, 4)
+    vectors = np.concatenate([base, tight, tight[:50], rim, other, pairs]).astype("f4")
+    groups = find_near_vectors(table_of(spark, vectors), settings=IndexSettings(page_rows=128))
+    assert_close_to_brute_force(groups.members, vectors, 0.97)
+    n_links = [row.n_links for row in sorted(groups.members.collect())]
+    assert min(n_links[300:850]) >= 550 and set(n_links[890:1090]) == {200}
+
+
+def test_a_table_of_one_crowd_leaves_out_vectors_of_another_length(spark):
+    crowd = turned(directions(1)[[0] * 200], 0.999, 1).tolist()
+    rows = list(enumerate([*crowd, [*crowd[0], 0.0]]))
+    table = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    expected = [(n, 199, 0, n == 0) for n in range(200)] + [(200, 0, 200, True)]
+    groups = find_near_vectors(table, settings=IndexSettings(page_rows=64))
+    assert bag(groups.members) == Counter(expected)
+
+
+def test_the_tiles_of_a_crowd_grow_in_proportion_to_it(spark):
+    def n_tiles(size: int) -> int:
+        centres = directions(1)[[0] * size]
+        vectors = np.concatenate([turned(centres, 0.999, 1), turned(centres[:5], 0.97, 2)])
+        nodes = table_of(spark, vectors).toDF("node", "vector").selectExpr("*", "1L AS copies")
+        small = IndexSettings(page_rows=64, degree=4)
+        members, sizes = vector_index._place(nodes, 0.95, small)
+        pages = vector_index._with_lent_edges(vector_index._build_pages(members, small), sizes)
+        return vector_index._tiles(pages).count()
+
+    assert (n_tiles(320), n_tiles(1_280)) == (5, 20)
+
+
+@pytest.mark.parametrize("between", [0.99, 0.95, 0.9, 0.79, 0.0])
+def test_members_of_crowds_link_exactly_if_their_crowd_is_the_same(between):
+    centres = np.concatenate([directions(1), turned(directions(1), between, 1)]).repeat(400, axis=0)
+    vectors = turned(centres, np.tile(np.linspace(0.98, 1, 400), 2)[:, None], 2)
+    crowds = Crowds.fit(vectors.astype("f4"), 0.95, min_share=0.1).of(vectors)
+    members, theirs = vectors[crowds != LOOSE], crowds[crowds != LOOSE]
+    assert len(set(theirs)) == (2 if between < 0.8 else 1)
+    assert np.array_equal(members @ members.T >= 0.95, theirs == theirs[:, None])
+
+
 def test_odd_vectors_and_ids(spark):
     def at(cosine: float) -> list[float]:
         return [0.0, 0.0, cosine, math.sqrt(1 - cosine**2)]
