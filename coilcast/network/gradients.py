@@ -1,11 +1,15 @@
 """Backpropagation through time and the Adam update (Kingma and Ba, 2015).
 
 Training spends nearly all its time here, so buffers and their per-step views are made once per
-batch size and every operation writes in place.
+batch size and every operation writes in place. The activations of a full batch outgrow a core's
+cache, so each step turns its own into slopes at once and keeps only those. Products are taken gate
+by gate, which leaves them small enough for BLAS to skip repacking their operands.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 from coilcast.network.lstm import Network, gate_exponents
@@ -13,6 +17,9 @@ from coilcast.network.lstm import Network, gate_exponents
 # Adam's decay rates for the two moments, and the term added to the root of the second.
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
 
+# Bytes in a cache line, and the single-precision values that fill one.
+_CACHE_LINE, _LANES = 64, 16
+
 
 def adam_update(
     parameters: np.ndarray, moments: np.ndarray, gradient: np.ndarray, step: int, rate: float
@@ -38,81 +45,91 @@ class Objective:
     def __call__(self, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """Loss and gradient for the rows at ``labels``; the next call reuses the gradient array."""
         network, size = self.network, len(labels)
-        if size not in self.tapes:
-            self.tapes[size] = [_Tape(layer, len(self.lags), size) for layer in network.layers]
-        tapes = self.tapes[size]
+        # Repeats of the labels fill the last cache line of each row. They get no error.
+        padded = np.resize(labels, size + -size % _LANES)
+        if (width := len(padded)) not in self.tapes:
+            self.tapes[width] = [_Tape(layer, len(self.lags), width) for layer in network.layers]
+        tapes = self.tapes[width]
 
         with np.errstate(over="ignore"):
-            sequence = self.values.take(labels + self.lags, axis=1).swapaxes(0, 1)
+            sequence = self.values.take(padded + self.lags, axis=1).swapaxes(0, 1)
             for tape in tapes:
                 sequence = tape.forward(sequence)
             matrix, bias = network.head[:, :-1], network.head[:, -1:]
             predicted = 1 / (1 + np.exp(-(matrix @ sequence[-1] + bias)))
-        error = predicted - self.values.take(labels, axis=1)
+        error = predicted - self.values.take(padded, axis=1)
+        error[:, size:], n_errors = 0, len(error) * size
 
-        d_logits = error * predicted * (1 - predicted) * (2 / error.size)
+        d_logits = error * predicted * (1 - predicted) * (2 / n_errors)
         self.gradient.head[:, :-1] = d_logits @ sequence[-1].T
         self.gradient.head[:, -1] = d_logits.sum(axis=1)
         d_sequence = [None] * (len(sequence) - 1) + [matrix.T @ d_logits]
         for tape, d_layer in zip(reversed(tapes), reversed(self.gradient.layers)):
             d_sequence = tape.backward(d_sequence, d_layer)
-        return float(np.vdot(error, error)) / error.size, self.gradient.parameters
+        return float(np.vdot(error, error)) / n_errors, self.gradient.parameters
 
 
 class _Tape:
     """What one layer remembers of a batch of windows in order to differentiate it.
 
-    Every buffer has the time step as its first axis and the batch as its last. A name that begins
-    with ``d_`` is the loss gradient with respect to what follows.
+    Every buffer has the batch as its last axis, and those that last have the time step as their
+    first. A name that begins with ``d_`` is the loss gradient with respect to what follows.
     """
 
     def __init__(self, layer: np.ndarray, n_steps: int, batch: int):
         size, width = len(layer) // 4, layer.shape[1]
 
         def zeros(*dimensions: int) -> np.ndarray:
-            return np.zeros((*dimensions, batch), layer.dtype)
+            return _aligned_zeros((*dimensions, batch), layer.dtype)
 
         self.layer, self.n_inputs = layer, width - size - 2
         self.one = np.ones((), layer.dtype)
         self.exponents = gate_exponents(size, layer.dtype) * np.ones_like(layer)
-        self.numerators = zeros(4 * size) - self.exponents[:, :1]
+        self.numerators = zeros(4, size)
+        self.numerators -= self.exponents[:, :1].reshape(4, size, 1)
 
         # What the layer's matrix multiplies: the input, the last hidden state and two ones.
         self.stacked = zeros(n_steps + 1, width)
         self.stacked[:, -2:] = 1
         self.hidden = self.stacked[1:, self.n_inputs : -2]
-        # The output, input and forget gates, the candidate, and the memory before the step.
-        self.gates = zeros(n_steps + 1, 5, size)
+        # The output, input and forget gates, the candidate, the memory before the step, and the
+        # squashed memory after it.
+        self.cells = zeros(n_steps + 1, 6, size)
         # The admitted candidate and the kept memory, which sum to the new memory.
-        self.terms = zeros(n_steps, 2, size)
-        self.squashed = zeros(n_steps, size)
+        self.terms = zeros(2, size)
+        self.admitted, self.kept = self.terms
 
-        self.d_gates = zeros(n_steps, 4, size)
-        self.d_stacked = zeros(n_steps + 1, width - 2)
         self.d_memory = zeros(size)
-        self.d_layer_in_step = np.zeros_like(layer)
+        self.by_sample = _aligned_zeros((batch, width), layer.dtype)
+        self.d_by_gate = _aligned_zeros((4, size, width), layer.dtype)
         self.steps = [_Step(self, time) for time in range(n_steps)]
 
     def forward(self, sequence: np.ndarray) -> np.ndarray:
         """The layer's hidden states for inputs of shape ``(steps, inputs, batch)``."""
         self.stacked[:-1, : self.n_inputs] = sequence
-        matrix = self.layer * self.exponents
+        self.stacked[0, self.n_inputs : -2] = self.steps[0].memory[:] = 0
+        by_gate = (self.layer * self.exponents).reshape(self.d_by_gate.shape)
         for step in self.steps:
-            np.exp(matrix.dot(step.stacked, out=step.gates), out=step.gates)
+            np.exp(np.matmul(by_gate, step.stacked, out=step.gates), out=step.gates)
             step.gates += self.one
             np.divide(self.numerators, step.gates, out=step.gates)
             step.candidate -= self.one
-            np.multiply(step.input_and_forget, step.candidate_and_memory, out=step.terms)
-            np.add(step.admitted, step.kept, out=step.new_memory)
+            np.multiply(step.input_and_forget, step.candidate_and_memory, out=self.terms)
+            np.add(self.admitted, self.kept, out=step.new_memory)
             np.tanh(step.new_memory, out=step.squashed)
             np.multiply(step.output, step.squashed, out=step.hidden)
+            self._turn_into_slopes(step)
         return self.hidden
 
     def backward(self, d_outputs: list[np.ndarray | None], d_layer: np.ndarray) -> list[np.ndarray]:
-        """Fill ``d_layer`` and return the loss gradient with respect to each step's input."""
-        self._local_slopes()
+        """Fill ``d_layer`` and return the loss gradient with respect to each step's input.
+
+        Gradients take the place of the inputs and hidden states, which are then of no more use.
+        """
         transposed, d_memory = np.ascontiguousarray(self.layer[:, :-2].T), self.d_memory
-        d_layer[:] = d_memory[:] = self.d_stacked[-1] = 0
+        to_input, to_hidden = transposed[: self.n_inputs], transposed[self.n_inputs :]
+        d_layer_in_step = self.d_by_gate.reshape(d_layer.shape)
+        d_layer[:] = d_memory[:] = self.steps[-1].d_hidden[:] = 0
         for step, d_output in zip(reversed(self.steps), reversed(d_outputs)):
             if d_output is not None:
                 step.d_hidden += d_output
@@ -120,46 +137,50 @@ class _Tape:
             d_memory += step.memory_slope
             step.d_output_gate *= step.d_hidden
             step.d_memory_gates *= d_memory
-            d_memory *= step.forget
-            transposed.dot(step.d_gates, out=step.d_stacked)
-            d_layer += step.d_gates.dot(step.stacked.T, out=self.d_layer_in_step)
+            d_memory *= step.retention
+            self.by_sample[:] = step.stacked.T
+            np.matmul(step.d_gates, self.by_sample, out=self.d_by_gate)
+            d_layer += d_layer_in_step
+            np.matmul(to_input, step.d_gate_rows, out=step.d_input)
+            np.matmul(to_hidden, step.d_gate_rows, out=step.d_last_hidden)
         return [step.d_input for step in self.steps]
 
-    def _local_slopes(self) -> None:
-        """Work out, for all steps at once, the factors that do not depend on later steps.
+    def _turn_into_slopes(self, step: _Step) -> None:
+        """Overwrite a step's cells with the factors that do not depend on later steps.
 
-        ``d_gates`` receives each gate's slope times the value it multiplies. ``squashed`` is
-        overwritten with the slope of the hidden state with respect to the memory.
+        Each gate becomes its slope times the value it multiplies, and ``squashed`` the slope of the
+        hidden state with respect to the memory. The forget gate lives on as ``retention``.
         """
-        gates, d_gates = self.gates[:-1], self.d_gates
-        output, admit, _, candidate, _ = gates.swapaxes(0, 1)
-        d_output, d_candidate = d_gates[:, 0], d_gates[:, 3]
-        np.subtract(self.one, gates[:, :3], out=d_gates[:, :3])
-        d_output *= self.hidden
-        np.multiply(d_gates[:, 1:3], self.terms, out=d_gates[:, 1:3])
-        np.multiply(self.terms[:, 0], candidate, out=d_candidate)
-        np.subtract(admit, d_candidate, out=d_candidate)
-        self.squashed *= self.hidden
-        np.subtract(output, self.squashed, out=self.squashed)
+        step.squashed *= step.hidden
+        np.subtract(step.output, step.squashed, out=step.memory_slope)
+        step.candidate *= self.admitted
+        np.subtract(step.input, step.candidate, out=step.candidate)
+        step.retention[:] = step.forget
+        np.subtract(self.one, step.sigmoids, out=step.sigmoids)
+        step.output *= step.hidden
+        step.input_and_forget *= self.terms
 
 
 class _Step:
-    """Named views of a tape's buffers at one time step."""
+    """Named views of a tape's buffers at one time step, for the way forward and the way back."""
 
     def __init__(self, tape: _Tape, time: int):
-        gates, d_gates = tape.gates[time], tape.d_gates[time]
-        batch = gates.shape[-1]
+        cells = tape.cells[time]
         self.stacked, self.hidden = tape.stacked[time], tape.hidden[time]
-        self.gates = gates[:4].reshape(-1, batch)
-        self.output, _, self.forget, self.candidate, _ = gates
-        self.input_and_forget, self.candidate_and_memory = gates[1:3], gates[3:]
-        self.terms = tape.terms[time]
-        self.admitted, self.kept = self.terms
-        self.new_memory = tape.gates[time + 1, 4]
-        self.squashed = self.memory_slope = tape.squashed[time]
-
-        self.d_gates = d_gates.reshape(-1, batch)
-        self.d_output_gate, self.d_memory_gates = d_gates[0], d_gates[1:]
-        self.d_stacked = tape.d_stacked[time]
-        self.d_input = self.d_stacked[: tape.n_inputs]
-        self.d_hidden = tape.d_stacked[time + 1, tape.n_inputs :]
+        self.gates, self.sigmoids = cells[:4], cells[:3]
+        self.output, self.input, self.forget, self.candidate, self.memory, self.squashed = cells
+        self.input_and_forget, self.candidate_and_memory = cells[1:3], cells[3:5]
+        self.new_memory = tape.cells[time + 1, 4]
+
+        self.retention, self.memory_slope = self.memory, self.squashed
+        self.d_gates, self.d_output_gate, self.d_memory_gates = self.gates, cells[0], cells[1:4]
+        self.d_gate_rows, self.d_hidden = self.gates.reshape(-1, cells.shape[-1]), self.hidden
+        self.d_input, self.d_last_hidden = np.split(self.stacked[:-2], [tape.n_inputs])
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """Zeros that begin on a cache line, so that no vector load or store straddles two."""
+    n_bytes = math.prod(shape) * dtype.itemsize
+    roomy = np.zeros(n_bytes + _CACHE_LINE, np.uint8)
+    start = -roomy.ctypes.data % _CACHE_LINE
+    return roomy[start : start + n_bytes].view(dtype).reshape(shape)

@@ -83,6 +83,20 @@ def test_gradient_does_not_depend_on_earlier_batches(sizes, window):
         np.testing.assert_allclose(in_stored_order, expected[1], atol=1e-12)
 
 
+def test_padding_a_batch_changes_neither_loss_nor_gradient():
+    shape, rng = Shape(5, 32, 3), np.random.default_rng(5)
+    network = Network(shape, Network.random(shape, rng).parameters.astype(np.float32))
+    textbook = TextbookLstm(network.weights().astype(np.float64), 5, 32, 3)
+    values = rng.random((5, 200))
+    objective = Objective(network, values, 10)
+    for size in (128, 113, 17, 32, 1):
+        labels = rng.permutation(np.arange(10, 200))[:size]
+        loss, gradient = objective(labels)
+        expected = textbook.loss_and_gradient(windows_of(values, labels, 10), values.T[labels])
+        assert loss == pytest.approx(expected[0], rel=1e-5)
+        np.testing.assert_allclose(Network(shape, gradient).weights(), expected[1], atol=1e-7)
+
+
 @examples
 @given(st.integers(1, 3000), st.integers(-(2**63), 2**63 - 1))
 def test_each_epoch_is_a_shuffle_that_any_part_of_the_samples_agrees_on(count, seed):
