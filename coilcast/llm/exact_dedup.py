@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coilcast.folders import materialize
 from coilcast.llm.corpus import let, lower_ascii, or_empty, read_table, row_key
 from coilcast.llm.lanes import Lanes
+from coilcast.llm.sieve import sift
 from coilcast.llm.survivors import elect, keep_elected
 
 # A piece ends with a full stop or a line break, and after 256 characters at the latest.
@@ -66,15 +67,19 @@ def find_exact_copies(
     repeated rows exactly one is kept, and a null id loses to any other. No other column is read, so
     none can clash. No rows give no rows.
     """
-    texts = docs.select(row_key(docs).alias("row_key"), normalize(or_empty("text")).alias("text"))
-    chunks = content_chunks(F.col("text"))
-    recipes = texts.select(
+    keyed = docs.select(row_key(docs).alias("row_key"), "text")
+    normalized, chunks = normalize(or_empty("text")), content_chunks(F.col("text"))
+    recipes = keyed.withColumn("text", normalized).select(
         "row_key",
         F.sha2("text", 256).alias("text_sha256"),
         F.transform(chunks, lambda chunk: chunk_hash(chunk)).alias("hashes"),
     )
-    occurrences = texts.select("row_key", F.posexplode(chunks).alias("position", "chunk"))
-    recipes = _verified(recipes, occurrences, chunk_hash(F.col("chunk")))
+
+    def chunks_of(texts: DataFrame) -> DataFrame:
+        numbered = F.posexplode(chunks).alias("position", "chunk")
+        return texts.withColumn("text", normalized).select("row_key", numbered)
+
+    recipes = _verified(recipes, keyed, chunks_of, chunk_hash(F.col("chunk")))
     members = recipes.select(
         "row_key", "text_sha256", F.struct("hashes", "variants").alias("recipe")
     )
@@ -83,19 +88,29 @@ def find_exact_copies(
     )
 
 
-def _verified(recipes: DataFrame, occurrences: DataFrame, hashed: Column) -> DataFrame:
+def _verified(
+    recipes: DataFrame,
+    texts: DataFrame,
+    chunks_of: Callable[[DataFrame], DataFrame],
+    hashed: Column,
+) -> DataFrame:
     """Add ``variants``, which with the hashes identify every chunk of a recipe.
 
     A hash that only one distinct chunk has is that chunk's identifier. Chunks that share a hash are
-    numbered, and ``variants`` lists the position and number of each in the text.
+    numbered, and ``variants`` lists the position and number of each in the text. A large corpus is
+    sure to have a few, so the recipes tell which texts hold one, and only those are cut again.
     """
-    dictionary = occurrences.select("chunk").distinct()
+    dictionary = chunks_of(texts).select("chunk").distinct()
     shared = materialize(dictionary.groupBy(hashed.alias("hash")).count().where("count > 1"))
     if shared.isEmpty():
         none = F.lit(None).cast("ARRAY<STRUCT<position: INT, number: INT>>")
         return recipes.withColumn("variants", none)
 
-    suspects = materialize(occurrences.join(shared, hashed == shared["hash"], "left_semi"))
+    recipes = materialize(recipes)
+    uses = recipes.select("row_key", F.explode("hashes").alias("hash"))
+    concerned = materialize(uses.join(shared, "hash", "left_semi").select("row_key").distinct())
+    doubtful, _ = sift(texts, F.col("row_key"), concerned)
+    suspects = materialize(chunks_of(doubtful).join(shared, hashed == shared["hash"], "left_semi"))
     number = F.row_number().over(Window.partitionBy(hashed).orderBy("chunk"))
     numbered = materialize(suspects.groupBy("chunk").count().withColumn("number", number))
     told_apart = Lanes.plan(numbered, "chunk", "count").join(suspects, numbered, spread="row_key")
