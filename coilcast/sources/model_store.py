@@ -27,6 +27,9 @@ _SAVE_SCHEMA = """model_id BIGINT, model_version BIGINT, saved_at TIMESTAMP_NTZ,
 # Of a series' saves, the last in this order is its current model, sound or not.
 VERSION_ORDER = ("model_version", "model_id")
 
+# What tells a series' saves apart, even if the numbers of an expired one were given out again.
+SAVE_IDENTITY = (*VERSION_ORDER, "saved_at")
+
 
 class ModelStore:
     """The saves of series whose key columns are declared in ``key_schema``."""
@@ -79,9 +82,12 @@ class ModelStore:
             return self.current_in_place()
         return keep_greatest(self.saves(), self.keys, VERSION_ORDER)
 
-    def current_in_place(self) -> DataFrame:
-        """``current``, chosen on the narrow columns. No weights are shuffled to find it."""
-        return newest_rows(self.existing().saves(), self.keys, VERSION_ORDER)
+    def current_in_place(self, unless: DataFrame | None = None) -> DataFrame:
+        """``current``, chosen on the narrow columns. No weights are shuffled to find it.
+
+        Saves that the caller has already, and names in ``unless``, are left out.
+        """
+        return newest_rows(self.existing().saves(), self.keys, VERSION_ORDER, unless)
 
     def edition(self) -> str:
         """A label that changes whenever files are added to the store or expire from it."""

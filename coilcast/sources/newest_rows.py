@@ -30,14 +30,22 @@ _PLACE = (
 )
 
 
-def newest_rows(scan: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def newest_rows(
+    scan: DataFrame, keys: Sequence[str], order: Sequence[str], unless: DataFrame | None = None
+) -> DataFrame:
     """Each key's row of ``scan``, a plain read of Parquet files, that is last in ``order``.
 
-    Of equal rows exactly one stays. A folder without any such row has only its narrow columns read.
+    Of equal rows exactly one stays. A key gets no row if that one equals a row of ``unless`` in all
+    the latter's columns. A folder that gives no row has only its narrow columns read.
     If the masks are too many to broadcast, the other folders' rows are shuffled to meet them.
     """
-    narrow = scan.selectExpr(*keys, *order, *_PLACE, f"{_FOLDER} AS _folder")
+    compared = [] if unless is None else unless.columns
+    needed = dict.fromkeys([*keys, *order, *compared])
+    narrow = scan.selectExpr(*needed, *_PLACE, f"{_FOLDER} AS _folder")
     winners = keep_greatest(narrow, keys, [*order, "_file", "_word", "_bit"])
+    if unless is not None:
+        same = [winners[name].eqNullSafe(unless[name]) for name in compared]
+        winners = winners.join(unless, same, "left_anti")
     mask = "bit_or(shiftleft(1L, _bit)) AS _mask"
     masks = materialize(aggregate(winners, ["_folder", "_file", "_word"], mask))
 

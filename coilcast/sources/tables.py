@@ -58,6 +58,10 @@ class Table:
     def has_load(self, label: str) -> bool:
         return any(load.label == label for load in self._loads())
 
+    def last_label(self) -> str:
+        """The label of the newest load, or an empty text if there is none."""
+        return "".join(load.label for load in self._loads()[-1:])
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows``, unless a load with this label is there, and return that load as written."""
         return self._commit(rows, "add", label)

@@ -6,7 +6,6 @@ A micro-batch reads and shuffles only the models, windows and readings of the se
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from coilcast.folders import materialize
 from coilcast.functions.numbers import scaled
@@ -17,7 +16,7 @@ from coilcast.operators.cleaning import value_columns
 from coilcast.operators.corrections import final_messages, usable_messages
 from coilcast.operators.forecasting import forecast
 from coilcast.operators.grouping import aggregate
-from coilcast.operators.models import NETWORK_COLUMNS, usable_models
+from coilcast.operators.models import NETWORK_COLUMNS
 from coilcast.operators.panel import Panel, latest_rows
 from coilcast.operators.scoring import score
 from coilcast.operators.skew import KeyCensus
@@ -27,6 +26,7 @@ from coilcast.sources.plant import Plant
 from coilcast.sources.series_table import Selection, SeriesTable
 from coilcast.sources.tables import KeyedTable, Table
 from coilcast.streaming.job import StreamJob, distinct_messages
+from coilcast.streaming.served import ServedModels
 
 _MESSAGE_SCHEMA = listed(
     [KEY_SCHEMA, "ts TIMESTAMP_NTZ", "message_id BIGINT", "sent_at TIMESTAMP_NTZ"]
@@ -48,18 +48,10 @@ class _ModelStreamJob(StreamJob):
         self.config = config
 
     def models(self, selection: Selection, *columns: str) -> DataFrame:
-        """The scalers and ``columns`` of the selected series.
-
-        They come from a table of the vetted current models, which is made anew whenever the store
-        has new files. A running stream therefore sees later saves.
-        """
-        names, edition = [*KEYS, "lo", "span", *columns], self.store.edition()
-        schema = StructType([self.store.schema[name] for name in names]).toDDL()
-        table = SeriesTable(self.spark, f"{self.folder}/served", KEYS, schema)
-        if not table.has_load(edition):
-            usable = usable_models(self.store.current(), STANDARD.channels, needs_scaler=True)
-            table.replace(usable.select(names), edition)
-        return table.read_series(selection)
+        """The scalers and ``columns`` of the selected series, as the store has them by now."""
+        wanted = ["lo", "span", *columns]
+        served = ServedModels(self.store, f"{self.folder}/served", STANDARD.channels, wanted)
+        return served.of(selection)
 
     def messages(self, name: str, *within: str) -> SeriesTable:
         return SeriesTable(self.spark, f"{self.folder}/{name}", KEYS, _MESSAGE_SCHEMA, within)
