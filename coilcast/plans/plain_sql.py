@@ -6,7 +6,8 @@ the tests hold the jobs to them.
 
 from __future__ import annotations
 
-from coilcast.furnace import SENSORS, STANDARD, TARGET
+from coilcast.functions.csv_fields import MISSING_TOKENS
+from coilcast.furnace import CATALOGUE, EXPORT_SPELLINGS, KEYS, SENSORS, STANDARD, TARGET
 
 _CHANNELS = ", ".join(STANDARD.channels)
 
@@ -15,6 +16,11 @@ _CHANNELS = ", ".join(STANDARD.channels)
 _IS_FINITE_METRIC = "[isfinite(v) FOR v IN [metric_value]][1]"
 
 
+def _each(template: str, columns: tuple[str, ...] = STANDARD.channels) -> str:
+    """``template`` once for each column, with its name as ``{0}`` and its CSV header as ``{1}``."""
+    return ", ".join(template.format(name, EXPORT_SPELLINGS.get(name, name)) for name in columns)
+
+
 def _usable(table: str) -> str:
     return rf"""
     SELECT * REPLACE (try_strptime(ts, '%Y-%m-%d %H:%M:%S') AS ts),
@@ -47,6 +53,65 @@ _CURRENT_MODELS = """
     QUALIFY row_number() OVER (
         PARTITION BY pass, coil ORDER BY model_version DESC, model_id DESC) = 1"""
 
+_NEEDED = ("ts", *KEYS, *STANDARD.channels)
+_FIELD = '("(?:[^"]|"")*"|[^,"]*),'
+_NUMBER = r"[+-]?(inf|(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)"
+_AS_NUMBER = f"if(regexp_full_match({{0}}_text, '{_NUMBER}'), try_cast({{0}}_text AS DOUBLE), NULL)"
+
+_EXPORTS = rf"""
+WITH lines AS MATERIALIZED (
+    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
+        if(regexp_full_match(line_text || ',', '({_FIELD})*'), [
+            if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(line_text || ',', '{_FIELD}', 1)
+        ], NULL) AS fields
+    FROM export_lines WHERE line_text != ''),
+headers AS (
+    SELECT file_id, line_text AS header_text, coalesce(fields, []) AS names,
+        [name FOR name IN [{_each("'{1}'", _NEEDED)}]
+            IF NOT list_contains(coalesce(fields, []), name)] AS missing_columns
+    FROM (SELECT DISTINCT file_id FROM export_lines)
+    LEFT JOIN (FROM lines WHERE is_header) USING (file_id)),
+body AS (
+    SELECT *, coalesce(len(fields) <= len(names), false) AS well_formed,
+        [if(f IN {MISSING_TOKENS}, NULL, f) FOR f IN fields] AS present
+    FROM lines JOIN headers USING (file_id) WHERE NOT is_header),
+texts AS (
+    SELECT *, {_each("present[list_position(names, '{1}')] AS {0}_text", ("ts", *KEYS, *SENSORS))}
+    FROM body),
+typed AS (
+    SELECT *, {_each("{0}_text AS {0}", KEYS)}, {_each(_AS_NUMBER + " AS {0}", SENSORS)},
+        try_strptime(ts_text, '%Y-%m-%d %H:%M:%S') AS any_time,
+        if(regexp_full_match(ts_text, '\d{{4}}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?')
+            AND year(any_time) BETWEEN 1678 AND 2261, any_time, NULL) AS ts
+    FROM texts)"""
+
+EXPORTED_READINGS = f"""{_EXPORTS}
+SELECT file_id, line_no, pass, coil, ts, {", ".join(CATALOGUE.channels)}
+FROM typed WHERE well_formed"""
+
+CSV_INGEST = f"""{_EXPORTS},
+judged AS (
+    SELECT *, CASE WHEN missing_columns != [] THEN 'missing_column'
+        WHEN NOT well_formed THEN 'malformed'
+        WHEN list_bool_or([{_each("{0}_text IS NOT NULL AND {0} IS NULL")}]) THEN 'bad_number'
+        WHEN list_bool_or([{_each("{0}_text IS NULL", _NEEDED)}]) THEN 'incomplete'
+        WHEN ts IS NULL THEN 'bad_time' ELSE 'ok' END AS status
+    FROM typed)
+SELECT file_id, line_no, status,
+    {_each("if(status = 'ok', {0}, NULL) AS {0}", (*KEYS, "ts", *STANDARD.channels))}
+FROM judged"""
+
+CSV_FILE_AUDIT = f"""{_EXPORTS},
+counts AS (
+    SELECT file_id, count(*) AS n_lines, count(*) FILTER (NOT well_formed) AS n_malformed,
+        count(*) FILTER (len(fields) < len(names)) AS n_short,
+        count(*) FILTER (line_text = header_text) AS n_repeated_headers
+    FROM body GROUP BY file_id)
+SELECT file_id, len(names)::INT AS n_columns, missing_columns,
+    {_each("coalesce({0}, 0) AS {0}", ("n_lines", "n_malformed", "n_short", "n_repeated_headers"))}
+FROM headers LEFT JOIN counts USING (file_id)"""
+
 CLEAN_READINGS = f"{_HISTORY} SELECT pass, coil, ts, {_CHANNELS} FROM clean"
 
 READINGS_UPSERT = f"""{_HISTORY},
@@ -59,6 +124,8 @@ FROM candidates
 QUALIFY row_number() OVER (PARTITION BY pass, coil, ts
     ORDER BY sent_at DESC NULLS LAST, message_id DESC, [{_CHANNELS}] DESC) = 1"""
 
+ORDERED_READINGS = f"{_HISTORY} SELECT pass, coil, pos, ts, {_CHANNELS} FROM ordered"
+
 ORDERED_MESSAGES = f"""
 SELECT pass, coil,
     row_number() OVER (PARTITION BY pass, coil ORDER BY ts, sent_at, {_CHANNELS}) - 1 AS pos,
@@ -70,6 +137,27 @@ SELECT pass, coil, model_id, model_version, saved_at, channels, hidden_size, n_l
     weights
 FROM ({_CURRENT_MODELS})"""
 
+MODEL_STORE_UPSERT = f"""
+SELECT pass, coil, model_id, model_version, saved_at, channels, len(weights) AS n_weights,
+    if(weights IS NULL, NULL,
+        coalesce(list_sum([abs(w::DOUBLE) FOR w IN weights IF isfinite(w)]), 0)) AS weight_abs_sum
+FROM ({_CURRENT_MODELS})"""
+
+SCALER_DRIFT = f"""{_HISTORY},
+scalers AS (
+    SELECT pass, coil, model_id, unnest(channels) AS channel, unnest(lo) AS low,
+        unnest(span) AS divisor
+    FROM ({_CURRENT_MODELS})
+    WHERE sound AND channels = {list(STANDARD.channels)} AND len(lo) = c AND len(span) = c
+        AND len([v FOR v IN lo || span IF isfinite(v)]) = 2 * c AND list_min(span) > 0),
+scaled AS (
+    SELECT *, (v - low) / divisor AS z
+    FROM by_channel JOIN scalers USING (pass, coil, channel) WHERE all_finite)
+SELECT pass, coil, channel, model_id, count(*) AS n_rows,
+    count(*) FILTER (z < 0) AS n_below, count(*) FILTER (z > 1) AS n_above,
+    min(z) AS min_scaled, max(z) AS max_scaled
+FROM scaled GROUP BY ALL"""
+
 SERIES_SHAPE = f"""{_HISTORY}
 SELECT pass, coil, n AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts, split AS split_idx,
     CASE WHEN NOT all_finite THEN 'non_finite' WHEN split <= 10 THEN 'too_short' ELSE 'ok' END
