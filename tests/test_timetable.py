@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 from coilcast import ForecastConfig, Panel, SeriesSpec
 from coilcast.operators.panel import ready
 from coilcast.operators.shards import with_sample_counts
 from coilcast.operators.timetable import Timetable
+from coilcast.plans.recovery import training_status
+from coilcast.plans.training_run import TrainingRun
 from tests.support.compare import rows_of
 
 CONFIG = ForecastConfig(hidden_size=2, n_layers=1, epochs=40, batch_size=8, checkpoint_updates=400)
@@ -29,3 +34,21 @@ def test_short_series_are_spread_over_every_leg_of_the_longest(spark):
     loads = dict(rows_of(timetable.series.where("k > 0").groupBy("first_leg").count()))
     assert timetable.n_legs == 40
     assert loads == dict.fromkeys(range(40), 3)
+
+
+def plan_of(frame, capsys):
+    frame.explain("formatted")
+    return capsys.readouterr().out
+
+
+def test_a_leg_opens_only_the_networks_that_begin_in_it(spark, capsys):
+    entering = timetable_of(fleet(spark)).series.where("first_leg = 7")
+    assert re.search(r"PartitionFilters: \[[^]]*first_leg#\d+ = 7\)", plan_of(entering, capsys))
+
+
+def test_the_status_of_a_stopped_training_reads_no_states(spark, tmp_path, capsys):
+    panel = fleet(spark, replace(CONFIG, batch_size=128))
+    TrainingRun(panel, str(tmp_path)).train(ready(panel.series).where("k < 2"), until_epoch=3)
+    status = training_status(TrainingRun(panel, str(tmp_path)))
+    assert not re.search("weights|moments", plan_of(status, capsys))
+    assert sorted(rows_of(status.where("k < 3"))) == [(0, 3, 1), (1, 3, 1), (2, 0, 0)]
