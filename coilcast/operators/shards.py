@@ -65,6 +65,9 @@ def balanced_tasks(
     Training time follows the number of samples, which hashing would spread unevenly. Series are
     instead ranked by ``cost`` and cut into tasks that shrink steadily, so the long ones start first
     and short ones fill the end. Those that are ``in_all`` cohorts have cohort -1 and come first.
+
+    ``keys`` tell the series apart. A ranking passes through one task, so it carries only them and
+    the cost; weights and other wide columns meet it afterwards.
     """
     rankings, slots = _task_grid(series, n_series, n_samples)
     largest_first = f"ORDER BY _in_all DESC, _cost DESC, {listed(keys)}"
@@ -72,9 +75,9 @@ def balanced_tasks(
     ahead = f"sum(_cost) OVER ({cohort} {largest_first}) - _cost"
     left = f"greatest(1 - ({ahead}) / sum(_cost) OVER ({cohort}), 0)"
     turn = f"dense_rank() OVER ({cohort} ORDER BY _slot) - 1"
-    return (
+    places = (
         series.selectExpr(
-            "*", f"pmod(seed, {rankings}) AS _ranking", f"{cost} AS _cost", f"{in_all} AS _in_all"
+            *keys, f"pmod(seed, {rankings}) AS _ranking", f"{cost} AS _cost", f"{in_all} AS _in_all"
         )
         .selectExpr(
             "*",
@@ -84,8 +87,9 @@ def balanced_tasks(
         .selectExpr("*", f"if(_in_all, -1, (_rank - _n_first) % {n_cohorts}) AS _cohort")
         .selectExpr("*", f"floor({slots} * (1 - sqrt({left}))) AS _slot")
         .selectExpr("*", f"{turn} + if(_in_all, 0, least(_n_first, {slots})) AS _turn")
-        .selectExpr(*series.columns, "_cohort", f"int(_turn * {rankings} + _ranking) AS task")
+        .selectExpr(*keys, "_cohort", f"int(_turn * {rankings} + _ranking) AS task")
     )
+    return series.join(places.hint("merge"), list(keys)).select(*series.columns, "_cohort", "task")
 
 
 def _task_grid(series: DataFrame, n_series: int, n_samples: int) -> tuple[int, int]:

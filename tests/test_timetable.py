@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from coilcast import ForecastConfig, Panel, SeriesSpec
 from coilcast.operators.panel import ready
-from coilcast.operators.shards import with_sample_counts
+from coilcast.operators.shards import balanced_tasks, with_sample_counts
 from coilcast.operators.timetable import Timetable
 from coilcast.plans.recovery import training_status
 from coilcast.plans.training_run import TrainingRun
@@ -52,3 +52,11 @@ def test_the_status_of_a_stopped_training_reads_no_states(spark, tmp_path, capsy
     status = training_status(TrainingRun(panel, str(tmp_path)))
     assert not re.search("weights|moments", plan_of(status, capsys))
     assert sorted(rows_of(status.where("k < 3"))) == [(0, 3, 1), (1, 3, 1), (2, 0, 0)]
+
+
+def test_weights_do_not_pass_through_the_task_that_ranks_the_series(spark, capsys):
+    models = spark.range(50).selectExpr("id AS k", "id AS seed", "array(id, -id) AS weights")
+    placed = balanced_tasks(models, ["k"], "k + 1", 50, 1_275)
+    ranked = re.findall(r"\) Window\nInput (.*)", plan_of(placed, capsys))
+    assert ranked and not any("weights" in columns for columns in ranked)
+    assert placed.count() == placed.where("weights = array(k, -k)").count() == 50
