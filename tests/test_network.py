@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -136,3 +138,14 @@ def test_training_continues_exactly_from_its_state_vector():
     resumed = Trainer(2, config, 1, paused.state)
     resumed.run(*samples, range(2, 6))
     np.testing.assert_array_equal(resumed.state, straight.state)
+
+
+def test_no_gradient_is_taken_for_the_readings_or_the_zero_state():
+    layers, window = 3, 4
+    network, _ = pair((2, 3, layers))
+    objective = Objective(network, np.random.default_rng(7).random((2, 20)), window)
+    with mock.patch.object(np, "matmul", wraps=np.matmul) as products:
+        objective(np.arange(window, 20))
+    forward = to_weights = layers * window
+    to_lower_layers, to_earlier_steps = (layers - 1) * window, layers * (window - 1)
+    assert products.call_count == forward + to_weights + to_lower_layers + to_earlier_steps
