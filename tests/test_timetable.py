@@ -60,3 +60,13 @@ def test_weights_do_not_pass_through_the_task_that_ranks_the_series(spark, capsy
     ranked = re.findall(r"\) Window\nInput (.*)", plan_of(placed, capsys))
     assert ranked and not any("weights" in columns for columns in ranked)
     assert placed.count() == placed.where("weights = array(k, -k)").count() == 50
+
+
+def test_a_leg_has_tasks_for_its_own_cohort_and_not_for_the_fleet(spark):
+    def tasks_in_a_leg(n_cohorts):
+        count = 200 * n_cohorts
+        series = spark.range(count).selectExpr("id AS k", "id AS seed")
+        placed = balanced_tasks(series, ["k"], "4000", count, 4_000 * count, n_cohorts)
+        return placed.where("_cohort = 0").select("task").distinct().count()
+
+    assert tasks_in_a_leg(8) == tasks_in_a_leg(1)
