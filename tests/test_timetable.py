@@ -70,3 +70,15 @@ def test_a_leg_has_tasks_for_its_own_cohort_and_not_for_the_fleet(spark):
         return placed.where("_cohort = 0").select("task").distinct().count()
 
     assert tasks_in_a_leg(8) == tasks_in_a_leg(1)
+
+
+def test_four_times_the_short_series_take_twice_the_legs(spark):
+    def legs(n_series):
+        table = spark.range(20 * n_series).selectExpr(
+            f"id % {n_series} AS k", "timestamp_seconds(id) AS t", "id % 17 / 16 AS a"
+        )
+        timetable = timetable_of(Panel.from_table(table, SeriesSpec(["k"], "t", [], "a"), CONFIG))
+        assert timetable.series.count() == n_series
+        return timetable.n_legs
+
+    assert (legs(120), legs(480)) == (2, 4)
