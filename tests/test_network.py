@@ -149,3 +149,19 @@ def test_no_gradient_is_taken_for_the_readings_or_the_zero_state():
     forward = to_weights = layers * window
     to_lower_layers, to_earlier_steps = (layers - 1) * window, layers * (window - 1)
     assert products.call_count == forward + to_weights + to_lower_layers + to_earlier_steps
+
+
+def test_a_lone_network_broadcasts_rows_too_long_for_numpy_to_copy():
+    network = Network.random(Shape(2, 32, 1), np.random.default_rng(8))
+    objective = Objective(network, np.random.default_rng(9).random((2, 132)), 4)
+    multiply, usual, unbuffered = np.multiply, np.getbufsize(), []
+
+    def watched(left, right, out):
+        if right.shape == (32, 128) != left.shape:
+            unbuffered.append(right.size >= np.getbufsize())
+        return multiply(left, right, out=out)
+
+    with mock.patch.object(np, "multiply", watched):
+        objective(np.arange(4, 132))
+    assert unbuffered and all(unbuffered)
+    assert np.getbufsize() == usual
